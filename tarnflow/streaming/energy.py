@@ -36,7 +36,7 @@ def distinct_readings(messages: DataFrame, lake: Lake, continuous: bool = False)
         .groupBy(*READING_FIELDS)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .drop("is_new")
+        .select("tipo", "timestamp_origen", "valor", "porcentaje")
     )
     return keep_appending(first_seen, lake, "distinct_readings", continuous)
 
