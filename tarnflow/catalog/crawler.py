@@ -1,6 +1,7 @@
 """Discovering the tables, columns and partitions of a raw zone that has no declared schema."""
 
 import re
+from collections.abc import Iterable
 from functools import reduce
 from hashlib import sha256
 from itertools import groupby
@@ -11,9 +12,16 @@ from pyspark.sql import functions as F
 
 from tarnflow.catalog.tables import create_database, qualified, quote_name, register_table
 from tarnflow.functions.payloads import STRICT_JSON, is_object, json_type
+from tarnflow.operators.evaluation import spread
 from tarnflow.operators.records import json_objects
 from tarnflow.sources.folders import LF_LINES, no_rows
-from tarnflow.sources.objects import FOLDER_COLUMNS, in_table_folders, lake_path, read_lines
+from tarnflow.sources.objects import (
+    FOLDER_COLUMNS,
+    in_table_folders,
+    lake_path,
+    read_lines,
+    split_lines,
+)
 from tarnflow.storage import FileSystem, materialize
 
 # The column type for each set of JSON types that a field's non-null values may have.
@@ -32,22 +40,35 @@ _DECLARED_TYPES = {"array": "array<variant>", "struct": "map<string,variant>"}
 _LINE_SCHEMA = "table_name string, partition_key string, partition_value string, line string"
 
 
-def infer_columns(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """The `data_type` of each table's columns, from every record and not from a sample.
-
-    A partition key is text, and hides a record field of the same name.
-    """
+def _field_types(lines: DataFrame, *origin: str) -> DataFrame:
+    """The non-null JSON `types` of each `field` per origin; a record without fields has null."""
     types = F.collect_set(F.nullif(json_type(F.col("value")), F.lit("null")))
-    per_file = (
-        json_objects(read_lines(spark, raw_zone), "line")
-        .select("file_uri", F.explode_outer("fields").alias("field", "value"))
-        .groupBy("file_uri", "field")
+    return (
+        json_objects(lines, "line")
+        .select(*origin, F.explode_outer("fields").alias("field", "value"))
+        .groupBy(*origin, "field")
         .agg(types.alias("types"))
-        .withColumn("object_path", lake_path("file_uri"))
     )
+
+
+def infer_columns(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """The `data_type` of each table's columns, from every record and not from a sample."""
+    per_file = _field_types(read_lines(spark, raw_zone), "file_uri")
+    located = per_file.withColumn("object_path", lake_path("file_uri"))
+    return _column_types(in_table_folders(located, escaped=True))
+
+
+def infer_archived_columns(objects: DataFrame) -> DataFrame:
+    """Like `infer_columns`, for raw files that are archived as the rows of a table."""
+    lines = split_lines(in_table_folders(spread(objects, "object_id")))
+    return _column_types(_field_types(lines, "table_name", "partition_key"))
+
+
+def _column_types(fields: DataFrame) -> DataFrame:
+    """A partition key is text, and hides a record field of the same name."""
+    names = F.array_compact(F.array("field", "partition_key"))
     columns = (
-        in_table_folders(per_file, escaped=True)
-        .withColumn("column_name", F.explode(F.array_compact(F.array("field", "partition_key"))))
+        fields.withColumn("column_name", F.explode(names))
         .withColumn("type", F.explode_outer("types"))
         .groupBy("table_name", "column_name")
         .agg(
@@ -58,9 +79,8 @@ def infer_columns(spark: SparkSession, raw_zone: str) -> DataFrame:
     data_type = F.when(F.col("is_partition"), "string")
     for json_types, column_type in _COLUMN_TYPES.items():
         data_type = data_type.when(F.col("types") == F.lit(list(json_types)), column_type)
-    return columns.select(
-        "table_name", "column_name", data_type.otherwise("string").alias("data_type"), "is_partition"
-    )
+    data_type = data_type.otherwise("string").alias("data_type")
+    return columns.select("table_name", "column_name", data_type, "is_partition")
 
 
 def crawl(spark: SparkSession, database: str, raw_zone: str) -> DataFrame:
@@ -87,7 +107,7 @@ def crawl(spark: SparkSession, database: str, raw_zone: str) -> DataFrame:
     return columns
 
 
-def _without_case_twins(columns) -> list[Row]:
+def _without_case_twins(columns: Iterable[Row]) -> list[Row]:
     """The catalog ignores case, so of 'price' and 'Price' only the first can be a column."""
     by_folded_name = {}
     for column in columns:
@@ -124,8 +144,8 @@ def register_line_tables(spark: SparkSession, database: str, raw_zone: str) -> D
         register_table(spark, database, name, location, "_line string", keys, "text", LF_LINES)
         lines = spark.table(qualified(database, name))
         for key in keys:
-            value = F.col(quote_name(key))
-            parts.append(lines.where(value.isNotNull()).select(F.lit(table), F.lit(key), value, "_line"))
+            origin = [F.lit(table), F.lit(key), F.col(quote_name(key))]
+            parts.append(lines.where(origin[-1].isNotNull()).select(*origin, "_line"))
     return reduce(DataFrame.union, parts)
 
 

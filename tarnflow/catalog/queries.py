@@ -88,6 +88,11 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_exact_key(spark.table(qualified(database, GAMES.table)), GAMES.partition)
 
 
+def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the archived raw zone, without restoring or registering anything."""
+    return crawler.infer_archived_columns(read_table(spark, data_dir, "lake_objects"))
+
+
 def lake_crawl_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a crawl finds and registers in the archived raw zone."""
     lake = Lake.scratch(spark)

@@ -23,24 +23,30 @@ _SERIES_SCHEMA = """array<struct<attributes: struct<
 >>>"""
 
 
-def flatten_series(documents: DataFrame) -> DataFrame:
-    """One row per reading in each document's `body`, with its `series_no` and `value_no`.
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """Add each document's list `all_series`, in which a misshapen part is null.
 
-    A missing or misshapen list holds no readings, and an unusable field is null. A body that is
-    not one JSON object gives a single row that has an `error_type` and keeps the `body`.
+    A `body` that is not one JSON object has an `error_type`; only such a body is kept.
     """
     unreadable = F.col("fields").isNull()
-    kept = [name for name in documents.columns if name != "body"]
-    all_series = F.try_variant_get(F.col("fields")["included"], "$", _SERIES_SCHEMA)
-    series = with_fields(documents, "body").select(
-        *kept,
-        F.when(unreadable, BAD_JSON).alias("error_type"),
-        F.when(unreadable, F.col("body")).alias("body"),
-        all_series["attributes"].alias("all_series"),
-    )
-    kept += ["error_type", "body"]
+    included = F.try_variant_get(F.col("fields")["included"], "$", _SERIES_SCHEMA)
+    parsed = {
+        "body": F.when(unreadable, F.col("body")),
+        "error_type": F.when(unreadable, BAD_JSON),
+        "all_series": included["attributes"],
+    }
+    return with_fields(documents, "body").withColumns(parsed).drop("fields")
+
+
+def flatten_series(documents: DataFrame) -> DataFrame:
+    """One row per reading of each document, with its 1-based `series_no` and `value_no`.
+
+    An unusable field is null. An unreadable document gives a single row, with its `error_type`.
+    """
+    kept = ["source_id", "error_type", "body"]
     return (
-        series.select(*kept, F.posexplode_outer("all_series").alias("series_no", "series"))
+        parse_documents(documents)
+        .select(*kept, F.posexplode_outer("all_series").alias("series_no", "series"))
         .select(*kept, "series_no", as_string(F.col("series.title")).alias("tipo"), "series.values")
         .select("*", F.posexplode_outer("values").alias("value_no", "reading"))
         .where(F.col("value_no").isNotNull() | F.col("error_type").isNotNull())

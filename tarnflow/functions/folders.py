@@ -25,15 +25,20 @@ def exact_column(key: str) -> str:
     return f"{key}_exact"
 
 
-def needs_stand_in(value: Column) -> Column:
+def _needs_stand_in(value: Column) -> Column:
     unfit_size = ~F.octet_length(value).between(1, _MAX_LABEL_BYTES)
     return unfit_size | value.rlike(r"\A__|\p{Cntrl}|\._COPYING_\z")
 
 
+def exact_value(value: Column) -> Column:
+    """The value if its folder has a stand-in label, else null."""
+    return F.when(_needs_stand_in(value), value)
+
+
 def folder_label(value: Column) -> Column:
     """The value itself if a folder can be named after it, else its stand-in."""
     hashed = F.concat(F.lit("__"), F.hex(F.xxhash64(value)))
-    return F.when(value == "", EMPTY_LABEL).when(needs_stand_in(value), hashed).otherwise(value)
+    return F.when(value == "", EMPTY_LABEL).when(_needs_stand_in(value), hashed).otherwise(value)
 
 
 def escape_label(label: Column) -> Column:

@@ -6,6 +6,8 @@ unknown fields and tells a missing field from a null one and "5" from 5.
 
 import re
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -110,33 +112,36 @@ def to_object(*columns: Column | str) -> Column:
 
 def on_one_line(json_text: Column) -> Column:
     """Valid JSON without its line breaks, which can only stand between tokens."""
-    return F.replace(F.replace(json_text, F.lit("\n")), F.lit("\r"))
+    has_breaks = F.contains(json_text, F.lit("\n")) | F.contains(json_text, F.lit("\r"))
+    return F.when(has_breaks, F.regexp_replace(json_text, r"[\r\n]+", "")).otherwise(json_text)
 
 
 def edit_object(line: Column, put: Mapping[str, Column], drop: Collection[str] = ()) -> Column:
-    """A valid one-line JSON object, with the top-level fields `put` set and `drop` removed."""
-    kept = F.btrim(_without_fields(line, [*put, *drop]), F.lit(" \t"))
-    added = to_object(*(value.alias(name) for name, value in put.items()))
+    """A valid one-line JSON object, with the top-level fields `put` set and `drop` removed.
 
-    def joined(text: Column) -> Column:
-        opening = F.substr(text, F.lit(1), F.length(text) - 1)
-        comma = F.when(text.contains('"'), ",").otherwise("")
-        return F.concat(opening, comma, F.substr(added, F.lit(2)))
+    Null values in `put` are left out, and one of them must never be null. The text is edited in
+    place where that is safe, which is fast and keeps the spelling of all other values. Only if it
+    may then still hold one of the names, possibly escaped, is it parsed and written anew.
+    """
+    names = [*put, *drop]
+    values = F.struct(*(value.alias(name) for name, value in put.items()))
+    opening = F.regexp_replace(F.to_json(values, {"ignoreNullFields": "true"}), r"}\z", "")
+    rewritten = F.to_json(F.map_filter(parse_object(line), lambda key, _: ~key.isin(names)))
 
-    return let(kept, joined)
+    def without_names(text: Column) -> Column:
+        # One search per name is many times faster than a single search with alternatives.
+        patterns = [*(re.escape(f'"{name}"') for name in names), r"\\u00[2-7]"]
+        return F.when(reduce(or_, map(text.rlike, patterns)), rewritten).otherwise(text)
 
+    def after_opening(text: Column) -> Column:
+        members = F.substr(text, F.instr(text, "{") + 1)
+        return F.concat(opening, F.when(text.contains('"'), ",").otherwise(""), members)
 
-def _without_fields(line: Column, names: Collection[str]) -> Column:
-    """Cut a field out of the text where that is safe, so the others keep their spelling.
+    return let(let(reduce(_cut_scalar_field, drop, line), without_names), after_opening)
 
-    That is the case for a scalar that no nested value precedes. If the text may still hold
-    one of the names, possibly escaped, the object is parsed and written anew.
-    """
-    name = '"(?:' + "|".join(map(re.escape, names)) + ')"'
-    flat_start = rf'\A(\s*+\{{(?:[^"{{\[]++|(?!{name}\s*+:){_STRING})*+)'
-    scalar_member = rf'{name}\s*+:\s*+(?:{_STRING}|[\w.+-]++)\s*+,\s*+'
-    rewritten = F.to_json(F.map_filter(parse_object(line), lambda key, _: ~key.isin(*names)))
-    return let(
-        F.regexp_replace(line, flat_start + scalar_member, "$1"),
-        lambda cut: F.when(cut.rlike(rf"{name}|\\u00[2-7]"), rewritten).otherwise(cut),
-    )
+
+def _cut_scalar_field(line: Column, name: str) -> Column:
+    """Cut the field out if it is a scalar, is not the last, and follows no nested value."""
+    key = re.escape(f'"{name}"') + r"\s*+:"
+    flat_start = rf'\A(\s*+\{{(?:[^"{{\[]++|(?!{key}){_STRING})*+)'
+    return F.regexp_replace(line, rf"{flat_start}{key}\s*+(?:{_STRING}|[\w.+-]++)\s*+,\s*+", "$1")

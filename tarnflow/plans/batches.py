@@ -1,6 +1,6 @@
 """Running a feed's transform over batches of encoded records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.feed import Feed
@@ -30,10 +30,15 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
     )
 
 
+def encode_line(line: Column) -> Column:
+    """A JSON line and its line feed in base64."""
+    return encode_base64(F.concat(line, F.lit("\n")))
+
+
 def encode_records(transformed: DataFrame, *reported: str) -> DataFrame:
     """The answer for each record: its new line in base64, or its old `data` if it failed."""
     error = F.coalesce("decode_error", "error_type")
-    encoded = encode_base64(F.concat("line", F.lit("\n")))
+    encoded = encode_line(F.col("line"))
     return transformed.select(
         "batch_id",
         "record_no",

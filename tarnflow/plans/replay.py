@@ -2,36 +2,57 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.feed import Feed
+from tarnflow.functions.encoding import encode_base64
 from tarnflow.lake import Lake
 from tarnflow.operators.records import decode_records
 from tarnflow.session import concurrently
+from tarnflow.sinks.quarantine import read_quarantine
 from tarnflow.sinks.raw_zone import raw_folder, raw_line
 from tarnflow.sinks.staging import append_lines
 from tarnflow.sinks.versioned import write_snapshot
 from tarnflow.sources.raw_zone import read_raw
 from tarnflow.storage import materialize
+from tarnflow.streaming import delivery
 
 ALREADY_LANDED = "already_landed"
 RECOVERED = "recovered"
 
 
+def quarantined_failures(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The messages that the lake's own deliveries rejected, in the shape that `replay` takes.
+
+    They fail again unless the replay is given a feed with a more lenient transform.
+    """
+    return (
+        read_quarantine(spark, lake)
+        .where(F.col("stage") == delivery.STAGE)
+        .select(
+            F.col("record_id").alias("failure_id"),
+            "stream_name",
+            "record_id",
+            "arrived_at",
+            encode_base64(F.col("payload")).alias("data"),
+        )
+    )
+
+
 def judge_failures(failures: DataFrame, landed: DataFrame, feed: Feed) -> DataFrame:
     """One transformed row per failed record of the feed, with `n_failures` and a `status`.
 
     A record is judged by its last failure, unless its `record_id` is among the `landed` ones.
     """
+    failures = failures.where(F.col("stream_name") == feed.name)
     last = F.max(F.struct("failure_id", "arrived_at", "data")).alias("last")
     records = (
-        failures.where(F.col("stream_name") == feed.name)
-        .groupBy("record_id")
+        failures.groupBy("record_id")
         .agg(F.count("*").alias("n_failures"), last)
         .select("record_id", "n_failures", "last.*")
     )
-    failed_ids = failures.where(F.col("stream_name") == feed.name).select("record_id").distinct()
+    failed_ids = failures.select("record_id").distinct()
     present = landed.select("record_id").distinct().join(failed_ids, "record_id", "left_semi")
     marked = records.join(present.withColumn("status", F.lit(ALREADY_LANDED)), "record_id", "left")
     status = F.coalesce("status", "decode_error", "error_type", F.lit(RECOVERED))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tarnflow.functions.folders import exact_column, folder_label, needs_stand_in
+from tarnflow.functions.folders import exact_column, exact_value, folder_label
 from tarnflow.session import preferring
 from tarnflow.sources.folders import read_folder
 
@@ -22,9 +22,7 @@ def write_partitions(rows: DataFrame, path: str, key: str, mode: str = "overwrit
     `path` is left alone; `mode="append"` adds to them. A large partition is split among tasks.
     """
     value = F.col(key)
-    labelled = rows.withColumns(
-        {exact_column(key): F.when(needs_stand_in(value), value), key: folder_label(value)}
-    )
+    labelled = rows.withColumns({exact_column(key): exact_value(value), key: folder_label(value)})
     writer = labelled.hint("rebalance", key).write.option("partitionOverwriteMode", "dynamic")
     with preferring(rows.sparkSession, WRITE_SETTINGS):
         writer.parquet(path, mode=mode, partitionBy=key, compression="snappy")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.folders import escape_label, exact_column, folder_label, needs_stand_in
+from tarnflow.functions.folders import escape_label, exact_column, exact_value, folder_label
 from tarnflow.functions.payloads import edit_object
 from tarnflow.lake import RAW_ZONE, Lake
 from tarnflow.sinks.staging import append_lines
@@ -17,9 +17,8 @@ def raw_folder(table: str, key: str) -> Column:
 
 def raw_line(key: str) -> Column:
     """The record's JSON `line` with its `record_id`, by which replays recognise it."""
-    line, identity = F.col("line"), {"record_id": F.col("record_id")}
-    with_exact_key = edit_object(line, {**identity, exact_column(key): F.col(key)})
-    return F.when(needs_stand_in(F.col(key)), with_exact_key).otherwise(edit_object(line, identity))
+    added = {"record_id": F.col("record_id"), exact_column(key): exact_value(F.col(key))}
+    return edit_object(F.col("line"), added)
 
 
 def restore_objects(objects: DataFrame, lake: Lake, load: str) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnflow.feed import Feed
 from tarnflow.functions.folders import exact_column
@@ -10,6 +11,7 @@ from tarnflow.lake import Lake
 from tarnflow.operators.records import json_objects
 from tarnflow.sinks.partitioned import with_exact_key
 from tarnflow.sources.folders import LF_LINES, read_folder
+from tarnflow.sources.tables import SCHEMAS
 
 
 def read_raw_lines(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:
@@ -28,3 +30,10 @@ def read_raw(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:
         *feed.typed(*(name for name in feed.fields if name != key)),
     )
     return with_exact_key(records, key)
+
+
+def raw_export(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:
+    """The landed records as the typed table `raw_<table>`, which the analyses read."""
+    schema = StructType.fromDDL(SCHEMAS[f"raw_{feed.table}"])
+    typed = [F.col(field.name).try_cast(field.dataType) for field in schema]
+    return read_raw(spark, feed, lake).select(*typed).toDF(*schema.names)

@@ -28,6 +28,14 @@ def route(transformed: DataFrame, feed: Feed) -> DataFrame:
     return transformed.select(folder.alias("folder"), line.alias("line"))
 
 
+def land(
+    messages: DataFrame, feed: Feed, lake: Lake, staging: str, transform: Transform | None = None
+) -> None:
+    """Land a batch of messages, once for each `staging` folder. Also serves for backfills."""
+    transformed = spread(messages, "record_id").transform(transform or feed.transform)
+    append_lines(route(transformed, feed), lake.root, staging)
+
+
 def start_delivery(
     feed: Feed,
     messages: DataFrame,
@@ -38,11 +46,10 @@ def start_delivery(
     """Start landing the stream `messages`; `transform` replaces the feed's own."""
     progress = lake.progress(f"{feed.name}_delivery")
 
-    def land(batch: DataFrame, batch_no: int) -> None:
-        transformed = spread(batch, "record_id").transform(transform or feed.transform)
-        append_lines(route(transformed, feed), lake.root, batch_staging(progress, batch_no))
+    def land_batch(batch: DataFrame, batch_no: int) -> None:
+        land(batch, feed, lake, batch_staging(progress, batch_no), transform)
 
-    return start_batches(messages, progress, land, continuous)
+    return start_batches(messages, progress, land_batch, continuous)
 
 
 def deliver(

@@ -13,12 +13,14 @@ from tarnflow.session import preferring
 
 DELIVERY_INTERVAL = "60 seconds"
 
-# Late messages are never dropped, so state is never evicted and is kept on disk, not on the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # Late messages are never dropped, so state is never evicted and is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Payloads compress well and are costly to parse, so even a small batch is worth splitting.
+    "spark.sql.files.openCostInBytes": "512kb",
 }
 
 
@@ -41,7 +43,7 @@ def start_batches(
         .trigger(**trigger)
         .foreachBatch(handle)
     )
-    with preferring(stream.sparkSession, _STATE_SETTINGS):
+    with preferring(stream.sparkSession, _STREAM_SETTINGS):
         return writer.start()
 
 

@@ -1,25 +1,17 @@
 """Every job that plain SQL can state, against that SQL."""
 
-import inspect
-
 import pytest
 
-from tarnflow.catalog import queries as catalog
-from tarnflow.energy import queries as energy
 from tarnflow.expected_sql import expected_sql, has_expected_sql
-from tarnflow.games import queries as games
-from tarnflow.plans import queries as plans
-from tarnflow.streaming import queries as streaming
-from tests.support import assert_matches_sql
+from tarnflow.reports import REPORTS
+from tests.support import assert_matches_sql, plan_of
 
-QUERIES = [
-    query
-    for module in (plans, streaming, catalog, energy, games)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and has_expected_sql(name)
-]
 
+@pytest.mark.parametrize("name", list(filter(has_expected_sql, REPORTS)))
+def test_result_equals_sql(spark, awkward_dir, name):
+    result = REPORTS[name](spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, expected_sql(name))
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_result_equals_sql(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, expected_sql(query.__name__))
+    plan = plan_of(result)
+    for slow_path in ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin"):
+        assert slow_path not in plan
