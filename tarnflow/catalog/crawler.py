@@ -92,7 +92,9 @@ def crawl(spark: SparkSession, database: str, raw_zone: str) -> DataFrame:
     create_database(spark, database)
     folders = _table_folders(spark, raw_zone)
     options = {**STRICT_JSON, **LF_LINES, "mode": "DROPMALFORMED"}
-    ordered = columns.orderBy("table_name", F.desc("is_partition"), "column_name")
+    ordered = columns.orderBy(
+        "table_name", F.desc("is_partition"), F.lower("column_name"), F.desc("column_name")
+    )
     for table, found in groupby(ordered.toLocalIterator(), key=lambda row: row.table_name):
         declared = _without_case_twins(found)
         schema = ", ".join(

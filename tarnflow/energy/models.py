@@ -83,9 +83,9 @@ def shape_clusters(raw: DataFrame, clusters: int = 4) -> DataFrame:
     k-means can settle on a poor split, so the best of several starts is kept.
     """
     shapes = materialize(day_shapes(raw), "day-shapes")
-    if shapes.isEmpty():
-        nothing = {"shape_cluster": F.lit(0), "distance": F.lit(0.0)}
-        return shapes.withColumns(nothing).drop("shape")
+    if shapes.select("shape").distinct().limit(2).count() < 2:
+        one_cluster = {"shape_cluster": F.lit(0), "distance": F.lit(0.0)}
+        return shapes.withColumns(one_cluster).drop("shape")
 
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     starts = [

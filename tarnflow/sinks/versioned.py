@@ -72,6 +72,10 @@ class KeyedTable:
     schema: StructType
     max_changes: int = 30
 
+    def has_update(self, number: int) -> bool:
+        folder = _version_folder(self.path, number, _CHANGES)
+        return completed_attempt(self.spark, folder) is not None
+
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace `rows`, at most one per key. Repeating a `number` changes nothing."""
         if number is None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.feed import Transform
 from tarnflow.lake import Lake
-from tarnflow.sinks.staging import release_files, stage_once
+from tarnflow.sinks.staging import completed_attempt, release_files, stage_once
 from tarnflow.sinks.versioned import KeyedTable
 from tarnflow.sources.folders import read_folder
 from tarnflow.storage import FileSystem
@@ -36,7 +36,13 @@ def keep_updated(
     Each micro-batch stores only the groups that it changed.
     """
     table = KeyedTable(aggregate.sparkSession, lake.processed(name), keys, aggregate.schema)
-    query = start_batches(aggregate, lake.progress(name), table.upsert, continuous, "update")
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        if table.has_update(batch_no):
+            _advance_state(batch)
+        table.upsert(batch, batch_no)
+
+    query = start_batches(aggregate, lake.progress(name), update, continuous, "update")
     return LiveTable(query, table.read)
 
 
@@ -52,8 +58,16 @@ def keep_appending(
     schema = per_batch(stream).schema
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        staged = stage_once(spark, batch_staging(progress, batch_no), per_batch(batch).write.parquet)
+        staging = batch_staging(progress, batch_no)
+        if completed_attempt(spark, staging):
+            _advance_state(batch)
+        staged = stage_once(spark, staging, per_batch(batch).write.parquet)
         release_files(FileSystem(spark, path), staged, path)
 
     query = start_batches(stream, progress, append, continuous, "update")
     return LiveTable(query, lambda: read_folder(spark, path, "parquet", schema))
+
+
+def _advance_state(batch: DataFrame) -> None:
+    """Compute a batch whose output is already stored; Spark commits state only by running it."""
+    batch.write.format("noop").mode("overwrite").save()

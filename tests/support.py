@@ -1,8 +1,11 @@
 """Comparing results, and building small inputs."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarnflow.sources.tables import SCHEMAS, table_path
+from tarnflow.storage import FileSystem
 
 
 def utc(text: str) -> datetime:
@@ -102,3 +106,17 @@ def data_files(folder: str | Path) -> list[Path]:
 def stored_lines(folder: str | Path) -> list[str]:
     texts = (path.read_bytes().decode() for path in data_files(folder))
     return [line for text in texts for line in text.split("\n") if line]
+
+
+@contextmanager
+def failing_moves(after: int, into: str = ""):
+    """Let the storage break down once `after` files have been moved to paths that hold `into`."""
+    move, calls = FileSystem.move, count()
+
+    def flaky(files: FileSystem, source: str, target: str) -> None:
+        if into in target and next(calls) >= after:
+            raise OSError("made-up outage")
+        move(files, source, target)
+
+    with mock.patch.object(FileSystem, "move", flaky):
+        yield

@@ -9,7 +9,10 @@ import pytest
 
 from tarnflow.expected_sql import expected_sql
 from tarnflow.games import queries as games
+from tarnflow.games.files import normalize_games
 from tarnflow.plans import queries as plans
+from tarnflow.plans import steps
+from tarnflow.sources.csv_files import read_csv
 from tests import plain_python as plain
 from tests.support import assert_matches_sql, assert_same_rows, table_rows, tuples
 
@@ -33,6 +36,21 @@ def test_limited_ingest_takes_the_first_records_as_written(spark, awkward_dir, l
     assert_same_rows(games.catalog_ingest_limit(spark, awkward_dir, limit), expected[:limit])
 
 
+def test_all_records_are_read_and_normalised(spark, awkward_dir):
+    records = text_records(awkward_dir)
+    as_written = [(*place, *record.values()) for *place, record in records]
+    assert_same_rows(steps.csv_scan(spark, awkward_dir), as_written)
+    typed = [(*place, *plain.normalized(record).values()) for *place, record in records]
+    assert_same_rows(steps.normalize_games(spark, awkward_dir), typed)
+
+
+def test_the_reader_for_large_files_agrees_on_quotes_and_blanks(spark, tmp_path):
+    body = 'name,price,genres\r\n"a, ""b""\nc",,\r\nback\\slash,1.5,A;B\r\n'
+    (tmp_path / "games.csv").write_bytes(body.encode())
+    records = normalize_games(read_csv(spark, str(tmp_path))).select(*plain.COLUMNS)
+    assert_same_rows(records, [plain.normalized(r).values() for r in plain.csv_records(body)])
+
+
 def test_file_audit_accounts_for_every_record(spark, awkward_dir):
     expected = []
     for file in table_rows(awkward_dir, "catalog_files"):
