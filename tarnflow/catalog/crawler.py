@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tarnflow.catalog.tables import create_database, qualified, quote_name, register_table
 from tarnflow.functions.payloads import STRICT_JSON, is_object, json_type
-from tarnflow.operators.evaluation import spread
 from tarnflow.operators.records import json_objects
 from tarnflow.sources.folders import LF_LINES, no_rows
 from tarnflow.sources.objects import (
@@ -60,7 +59,7 @@ def infer_columns(spark: SparkSession, raw_zone: str) -> DataFrame:
 
 def infer_archived_columns(objects: DataFrame) -> DataFrame:
     """Like `infer_columns`, for raw files that are archived as the rows of a table."""
-    lines = split_lines(in_table_folders(spread(objects, "object_id")))
+    lines = split_lines(in_table_folders(objects))
     return _column_types(_field_types(lines, "table_name", "partition_key"))
 
 

@@ -25,7 +25,7 @@ from tarnflow.plans.rollups import run_feed_rollups, run_rollup
 from tarnflow.session import concurrently
 from tarnflow.sinks.partitioned import with_exact_key
 from tarnflow.sinks.raw_zone import restore_objects
-from tarnflow.sources.tables import read_table
+from tarnflow.sources.tables import read_for_parsing, read_table
 
 FIRST_CRAWL = datetime(2026, 4, 1, tzinfo=UTC)
 
@@ -90,7 +90,7 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the archived raw zone, without restoring or registering anything."""
-    return crawler.infer_archived_columns(read_table(spark, data_dir, "lake_objects"))
+    return crawler.infer_archived_columns(read_for_parsing(spark, data_dir, "lake_objects"))
 
 
 def lake_crawl_schema(spark: SparkSession, data_dir: str) -> DataFrame:

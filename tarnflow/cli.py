@@ -15,7 +15,7 @@ from tarnflow.catalog.lake_tables import register_raw_table, register_rollups
 from tarnflow.energy.feed import ENERGY
 from tarnflow.feed import Feed
 from tarnflow.games.feed import GAMES
-from tarnflow.games.files import files_to_messages
+from tarnflow.games.files import files_to_messages, records_to_messages
 from tarnflow.lake import Lake
 from tarnflow.plans.compaction import compact
 from tarnflow.plans.flows import run_flow
@@ -24,7 +24,8 @@ from tarnflow.plans.replay import quarantined_failures, replay
 from tarnflow.plans.rollups import run_daily_batch, run_rollup
 from tarnflow.reports import REPORTS
 from tarnflow.session import build_session
-from tarnflow.sources.files import InputFiles
+from tarnflow.sources.csv_files import LargeCsvFiles
+from tarnflow.sources.files import FileSource, InputFiles
 from tarnflow.sources.objects import read_objects
 from tarnflow.sources.raw_zone import raw_export
 from tarnflow.sources.tables import table_path
@@ -45,6 +46,10 @@ _OPTIONS = {
     "--input": {"required": True, "help": "a folder of input files, or an archive table"},
     "--id-column": {"help": "the archive table's id column; leave out for loose files"},
     "--limit": {"type": int, "help": "send only the first records of each batch (games only)"},
+    "--large-csv": {
+        "choices": ("single-line", "multi-line"),
+        "help": "read large CSV files that share a header; single-line ones are split among tasks",
+    },
     "--stream": {"help": "the folder of the message stream; by default inside the lake"},
     "--continuous": {"action": "store_true", "help": "keep running, a batch every 60 seconds"},
     "--database": {"default": "lake", "help": "the catalog database (default: lake)"},
@@ -58,12 +63,17 @@ _OPTIONS = {
 }
 
 
-def _feed(args: argparse.Namespace) -> Feed:
-    if getattr(args, "limit", None) is None:
-        return FEEDS[args.feed]
-    if args.feed != GAMES.name:
-        raise SystemExit("--limit applies to the games feed only")
-    return replace(GAMES, to_messages=partial(files_to_messages, limit=args.limit))
+def _input(args: argparse.Namespace) -> tuple[Feed, FileSource]:
+    """The files to publish, and the feed set up to read them."""
+    files = InputFiles(args.input, args.id_column)
+    if args.limit is None and not args.large_csv:
+        return FEEDS[args.feed], files
+    if args.feed != GAMES.name or (args.large_csv and (args.limit is not None or args.id_column)):
+        raise SystemExit("--limit and --large-csv are for the games feed; --large-csv stands alone")
+    if args.large_csv:
+        large_files = LargeCsvFiles(args.input, multi_line=args.large_csv == "multi-line")
+        return replace(GAMES, to_messages=records_to_messages), large_files
+    return replace(GAMES, to_messages=partial(files_to_messages, limit=args.limit)), files
 
 
 def _stream(args: argparse.Namespace) -> str:
@@ -78,18 +88,17 @@ def _register_lake(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _flow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new input files all the way to the processed zone."""
-    run_flow(spark, _feed(args), InputFiles(args.input, args.id_column), args.lake, args.database)
+    run_flow(spark, *_input(args), args.lake, args.database)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish new input files as keyed messages."""
-    files = InputFiles(args.input, args.id_column)
-    publish(spark, _feed(args), files, _stream(args), args.lake, args.continuous)
+    publish(spark, *_input(args), _stream(args), args.lake, args.continuous)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land new messages in the raw zone."""
-    deliver(spark, _feed(args), _stream(args), args.lake, continuous=args.continuous)
+    deliver(spark, FEEDS[args.feed], _stream(args), args.lake, continuous=args.continuous)
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,7 +134,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
         failures = spark.read.parquet(args.failures)
     else:
         failures = quarantined_failures(spark, args.lake)
-    replay(failures, _feed(args), args.lake).groupBy("status").count().show()
+    replay(failures, FEEDS[args.feed], args.lake).groupBy("status").count().show()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +144,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a feed's raw zone as the typed table that the reports read."""
-    feed = _feed(args)
+    feed = FEEDS[args.feed]
     raw_export(spark, feed, args.lake).write.parquet(table_path(args.tables, f"raw_{feed.table}"))
 
 
@@ -148,9 +157,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(_SHOWN_ROWS)
 
 
+_INPUT_OPTIONS = "feed --input --id-column --limit --large-csv"
+
 _COMMANDS = {
-    "flow": (_flow, "feed --input --id-column --limit --lake --database"),
-    "publish": (_publish, "feed --input --id-column --limit --lake --stream --continuous"),
+    "flow": (_flow, f"{_INPUT_OPTIONS} --lake --database"),
+    "publish": (_publish, f"{_INPUT_OPTIONS} --lake --stream --continuous"),
     "deliver": (_deliver, "feed --lake --stream --continuous"),
     "crawl": (_crawl, "--lake --database"),
     "rollup": (_rollup, "rollup --database --table --output-path --mode"),

@@ -71,7 +71,11 @@ def day_shapes(raw: DataFrame) -> DataFrame:
     return (
         medians(readings, ["tipo", "fecha", "local_hour"], "valor")
         .groupBy("tipo", "fecha")
-        .agg(F.array(*hourly).alias("hours"), F.count("*").alias("n"), F.avg("median").alias("mean"))
+        .agg(
+            F.array(*hourly).alias("hours"),
+            F.count("*").alias("n"),
+            F.avg("median").alias("mean"),
+        )
         .where((F.col("n") == HOURS_PER_DAY) & (F.col("mean") > 0))
         .select("tipo", "fecha", F.transform("hours", lambda mw: mw / F.col("mean")).alias("shape"))
     )

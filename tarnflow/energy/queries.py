@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from tarnflow.energy import load, models, planning, quality, readings, refresh, series
 from tarnflow.lake import Lake
-from tarnflow.sources.tables import read_table
+from tarnflow.sources.tables import read_for_parsing, read_table
 
 SECOND_LOAD_FROM = date(2026, 4, 1)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_readings")
+    return read_for_parsing(spark, data_dir, "raw_readings")
 
 
 def energy_daily_refresh(
     spark: SparkSession, data_dir: str, second_load_from: date = SECOND_LOAD_FROM
 ) -> DataFrame:
     """The daily roll-up after two loads, with what the second did to each group."""
-    raw, path = _raw(spark, data_dir), Lake.scratch(spark).processed("energy_daily_by_load")
+    raw = read_table(spark, data_dir, "raw_readings")
+    path = Lake.scratch(spark).processed("energy_daily_by_load")
     is_first = F.col("processing_date") < second_load_from
     refresh.apply_load(raw.where(is_first), path, "first")
     refresh.apply_load(raw.where(~is_first), path, "second")

@@ -14,7 +14,7 @@ from tarnflow.energy.rollups import period_key
 from tarnflow.functions.numbers import is_finite
 from tarnflow.functions.times import MINUTE, parse_rfc3339
 from tarnflow.lake import Lake
-from tarnflow.operators.evaluation import spread, with_column_once
+from tarnflow.operators.evaluation import with_column_once
 from tarnflow.operators.latest import latest_per_key
 from tarnflow.session import concurrently
 from tarnflow.sinks.versioned import write_snapshot
@@ -55,8 +55,7 @@ def local_weekday() -> Column:
 
 def with_instant(rows: DataFrame) -> DataFrame:
     """Add `reading_at`, the instant that `timestamp_origen` names, or null if it names none."""
-    instant = parse_rfc3339(F.col("timestamp_origen"))
-    return with_column_once(spread(rows, "record_id"), "reading_at", instant)
+    return with_column_once(rows, "reading_at", parse_rfc3339(F.col("timestamp_origen")))
 
 
 def usable_readings(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_RFC_3339 = rf"\A\d\d\d\d-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_CLOCK})\z"
+_RFC_3339 = rf"\A(?!0000)\d\d\d\d-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_CLOCK})\z"
 
 
 def parse_rfc3339(text: Column) -> Column:

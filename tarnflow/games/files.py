@@ -61,8 +61,13 @@ def routing_key(genres: Column) -> Column:
 
 
 def files_to_messages(files: DataFrame, limit: int | None = None) -> DataFrame:
+    return records_to_messages(catalog_records(files, limit))
+
+
+def records_to_messages(records: DataFrame) -> DataFrame:
     """One message per record. One with a bad number is rejected with its cells as written."""
-    as_written = catalog_records(files, limit).withColumn("cells", F.struct(*CATALOG_COLUMNS))
+    present = [name for name in CATALOG_COLUMNS if name in records.columns]
+    as_written = records.withColumn("cells", F.struct(*present))
     sound = F.col("price").isNotNull() & F.col("recommendations").isNotNull()
     return normalize_games(as_written).select(
         "source_id",

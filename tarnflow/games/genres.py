@@ -52,7 +52,8 @@ def top_games(raw: DataFrame, places: int = 10) -> DataFrame:
     sends only its contenders.
     """
     games = current_games(raw, "release_year", "genres", "name", "price", "recommendations")
-    ranking = Window.partitionBy("genre", "release_year").orderBy(F.desc("recommendations"), "appid")
+    lists = Window.partitionBy("genre", "release_year")
+    ranking = lists.orderBy(F.desc("recommendations"), "appid")
     return (
         _by_genre(games.dropna(subset="recommendations"))
         .withColumn("place", F.row_number().over(ranking))
@@ -79,10 +80,9 @@ def genre_categories(raw: DataFrame) -> DataFrame:
         )
     )
     share = F.col("n_games") / F.max("n_games").over(Window.partitionBy("genre"))
-    return (
-        cells.withColumn("share_of_genre", share)
-        .where(F.col("category") != "")
-        .select("genre", "category", "n_games", "share_of_genre", "avg_price", "avg_recommendations")
+    shared = cells.withColumn("share_of_genre", share).where(F.col("category") != "")
+    return shared.select(
+        "genre", "category", "n_games", "share_of_genre", "avg_price", "avg_recommendations"
     )
 
 

@@ -62,11 +62,10 @@ def parse_release_date(text: Column) -> Column:
     and cast.
     """
     month_first = F.regexp_replace(text, r"\A(\d\d?) (\w{3}),", "$2 $1,")
-    month, day, year = (
-        F.regexp_extract(month_first, r"\A(\w{3}) (\d\d?), (\d{4})\z", group) for group in (1, 2, 3)
-    )
+    written = r"\A(\w{3}) (\d\d?), (?!0000)(\d{4})\z"
+    month, day, year = (F.regexp_extract(month_first, written, group) for group in (1, 2, 3))
     month_no = F.array_position(F.lit(_MONTHS), month).cast("string")
-    is_iso = text.rlike(r"\A\d{4}-\d\d-\d\d\z")
+    is_iso = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z")
     return F.when(is_iso, text).otherwise(F.concat_ws("-", year, month_no, day)).try_cast("date")
 
 

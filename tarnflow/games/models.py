@@ -75,7 +75,8 @@ def usual_prices(raw: DataFrame, year: str = NEW_YEAR) -> DataFrame:
 def _examples(games: DataFrame, outcome: Column, year: str) -> tuple[DataFrame, Row]:
     """The games with a `label` that is null in `year`, and a summary of the known labels."""
     label = F.when(F.col("release_year") != year, outcome)
-    examples = materialize(games.withColumn("label", label).drop("genres", "categories"), "examples")
+    labelled = games.withColumn("label", label).drop("genres", "categories")
+    examples = materialize(labelled, "examples")
     summary = examples.agg(
         F.count("label").alias("n"),
         F.avg("label").alias("mean"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.text import fold_case_and_space, has_text
 from tarnflow.games.current import current_games
 from tarnflow.operators.groups import with_group_totals
+from tarnflow.storage import materialize
 
 TEXT_COLUMNS = ["appid", "name", "release_date", "genres", "categories", "developer", "publisher"]
 
@@ -36,7 +37,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def duplicate_listings(raw: DataFrame) -> DataFrame:
     """Games whose name and developer differ only in case and spacing, and the one to keep."""
     keys = {f"{name}_key": fold_case_and_space(name) for name in ("name", "developer")}
-    listings = current_games(raw, "name", "developer", "recommendations").withColumns(keys)
+    games = current_games(raw, "name", "developer", "recommendations")
+    listings = games.withColumns(keys).select("appid", "name", "recommendations", *keys)
+    listings = materialize(listings, "listings")
     count = F.col("recommendations")
     most_recommended = F.struct(count.isNull(), F.bitwise_not(count), "appid")
     groups = with_group_totals(

@@ -17,9 +17,8 @@ from tarnflow.games import (
 )
 from tarnflow.games.reprocess import reprocess
 from tarnflow.lake import Lake
-from tarnflow.operators.evaluation import spread
 from tarnflow.sinks.versioned import write_snapshot
-from tarnflow.sources.tables import catalog_files, read_table
+from tarnflow.sources.tables import catalog_files, read_for_parsing, read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +35,14 @@ def catalog_ingest_limit(
 
 def catalog_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the records of each catalogue file."""
-    uploads = spread(catalog_files(data_dir).read(spark), "source_id")
+    uploads = catalog_files(data_dir).read(spark)
     return files.audit_files(uploads).withColumnRenamed("source_id", "file_id")
 
 
 def games_raw_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that was rebuilt from the archived raw game files."""
-    return reprocess(read_table(spark, data_dir, "lake_objects"), Lake.scratch(spark)).select(
+    objects = read_for_parsing(spark, data_dir, "lake_objects")
+    return reprocess(objects, Lake.scratch(spark)).select(
         "object_id",
         "line_no",
         "release_year",
@@ -59,7 +59,7 @@ def games_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per game, after the game messages were merged into the raw zone's latest rows."""
     lake = Lake.scratch(spark)
     upsert.rebuild(_raw(spark, data_dir), lake)
-    return upsert.merge_messages(read_table(spark, data_dir, "game_messages"), lake, "all")
+    return upsert.merge_messages(read_for_parsing(spark, data_dir, "game_messages"), lake, "all")
 
 
 def games_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tarnflow.games.feed import GAMES
 from tarnflow.games.messages import check_games
 from tarnflow.lake import RAW_ZONE, Lake
-from tarnflow.operators.evaluation import spread
 from tarnflow.session import concurrently
-from tarnflow.sinks.versioned import write_snapshot
+from tarnflow.sinks.partitioned import read_partitions, write_partitions
 from tarnflow.sources.objects import in_table_folders, split_lines
 from tarnflow.storage import materialize
 
@@ -22,7 +21,7 @@ def parse_raw_games(objects: DataFrame, escaped: bool = False) -> DataFrame:
     column of that name; `had_year_field` marks them. Only an invalid `line` is kept as text.
     """
     games = objects.where(F.col("object_path").startswith(f"{RAW_ZONE}/games/release_year="))
-    files = in_table_folders(spread(games, "object_id"), escaped).select(
+    files = in_table_folders(games, escaped).select(
         "object_id", F.col("partition_value").alias("release_year"), "body"
     )
     return check_games(split_lines(files), "line").select(
@@ -42,9 +41,10 @@ def reprocess(objects: DataFrame, lake: Lake, escaped: bool = False) -> DataFram
     is_valid = F.col("error_type").isNull()
     games = lines.where(is_valid).drop("error_type", "line")
     invalid = lines.where(~is_valid).select("object_id", "line_no", "line", "error_type")
-    stored, _ = concurrently(
-        objects.sparkSession,
-        lambda: write_snapshot(games, lake.processed("games_typed"), "release_year"),
-        lambda: write_snapshot(invalid, lake.processed("games_typed_rejects"), "error_type"),
+    spark, path = objects.sparkSession, lake.processed("games_typed")
+    concurrently(
+        spark,
+        lambda: write_partitions(games, path, "release_year"),
+        lambda: write_partitions(invalid, lake.processed("games_typed_rejects"), "error_type"),
     )
-    return stored
+    return read_partitions(spark, path, "release_year", games.schema)

@@ -3,7 +3,8 @@ WITH cells AS (
            count(*) OVER (PARTITION BY release_year, column_name, cell) AS n
     FROM raw_games
     UNPIVOT INCLUDE NULLS (
-        cell FOR column_name IN (appid, name, release_date, genres, categories, developer, publisher)
+        cell FOR column_name
+        IN (appid, name, release_date, genres, categories, developer, publisher)
     )
 )
 SELECT release_year, column_name, count(*) AS n_rows,

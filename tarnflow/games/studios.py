@@ -48,7 +48,8 @@ def name_key(name: Column | str) -> Column:
     A name that consists of nothing else, such as '!!!', keeps its punctuation.
     """
     folded = fold_case_and_space(name)
-    spelled_out = F.replace(F.translate(strip_accents(folded), ".'", ""), F.lit("&"), F.lit(" and "))
+    plain = F.translate(strip_accents(folded), ".'", "")
+    spelled_out = F.replace(plain, F.lit("&"), F.lit(" and "))
     words = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{M}\p{N}]+", " "))
     bare = F.regexp_replace(words, rf"(?: (?:{'|'.join(_LEGAL_FORMS)})\b)++\z", "")
     return F.coalesce(F.nullif(bare, F.lit("")), folded)

@@ -13,9 +13,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of only a few splits out to all cores. A large scan is left unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, key)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

@@ -49,7 +49,7 @@ def nearest_sets(items: DataFrame, k: int, orders: int = 4) -> DataFrame:
 def _best_partner_sets(sets: DataFrame, count: int, orders: int) -> DataFrame:
     """For each `set_no` the `count` most similar sets found, itself included, as `other_no`."""
     filed = (
-        spread(sets, "set_no")
+        spread(sets)
         .withColumn("codes", F.transform("members", lambda member: F.xxhash64(member)))
         .withColumn("subset", F.explode(_subset_keys(F.col("codes"), orders)))
     )

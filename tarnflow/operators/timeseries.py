@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.times import floor_micros, micros_between
 
 # What a row is to the bucket that it is in.
-_OWN, _LENT, _CARRIED = "own", "lent", "carried"
+_OWN, _LENT, _CARRIED = range(3)
 
 
 def _in_buckets(rows: DataFrame, time: str, width: int, reach: int = 0) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tarnflow.feed import Feed
 from tarnflow.functions.encoding import encode_base64
-from tarnflow.operators.evaluation import spread
 from tarnflow.operators.records import decode_records
 
 # What a transform answers for a record.
@@ -15,9 +14,7 @@ FAILED = "ProcessingFailed"
 
 def unpack_batches(batches: DataFrame) -> DataFrame:
     """One decoded row per element of `records`, with its 1-based `record_no`."""
-    records = spread(batches, "batch_id").select(
-        "*", F.posexplode("records").alias("record_no", "record")
-    )
+    records = batches.select("*", F.posexplode("records").alias("record_no", "record"))
     return decode_records(
         records.select(
             "batch_id",

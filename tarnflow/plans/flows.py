@@ -13,7 +13,7 @@ from tarnflow.plans.publish import publish
 from tarnflow.plans.rollups import RollupRun, run_feed_rollups
 from tarnflow.session import concurrently
 from tarnflow.sinks.quarantine import read_quarantine
-from tarnflow.sources.files import InputFiles
+from tarnflow.sources.files import FileSource
 from tarnflow.sources.messages import read_messages
 from tarnflow.sources.raw_zone import read_raw_lines
 from tarnflow.streaming import delivery
@@ -37,7 +37,7 @@ class FlowRun:
 
 
 def run_flow(
-    spark: SparkSession, feed: Feed, files: InputFiles, lake: Lake, database: str
+    spark: SparkSession, feed: Feed, files: FileSource, lake: Lake, database: str
 ) -> FlowRun:
     """Publish, deliver, catalogue and roll up whatever is new in `files`.
 

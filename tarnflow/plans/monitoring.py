@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.payloads import is_object, json_type
 from tarnflow.functions.times import MINUTE, floor_time, utc_date
-from tarnflow.operators.evaluation import spread
 from tarnflow.operators.records import decode_records, json_objects
 from tarnflow.storage import materialize
 
@@ -30,7 +29,7 @@ def field_history(messages: DataFrame) -> DataFrame:
     `share` is of the messages that are JSON objects. These are counted in the same pass, by
     their first field, so that no payload is parsed twice.
     """
-    fields = json_objects(spread(messages, "record_id")).select(
+    fields = json_objects(messages).select(
         "arrived_at", F.posexplode_outer("fields").alias("index", "field_name", "value")
     )
     kind = F.replace(json_type(F.col("value")), F.lit("integer"), F.lit("number"))
@@ -49,7 +48,8 @@ def field_history(messages: DataFrame) -> DataFrame:
 
 def key_load(messages: DataFrame) -> DataFrame:
     """Each routing key's messages and bytes, its share of the stream and its busiest minute."""
-    minutes = messages.groupBy("partition_key", floor_time("arrived_at", MINUTE).alias("minute")).agg(
+    minute = floor_time("arrived_at", MINUTE).alias("minute")
+    minutes = messages.groupBy("partition_key", minute).agg(
         F.count("*").alias("n"),
         F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("size"),
     )

@@ -11,7 +11,7 @@ from tarnflow.lake import Lake
 from tarnflow.operators.evaluation import spread
 from tarnflow.sinks.quarantine import quarantine
 from tarnflow.sinks.staging import release_files, stage_once
-from tarnflow.sources.files import InputFiles
+from tarnflow.sources.files import FileSource
 from tarnflow.sources.folders import read_folder
 from tarnflow.storage import FileSystem
 from tarnflow.streaming.runner import batch_staging, start_batches
@@ -34,7 +34,7 @@ class PublishReport:
 def publish(
     spark: SparkSession,
     feed: Feed,
-    files: InputFiles,
+    files: FileSource,
     stream_location: str,
     lake: Lake,
     continuous: bool = False,
@@ -50,7 +50,7 @@ def publish(
 
     def send(batch: DataFrame, batch_no: int) -> None:
         staging = batch_staging(progress, batch_no)
-        messages = _with_envelope(feed.to_messages(spread(batch, "source_id")), batch_no)
+        messages = _with_envelope(feed.to_messages(spread(batch)), batch_no)
         messages = messages.withColumn("sound", F.col("error_type").isNull())
         path = stage_once(spark, f"{staging}/messages", messages.write.partitionBy("sound").parquet)
 

@@ -14,6 +14,7 @@ from tarnflow.games.feed import GAMES
 from tarnflow.games.files import CATALOG_COLUMNS
 from tarnflow.games.rollups import BY_GENRE, BY_YEAR
 from tarnflow.lake import Lake
+from tarnflow.operators.evaluation import spread
 from tarnflow.operators.records import with_fields
 from tarnflow.plans import monitoring
 from tarnflow.plans.batches import transform_batches
@@ -24,7 +25,13 @@ from tarnflow.plans.replay import replay
 from tarnflow.plans.rollups import run_daily_batch, run_rollup
 from tarnflow.sources.files import InputFiles
 from tarnflow.sources.messages import read_messages
-from tarnflow.sources.tables import MESSAGE_TABLES, catalog_files, demand_documents, read_table
+from tarnflow.sources.tables import (
+    MESSAGE_TABLES,
+    catalog_files,
+    demand_documents,
+    read_for_parsing,
+    read_table,
+)
 
 
 def _published(spark: SparkSession, feed: Feed, files: InputFiles) -> DataFrame:
@@ -58,12 +65,12 @@ def games_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded demand record, keyed by its day of arrival and encoded again."""
-    return transform_batches(read_table(spark, data_dir, "transform_batches"), ENERGY)
+    return transform_batches(read_for_parsing(spark, data_dir, "transform_batches"), ENERGY)
 
 
 def games_transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded game record, enriched, keyed by its release year and encoded again."""
-    batches = read_table(spark, data_dir, "transform_batches")
+    batches = read_for_parsing(spark, data_dir, "transform_batches")
     return transform_batches(batches, GAMES, "price_category", "popularity")
 
 
@@ -150,7 +157,7 @@ def raw_zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per stream, error folder and day."""
-    return monitoring.error_zone_summary(read_table(spark, data_dir, "failed_records"))
+    return monitoring.error_zone_summary(read_for_parsing(spark, data_dir, "failed_records"))
 
 
 def _per_stream(spark: SparkSession, data_dir: str, report: Transform) -> DataFrame:
@@ -163,7 +170,7 @@ def _per_stream(spark: SparkSession, data_dir: str, report: Transform) -> DataFr
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields and JSON types that each stream has carried."""
-    return _per_stream(spark, data_dir, monitoring.field_history)
+    return _per_stream(spark, data_dir, lambda scan: monitoring.field_history(spread(scan)))
 
 
 def message_key_load(spark: SparkSession, data_dir: str) -> DataFrame:

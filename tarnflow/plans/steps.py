@@ -13,24 +13,25 @@ from tarnflow.games import rollups as game_rollups
 from tarnflow.games.feed import GAMES
 from tarnflow.games.tiers import with_tiers
 from tarnflow.lake import Lake
-from tarnflow.operators.evaluation import spread
 from tarnflow.operators.records import json_objects
 from tarnflow.plans.batches import encode_line, unpack_batches
 from tarnflow.sinks.partitioned import read_partitions, write_partitions
 from tarnflow.sources.messages import stream_messages
 from tarnflow.sources.raw_zone import read_raw
-from tarnflow.sources.tables import catalog_files, demand_documents, read_table, table_path
+from tarnflow.sources.tables import (
+    catalog_files,
+    demand_documents,
+    read_for_parsing,
+    read_table,
+    table_path,
+)
 from tarnflow.streaming.delivery import land
 from tarnflow.streaming.tables import keep_appending
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(demand_documents(data_dir).read(spark), "source_id")
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the catalogue files as text, each read by its file's own header."""
-    records = game_files.catalog_records(spread(catalog_files(data_dir).read(spark), "source_id"))
+    records = game_files.catalog_records(catalog_files(data_dir).read(spark))
     file_id = F.col("source_id").alias("file_id")
     return records.select(file_id, "row_no", *game_files.CATALOG_COLUMNS)
 
@@ -45,7 +46,7 @@ def json_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     n_readings = F.aggregate(
         "all_series", F.lit(0), lambda n, series: n + F.zeroifnull(F.array_size(series["values"]))
     )
-    return energy_messages.parse_documents(_documents(spark, data_dir)).select(
+    return energy_messages.parse_documents(demand_documents(data_dir).read(spark)).select(
         F.col("source_id").alias("document_id"),
         F.col("error_type").isNull().alias("is_readable"),
         F.zeroifnull(F.array_size("all_series")).alias("n_series"),
@@ -55,7 +56,7 @@ def json_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of the readable demand documents."""
-    readings = energy_messages.flatten_series(_documents(spark, data_dir))
+    readings = energy_messages.flatten_series(demand_documents(data_dir).read(spark))
     sound = readings.where(F.col("error_type").isNull()).drop("error_type", "body")
     return sound.withColumnRenamed("source_id", "document_id")
 
@@ -80,7 +81,7 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound demand message as the base64 line that a transform hands back."""
-    messages = ENERGY.transform(spread(read_table(spark, data_dir, "energy_messages"), "record_id"))
+    messages = ENERGY.transform(read_for_parsing(spark, data_dir, "energy_messages"))
     sound = messages.where(F.col("error_type").isNull())
     return sound.select("record_id", encode_line(F.col("line")).alias("data"))
 
@@ -100,7 +101,7 @@ def processing_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_year_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw partition of each game message that is a JSON object."""
     key = game_messages.release_year_key(F.col("fields")["release_year"]).alias("release_year")
-    messages = spread(read_table(spark, data_dir, "game_messages"), "record_id")
+    messages = read_for_parsing(spark, data_dir, "game_messages")
     return json_objects(messages).select("record_id", key)
 
 
@@ -118,8 +119,8 @@ def popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after a backfill, which lands the demand messages as one batch."""
-    lake = Lake.scratch(spark)
-    land(read_table(spark, data_dir, "energy_messages"), ENERGY, lake, lake.progress("backfill"))
+    messages, lake = read_for_parsing(spark, data_dir, "energy_messages"), Lake.scratch(spark)
+    land(messages, ENERGY, lake, lake.progress("backfill"))
     return read_raw(spark, ENERGY, lake)
 
 

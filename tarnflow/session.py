@@ -1,6 +1,7 @@
 """Creating a session, and the few ways in which jobs steer one that they are given."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ DEFAULT_SETTINGS = {
 }
 
 _settings_lock = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -33,17 +35,24 @@ def build_session(
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply `settings` for the length of a block, except those that the user has set."""
+    """Apply `settings` for the length of a block, except those that the user has set.
+
+    Blocks may overlap across threads; a setting is withdrawn when the last of them ends.
+    """
     with _settings_lock:
-        applied = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in applied:
+        held = [n for n in settings if _holders[spark, n] or spark.conf.get(n, None) is None]
+        for name in held:
             spark.conf.set(name, str(settings[name]))
+            _holders[spark, name] += 1
     try:
         yield
     finally:
         with _settings_lock:
-            for name in applied:
-                spark.conf.unset(name)
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def concurrently[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

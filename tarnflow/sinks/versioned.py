@@ -10,16 +10,18 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tarnflow.operators.latest import latest_per_key
+from tarnflow.session import preferring
 from tarnflow.sinks.partitioned import read_partitions, write_partitions
 from tarnflow.sinks.staging import completed_attempt, stage_once
-from tarnflow.sources.folders import no_rows
-from tarnflow.storage import FileSystem
+from tarnflow.sources.folders import no_rows, read_folder
+from tarnflow.storage import FileSystem, escape_glob
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_VERSION = "_version"
 
 
 @dataclass(frozen=True)
@@ -54,23 +56,34 @@ def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None)
     spark = rows.sparkSession
     folder = _version_folder(path, _next_number(spark, path), _SNAPSHOT)
     if partition_by is None:
-        return spark.read.schema(rows.schema).parquet(stage_once(spark, folder, rows.write.parquet))
+        stored = stage_once(spark, folder, rows.write.parquet)
+        return read_folder(spark, stored, "parquet", rows.schema)
     write = partial(write_partitions, rows, key=partition_by, mode="append")
     return read_partitions(spark, stage_once(spark, folder, write), partition_by, rows.schema)
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The files of the table's newest snapshot."""
+    versions = live_versions(spark, path)
+    if not versions or not versions[-1].is_snapshot:
+        raise FileNotFoundError(f"{path} holds no complete snapshot")
+    with preferring(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        return spark.read.parquet(escape_glob(versions[-1].path))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A versioned table with one row per key, where an update costs only the rows it changes.
 
-    After `max_changes` updates they are folded into a snapshot, which bounds a reader's work.
+    Every `fold_every` versions the changes are folded into a snapshot, which bounds a reader's
+    work. For a stream that delivers each minute, the default is four times a day.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType
-    max_changes: int = 30
+    fold_every: int = 360
 
     def has_update(self, number: int) -> bool:
         folder = _version_folder(self.path, number, _CHANGES)
@@ -80,23 +93,20 @@ class KeyedTable:
         """Insert or replace `rows`, at most one per key. Repeating a `number` changes nothing."""
         if number is None:
             number = _next_number(self.spark, self.path)
-        stage_once(self.spark, _version_folder(self.path, number, _CHANGES), rows.write.parquet)
-        versions = live_versions(self.spark, self.path)
-        if len(versions) > self.max_changes:
-            folder = _version_folder(self.path, versions[0].number, _SNAPSHOT)
+        changes = rows.withColumn(_VERSION, F.lit(number).cast("bigint"))
+        stage_once(self.spark, _version_folder(self.path, number, _CHANGES), changes.write.parquet)
+        if (number + 1) % self.fold_every == 0:
+            folder = _version_folder(self.path, number, _SNAPSHOT)
             stage_once(self.spark, folder, self.read().write.parquet)
 
     def read(self) -> DataFrame:
         """The table as it is now; later updates do not show in the result."""
-        versions = [
-            self.spark.read.schema(self.schema)
-            .parquet(version.path)
-            .withColumn("_version", F.lit(version.number))
-            for version in live_versions(self.spark, self.path)
-        ]
-        if not versions:
+        paths = [escape_glob(version.path) for version in live_versions(self.spark, self.path)]
+        if not paths:
             return no_rows(self.spark, self.schema)
-        rows = reduce(DataFrame.unionByName, versions)
-        if len(versions) > 1:
-            rows = latest_per_key(rows, self.keys, ["_version"])
+        # A snapshot stores no version, and null is ordered before that of every change.
+        stored = StructType([*self.schema, StructField(_VERSION, LongType())])
+        rows = self.spark.read.schema(stored).parquet(*paths)
+        if len(paths) > 1:
+            rows = latest_per_key(rows, self.keys, [_VERSION])
         return rows.select(*self.schema.names)

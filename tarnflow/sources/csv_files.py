@@ -1,16 +1,19 @@
 """RFC 4180 CSV, with every cell as text.
 
 Spark's CSV reader applies one header to all files and knows neither a record's position nor
-how many cells it had. `read_csv` uses it for large files of one layout. `split_records` and
-`with_cells` work on whole file bodies, and read each by its own header.
+how many cells it had. `LargeCsvFiles` uses it for large files of one layout. `split_records`
+and `with_cells` work on whole file bodies, and read each by its own header.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.operators.evaluation import with_column_once
+from tarnflow.sources.folders import stream_folder
+from tarnflow.storage import escape_glob
 
 # All repetition is possessive, so matching is linear and needs no stack however long a cell is.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
@@ -18,15 +21,23 @@ _CELL = rf'(?:"{_QUOTED_CONTENT}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """CSV files that share one header, with '' for empty cells.
+@dataclass(frozen=True)
+class LargeCsvFiles:
+    """CSV files of any size that share one header; a file with another header is an error.
 
-    If no cell holds a line break, pass `multi_line=False` so that large files can be split.
+    If no cell holds a line break, set `multi_line` to False, and each file is split among tasks.
     """
-    records = spark.read.csv(
-        path, header=True, escape='"', multiLine=multi_line, enforceSchema=False
-    )
-    return records.fillna("")
+
+    location: str
+    multi_line: bool = True
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Each record once, with its file's `source_id`; its `row_no` is not known."""
+        options = {"header": True, "escape": '"', "multiLine": self.multi_line}
+        header = spark.read.csv(escape_glob(self.location), **options).schema
+        options["enforceSchema"] = False
+        origin = {"source_id": F.xxhash64(F.input_file_name()), "row_no": F.lit(None).cast("int")}
+        return stream_folder(spark, self.location, "csv", header, options).withColumns(origin)
 
 
 def with_header(files: DataFrame) -> DataFrame:

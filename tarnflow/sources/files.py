@@ -4,16 +4,25 @@ The files are either loose in a folder, or archived as rows of a Parquet table,
 storage millions of small objects.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.operators.evaluation import spread
 from tarnflow.sources.folders import read_folder, stream_folder
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 
+class FileSource(Protocol):
+    """Input that can be published, in the form that a feed's `to_messages` takes."""
+
+    def stream(self, spark: SparkSession) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class InputFiles:
     """Loose UTF-8 files at `location` or, given its `id_column`, an archive table there."""
@@ -23,13 +32,13 @@ class InputFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The files that are there now."""
-        return self._load(spark, read_folder)
+        return spread(self._load(spark, read_folder))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Every file once, including those that arrive later."""
         return self._load(spark, stream_folder)
 
-    def _load(self, spark: SparkSession, load) -> DataFrame:
+    def _load(self, spark: SparkSession, load: Callable[..., DataFrame]) -> DataFrame:
         if self.id_column:
             archive = load(spark, self.location, "parquet", f"{self.id_column} bigint, body string")
             return archive.select(F.col(self.id_column).alias("source_id"), "body")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnflow.operators.evaluation import spread
 from tarnflow.sources.files import InputFiles
 from tarnflow.sources.messages import MESSAGE_SCHEMA
 
@@ -42,6 +43,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for work that costs enough per row to want every core on a small table."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def demand_documents(data_dir: str) -> InputFiles:
     return InputFiles(table_path(data_dir, "demand_documents"), "document_id")
 

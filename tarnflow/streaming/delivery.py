@@ -32,7 +32,7 @@ def land(
     messages: DataFrame, feed: Feed, lake: Lake, staging: str, transform: Transform | None = None
 ) -> None:
     """Land a batch of messages, once for each `staging` folder. Also serves for backfills."""
-    transformed = spread(messages, "record_id").transform(transform or feed.transform)
+    transformed = messages.transform(transform or feed.transform)
     append_lines(route(transformed, feed), lake.root, staging)
 
 
@@ -47,7 +47,7 @@ def start_delivery(
     progress = lake.progress(f"{feed.name}_delivery")
 
     def land_batch(batch: DataFrame, batch_no: int) -> None:
-        land(batch, feed, lake, batch_staging(progress, batch_no), transform)
+        land(spread(batch), feed, lake, batch_staging(progress, batch_no), transform)
 
     return start_batches(messages, progress, land_batch, continuous)
 
@@ -72,7 +72,7 @@ def start_screening(
     progress = lake.progress(f"{feed.name}_screening")
 
     def screen(batch: DataFrame, batch_no: int) -> None:
-        judged = feed.transform(spread(batch, "record_id")).select(*MESSAGE_COLUMNS, "error_type")
+        judged = feed.transform(spread(batch)).select(*MESSAGE_COLUMNS, "error_type")
         quarantine(judged, lake, feed.name, "screening", batch_staging(progress, batch_no))
 
     return start_batches(messages, progress, screen, continuous)

@@ -36,7 +36,7 @@ NOT_OBJECTS = [
     '{"a": 01}',
     '{"a": "raw\ttab"}',
     '{"a": "\\q"}',
-    '﻿{"a": 1}',
+    '\ufeff{"a": 1}',
 ]
 
 TIMES = [
@@ -86,7 +86,10 @@ GAME_PAYLOADS = [
     '{"x": {"release_year": 1}, "release_year": "2020", "popularity": "own", "price": 1.0}',
     '{"name": "\\"release_year\\": 1,", "rele\\u0061se_year": "2019", "genres": null}',
     '{\n"appid": "edge-2",\n"release_year": "__EMPTY__",\n"genres": ";A;A; B",\n"price": 0\n}',
-    *(json.dumps({"appid": f"edge-{i}", "genres": f"P{i}", "price": v}) for i, v in enumerate(_PRICES)),
+    *(
+        json.dumps({"appid": f"edge-{n}", "genres": f"P{n}", "price": price})
+        for n, price in enumerate(_PRICES)
+    ),
     *(json.dumps({"appid": "edge-3", "genres": "", "recommendations": n}) for n in _COUNTS),
     *(json.dumps({"release_year": year, "appid": "", "name": "🎲\n"}) for year in _YEARS),
 ]
@@ -151,9 +154,10 @@ def _messages(payloads: list, ids: count) -> list[dict]:
 
 def _raw_readings(ids: count) -> list[dict]:
     generator = random.Random(1)
+    titles = ["Real:Edge", "Prevista:Edge", "Real:", "Real:a:b", "real:Edge", "Real", "", None]
     cells = [
         (tipo, valor, time)
-        for tipo in ("Real:Edge", "Prevista:Edge", "Real:", "Real:a:b", "real:Edge", "Real", "", None)
+        for tipo in titles
         for valor in (4.0, -2.0, 0.0, None, 3.0)
         for time in TIMES
     ]
@@ -195,9 +199,9 @@ def _raw_games(ids: count) -> list[dict]:
         "release_year": ["2023", "2024", "2025", "2023.0", "0007", "unknown", "a/b", ""],
         "processing_timestamp": [START + timedelta(days=-9 * n) for n in range(12)],
     }
-    rows = [{name: generator.choice(values) for name, values in choices.items()} for _ in range(400)]
+    rows = [dict(zip(choices, map(generator.choice, choices.values()))) for _ in range(400)]
     rows += [
-        rows[0] | {"appid": f"edge-{price}", "price": price, "genres": "Nan", "release_year": "1999"}
+        rows[0] | {"appid": str(price), "price": price, "genres": "Nan", "release_year": "1999"}
         for price in (NAN, INF, 5.0)
     ]
     rows += [
@@ -213,7 +217,7 @@ def _lake_objects(ids: count) -> list[dict]:
     files = [
         ("raw/games/release_year=007/a.json", games),
         ("raw/games/release_year=a=b %41+ñ/_b", '{"price": 1}\r\n\n{"price": 2}\r{"price": 3}'),
-        ("raw/games/release_year=broken/c", '﻿{"a": 1}\n'),
+        ("raw/games/release_year=broken/c", '\ufeff{"a": 1}\n'),
         ("raw/games/release_year=blank/d", " \n\t\n"),
         ("raw/games/release_year=blank/e", None),
         ("raw/games/release_year=empty/f", "\n\n"),
@@ -240,7 +244,8 @@ def _lake_objects(ids: count) -> list[dict]:
 def _awkward_rows() -> dict[str, list[dict]]:
     ids = count(1)
     readings, games = _raw_readings(ids), _raw_games(ids)
-    streams = {"energy": encoded(READING_PAYLOADS), "games": encoded(GAME_PAYLOADS), "Games": ["e30="]}
+    streams = {"energy": encoded(READING_PAYLOADS), "games": encoded(GAME_PAYLOADS)}
+    streams["Games"] = ["e30="]
     failures = [
         (stream, record_id, data)
         for stream, records in streams.items()

@@ -3,16 +3,20 @@
 import base64
 import json
 from collections import defaultdict
+from dataclasses import replace
 from statistics import fmean
 
 import pytest
 
 from tarnflow.expected_sql import expected_sql
 from tarnflow.games import queries as games
-from tarnflow.games.files import normalize_games
+from tarnflow.games.feed import GAMES
+from tarnflow.games.files import records_to_messages
 from tarnflow.plans import queries as plans
 from tarnflow.plans import steps
-from tarnflow.sources.csv_files import read_csv
+from tarnflow.plans.publish import PublishReport, publish
+from tarnflow.sources.csv_files import LargeCsvFiles
+from tarnflow.sources.messages import read_messages
 from tests import plain_python as plain
 from tests.support import assert_matches_sql, assert_same_rows, table_rows, tuples
 
@@ -44,11 +48,17 @@ def test_all_records_are_read_and_normalised(spark, awkward_dir):
     assert_same_rows(steps.normalize_games(spark, awkward_dir), typed)
 
 
-def test_the_reader_for_large_files_agrees_on_quotes_and_blanks(spark, tmp_path):
-    body = 'name,price,genres\r\n"a, ""b""\nc",,\r\nback\\slash,1.5,A;B\r\n'
+@pytest.mark.parametrize("line_break", ["", "\n"])
+def test_large_files_give_the_same_messages(spark, tmp_path, lake, line_break):
+    body = f'name,price,genres\r\n"a, ""b""{line_break}c",,\r\nback\\slash,1.5,A;B\r\nx,Free,\r\n'
     (tmp_path / "games.csv").write_bytes(body.encode())
-    records = normalize_games(read_csv(spark, str(tmp_path))).select(*plain.COLUMNS)
-    assert_same_rows(records, [plain.normalized(r).values() for r in plain.csv_records(body)])
+    files = LargeCsvFiles(str(tmp_path / "games.csv"), multi_line=bool(line_break))
+    feed, stream = replace(GAMES, to_messages=records_to_messages), lake.stream("games")
+
+    assert publish(spark, feed, files, stream, lake) == PublishReport(sent=2, rejected=1)
+    payloads = sorted(tuples(read_messages(spark, stream).select("payload")))
+    sent = [json.loads(payload) for (payload,) in payloads]
+    assert sent == [plain.normalized(record) for record in plain.csv_records(body)[:2]]
 
 
 def test_file_audit_accounts_for_every_record(spark, awkward_dir):
@@ -108,8 +118,9 @@ def test_games_flow_rolls_up_the_valid_records(spark, awkward_dir):
 
 
 def batch_records(data_dir, stream):
+    null_record = {"record_id": None, "data": None}
     return {
-        (batch["batch_id"], number): (record or {"record_id": None, "data": None}, batch["invoked_at"])
+        (batch["batch_id"], number): (record or null_record, batch["invoked_at"])
         for batch in table_rows(data_dir, "transform_batches")
         if batch["stream_name"] == stream
         for number, record in enumerate(batch["records"] or [], start=1)
@@ -126,7 +137,8 @@ def decoded_line(data):
 
 def test_demand_batches_keep_each_object_and_add_nothing(spark, awkward_dir):
     inputs = batch_records(awkward_dir, "energy")
-    for batch_id, number, *answer, data in tuples(plans.energy_transform_batches(spark, awkward_dir)):
+    answers = plans.energy_transform_batches(spark, awkward_dir)
+    for batch_id, number, *answer, data in tuples(answers):
         record, invoked_at = inputs.pop((batch_id, number))
         reading = plain.decode(record["data"])
         if isinstance(reading, str):
@@ -140,7 +152,8 @@ def test_demand_batches_keep_each_object_and_add_nothing(spark, awkward_dir):
 
 def test_game_batches_gain_tiers_and_lose_their_year(spark, awkward_dir):
     inputs = batch_records(awkward_dir, "games")
-    for batch_id, number, *answer, data in tuples(plans.games_transform_batches(spark, awkward_dir)):
+    answers = plans.games_transform_batches(spark, awkward_dir)
+    for batch_id, number, *answer, data in tuples(answers):
         record, invoked_at = inputs.pop((batch_id, number))
         game = plain.decode(record["data"])
         if isinstance(game, str) or not (tiers := plain.tiers(game)):

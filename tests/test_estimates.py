@@ -1,7 +1,7 @@
 """Sketches, searches and models: against exact answers, or on data held out from training."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from tarnflow.games import models as game_models
 from tarnflow.games import queries as games
 from tarnflow.games.studios import studio_identities
 from tarnflow.sources.tables import SCHEMAS, read_table
-from tests.support import assert_same_rows, frame, run_duckdb, table_rows, tuples, utc
+from tests.support import assert_same_rows, frame, run_duckdb, table_rows, tuples
 
 
 def sql_frame(data_dir: str, select: str, source: str, rest: str = "") -> pd.DataFrame:
@@ -66,7 +66,8 @@ def test_load_duration_points_keep_their_rank_error(spark, data_dir):
         if row["valor"] is not None and np.isfinite(row["valor"]):
             time = row["timestamp_origen"]
             groups[time and time[:7], row["tipo"]].append(row["valor"])
-    for month, tipo, n, least, most, *points in tuples(energy.approx_load_duration(spark, data_dir)):
+    curves = energy.approx_load_duration(spark, data_dir)
+    for month, tipo, n, least, most, *points in tuples(curves):
         values = np.array(groups.pop((month, tipo)))
         assert (n, least, most) == (len(values), values.min(), values.max())
         assert [least, *points, most] == sorted([least, *points, most])
@@ -78,8 +79,9 @@ def test_load_duration_points_keep_their_rank_error(spark, data_dir):
 
 def test_similar_games_reach_nearly_all_of_the_true_best(spark, data_dir):
     catalogue = run_duckdb(data_dir, expected_sql("current_games")).to_pylist()
+    kinds = ("genre_set", "category_set")
     tags = {
-        game["appid"]: {(kind, t) for kind in ("genre_set", "category_set") for t in game[kind] or []}
+        game["appid"]: {(kind, tag) for kind in kinds for tag in game[kind] or []}
         for game in catalogue
     }
     tags = {appid: held for appid, held in tags.items() if held}
@@ -88,8 +90,8 @@ def test_similar_games_reach_nearly_all_of_the_true_best(spark, data_dir):
         shared = len(tags[one] & tags[other])
         return shared / (len(tags[one]) + len(tags[other]) - shared)
 
-    lists = defaultdict(list)
-    for appid, place, other, similarity in sorted(tuples(games.games_more_like_this(spark, data_dir))):
+    suggestions, lists = games.games_more_like_this(spark, data_dir), defaultdict(list)
+    for appid, place, other, similarity in sorted(tuples(suggestions)):
         assert other != appid and other not in lists[appid]
         assert similarity == pytest.approx(jaccard(appid, other)) and similarity > 0
         assert place == 1 or similarity <= jaccard(appid, lists[appid][-1])
@@ -109,10 +111,12 @@ def test_the_forecast_beats_the_mean_and_sees_no_held_out_value(spark, sample_di
     )
     hours["hour_start"] = hours.hour_start.dt.tz_convert("UTC")
     series = hours.groupby("tipo")
-    held_out = series.cumcount(ascending=False) < np.minimum(24, series.actual.transform("size") // 5)
+    n_held_out = np.minimum(24, series.actual.transform("size") // 5)
+    held_out = series.cumcount(ascending=False) < n_held_out
     forecast = energy.energy_demand_forecast(spark, sample_dir)
     got = forecast.toArrow().to_pandas().sort_values(["tipo", "hour_start"])
-    assert list(zip(got.tipo, got.hour_start)) == list(zip(hours[held_out].tipo, hours[held_out].hour_start))
+    for key in ("tipo", "hour_start"):
+        assert list(got[key]) == list(hours[held_out][key])
     np.testing.assert_allclose(got.actual, hours[held_out].actual)
 
     training = hours[~held_out].groupby("tipo").actual
@@ -132,7 +136,8 @@ def test_the_forecast_beats_the_mean_and_sees_no_held_out_value(spark, sample_di
         .withColumn("valor", F.col("valor") * F.when(is_unseen, 7).otherwise(1))
         .select(*raw.columns)
     )
-    assert_same_rows(energy_models.forecast_last_hours(altered).drop("actual"), forecast.drop("actual"))
+    again = energy_models.forecast_last_hours(altered)
+    assert_same_rows(again.drop("actual"), forecast.drop("actual"))
 
 
 def test_load_shapes_fall_into_tight_clusters(spark, sample_dir):
@@ -155,9 +160,9 @@ def test_load_shapes_fall_into_tight_clusters(spark, sample_dir):
 
 
 def test_equal_shapes_share_a_cluster_whatever_their_size(spark):
-    day = utc("2026-01-01T00:00")
+    day = date(2026, 1, 1)
     rows = [
-        (100 * size + hour, f"Real:{size}", size * (1.0 + hour), f"2026-01-01T{hour:02}:00:00Z", None, day.date())
+        (100 * size + hour, f"Real:{size}", size * (1.0 + hour), f"{day}T{hour:02}:00:00Z", 1, day)
         for size in (1, 2, -1)
         for hour in range(24)
     ]
@@ -184,14 +189,16 @@ def test_popularity_scores_rank_new_games_without_their_own_counts(spark, sample
     assert got.score.between(0, 1).all() and (np.sign(gaps).mean() + 1) / 2 >= 0.8
 
     altered = with_new_games_altered(read_table(spark, sample_dir, "raw_games"), "recommendations")
-    assert_same_rows(game_models.popularity_scores(altered).drop("is_popular"), scores.drop("is_popular"))
+    again = game_models.popularity_scores(altered)
+    assert_same_rows(again.drop("is_popular"), scores.drop("is_popular"))
 
 
 def test_usual_prices_beat_the_mean_without_the_new_games_own_prices(spark, sample_dir):
-    paid = sql_frame(sample_dir, "SELECT appid, price, release_year", "current_games", "WHERE price > 0")
+    paid = sql_frame(sample_dir, "SELECT *", "current_games", "WHERE price > 0")
     is_new = paid.release_year == "2025"
     prices = games.games_price_model(spark, sample_dir)
-    assert_same_rows(prices.select("appid", "price"), paid[is_new][["appid", "price"]].values.tolist())
+    own_prices = paid.loc[is_new, ["appid", "price"]].to_numpy().tolist()
+    assert_same_rows(prices.select("appid", "price"), own_prices)
     got = prices.toArrow().to_pandas()
     error, naive_error = (
         np.linalg.norm(guess - np.log(got.price))

@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, data_files, failing_moves, plan_of,
 
 
 def add_document(folder: Path, name: str, *values: float) -> InputFiles:
-    readings = [{"value": v, "percentage": 0.5, "datetime": "2026-02-01T00:05+01:00"} for v in values]
+    time = "2026-02-01T00:05:00.000+01:00"
+    readings = [{"value": value, "percentage": 0.5, "datetime": time} for value in values]
     folder.mkdir(exist_ok=True)
     body = {"included": [{"attributes": {"title": "Real:A", "values": readings}}]}
     (folder / name).write_text(json.dumps(body, indent=2))
@@ -85,11 +86,13 @@ def test_the_command_line_runs_a_lake(spark, tmp_path, lake, capsys):
 
     crawled = ["--database", scratch_database(spark)]
     assert "|games|price|double|false|" in run("crawl", *on_lake, *crawled)
-    run("rollup", "games_by_year", *crawled, "--table", "games", "--output-path", tmp_path / "years")
-    years = spark.read.parquet(str(tmp_path / "years")).select("release_year", "avg_price")
+    output = str(tmp_path / "years")
+    run("rollup", "games_by_year", *crawled, "--table", "games", "--output-path", output)
+    years = spark.read.parquet(output).select("release_year", "avg_price")
     assert_same_rows(years, [(2024, 10.0), (2025, 20.0)])
 
-    assert "|raw/games/release_year=2024|" in run("compact", *on_lake, "--target", tmp_path / "copy")
+    compacted = run("compact", *on_lake, "--target", tmp_path / "copy")
+    assert "|raw/games/release_year=2024|" in compacted
     run("export", "games", *on_lake, "--tables", tmp_path / "tables")
     assert "|A|B|1|2|1|" in run("report", "games_genre_pairs", "--tables", tmp_path / "tables")
     assert len(run("reports").splitlines()) == len(REPORTS)

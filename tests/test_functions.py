@@ -83,7 +83,8 @@ def test_rfc3339_instants(check):
 
 
 def test_utc_fields_ignore_the_session_zone(check):
-    moments = [utc("2026-01-02T00:00:00.000001"), utc("2026-03-31T23:59:59"), utc("1969-12-31T23:00")]
+    texts = ("2026-01-02T00:00:00.000001", "2026-03-31T23:59:59", "1969-12-31T23:00")
+    moments = [utc(moment) for moment in texts]
     check(times.utc_date, {moment: moment.date() for moment in moments}, "timestamp")
     iso = {moment: moment.isoformat(timespec="microseconds") for moment in moments}
     check(times.utc_iso_text, iso, "timestamp")

@@ -20,7 +20,7 @@ from tarnflow.plans.compaction import CompactionError, compact
 from tarnflow.plans.replay import quarantined_failures, replay
 from tarnflow.plans.rollups import run_rollup
 from tarnflow.sinks.quarantine import read_quarantine
-from tarnflow.sinks.versioned import live_versions
+from tarnflow.sinks.versioned import read_snapshot
 from tarnflow.sources.messages import MESSAGE_SCHEMA
 from tarnflow.sources.raw_zone import read_raw
 from tarnflow.sources.tables import read_table
@@ -41,10 +41,6 @@ from tests.support import (
 OBJECTS = "object_id bigint, object_path string, body string"
 
 
-def newest_snapshot(spark, path):
-    return spark.read.parquet(live_versions(spark, path)[0].path)
-
-
 def test_a_rollup_rerun_leaves_no_duplicates(spark, awkward_dir, tmp_path):
     database = scratch_database(spark)
     register_raw_export(spark, database, GAMES, awkward_dir)
@@ -72,7 +68,7 @@ def test_a_second_replay_lands_nothing_twice(spark, awkward_dir, lake, feed):
     statuses = tuples(verdicts.select(["record_id", "status"]))
     recovered = [(record_id,) for record_id, status in statuses if status == "recovered"]
     assert_same_rows(read_raw(spark, feed, lake).select("record_id"), recovered)
-    failing = newest_snapshot(spark, lake.processed(f"{feed.name}_still_failing"))
+    failing = read_snapshot(spark, lake.processed(f"{feed.name}_still_failing"))
     expected = [row for row in statuses if row[1].startswith("bad_")]
     assert_same_rows(failing.select("record_id", "error_type"), expected)
 
@@ -92,7 +88,11 @@ def test_a_lenient_replay_recovers_what_a_delivery_rejected(spark, lake):
 
 def test_a_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_path):
     schema = "timestamp_origen string, tipo string, valor double, porcentaje double"
-    first = [("2026-01-01", "a", 1.0, 0.1), ("2026-01-02", "a", 2.0, 0.2), ("2026-01-02", "b", 8.0, None)]
+    first = [
+        ("2026-01-01", "a", 1.0, 0.1),
+        ("2026-01-02", "a", 2.0, 0.2),
+        ("2026-01-02", "b", 8.0, None),
+    ]
     second = [("2026-01-02", "a", 4.0, 0.5), ("2026-01-02", "a", None, 0.5), (None, "a", 1.0, 1.0)]
     path = str(tmp_path)
     refresh.apply_load(frame(spark, first, schema), path, "first")
@@ -126,7 +126,8 @@ def test_merging_the_same_messages_again_changes_nothing(spark, awkward_dir, lak
 
     assert_same_rows(second, first.withColumn("status", F.lit("kept")))
     assert_same_rows(upsert.current_table(spark, lake).read(), first.drop("status"))
-    invalid = f"SELECT record_id FROM ({expected_sql('checked_game_messages')}) WHERE error_type > ''"
+    checked = expected_sql("checked_game_messages")
+    invalid = f"SELECT record_id FROM ({checked}) WHERE error_type IS NOT NULL"
     assert_matches_sql(read_quarantine(spark, lake).select("record_id"), awkward_dir, invalid)
 
 
@@ -134,7 +135,7 @@ def test_unusable_readings_are_kept_beside_the_clean_ones(spark, awkward_dir, la
     readings.write_clean_readings(read_table(spark, awkward_dir, "raw_readings"), lake)
     usable = f"SELECT record_id FROM ({expected_sql('usable_readings')})"
     assert_matches_sql(
-        newest_snapshot(spark, lake.processed("unusable_readings")).drop("problem"),
+        read_snapshot(spark, lake.processed("unusable_readings")).drop("problem"),
         awkward_dir,
         f"SELECT * FROM raw_readings WHERE record_id NOT IN ({usable})",
     )
@@ -146,7 +147,7 @@ def test_reprocessing_keeps_invalid_lines_and_can_be_repeated(spark, lake):
     for _ in range(2):
         stored = reprocess(objects, lake)
     assert tuples(stored.select("appid", "release_year", "had_year_field")) == [("1", "2020", True)]
-    rejects = newest_snapshot(spark, lake.processed("games_typed_rejects")).drop("error_type_exact")
+    rejects = spark.read.parquet(lake.processed("games_typed_rejects")).drop("error_type_exact")
     assert_same_rows(rejects, [(1, 3, '{"price": null}', "bad_value"), (1, 4, '{"cut', "bad_json")])
 
 

@@ -34,8 +34,9 @@ def by_key(rows):
 def random_series(seed):
     """Bursts, points exactly on bucket edges, and silences of days, on both sides of 1970."""
     generator, start = random.Random(seed), utc("1969-12-31T20:00")
+    steps = (61.5, 300, 3600, 90000)
     points = {
-        (generator.choice(KEYS), generator.choice((61.5, 300, 3600, 90000)) * generator.randrange(60))
+        (generator.choice(KEYS), generator.choice(steps) * generator.randrange(60))
         for _ in range(300)
     }
     return [
@@ -76,7 +77,8 @@ def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark):
     left, right = random_series(3), random_series(4)[::2]
     expected = []
     for key, at, _ in left:
-        offers = [value for time, value in by_key(right)[key] if at - timedelta(hours=1) <= time <= at]
+        earliest = at - timedelta(hours=1)
+        offers = [value for time, value in by_key(right)[key] if earliest <= time <= at]
         expected.append((key, at, offers[-1] if offers else None))
     sides = [frame(spark, rows, SERIES) for rows in (left, right)]
     got = timeseries.as_of_join(*sides, ["key"], "at", HOUR)
@@ -110,7 +112,8 @@ def test_a_run_keeps_its_number_across_blocks(spark):
             expected.append((key, run, value, len(steps), steps[0][0]))
     pieces = number_runs(frame(spark, rows, "key string, step int, v int"), "key", ["step"], "v")
     assert pieces.count() > len(expected)
-    assert_same_rows(pieces.groupBy("key", "run", "v").agg(F.sum("n_rows"), F.min("start")), expected)
+    runs = pieces.groupBy("key", "run", "v").agg(F.sum("n_rows"), F.min("start"))
+    assert_same_rows(runs, expected)
 
 
 def test_percentiles_equal_numpy(spark):
@@ -124,8 +127,8 @@ def test_percentiles_equal_numpy(spark):
 
     shares = {"least": 0.0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "most": 1.0}
     expected = [
-        (key, len(members), float(members.mean()), *np.quantile(members, [*shares.values()]).tolist())
-        for key, members in groups.items()
+        (key, len(group), float(group.mean()), *np.quantile(group, [*shares.values()]).tolist())
+        for key, group in groups.items()
     ]
     assert_same_rows(exact_percentiles(table, ["key"], "v", shares), expected)
     assert_same_rows(medians(table, ["key"], "v"), [(row[0], row[5]) for row in expected])
@@ -159,13 +162,14 @@ def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
     groups = [chain, star, [2000, 2001], [2002], [2003], [2004]]
     nodes = frame(spark, [(node,) for group in groups for node in group], "node int")
     labelled = with_component(nodes, "node", frame(spark, edges, "x int, y int"))
-    found = by_key(tuples(labelled.select("component", "node")))
-    assert sorted([node for (node,) in group] for group in found.values()) == list(map(sorted, groups))
+    found = by_key(tuples(labelled.select("component", "node"))).values()
+    assert sorted([node for (node,) in group] for group in found) == list(map(sorted, groups))
 
 
 def test_nearest_sets_with_a_crowd_of_equal_sets(spark):
     rows = [(f"crowd-{n:03}", ["a", "b"]) for n in range(500)]
-    rows += [("near", ["a", "b", "c"]), ("x1", ["x"]), ("x2", ["x"]), ("alone", ["z"]), ("none", [])]
+    rows += [("near", ["a", "b", "c"]), ("x1", ["x"]), ("x2", ["x"])]
+    rows += [("alone", ["z"]), ("none", [])]
     found = by_key(tuples(nearest_sets(frame(spark, rows, "id string, members array<string>"), 2)))
     assert found["crowd-000"] == [(1, "crowd-001", 1.0), (2, "crowd-002", 1.0)]
     assert found["crowd-499"] == [(1, "crowd-000", 1.0), (2, "crowd-001", 1.0)]

@@ -14,6 +14,7 @@ from tarnflow.storage import materialize, shared_folder
 from tests.support import assert_same_rows, data_files, failing_moves, frame, stored_lines
 
 KEYED = "k string, v int"
+LINES = "folder string, line string"
 
 
 def test_every_partition_value_reads_back_exactly(spark, tmp_path):
@@ -23,7 +24,8 @@ def test_every_partition_value_reads_back_exactly(spark, tmp_path):
     write_partitions(table, path, "k")
 
     assert_same_rows(read_partitions(spark, path, "k", table.schema), rows)
-    assert_same_rows(read_partitions(spark, path, "k", table.schema, [None, "007"]), [rows[0], rows[3]])
+    two_folders = read_partitions(spark, path, "k", table.schema, [None, "007"])
+    assert_same_rows(two_folders, [rows[0], rows[3]])
     assert len(data_files(path)) == len(rows)
     assert pq.read_metadata(data_files(path)[0]).row_group(0).column(0).compression == "SNAPPY"
 
@@ -41,7 +43,7 @@ def test_a_rewrite_replaces_only_its_own_partitions(spark, tmp_path):
 
 
 def test_an_append_lands_once_despite_failures_in_the_write_and_in_the_move(spark, tmp_path):
-    lines = frame(spark, [(f"t/k={n % 4}", str(n)) for n in range(20)], "folder string, line string")
+    lines = frame(spark, [(f"t/k={n % 4}", str(n)) for n in range(20)], LINES)
     root, staging = str(tmp_path / "root"), str(tmp_path / "staging")
 
     with pytest.raises(Exception, match="made-up failure"):
@@ -57,13 +59,13 @@ def test_an_append_lands_once_despite_failures_in_the_write_and_in_the_move(spar
 
 
 def test_a_folder_name_cannot_lead_out_of_the_root(spark, tmp_path):
-    lines = frame(spark, [("../outside", "x")], "folder string, line string")
+    lines = frame(spark, [("../outside", "x")], LINES)
     append_lines(lines, str(tmp_path / "root"), str(tmp_path / "staging"))
     assert stored_lines(tmp_path / "root") == ["x"]
 
 
 def test_a_keyed_table_folds_its_changes_into_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], frame(spark, [], KEYED).schema, max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), ["k"], frame(spark, [], KEYED).schema, fold_every=3)
     assert table.read().count() == 0
     for number in range(4):
         table.upsert(frame(spark, [(None, number), (f"new-{number}", number)], KEYED), number)
