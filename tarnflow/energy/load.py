@@ -88,7 +88,7 @@ def coincident_peaks(raw: DataFrame) -> DataFrame:
 
 def load_duration(raw: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per month and series, the levels that given shares of the rows stay under, from a sketch."""
-    points = F.percentile_approx("valor", list(_DURATION_POINTS.values()), round(1 / rank_error))
+    points = F.percentile_approx("valor", list(_DURATION_POINTS.values()), int(1 / rank_error))
     return (
         raw.where(is_finite("valor"))
         .groupBy(period_key("timestamp_origen", "month").alias("fecha"), "tipo")

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tarnflow.energy.readings import (
     MEASURED,
+    in_dense_zone,
     is_kind,
     latest_readings,
     local_day,
     local_hour,
     local_weekday,
+    zone,
 )
 from tarnflow.functions.times import HOUR, floor_time
-from tarnflow.operators.percentiles import medians
+from tarnflow.operators.percentiles import with_median
 from tarnflow.session import concurrently
 from tarnflow.storage import materialize
 
@@ -35,10 +37,9 @@ def forecast_last_hours(raw: DataFrame, horizon: int = HOURS_PER_DAY) -> DataFra
     spikes and leaves a series 8,760 rows a year however dense its feed is.
     """
     readings = latest_readings(raw.where(is_kind(MEASURED)), local_hour(), local_weekday())
-    hours = medians(
-        readings.withColumn("hour_start", floor_time("reading_at", HOUR)),
-        ["hour_start", "tipo"],
-        "valor",
+    readings = readings.withColumn("hour_start", floor_time("reading_at", HOUR))
+    readings = with_median(readings, ["hour_start", "tipo"], "valor", in_dense_zone(raw, zone()))
+    hours = readings.groupBy("hour_start", "tipo", "median").agg(
         F.mode("local_hour", deterministic=True).alias("local_hour"),
         F.greatest(F.mode("weekday", deterministic=True), F.lit(_FRIDAY)).alias("day_type"),
     )
@@ -65,11 +66,14 @@ def forecast_last_hours(raw: DataFrame, horizon: int = HOURS_PER_DAY) -> DataFra
 def day_shapes(raw: DataFrame) -> DataFrame:
     """Each complete measured day as its 24 hourly medians, divided by their mean."""
     readings = latest_readings(raw.where(is_kind(MEASURED)), local_day(), local_hour())
+    hour = ["tipo", "fecha", "local_hour"]
     hourly = [
-        F.max(F.when(F.col("local_hour") == hour, F.col("median"))) for hour in range(HOURS_PER_DAY)
+        F.max(F.when(F.col("local_hour") == each, F.col("median"))) for each in range(HOURS_PER_DAY)
     ]
     return (
-        medians(readings, ["tipo", "fecha", "local_hour"], "valor")
+        with_median(readings, hour, "valor", in_dense_zone(raw, zone()))
+        .select(*hour, "median")
+        .distinct()
         .groupBy("tipo", "fecha")
         .agg(
             F.array(*hourly).alias("hours"),

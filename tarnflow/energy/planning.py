@@ -8,6 +8,7 @@ from tarnflow.energy.readings import (
     FORECAST,
     MEASURED,
     SCHEDULED,
+    in_dense_zone,
     is_kind,
     latest_readings,
     local_day,
@@ -45,7 +46,8 @@ def against_schedule(raw: DataFrame, max_age: int = HOUR) -> DataFrame:
         latest_readings(raw.where(is_kind(kind))).select(zone(), "reading_at", "valor")
         for kind in (MEASURED, SCHEDULED)
     )
-    return as_of_join(measured, scheduled, ["zone"], "reading_at", max_age).select(
+    dense = in_dense_zone(raw, F.col("zone"))
+    return as_of_join(measured, scheduled, ["zone"], "reading_at", max_age, dense).select(
         *measured.columns,
         F.col("matched.reading_at").alias("scheduled_at"),
         F.col("matched.valor").alias("scheduled"),

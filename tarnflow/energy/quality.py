@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.energy.readings import STEP, latest_readings, local_day, usable_readings, with_instant
+from tarnflow.energy.readings import (
+    STEP,
+    in_dense_zone,
+    latest_readings,
+    local_day,
+    usable_readings,
+    with_instant,
+    zone,
+)
 from tarnflow.functions.numbers import is_finite
 from tarnflow.functions.times import DAY, HOUR, SECOND, floor_time, micros_between
 from tarnflow.operators.percentiles import with_median
@@ -90,7 +98,7 @@ def spikes(raw: DataFrame, tolerance: float = 0.5, min_readings: int = 3) -> Dat
     readings = latest_readings(raw).withColumn("hour", floor_time("reading_at", HOUR))
     is_far = F.abs(F.col("valor") - F.col("median")) > tolerance * F.abs("median")
     return (
-        with_median(readings, ["hour", "tipo"], "valor")
+        with_median(readings, ["hour", "tipo"], "valor", in_dense_zone(raw, zone()))
         .where((F.col("n_values") >= min_readings) & is_far)
         .select("tipo", "reading_at", "record_id", "valor", F.col("median").alias("hour_median"))
     )

@@ -42,7 +42,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     midnight = floor_micros(F.unix_micros(instant), DAY)
-    return F.date_from_unix_date(F.round(midnight / DAY).cast("int"))
+    return F.date_from_unix_date((midnight / DAY).cast("int"))
 
 
 def utc_iso_text(instant: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.text import fold_case_and_space, has_text, non_empty, strip_accents
 from tarnflow.games.current import current_games
 from tarnflow.operators.components import with_component
+from tarnflow.operators.evaluation import spread
 from tarnflow.operators.groups import with_group_totals
 from tarnflow.storage import materialize
 
@@ -108,12 +109,13 @@ def _typo_links(credits: DataFrame) -> DataFrame:
     keys = credits.where(has_text("appid") & (F.length(key) >= _MIN_TYPO_LENGTH))
     keys = keys.select(*credit, key).distinct()
     disputed = with_group_totals(keys, credit, "key", sums={"n": F.lit(1)}).where(F.col("n") > 1)
-
-    def without_letter(at: Column) -> Column:
-        is_digit = F.substr(key, at, F.lit(1)).rlike(r"\d")
-        return F.when(is_digit, key).otherwise(F.overlay(key, F.lit(""), at, 1))
-
-    remnants = F.transform(F.sequence(F.lit(1), F.length(key) + 1), without_letter)
-    filed = disputed.withColumn("remnant", F.explode(F.array_distinct(remnants)))
-    linked = with_group_totals(filed, [*credit, "remnant"], "key", minima={"least": key})
+    at = F.col("at")
+    is_digit = F.substr(key, at, F.lit(1)).between("0", "9")
+    remnants = (
+        spread(materialize(disputed, "disputed-credits"))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(key) + 1)))
+        .where(~is_digit)
+        .select(*credit, key, F.xxhash64(F.overlay(key, F.lit(""), at, 1)).alias("remnant"))
+    )
+    linked = with_group_totals(remnants, ["remnant", *credit], "key", minima={"least": key})
     return linked.select("key", "least")

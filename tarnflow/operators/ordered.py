@@ -43,7 +43,7 @@ def running_totals(
         )
     )
     so_far = (
-        Window.partitionBy("block", *keys)
+        Window.partitionBy(F.xxhash64("block", *keys), "block", *keys)
         .orderBy("_is_row", *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -5,13 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.operators.ordered import running_totals
-
-# Values share a block if they are within about 2% of each other.
-_BLOCKS_PER_DOUBLING = 32
-
-# No double other than zero is smaller than 2 to the minus this.
-_LEAST_EXPONENT = 1075
+from tarnflow.operators.ordered import in_range_blocks, running_totals
+from tarnflow.storage import materialize
 
 
 def exact_percentiles(
@@ -19,13 +14,13 @@ def exact_percentiles(
 ) -> DataFrame:
     """`n_values`, `mean` and the named, linearly interpolated percentiles of a finite `value`.
 
-    For groups of any size: equal values are counted first, and the distinct ones are ranked
-    block by block on a logarithmic scale.
+    For groups of any size: equal values are counted first, and the distinct ones are ranked in
+    blocks of equal size.
     """
     number = F.col(value)
-    scale = F.floor((F.log2(F.abs(number)) + _LEAST_EXPONENT) * _BLOCKS_PER_DOUBLING)
-    block = F.when(number > 0, scale).when(number < 0, -scale).otherwise(0)
-    counted = rows.groupBy(value, *keys).agg(F.count("*").alias("n")).withColumn("block", block)
+    counted = rows.groupBy(value, *keys).agg(F.count("*").alias("n"))
+    # Groups may come in any order, and a hash compares faster than the keys themselves.
+    blocks = in_range_blocks(counted, [F.xxhash64(*keys), value])
 
     def position(share: float) -> Column:
         return share * (F.col("n_overall") - 1)
@@ -38,7 +33,7 @@ def exact_percentiles(
         return low + (high - low) * (position(share) % 1)
 
     return (
-        running_totals(counted, keys, [value], ["n"])
+        running_totals(blocks, keys, [value], ["n"])
         .groupBy(*keys, "n_overall")
         .agg(
             (F.sum(number * F.col("n")) / F.col("n_overall")).alias("mean"),
@@ -48,22 +43,22 @@ def exact_percentiles(
     )
 
 
-def _with_middle(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add `n_values`, and `middle`: the value of the group's middle row or rows, else null."""
+def with_median(
+    rows: DataFrame, keys: Sequence[str], value: str, dense: Column | None = None
+) -> DataFrame:
+    """Add the `median` and `n_values` of each row's group of non-null `keys`.
+
+    A group is sorted by one task, unless it is among those that the predicate `dense` selects.
+    """
+    if dense is not None:
+        crowded = materialize(rows.where(dense), "dense-groups")
+        medians = exact_percentiles(crowded, keys, value, {"median": 0.5}).drop("mean")
+        joined = crowded.join(materialize(medians, "medians"), list(keys))
+        return with_median(rows.where(~dense), keys, value).unionByName(joined)
+
     in_order = Window.partitionBy(*keys).orderBy(value)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_values = F.count("*").over(whole)
     is_middle = F.abs(2 * F.row_number().over(in_order).cast("bigint") - n_values - 1) <= 1
-    return rows.withColumns({"n_values": n_values, "middle": F.when(is_middle, F.col(value))})
-
-
-def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add the `median` and `n_values` of each row's group, for keys that include a time bucket."""
-    median = F.avg("middle").over(Window.partitionBy(*keys))
-    return _with_middle(rows, keys, value).withColumn("median", median).drop("middle")
-
-
-def medians(rows: DataFrame, keys: Sequence[str], value: str, *others: Column) -> DataFrame:
-    """Each group's `median` and `others` aggregates, for keys that include a time bucket."""
-    grouped = _with_middle(rows, keys, value).groupBy(*keys)
-    return grouped.agg(F.avg("middle").alias("median"), *others)
+    marked = rows.withColumns({"n_values": n_values, "median": F.when(is_middle, F.col(value))})
+    return marked.withColumn("median", F.avg("median").over(whole))

@@ -1,117 +1,181 @@
 """Looking back and ahead in time series without giving a whole series to one task.
 
-A series is cut into time buckets, and each bucket is lent the few rows from its neighbours that
-its own rows need. Times must be distinct within a series. Durations are in microseconds.
+A series is cut into time buckets, and each bucket is lent the rows of its neighbours that its own
+rows need. Series that a predicate `dense` selects are cut further, into slices of one second, which
+see each other through one summary row each. Times must be distinct within a series, so no slice
+has over a million rows. Durations are in microseconds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnflow.functions.times import floor_micros, micros_between
+from tarnflow.functions.times import SECOND, floor_micros, micros_between
 
 # What a row is to the bucket that it is in.
 _OWN, _LENT, _CARRIED = range(3)
 
 
-def _in_buckets(rows: DataFrame, time: str, width: int, reach: int = 0) -> DataFrame:
-    """Put each row in its bucket, and lend it to the one in which `time + reach` falls."""
-    if abs(reach) > width:
-        raise ValueError("a bucket must be at least as wide as the reach of its rows")
-    micros = F.unix_micros(time)
-    own = floor_micros(micros, width)
-    buckets = F.array_distinct(F.array(own, floor_micros(micros + reach, width)))
-    placed = rows.withColumn("_bucket", F.explode(buckets) if reach else own)
-    return placed.withColumn("_role", F.when(F.col("_bucket") == own, _OWN).otherwise(_LENT))
-
-
-def _carried_rows(rows: DataFrame, keys: Sequence[str], time: str, width: int) -> DataFrame:
-    """For each bucket, the last row before it, however many empty buckets lie in between."""
-    others = [F.max_by(name, time).alias(name) for name in rows.drop(*keys, time).columns]
-    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("_bucket"))
-    return (
-        _in_buckets(rows, time, width)
-        .groupBy("_bucket", *keys)
-        .agg(F.struct(F.max(time).alias(time), *others).alias("last"))
-        .withColumn("before", before)
-        .where(F.col("before").isNotNull())
-        .select(*keys, "before.*", "_bucket", F.lit(_CARRIED).alias("_role"))
-    )
-
-
-def _own_rows(placed: DataFrame) -> DataFrame:
-    return placed.where(F.col("_role") == _OWN).drop("_bucket", "_role")
-
-
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, width: int) -> DataFrame:
     """Add the struct `previous`: the series' preceding row, however long ago, or null."""
-    row = F.struct(*(name for name in rows.columns if name not in keys))
     in_order = Window.partitionBy("_bucket", *keys).orderBy(time)
     placed = _in_buckets(rows, time, width).unionByName(_carried_rows(rows, keys, time, width))
-    return _own_rows(placed.withColumn("previous", F.lag(row).over(in_order)))
+    return _own_rows(placed.withColumn("previous", F.lag(_point(rows, keys, time)).over(in_order)))
 
 
 def with_duration(
-    rows: DataFrame, keys: Sequence[str], time: str, longest: int, width: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    longest: int,
+    width: int,
+    dense: Column | None = None,
 ) -> DataFrame:
     """Add `duration`: the time until the series' next row, but at most `longest`."""
-    following = F.lead(time).over(Window.partitionBy("_bucket", *keys).orderBy(time))
-    duration = F.least(micros_between(time, following), F.lit(longest))
-    return _own_rows(_in_buckets(rows, time, width, -longest).withColumn("duration", duration))
+    micros = F.unix_micros(time)
+    following = {"duration": _Scan(F.min, micros, backward=True)}
+    scanned = _scan(_in_buckets(rows, time, width, -longest), keys, [micros], following, dense)
+    duration = F.least(F.col("duration") - micros, F.lit(longest))
+    return _own_rows(scanned).withColumn("duration", duration)
 
 
 def with_trailing(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, span: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    span: int,
+    dense: Column | None = None,
 ) -> DataFrame:
     """Add `trailing_count` and `trailing_sum` of `value` in (time - span, time], and `previous`.
 
     Spark adds a sliding frame up anew for each row, which is quadratic in a dense series. With
     buckets as wide as `span`, the frame is the start of the row's own bucket plus the end of the
-    one before, and both are running sums by position in the bucket.
+    one before, and both are running sums by position in the bucket. `value` must not be null.
     """
-    role, row = F.col("_role"), F.struct(*(name for name in rows.columns if name not in keys))
+    role = F.col("_role")
     position = F.when(role == _CARRIED, -1).otherwise(F.pmod(F.unix_micros(time), F.lit(span)))
-    placed = (
-        _in_buckets(rows, time, span, span)
-        .unionByName(_carried_rows(rows, keys, time, span))
-        .withColumn("_rank", 2 * position + (role == _OWN).cast("int"))
-    )
-    bucket = Window.partitionBy("_bucket", *keys)
-    upward = bucket.orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
-    downward = bucket.orderBy(F.desc("_rank")).rowsBetween(Window.unboundedPreceding, 0)
     own, lent = (F.when(role == kind, F.col(value)) for kind in (_OWN, _LENT))
-    added = {
-        "trailing_count": F.count(own).over(upward) + F.count(lent).over(downward),
-        "trailing_sum": F.sum(own).over(upward) + F.zeroifnull(F.sum(lent).over(downward)),
-        "previous": F.last(F.when(role != _LENT, row), ignorenulls=True).over(
-            upward.rowsBetween(Window.unboundedPreceding, -1)
-        ),
+    scans = {
+        "_own_count": _Scan(F.sum, own.isNotNull().cast("bigint")),
+        "_own_sum": _Scan(F.sum, own),
+        "_lent_count": _Scan(F.sum, lent.isNotNull().cast("bigint"), backward=True),
+        "_lent_sum": _Scan(F.sum, lent, backward=True),
+    }
+    previous = _Scan(F.max, F.when(role != _LENT, _point(rows, keys, time)))
+    placed = _in_buckets(rows, time, span, span).unionByName(_carried_rows(rows, keys, time, span))
+    scanned = _scan(placed, keys, [position, role == _OWN], scans | {"previous": previous}, dense)
+    totals = {
+        "trailing_count": 1 + F.zeroifnull("_own_count") + F.zeroifnull("_lent_count"),
+        "trailing_sum": F.col(value) + F.zeroifnull("_own_sum") + F.zeroifnull("_lent_sum"),
     }
-    return _own_rows(placed.withColumns(added)).drop("_rank")
+    return _own_rows(scanned).withColumns(totals).drop(*scans)
 
 
 def as_of_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, tolerance: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tolerance: int,
+    dense: Column | None = None,
 ) -> DataFrame:
     """Add to `left` the struct `matched`: the latest `right` row at most `tolerance` before it.
 
     Both sides are merged into one ordered sequence, so no pairs of rows are ever formed.
     """
-    offer = F.struct(*(name for name in right.columns if name not in keys)).alias("_offer")
+    offers = right.select(*keys, time, _point(right, keys, time).alias("_offer"))
     merged = _in_buckets(left, time, tolerance).unionByName(
-        _in_buckets(right.select(*keys, time, offer), time, tolerance, tolerance),
-        allowMissingColumns=True,
+        _in_buckets(offers, time, tolerance, tolerance), allowMissingColumns=True
     )
     is_left = F.col("_offer").isNull()
-    so_far = (
-        Window.partitionBy("_bucket", *keys)
-        .orderBy(time, is_left)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    latest = {"matched": _Scan(F.max, F.col("_offer"))}
     is_recent = micros_between(F.col("matched")[time], time) <= tolerance
     return (
-        merged.withColumn("matched", F.last("_offer", ignorenulls=True).over(so_far))
+        _scan(merged, keys, [F.unix_micros(time), is_left], latest, dense)
         .where(is_left)
         .select(*left.columns, F.when(is_recent, F.col("matched")).alias("matched"))
     )
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """The sum, minimum or maximum of `value` over the rows before a row, or else after it."""
+
+    combine: Callable[[Column | str], Column]
+    value: Column
+    backward: bool = False
+
+    def frame(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        direction = F.desc_nulls_first if self.backward else F.asc_nulls_first
+        ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _scan(
+    placed: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    scans: Mapping[str, _Scan],
+    dense: Column | None,
+) -> DataFrame:
+    """Run the named `scans` within each bucket; `order` must start with a number of microseconds.
+
+    Each slice of a dense series gets one extra row that stands for all slices before or after it.
+    That row's order is null, which comes first in both directions.
+    """
+    bucket = ["_bucket", *keys]
+    ranks = {f"_rank{index}": rank for index, rank in enumerate(order)}
+    rows = placed.withColumns(ranks | {name: scan.value for name, scan in scans.items()})
+
+    def scanned(source: DataFrame, partition: list[str], by: Sequence[str]) -> DataFrame:
+        return source.withColumns(
+            {name: one.combine(name).over(one.frame(partition, by)) for name, one in scans.items()}
+        )
+
+    if dense is None:
+        return scanned(rows, bucket, list(ranks)).drop(*ranks)
+
+    rows = rows.withColumn("_slice", F.when(dense, floor_micros(F.col("_rank0"), SECOND)))
+    slices = rows.where(dense).groupBy(*bucket, "_slice")
+    totals = slices.agg(*(scan.combine(name).alias(name) for name, scan in scans.items()))
+    rows = rows.unionByName(scanned(totals, bucket, ["_slice"]), allowMissingColumns=True)
+    rows = scanned(rows, [*bucket, "_slice"], list(ranks))
+    return rows.where(F.col("_rank0").isNotNull()).drop("_slice", *ranks)
+
+
+def _point(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
+    """A row without its keys, as a struct that is ordered by time."""
+    return F.struct(time, *rows.drop(*keys, time).columns)
+
+
+def _in_buckets(rows: DataFrame, time: str, width: int, reach: int = 0) -> DataFrame:
+    """Put each row in its bucket, and lend it to the one in which `time + reach` falls."""
+    if abs(reach) > width:
+        raise ValueError("a bucket must be at least as wide as the reach of its rows")
+    micros = F.unix_micros(time)
+    own = floor_micros(micros, width)
+    reached = floor_micros(micros + reach, width)
+    buckets = F.when(reached == own, F.array(own)).otherwise(F.array(own, reached))
+    placed = rows.withColumn("_bucket", F.explode(buckets) if reach else own)
+    return placed.withColumn("_role", F.when(F.col("_bucket") == own, _OWN).otherwise(_LENT))
+
+
+def _carried_rows(rows: DataFrame, keys: Sequence[str], time: str, width: int) -> DataFrame:
+    """For each bucket, the last row before it, however many empty buckets lie in between."""
+    others = [F.max_by(name, time).alias(name) for name in rows.drop(*keys, time).columns]
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("_bucket"))
+    return (
+        _in_buckets(rows, time, width)
+        .groupBy("_bucket", *keys)
+        .agg(F.struct(F.max(time).alias(time), *others).alias("last"))
+        .withColumn("before", before)
+        .where(F.col("before").isNotNull())
+        .select(*keys, "before.*", "_bucket", F.lit(_CARRIED).alias("_role"))
+    )
+
+
+def _own_rows(placed: DataFrame) -> DataFrame:
+    return placed.where(F.col("_role") == _OWN).drop("_bucket", "_role")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tarnflow.energy import readings
 from tarnflow.expected_sql import expected_sql, has_expected_sql
 from tarnflow.reports import REPORTS
 from tests.support import assert_matches_sql, plan_of
@@ -15,3 +16,13 @@ def test_result_equals_sql(spark, awkward_dir, name):
     plan = plan_of(result)
     for slow_path in ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin"):
         assert slow_path not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["energy_rolling_hour", "energy_daily_mwh", "energy_schedule_in_force", "energy_spikes"]
+)
+def test_splitting_the_hours_of_dense_series_changes_nothing(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(readings, "DENSE_HOUR_ROWS", 50)
+    result = REPORTS[name](spark, awkward_dir)
+    assert "Irregular" in plan_of(result)
+    assert_matches_sql(result, awkward_dir, expected_sql(name))

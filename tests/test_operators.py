@@ -14,7 +14,7 @@ from tarnflow.operators import timeseries
 from tarnflow.operators.components import with_component
 from tarnflow.operators.groups import with_group_totals
 from tarnflow.operators.ordered import in_range_blocks, number_runs, running_totals
-from tarnflow.operators.percentiles import exact_percentiles, medians
+from tarnflow.operators.percentiles import exact_percentiles, with_median
 from tarnflow.operators.records import json_objects
 from tarnflow.operators.similarity import nearest_sets
 from tarnflow.operators.smoothing import with_smoothed
@@ -24,6 +24,11 @@ KEYS = ["hot"] * 8 + ["a", "b"]
 SERIES = "key string, at timestamp, value double"
 
 
+@pytest.fixture(params=["whole buckets", "sliced hot key"])
+def dense(spark, request):
+    return None if request.param == "whole buckets" else F.col("key") == "hot"
+
+
 def by_key(rows):
     groups = defaultdict(list)
     for key, *rest in rows:
@@ -34,10 +39,10 @@ def by_key(rows):
 def random_series(seed):
     """Bursts, points exactly on bucket edges, and silences of days, on both sides of 1970."""
     generator, start = random.Random(seed), utc("1969-12-31T20:00")
-    steps = (61.5, 300, 3600, 90000)
+    steps = (0.25, 61.5, 300, 3600, 3600.25, 90000)
     points = {
         (generator.choice(KEYS), generator.choice(steps) * generator.randrange(60))
-        for _ in range(300)
+        for _ in range(450)
     }
     return [
         (key, start + timedelta(seconds=seconds), generator.uniform(-5, 5))
@@ -45,7 +50,7 @@ def random_series(seed):
     ]
 
 
-def test_previous_rows_and_durations_cross_buckets(spark):
+def test_previous_rows_and_durations_cross_buckets(spark, dense):
     rows = random_series(1)
     previous, durations = [], []
     for key, points in by_key(rows).items():
@@ -56,11 +61,11 @@ def test_previous_rows_and_durations_cross_buckets(spark):
     series = frame(spark, rows, SERIES)
     got = timeseries.with_previous(series, ["key"], "at", HOUR)
     assert_same_rows(got.select("key", "at", "previous.*").toDF(*"abcd"), previous)
-    got = timeseries.with_duration(series, ["key"], "at", 5 * MINUTE, HOUR)
+    got = timeseries.with_duration(series, ["key"], "at", 5 * MINUTE, HOUR, dense)
     assert_same_rows(got.select("key", "at", "duration"), durations)
 
 
-def test_trailing_sums_are_not_blurred_by_a_huge_value_outside_the_frame(spark):
+def test_trailing_sums_are_not_blurred_by_a_huge_value_outside_the_frame(spark, dense):
     rows = random_series(2)
     rows[40] = (*rows[40][:2], 1e30)
     expected = []
@@ -68,12 +73,12 @@ def test_trailing_sums_are_not_blurred_by_a_huge_value_outside_the_frame(spark):
         for before, (at, _) in zip([(None, None), *points], points):
             inside = [value for time, value in points if at - timedelta(hours=1) < time <= at]
             expected.append((key, at, len(inside), sum(inside), before[1]))
-    got = timeseries.with_trailing(frame(spark, rows, SERIES), ["key"], "at", "value", HOUR)
+    got = timeseries.with_trailing(frame(spark, rows, SERIES), ["key"], "at", "value", HOUR, dense)
     columns = ["key", "at", "trailing_count", "trailing_sum", "previous.value"]
     assert_same_rows(got.select(*columns), expected)
 
 
-def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark):
+def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark, dense):
     left, right = random_series(3), random_series(4)[::2]
     expected = []
     for key, at, _ in left:
@@ -81,7 +86,7 @@ def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark):
         offers = [value for time, value in by_key(right)[key] if earliest <= time <= at]
         expected.append((key, at, offers[-1] if offers else None))
     sides = [frame(spark, rows, SERIES) for rows in (left, right)]
-    got = timeseries.as_of_join(*sides, ["key"], "at", HOUR)
+    got = timeseries.as_of_join(*sides, ["key"], "at", HOUR, dense)
     assert_same_rows(got.select("key", "at", "matched.value"), expected)
 
 
@@ -131,7 +136,9 @@ def test_percentiles_equal_numpy(spark):
         for key, group in groups.items()
     ]
     assert_same_rows(exact_percentiles(table, ["key"], "v", shares), expected)
-    assert_same_rows(medians(table, ["key"], "v"), [(row[0], row[5]) for row in expected])
+    medians = [(key, n, p50) for key, n, _, _, _, p50, *_ in expected for _ in range(n) if key]
+    for dense in (None, F.col("key") == "hot"):
+        assert_same_rows(with_median(table.dropna(), ["key"], "v", dense).drop("v"), medians)
 
 
 @pytest.mark.parametrize("alpha", [0.3, 0.99])
