@@ -5,19 +5,23 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tarnflow.catalog import crawler
 from tarnflow.catalog.analyst_sql import run_sql, save_sql
 from tarnflow.catalog.lake_tables import register_raw_table, register_rollups
+from tarnflow.energy import refresh
 from tarnflow.energy.feed import ENERGY
 from tarnflow.feed import Feed
 from tarnflow.games.feed import GAMES
 from tarnflow.games.files import files_to_messages, records_to_messages
+from tarnflow.games.reprocess import reprocess
 from tarnflow.lake import Lake
-from tarnflow.plans.compaction import compact
+from tarnflow.plans.compaction import compact, stored_lines
 from tarnflow.plans.flows import run_flow
 from tarnflow.plans.publish import publish
 from tarnflow.plans.replay import quarantined_failures, replay
@@ -27,9 +31,10 @@ from tarnflow.session import build_session
 from tarnflow.sources.csv_files import LargeCsvFiles
 from tarnflow.sources.files import FileSource, InputFiles
 from tarnflow.sources.objects import read_objects
-from tarnflow.sources.raw_zone import raw_export
+from tarnflow.sources.raw_zone import raw_export, read_raw
 from tarnflow.sources.tables import table_path
 from tarnflow.streaming.delivery import deliver
+from tarnflow.streaming.live import LIVE_TABLES, start_live_table
 
 FEEDS = {feed.name: feed for feed in (ENERGY, GAMES)}
 ROLLUPS = {rollup.name: (feed, rollup) for feed in FEEDS.values() for rollup in feed.rollups}
@@ -40,6 +45,8 @@ _OPTIONS = {
     "feed": {"choices": FEEDS},
     "rollup": {"choices": ROLLUPS},
     "report": {"choices": REPORTS, "metavar": "NAME", "help": "see the command `reports`"},
+    "table_name": {"choices": LIVE_TABLES},
+    "day": {"type": date.fromisoformat, "help": "a UTC day of arrival that is fully delivered"},
     "question": {"help": "the SQL text"},
     "--lake": {"type": Lake, "required": True, "help": "the lake's root folder"},
     "--target": {"type": Lake, "required": True, "help": "the root folder of the copy"},
@@ -137,9 +144,30 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     replay(failures, FEEDS[args.feed], args.lake).groupBy("status").count().show()
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add one day's arrivals to the incremental daily demand roll-up."""
+    if args.day >= datetime.now(UTC).date():
+        raise SystemExit(f"{args.day} is not over yet, and a day is applied only once")
+    load, path = str(args.day), args.lake.processed(refresh.TABLE)
+    arrivals = read_raw(spark, ENERGY, args.lake, folders=F.col(ENERGY.partition) == load)
+    refresh.apply_load(arrivals, path, load)
+    refresh.read_refreshed(spark, path, load).where(F.col("status") != "kept").show(_SHOWN_ROWS)
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a table that follows the message streams up to date."""
+    start_live_table(spark, args.table_name, args.lake, args.continuous).result().show(_SHOWN_ROWS)
+
+
+def _reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the typed games table from the raw files."""
+    files = read_objects(spark, args.lake.raw(GAMES.table))
+    reprocess(files, args.lake, escaped=True).groupBy("release_year").count().show(_SHOWN_ROWS)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the raw zone into few large files."""
-    compact(read_objects(spark, args.lake.raw_zone), args.target).show(_SHOWN_ROWS, truncate=False)
+    compact(stored_lines(spark, args.lake), args.target).show(_SHOWN_ROWS, truncate=False)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,6 +196,9 @@ _COMMANDS = {
     "daily": (_daily, "--lake --database"),
     "sql": (_sql, "question --lake --database --save-as"),
     "replay": (_replay, "feed --lake --failures"),
+    "refresh": (_refresh, "day --lake"),
+    "live": (_live, "table_name --lake --continuous"),
+    "reprocess": (_reprocess, "--lake"),
     "compact": (_compact, "--lake --target"),
     "export": (_export, "feed --lake --tables"),
     "report": (_report, "report --tables --output"),

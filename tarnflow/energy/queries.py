@@ -21,7 +21,7 @@ def energy_daily_refresh(
 ) -> DataFrame:
     """The daily roll-up after two loads, with what the second did to each group."""
     raw = read_table(spark, data_dir, "raw_readings")
-    path = Lake.scratch(spark).processed("energy_daily_by_load")
+    path = Lake.scratch(spark).processed(refresh.TABLE)
     is_first = F.col("processing_date") < second_load_from
     refresh.apply_load(raw.where(is_first), path, "first")
     refresh.apply_load(raw.where(~is_first), path, "second")

@@ -12,6 +12,8 @@ from tarnflow.sinks.partitioned import read_partitions, write_partitions
 from tarnflow.sinks.staging import completed_attempt, stage_once
 from tarnflow.storage import FileSystem, materialize
 
+TABLE = "energy_daily_by_load"
+
 # `last_load` names the latest load that had rows for a group, and `status` what it did to it.
 _STORED = (
     "fecha string, tipo string, n_rows bigint, valor_total double, porcentaje_total double, "

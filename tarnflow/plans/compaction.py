@@ -1,30 +1,40 @@
 """Rewriting the raw zone's many small files into few large ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.lake import Lake
 from tarnflow.sinks.staging import release_folders, stage_lines
-from tarnflow.sources.objects import (
-    folder_path,
-    in_table_folders,
-    lake_path,
-    read_lines,
-    split_lines,
-)
-from tarnflow.storage import materialize
+from tarnflow.sources.objects import folder_path, in_table_folders, lake_path, read_lines
+from tarnflow.storage import FileSystem, materialize
 
 TARGET_FILE_BYTES = 64 * 1024 * 1024
 
-_CONTENT = ("n_lines", "n_bytes", "checksum")
-
 
 class CompactionError(RuntimeError):
     """The compacted copy does not hold the same lines as its source."""
 
 
-def compact(objects: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Copy every non-empty line of `objects` to the same folder in `target`, in large files.
+def archived_lines(objects: DataFrame) -> DataFrame:
+    """The input of `compact` from archived raw files; a file without lines gives one null line."""
+    lines = F.posexplode_outer(F.array_remove(F.split("body", "\n"), ""))
+    files = in_table_folders(objects).select(folder_path().alias("folder"), "object_id", "body")
+    return files.select("folder", "object_id", lines.alias("line_id", "line"))
+
+
+def stored_lines(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The input of `compact` from a lake's raw zone, whose files may be of any size."""
+    lines = read_lines(spark, lake.raw_zone).where(F.col("line") != "")
+    return lines.select(
+        F.substring_index(lake_path("file_uri"), "/", 3).alias("folder"),
+        F.col("file_uri").alias("object_id"),
+        F.monotonically_increasing_id().alias("line_id"),
+        "line",
+    )
+
+
+def compact(lines: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Copy `lines` byte for byte to the same folders in `target`, in files of about `file_bytes`.
 
     A folder is dealt out to as many tasks as it needs files, so its size does not matter. A rerun
     after a stop finishes the same copy; a source that has grown since needs a new target.
@@ -33,57 +43,49 @@ def compact(objects: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTE
         One row per `folder`, with its files before and after, and its lines and bytes.
 
     Raises:
-        CompactionError: If a folder of the copy, read back, differs from its source.
+        CompactionError: If `target` already holds other raw data, or if a folder of the copy,
+            read back, differs from its source.
     """
-    spark = objects.sparkSession
-    filed = in_table_folders(objects).select("object_id", folder_path().alias("folder"), "body")
-    n_files = F.ceil(F.col("content.n_bytes") / file_bytes)
-    before = materialize(_source_summary(filed).withColumn("n_files", n_files), "compaction")
+    spark, staging = lines.sparkSession, target.progress("compaction")
+    storage = FileSystem(spark, target.root)
+    if storage.children(target.raw_zone) and not storage.exists(staging):
+        raise CompactionError(f"{target.raw_zone} is not empty")
 
-    tasks = max(spark.sparkContext.defaultParallelism, before.agg(F.sum("n_files")).first()[0] or 0)
-    lines = (
-        split_lines(filed)
+    n_files = F.ceil(F.col("content.n_bytes") / file_bytes)
+    before = materialize(_folder_contents(lines).withColumn("n_files", n_files), "compaction")
+    full_files = (before.agg(F.sum("content.n_bytes")).first()[0] or 0) // file_bytes
+    # Files that hash to one task and folder become one file, so there are spare tasks.
+    tasks = spark.sparkContext.defaultParallelism + 4 * full_files
+    dealt = (
+        lines.dropna(subset="line")
         .join(before.select("folder", "n_files"), "folder")
-        .repartition(tasks, "folder", F.pmod(F.xxhash64("object_id", "line_no"), "n_files"))
+        .repartition(tasks, "folder", F.pmod(F.xxhash64("object_id", "line_id"), "n_files"))
     )
-    release_folders(spark, stage_lines(lines, target.progress("compaction")), target.root)
+    release_folders(spark, stage_lines(dealt, staging), target.root)
 
-    after = _copy_summary(read_lines(spark, target.raw_zone))
+    after = _folder_contents(stored_lines(spark, target)).toDF("folder", "n_files_after", "copied")
     compared = materialize(before.join(after, "folder", "full"), "compaction")
     if differing := compared.where(~F.col("content").eqNullSafe(F.col("copied"))).first():
         raise CompactionError(f"the copy of {differing.folder} differs from its source")
-    return compared.select(
-        "folder", "n_objects_before", "copied.n_lines", "copied.n_bytes", "n_files_after"
-    )
+    n_before = F.col("n_objects").alias("n_objects_before")
+    return compared.select("folder", n_before, "copied.n_lines", "copied.n_bytes", "n_files_after")
 
 
-def _content_sums() -> list[Column]:
-    """A fingerprint of the non-null lines that depends on their repeats but not their order."""
+def _folder_contents(lines: DataFrame) -> DataFrame:
+    """Per folder with lines: its files, and a fingerprint that ignores only the lines' order."""
     line_hash = F.when(F.col("line").isNotNull(), F.xxhash64("line").cast("decimal(28,0)"))
-    return [
-        F.count("line").alias("n_lines"),
-        F.sum(F.octet_length("line").cast("bigint") + 1).alias("n_bytes"),
-        F.sum(line_hash).alias("checksum"),
-    ]
-
-
-def _source_summary(objects: DataFrame) -> DataFrame:
-    lines = F.posexplode_outer(F.array_remove(F.split("body", "\n"), ""))
-    starts_object = F.coalesce("index", F.lit(0)) == 0
+    sums = {
+        "n_lines": F.count("line"),
+        "n_bytes": F.sum(F.octet_length("line").cast("bigint") + 1),
+        "checksum": F.sum(line_hash),
+    }
     return (
-        objects.select("folder", lines.alias("index", "line"))
+        lines.groupBy("folder", "object_id")
+        .agg(*(total.alias(name) for name, total in sums.items()))
         .groupBy("folder")
         .agg(
-            F.count_if(starts_object).alias("n_objects_before"),
-            F.struct(*_content_sums()).alias("content"),
+            F.count("*").alias("n_objects"),
+            F.struct(*(F.sum(name).alias(name) for name in sums)).alias("content"),
         )
         .where(F.col("content.n_lines") > 0)
     )
-
-
-def _copy_summary(lines: DataFrame) -> DataFrame:
-    files = lines.where(F.col("line") != "").groupBy("file_uri").agg(*_content_sums())
-    return files.groupBy(F.substring_index(lake_path("file_uri"), "/", 3).alias("folder")).agg(
-        F.count("*").alias("n_files_after"),
-        F.struct(*(F.sum(name).alias(name) for name in _CONTENT)).alias("copied"),
-    )

@@ -79,7 +79,7 @@ def _with_envelope(messages: DataFrame, batch_no: int) -> DataFrame:
     )
     return (
         messages.coalesce(_TASKS_PER_BATCH)
-        .withColumns({"task": task, "row": row})
+        .withColumns({"task": task, "row": row, "source_id": F.col("source_id").cast("string")})
         .withColumns({"record_id": record_id, "arrived_at": F.current_timestamp()})
         .drop("task", "row")
     )

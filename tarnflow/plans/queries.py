@@ -18,7 +18,7 @@ from tarnflow.operators.evaluation import spread
 from tarnflow.operators.records import with_fields
 from tarnflow.plans import monitoring
 from tarnflow.plans.batches import transform_batches
-from tarnflow.plans.compaction import compact
+from tarnflow.plans.compaction import archived_lines, compact
 from tarnflow.plans.flows import run_flow
 from tarnflow.plans.publish import publish
 from tarnflow.plans.replay import replay
@@ -43,7 +43,7 @@ def _published(spark: SparkSession, feed: Feed, files: InputFiles) -> DataFrame:
 def energy_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """One published message per reading of the demand documents, with its fields."""
     return _published(spark, ENERGY, demand_documents(data_dir)).select(
-        F.col("source_id").alias("document_id"),
+        F.col("source_id").cast("bigint").alias("document_id"),
         F.col("position")[0].alias("series_no"),
         F.col("position")[1].alias("value_no"),
         "partition_key",
@@ -55,7 +55,7 @@ def energy_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def games_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """One published message per valid record of the catalogue files, with its fields."""
     return _published(spark, GAMES, catalog_files(data_dir)).select(
-        F.col("source_id").alias("file_id"),
+        F.col("source_id").cast("bigint").alias("file_id"),
         F.col("position")[0].alias("row_no"),
         "partition_key",
         *GAMES.typed(*CATALOG_COLUMNS),
@@ -152,7 +152,7 @@ def games_error_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, lines and bytes of each raw folder, before and after compaction."""
-    return compact(read_table(spark, data_dir, "lake_objects"), Lake.scratch(spark))
+    return compact(archived_lines(read_table(spark, data_dir, "lake_objects")), Lake.scratch(spark))
 
 
 def error_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tarnflow.sources.folders import read_folder
 
 _REJECTED_MESSAGE = (
     "stream_name string, record_id bigint, error_type string, partition_key string, "
-    "arrived_at timestamp, payload string, stage string, source_id bigint, position array<int>"
+    "arrived_at timestamp, payload string, stage string, source_id string, position array<int>"
 )
 
 

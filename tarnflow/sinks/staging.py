@@ -20,6 +20,9 @@ _COMPLETE = "_COMPLETE"
 _FOLDER_PREFIX = "folder="
 _MOVE_THREADS = 16
 
+# About 64 MB of typical records.
+_LINES_PER_FILE = 250_000
+
 
 def completed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The path of the attempt under `folder` that ran to its end, if any did."""
@@ -46,17 +49,18 @@ def append_lines(lines: DataFrame, root: str, staging: str) -> None:
     """
     spark = lines.sparkSession
     with preferring(spark, WRITE_SETTINGS):
-        staged = stage_lines(lines.select("folder", "line").hint("rebalance", "folder"), staging)
+        balanced = lines.select("folder", "line").hint("rebalance", "folder")
+        staged = stage_lines(balanced, staging, maxRecordsPerFile=_LINES_PER_FILE)
     release_folders(spark, staged, root)
 
 
-def stage_lines(lines: DataFrame, staging: str) -> str:
-    """Stage each task's lines as one text file per `folder`, and return where they are."""
+def stage_lines(lines: DataFrame, staging: str, **options: object) -> str:
+    """Stage each task's lines as text files per `folder`, and return where they are."""
     # Readers drop a byte order mark at the start of a file, so no line may put one there.
     line = F.col("line")
     guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
     writer = lines.select("folder", guarded.alias("line")).write.partitionBy("folder")
-    return stage_once(lines.sparkSession, staging, writer.text)
+    return stage_once(lines.sparkSession, staging, writer.options(**options).text)
 
 
 def release_folders(spark: SparkSession, staged: str, root: str) -> None:

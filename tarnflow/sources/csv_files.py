@@ -36,7 +36,7 @@ class LargeCsvFiles:
         options = {"header": True, "escape": '"', "multiLine": self.multi_line}
         header = spark.read.csv(escape_glob(self.location), **options).schema
         options["enforceSchema"] = False
-        origin = {"source_id": F.xxhash64(F.input_file_name()), "row_no": F.lit(None).cast("int")}
+        origin = {"source_id": F.input_file_name(), "row_no": F.lit(None).cast("int")}
         return stream_folder(spark, self.location, "csv", header, options).withColumns(origin)
 
 

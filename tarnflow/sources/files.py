@@ -1,10 +1,9 @@
 """Whole input files as rows of (`source_id`, `body`).
 
-The files are either loose in a folder, or archived as rows of a Parquet table, which spares the
-storage millions of small objects.
+The files are either loose in a folder, where a file's path is its id, or archived as rows of a
+Parquet table, which spares the storage millions of small objects.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.operators.evaluation import spread
-from tarnflow.sources.folders import read_folder, stream_folder
+from tarnflow.sources.folders import stream_folder
+from tarnflow.storage import escape_glob
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
@@ -32,15 +32,19 @@ class InputFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The files that are there now."""
-        return spread(self._load(spark, read_folder))
+        file_format, schema, options = self._layout()
+        files = spark.read.load(escape_glob(self.location), file_format, schema, **options)
+        return spread(self._identified(files))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Every file once, including those that arrive later."""
-        return self._load(spark, stream_folder)
+        return self._identified(stream_folder(spark, self.location, *self._layout()))
 
-    def _load(self, spark: SparkSession, load: Callable[..., DataFrame]) -> DataFrame:
+    def _layout(self) -> tuple[str, str, dict[str, str]]:
         if self.id_column:
-            archive = load(spark, self.location, "parquet", f"{self.id_column} bigint, body string")
-            return archive.select(F.col(self.id_column).alias("source_id"), "body")
-        files = load(spark, self.location, "text", "body string", WHOLE_FILES)
-        return files.select(F.xxhash64(F.input_file_name()).alias("source_id"), "body")
+            return "parquet", f"{self.id_column} bigint, body string", {}
+        return "text", "body string", WHOLE_FILES
+
+    def _identified(self, files: DataFrame) -> DataFrame:
+        source_id = F.col(self.id_column) if self.id_column else F.input_file_name()
+        return files.select(source_id.alias("source_id"), "body")

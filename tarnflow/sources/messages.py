@@ -21,5 +21,5 @@ def stream_messages(
 
 def read_messages(spark: SparkSession, location: str) -> DataFrame:
     """The messages published so far, with the file and the position that each came from."""
-    schema = f"{MESSAGE_SCHEMA}, source_id bigint, position array<int>"
+    schema = f"{MESSAGE_SCHEMA}, source_id string, position array<int>"
     return read_folder(spark, location, "parquet", schema)

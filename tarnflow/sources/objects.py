@@ -13,13 +13,12 @@ from tarnflow.sources.folders import LF_LINES, read_folder
 
 FOLDER_COLUMNS = ["table_name", "partition_key", "partition_value"]
 
-_TABLE_FOLDERS = "*/*=*"
 _TABLE_FILE = rf"\A{RAW_ZONE}/([^/]+)/([^/=]+)=([^/]+)/[^/]+\z"
 
 
-def read_objects(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """Each non-empty file in the partition folders of a raw zone as one row."""
-    files = read_folder(spark, raw_zone, "text", "body string", WHOLE_FILES, _TABLE_FOLDERS)
+def read_objects(spark: SparkSession, raw_table: str) -> DataFrame:
+    """Each non-empty file in the partition folders of one raw table as one row."""
+    files = read_folder(spark, raw_table, "text", "body string", WHOLE_FILES, below="*=*")
     located = files.withColumn("object_path", lake_path(F.input_file_name()))
     return located.select(F.xxhash64("object_path").alias("object_id"), "object_path", "body")
 
@@ -27,7 +26,7 @@ def read_objects(spark: SparkSession, raw_zone: str) -> DataFrame:
 def read_lines(spark: SparkSession, raw_zone: str) -> DataFrame:
     """Every `line` in the partition folders of a raw zone, with its `file_uri`."""
     options = {**LF_LINES, "recursiveFileLookup": "true"}
-    lines = read_folder(spark, raw_zone, "text", "line string", options, _TABLE_FOLDERS)
+    lines = read_folder(spark, raw_zone, "text", "line string", options, below="*/*=*")
     return lines.withColumn("file_uri", F.input_file_name())
 
 

@@ -15,8 +15,17 @@ from tarnflow.plans.publish import PublishReport, publish
 from tarnflow.reports import REPORTS
 from tarnflow.sinks.quarantine import read_quarantine
 from tarnflow.sources.files import InputFiles
-from tarnflow.sources.messages import read_messages
-from tests.support import assert_same_rows, data_files, failing_moves, plan_of, tuples
+from tarnflow.sources.messages import MESSAGE_SCHEMA, read_messages
+from tests.support import (
+    arrow_rows,
+    assert_same_rows,
+    data_files,
+    failing_moves,
+    plan_of,
+    tuples,
+    utc,
+    write_part,
+)
 
 
 def add_document(folder: Path, name: str, *values: float) -> InputFiles:
@@ -38,8 +47,9 @@ def test_each_file_is_published_once_with_distinct_record_ids(spark, tmp_path, l
 
     ids = tuples(read_messages(spark, stream).select("record_id"))
     assert len(ids) == len(set(ids)) == 3
-    rejected = read_quarantine(spark, lake).select("stage", "error_type", "payload")
-    assert tuples(rejected) == [("publish", "bad_json", '{"included": [')]
+    rejected = read_quarantine(spark, lake).select("stage", "error_type", "source_id", "payload")
+    path = (tmp_path / "in" / "cut off.json").as_uri()
+    assert tuples(rejected) == [("publish", "bad_json", path, '{"included": [')]
 
 
 def test_a_flow_resumes_after_stops_and_notices_lost_records(spark, tmp_path, lake):
@@ -61,7 +71,34 @@ def test_a_flow_resumes_after_stops_and_notices_lost_records(spark, tmp_path, la
         run_flow(spark, ENERGY, files, lake, database)
 
 
-def test_the_command_line_runs_a_lake(spark, tmp_path, lake, capsys):
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command and return what it printed, without spaces."""
+
+    def command(*arguments: object) -> str:
+        cli.main([str(argument) for argument in arguments], spark)
+        return capsys.readouterr().out.replace(" ", "")
+
+    return command
+
+
+def test_the_command_line_keeps_demand_tables_current(spark, tmp_path, lake, run):
+    reading = '{"tipo": "Real:A", "valor": "2.5", "timestamp_origen": "2026-01-01"}'
+    rows = [(n, "Real:A", utc(f"2026-01-0{n}T12:00"), reading) for n in (1, 2)]
+    rows.append((3, "Real:A", utc("2026-01-02T12:00"), "{"))
+    write_part(arrow_rows(rows, MESSAGE_SCHEMA), Path(lake.stream("energy")), "messages")
+    on_lake = ["--lake", lake.root]
+
+    run("deliver", "energy", *on_lake)
+    assert "|bad_json|1|" in run("replay", "energy", *on_lake)
+    assert "|2026-01-01|Real:A|1|2.5|NULL|inserted|" in run("refresh", "2026-01-01", *on_lake)
+    assert "|2026-01-01|Real:A|2|5.0|NULL|updated|" in run("refresh", "2026-01-02", *on_lake)
+    assert "|2026-01-01|Real:A|2|5.0|NULL|" in run("live", "energy_daily", *on_lake)
+    with pytest.raises(SystemExit, match="not over"):
+        run("refresh", "9999-01-01", *on_lake)
+
+
+def test_the_command_line_runs_a_games_lake(spark, tmp_path, lake, run):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "games.csv").write_text(
         "appid,release_year,genres,price,recommendations\n"
@@ -71,10 +108,6 @@ def test_the_command_line_runs_a_lake(spark, tmp_path, lake, capsys):
     on_lake = ["--lake", lake.root]
     in_catalog = [*on_lake, "--database", database]
 
-    def run(*arguments: str) -> str:
-        cli.main([str(argument) for argument in arguments], spark)
-        return capsys.readouterr().out.replace(" ", "")
-
     run("flow", "games", "--input", tmp_path / "in", "--limit", 3, *in_catalog)
     assert "|games_by_genre|2|3|2|" in run("daily", *in_catalog)
     question = "SELECT genre, avg_price FROM games_by_genre;"
@@ -93,6 +126,7 @@ def test_the_command_line_runs_a_lake(spark, tmp_path, lake, capsys):
 
     compacted = run("compact", *on_lake, "--target", tmp_path / "copy")
     assert "|raw/games/release_year=2024|" in compacted
+    assert "|2025|1|" in run("reprocess", *on_lake)
     run("export", "games", *on_lake, "--tables", tmp_path / "tables")
     assert "|A|B|1|2|1|" in run("report", "games_genre_pairs", "--tables", tmp_path / "tables")
     assert len(run("reports").splitlines()) == len(REPORTS)

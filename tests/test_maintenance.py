@@ -16,7 +16,7 @@ from tarnflow.games.feed import GAMES
 from tarnflow.games.reprocess import reprocess
 from tarnflow.games.rollups import BY_GENRE
 from tarnflow.plans import queries
-from tarnflow.plans.compaction import CompactionError, compact
+from tarnflow.plans.compaction import CompactionError, archived_lines, compact
 from tarnflow.plans.replay import quarantined_failures, replay
 from tarnflow.plans.rollups import run_rollup
 from tarnflow.sinks.quarantine import read_quarantine
@@ -152,7 +152,7 @@ def test_reprocessing_keeps_invalid_lines_and_can_be_repeated(spark, lake):
 
 
 def test_compaction_carries_every_line_over_also_across_a_stop(spark, awkward_dir, lake):
-    objects = read_table(spark, awkward_dir, "lake_objects")
+    objects = archived_lines(read_table(spark, awkward_dir, "lake_objects"))
     with failing_moves(after=3), pytest.raises(OSError):
         compact(objects, lake)
     report = compact(objects, lake)
@@ -174,10 +174,16 @@ def test_compaction_carries_every_line_over_also_across_a_stop(spark, awkward_di
 
 def test_compaction_splits_a_large_folder_and_notices_a_changed_source(spark, lake):
     rows = [(n, f"raw/t/k=1/{n}", "same line\n" * 100) for n in range(20)]
-    report = compact(frame(spark, rows, OBJECTS), lake, file_bytes=5000).first()
+    report = compact(archived_lines(frame(spark, rows, OBJECTS)), lake, file_bytes=5000).first()
     assert (report.n_objects_before, report.n_lines, report.n_bytes) == (20, 2000, 20000)
     assert 1 < report.n_files_after == len(data_files(lake.raw_zone)) <= 4
 
     rows[0] = (0, "raw/t/k=1/0", "some line\n" * 100)
     with pytest.raises(CompactionError):
-        compact(frame(spark, rows, OBJECTS), lake, file_bytes=5000)
+        compact(archived_lines(frame(spark, rows, OBJECTS)), lake, file_bytes=5000)
+
+
+def test_compaction_refuses_a_target_that_holds_raw_data(spark, lake):
+    Path(lake.raw("games")).mkdir(parents=True)
+    with pytest.raises(CompactionError, match="not empty"):
+        compact(archived_lines(frame(spark, [], OBJECTS)), lake)
