@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterable
-from functools import reduce
 from hashlib import sha256
 from itertools import groupby
 from urllib.parse import unquote
@@ -10,17 +9,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.catalog.tables import create_database, qualified, quote_name, register_table
-from tarnflow.functions.payloads import STRICT_JSON, is_object, json_type
+from tarnflow.catalog.tables import create_database, quote_name, register_table
+from tarnflow.functions.payloads import STRICT_JSON, json_type
 from tarnflow.operators.records import json_objects
-from tarnflow.sources.folders import LF_LINES, no_rows
-from tarnflow.sources.objects import (
-    FOLDER_COLUMNS,
-    in_table_folders,
-    lake_path,
-    read_lines,
-    split_lines,
-)
+from tarnflow.sources.folders import LF_LINES
+from tarnflow.sources.objects import in_table_folders, read_lines, split_lines
 from tarnflow.storage import FileSystem, materialize
 
 # The column type for each set of JSON types that a field's non-null values may have.
@@ -36,8 +29,6 @@ _COLUMN_TYPES = {
 # Nested values are declared open, so that a change inside them never breaks the table.
 _DECLARED_TYPES = {"array": "array<variant>", "struct": "map<string,variant>"}
 
-_LINE_SCHEMA = "table_name string, partition_key string, partition_value string, line string"
-
 
 def _field_types(lines: DataFrame, *origin: str) -> DataFrame:
     """The non-null JSON `types` of each `field` per origin; a record without fields has null."""
@@ -52,9 +43,8 @@ def _field_types(lines: DataFrame, *origin: str) -> DataFrame:
 
 def infer_columns(spark: SparkSession, raw_zone: str) -> DataFrame:
     """The `data_type` of each table's columns, from every record and not from a sample."""
-    per_file = _field_types(read_lines(spark, raw_zone), "file_uri")
-    located = per_file.withColumn("object_path", lake_path("file_uri"))
-    return _column_types(in_table_folders(located, escaped=True))
+    per_file = _field_types(read_lines(spark, raw_zone), "object_path")
+    return _column_types(in_table_folders(per_file, escaped=True))
 
 
 def infer_archived_columns(objects: DataFrame) -> DataFrame:
@@ -89,7 +79,7 @@ def crawl(spark: SparkSession, database: str, raw_zone: str) -> DataFrame:
     """
     columns = materialize(infer_columns(spark, raw_zone), "crawl")
     create_database(spark, database)
-    folders = _table_folders(spark, raw_zone)
+    folders = table_locations(spark, raw_zone)
     options = {**STRICT_JSON, **LF_LINES, "mode": "DROPMALFORMED"}
     ordered = columns.orderBy(
         "table_name", F.desc("is_partition"), F.lower("column_name"), F.desc("column_name")
@@ -122,53 +112,7 @@ def catalog_name(folder_name: str) -> str:
     return safe if safe == folder_name else f"{safe}_{sha256(folder_name.encode()).hexdigest()[:8]}"
 
 
-def _table_folders(spark: SparkSession, raw_zone: str) -> dict[str, str]:
+def table_locations(spark: SparkSession, raw_zone: str) -> dict[str, str]:
+    """The folder of each table in a raw zone, by the table's unescaped name."""
     names = FileSystem(spark, raw_zone).children(raw_zone)
     return {unquote(name): f"{raw_zone}/{name}" for name in names}
-
-
-def register_line_tables(spark: SparkSession, database: str, raw_zone: str) -> DataFrame:
-    """Register each raw folder as a partitioned table `<name>_lines` of its unparsed lines.
-
-    No data is read or rewritten, so this is cheap enough to follow every delivery. The result
-    reads all those tables by name, as `table_name`, `partition_key`, `partition_value`, `line`.
-    """
-    create_database(spark, database)
-    storage = FileSystem(spark, raw_zone)
-    parts = [no_rows(spark, _LINE_SCHEMA)]
-    for table, location in _table_folders(spark, raw_zone).items():
-        folders = (name.partition("=") for name in storage.children(location))
-        keys = sorted({unquote(key) for key, _, value in folders if key and value})
-        if not keys:
-            continue
-        name = f"{catalog_name(table)}_lines"
-        register_table(spark, database, name, location, "_line string", keys, "text", LF_LINES)
-        lines = spark.table(qualified(database, name))
-        for key in keys:
-            origin = [F.lit(table), F.lit(key), F.col(quote_name(key))]
-            parts.append(lines.where(origin[-1].isNotNull()).select(*origin, "_line"))
-    return reduce(DataFrame.union, parts)
-
-
-def filled_partitions(lines: DataFrame) -> DataFrame:
-    """The partitions that hold a non-blank line at this moment."""
-    return materialize(_non_blank(lines).select(*FOLDER_COLUMNS).distinct(), "partitions")
-
-
-def partition_census(lines: DataFrame, filled_before: DataFrame) -> DataFrame:
-    """Records and broken lines per partition; it `is_new` unless it is in `filled_before`."""
-    counts = (
-        _non_blank(lines)
-        .select(*FOLDER_COLUMNS, is_object(F.col("line")).alias("is_record"))
-        .groupBy(*FOLDER_COLUMNS)
-        .agg(
-            F.count_if("is_record").alias("n_records"),
-            F.count_if(~F.col("is_record")).alias("n_broken"),
-        )
-    )
-    known = filled_before.withColumn("is_new", F.lit(False))
-    return counts.join(known, FOLDER_COLUMNS, "left").fillna({"is_new": True})
-
-
-def _non_blank(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line").rlike(r"(?U)\S"))

@@ -15,6 +15,7 @@ from tarnflow.catalog.lake_tables import (
     register_rollups,
     scratch_database,
 )
+from tarnflow.catalog.partitions import filled_partitions, partition_census, register_line_tables
 from tarnflow.catalog.tables import qualified
 from tarnflow.energy.feed import ENERGY
 from tarnflow.feed import Feed
@@ -109,10 +110,10 @@ def lake_register_partitions(
     is_early = F.col("written_at") < first_crawl
 
     restore_objects(objects.where(is_early), lake, "early")
-    known = crawler.filled_partitions(crawler.register_line_tables(spark, database, lake.raw_zone))
+    known = filled_partitions(register_line_tables(spark, database, lake.raw_zone))
     restore_objects(objects.where(~is_early), lake, "late")
-    lines = crawler.register_line_tables(spark, database, lake.raw_zone)
-    return crawler.partition_census(lines, known)
+    lines = register_line_tables(spark, database, lake.raw_zone)
+    return partition_census(lines, known)
 
 
 def lake_sql_release_years(

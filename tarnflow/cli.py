@@ -161,7 +161,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the typed games table from the raw files."""
-    files = read_objects(spark, args.lake.raw(GAMES.table))
+    files = read_objects(spark, args.lake.raw_zone, GAMES.table)
     reprocess(files, args.lake, escaped=True).groupBy("release_year").count().show(_SHOWN_ROWS)
 
 

@@ -50,6 +50,7 @@ def read_refreshed(spark: SparkSession, path: str, load: str) -> DataFrame:
 def _merged_days(readings: DataFrame, path: str, load: str) -> DataFrame:
     """All groups of the days that `readings` touch, with the readings added."""
     arrived = materialize(daily_subtotals(readings), "load")
+    # One name per touched partition, as many as the write that follows has to track anyway.
     folders = [row[0] for row in arrived.select(folder_label(F.col("fecha"))).distinct().collect()]
     schema = StructType.fromDDL(_STORED)
     stored = read_partitions(readings.sparkSession, path, "fecha", schema, folders)

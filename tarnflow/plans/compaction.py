@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.lake import Lake
 from tarnflow.sinks.staging import release_folders, stage_lines
-from tarnflow.sources.objects import folder_path, in_table_folders, lake_path, read_lines
+from tarnflow.sources.objects import folder_path, in_table_folders, read_lines
 from tarnflow.storage import FileSystem, materialize
 
 TARGET_FILE_BYTES = 64 * 1024 * 1024
@@ -26,8 +26,8 @@ def stored_lines(spark: SparkSession, lake: Lake) -> DataFrame:
     """The input of `compact` from a lake's raw zone, whose files may be of any size."""
     lines = read_lines(spark, lake.raw_zone).where(F.col("line") != "")
     return lines.select(
-        F.substring_index(lake_path("file_uri"), "/", 3).alias("folder"),
-        F.col("file_uri").alias("object_id"),
+        F.regexp_extract("object_path", r"(?s)\A(.*)/", 1).alias("folder"),
+        F.col("object_path").alias("object_id"),
         F.monotonically_increasing_id().alias("line_id"),
         "line",
     )

@@ -10,29 +10,32 @@ from tarnflow.functions.folders import escape_label, unescape
 from tarnflow.lake import RAW_ZONE
 from tarnflow.sources.files import WHOLE_FILES
 from tarnflow.sources.folders import LF_LINES, read_folder
+from tarnflow.storage import FileSystem, escape_glob
 
 FOLDER_COLUMNS = ["table_name", "partition_key", "partition_value"]
 
 _TABLE_FILE = rf"\A{RAW_ZONE}/([^/]+)/([^/=]+)=([^/]+)/[^/]+\z"
 
 
-def read_objects(spark: SparkSession, raw_table: str) -> DataFrame:
-    """Each non-empty file in the partition folders of one raw table as one row."""
-    files = read_folder(spark, raw_table, "text", "body string", WHOLE_FILES, below="*=*")
-    located = files.withColumn("object_path", lake_path(F.input_file_name()))
+def read_objects(spark: SparkSession, raw_zone: str, table: str) -> DataFrame:
+    """Each non-empty file of one raw table as one row."""
+    files = read_folder(spark, raw_zone, "text", "body string", WHOLE_FILES, escape_glob(table))
+    located = files.withColumn("object_path", _lake_path(spark, raw_zone))
     return located.select(F.xxhash64("object_path").alias("object_id"), "object_path", "body")
 
 
 def read_lines(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """Every `line` in the partition folders of a raw zone, with its `file_uri`."""
+    """Every `line` of a raw zone with its file's `object_path`. Large files are split."""
     options = {**LF_LINES, "recursiveFileLookup": "true"}
-    lines = read_folder(spark, raw_zone, "text", "line string", options, below="*/*=*")
-    return lines.withColumn("file_uri", F.input_file_name())
+    lines = read_folder(spark, raw_zone, "text", "line string", options, below="*")
+    return lines.withColumn("object_path", _lake_path(spark, raw_zone))
 
 
-def lake_path(file_uri: Column | str) -> Column:
-    """The lake-relative path of a file in a partition folder."""
-    return F.concat(F.lit(f"{RAW_ZONE}/"), unescape(F.substring_index(file_uri, "/", -3)))
+def _lake_path(spark: SparkSession, raw_zone: str) -> Column:
+    """The lake-relative path of the file that a row is being read from."""
+    depth = FileSystem(spark, raw_zone).depth(raw_zone)
+    up_to_raw_zone = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}"
+    return unescape(F.regexp_replace(F.input_file_name(), up_to_raw_zone, RAW_ZONE))
 
 
 def in_table_folders(objects: DataFrame, escaped: bool = False) -> DataFrame:

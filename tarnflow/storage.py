@@ -23,6 +23,10 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def depth(self, path: str) -> int:
+        """The number of names in the absolute form of `path`."""
+        return self._fs.makeQualified(self._path(path)).depth()
+
     def has_match(self, pattern: str) -> bool:
         return bool(self._fs.globStatus(self._path(pattern)))
 

@@ -216,7 +216,7 @@ def _lake_objects(ids: count) -> list[dict]:
     games = "\n".join(text for text in GAME_PAYLOADS if text is not None)
     files = [
         ("raw/games/release_year=007/a.json", games),
-        ("raw/games/release_year=a=b %41+ñ/_b", '{"price": 1}\r\n\n{"price": 2}\r{"price": 3}'),
+        ("raw/games/release_year=a=b %41+ñ:*/_b", '{"price": 1}\r\n\n{"price": 2}\r{"price": 3}'),
         ("raw/games/release_year=broken/c", '\ufeff{"a": 1}\n'),
         ("raw/games/release_year=blank/d", " \n\t\n"),
         ("raw/games/release_year=blank/e", None),
@@ -226,6 +226,8 @@ def _lake_objects(ids: count) -> list[dict]:
         ("raw/Odd-Table/k=1/i", '{"big": 1, "n": -9223372036854775808, "a.b`c": [], "m": true}'),
         ("raw/Odd-Table/k=01/j", '{"m": 1, "o": {}, "e": 1e2}'),
         ("raw/_bare/k=1/k", "{}\n"),
+        ("raw/_bare/k=__HIVE_DEFAULT_PARTITION__/k", "{}\n"),
+        ("raw/two words/a.b c=1/k", '{"x": 1}\n'),
         ("raw/games/l", '{"stray": 1}\n'),
         ("raw/games/release_year=/m", '{"stray": 1}\n'),
         ("raw/games/release_year=2020/deeper/n", '{"stray": 1}\n'),
