@@ -100,5 +100,8 @@ def _split_cells(record: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    content = F.regexp_replace(cell, rf'\A"({_QUOTED_CONTENT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """A cell's text. Whatever a careless writer put after the closing quote is kept as it is."""
+    parts = rf'(?s)\A"({_QUOTED_CONTENT})"?(.*)'
+    content, rest = (F.regexp_extract(cell, parts, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(content, F.lit('""'), F.lit('"')), rest)
+    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
