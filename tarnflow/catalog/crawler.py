@@ -31,13 +31,12 @@ _DECLARED_TYPES = {"array": "array<variant>", "struct": "map<string,variant>"}
 
 
 def _field_types(lines: DataFrame, *origin: str) -> DataFrame:
-    """The non-null JSON `types` of each `field` per origin; a record without fields has null."""
-    types = F.collect_set(F.nullif(json_type(F.col("value")), F.lit("null")))
+    """Each `field` and JSON `type` per origin; a record without fields gives null for both."""
     return (
         json_objects(lines, "line")
         .select(*origin, F.explode_outer("fields").alias("field", "value"))
-        .groupBy(*origin, "field")
-        .agg(types.alias("types"))
+        .select(*origin, "field", json_type(F.col("value")).alias("type"))
+        .distinct()
     )
 
 
@@ -58,10 +57,9 @@ def _column_types(fields: DataFrame) -> DataFrame:
     names = F.array_compact(F.array("field", "partition_key"))
     columns = (
         fields.withColumn("column_name", F.explode(names))
-        .withColumn("type", F.explode_outer("types"))
         .groupBy("table_name", "column_name")
         .agg(
-            F.sort_array(F.collect_set("type")).alias("types"),
+            F.sort_array(F.collect_set(F.nullif("type", F.lit("null")))).alias("types"),
             F.bool_or(F.col("column_name") == F.col("partition_key")).alias("is_partition"),
         )
     )

@@ -3,12 +3,12 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.text import LIST_SEPARATOR, token_set
 from tarnflow.games.current import current_games
+from tarnflow.operators.itemsets import frequent_itemsets
 from tarnflow.operators.similarity import nearest_sets
 from tarnflow.storage import materialize
 
@@ -24,18 +24,15 @@ def tags() -> Column:
 
 def frequent_tag_sets(raw: DataFrame, min_share: Fraction = Fraction(1, 50)) -> DataFrame:
     """Every set of tags, of any size, that at least `min_share` of all games hold."""
-    games = current_games(raw, "genres", "categories").select(tags().alias("items"))
-    games = materialize(games, "tags")
-    n_games = max(games.count(), 1)
-    # Half a game below the least count, so that rounding the share cannot move the limit.
-    support = (math.ceil(n_games * min_share) - 0.5) / n_games
-    tasks = raw.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(minSupport=support, numPartitions=tasks).fit(games).freqItemsets
-    return found.select(
+    games = current_games(raw, "genres", "categories")
+    baskets = games.groupBy(tags().alias("items")).agg(F.count("*").alias("n"))
+    baskets = materialize(baskets, "tag-sets")
+    n_games = baskets.agg(F.sum("n")).first()[0] or 0
+    return frequent_itemsets(baskets, math.ceil(n_games * min_share)).select(
         F.array_join(F.sort_array("items"), LIST_SEPARATOR).alias("tags"),
         F.size("items").alias("n_tags"),
-        F.col("freq").alias("n_games"),
-        (F.col("freq") / n_games).alias("support"),
+        F.col("n").alias("n_games"),
+        (F.col("n") / n_games).alias("support"),
     )
 
 

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import accumulate, groupby
+from itertools import accumulate, combinations, groupby
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from tarnflow.functions.times import HOUR, MINUTE
 from tarnflow.operators import timeseries
 from tarnflow.operators.components import with_component
 from tarnflow.operators.groups import with_group_totals
+from tarnflow.operators.itemsets import frequent_itemsets
 from tarnflow.operators.ordered import in_range_blocks, number_runs, running_totals
 from tarnflow.operators.percentiles import exact_percentiles, with_median
 from tarnflow.operators.records import json_objects
@@ -173,6 +174,19 @@ def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
     assert sorted([node for (node,) in group] for group in found) == list(map(sorted, groups))
 
 
+def test_frequent_itemsets_equal_counting_every_subset(spark):
+    generator = random.Random(10)
+    baskets = [(generator.sample("abcdefg", generator.randrange(6)), 1) for _ in range(60)]
+    baskets += [(list("abcx"), 5), (list("yz"), 4), (list("az"), 1)]
+    counts = Counter()
+    for items, n in baskets:
+        for size in range(1, len(items) + 1):
+            counts.update(dict.fromkeys(combinations(sorted(items), size), n))
+    got = frequent_itemsets(frame(spark, baskets, "items array<string>, n bigint"), min_count=5)
+    expected = [(list(items), n) for items, n in counts.items() if n >= 5]
+    assert_same_rows(got.select(F.sort_array("items"), "n"), expected)
+
+
 def test_nearest_sets_with_a_crowd_of_equal_sets(spark):
     rows = [(f"crowd-{n:03}", ["a", "b"]) for n in range(500)]
     rows += [("near", ["a", "b", "c"]), ("x1", ["x"]), ("x2", ["x"])]
