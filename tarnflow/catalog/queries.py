@@ -24,7 +24,6 @@ from tarnflow.games.rollups import BY_YEAR
 from tarnflow.lake import Lake
 from tarnflow.plans.rollups import run_feed_rollups, run_rollup
 from tarnflow.session import concurrently
-from tarnflow.sinks.partitioned import with_exact_key
 from tarnflow.sinks.raw_zone import restore_objects
 from tarnflow.sources.tables import read_for_parsing, read_table
 
@@ -50,11 +49,7 @@ SELECT record_id,
        try_divide(price, avg_price) AS price_index,
        try_divide(recommendations, avg_recommendations) AS recommendations_index
 FROM (SELECT DISTINCT record_id, appid, release_year, price, recommendations FROM games)
-LEFT JOIN (
-    SELECT coalesce(release_year_exact, release_year) AS release_year,
-           avg_price, avg_recommendations
-    FROM games_by_year
-) USING (release_year)
+LEFT JOIN games_by_year USING (release_year)
 """
 
 ZONE_RECONCILIATION_SQL = """
@@ -63,13 +58,13 @@ WITH totals AS (
            valor AS raw, NULL AS processed
     FROM readings
     UNION ALL
-    SELECT 'energy_monthly', coalesce(fecha_exact, fecha), NULL, valor_total
+    SELECT 'energy_monthly', fecha, NULL, valor_total
     FROM energy_monthly
     UNION ALL
     SELECT 'games_by_year', release_year, recommendations, NULL
     FROM games
     UNION ALL
-    SELECT 'games_by_year', coalesce(release_year_exact, release_year), NULL, total_recommendations
+    SELECT 'games_by_year', release_year, NULL, total_recommendations
     FROM games_by_year
 )
 SELECT rollup_name,
@@ -86,7 +81,7 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw games, stored by release year, registered, and read back by name."""
     database = scratch_database(spark)
     load_raw_export(read_table(spark, data_dir, "raw_games"), database, GAMES, Lake.scratch(spark))
-    return with_exact_key(spark.table(qualified(database, GAMES.table)), GAMES.partition)
+    return spark.table(qualified(database, GAMES.table))
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

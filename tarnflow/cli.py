@@ -149,7 +149,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.day >= datetime.now(UTC).date():
         raise SystemExit(f"{args.day} is not over yet, and a day is applied only once")
     load, path = str(args.day), args.lake.processed(refresh.TABLE)
-    arrivals = read_raw(spark, ENERGY, args.lake, folders=F.col(ENERGY.partition) == load)
+    arrivals = read_raw(spark, ENERGY, args.lake).where(F.col(ENERGY.partition) == load)
     refresh.apply_load(arrivals, path, load)
     refresh.read_refreshed(spark, path, load).where(F.col("status") != "kept").show(_SHOWN_ROWS)
 

@@ -19,6 +19,9 @@ from tarnflow.energy.readings import (
 from tarnflow.functions.times import HOUR
 from tarnflow.operators.timeseries import as_of_join
 
+# A share of a variance that is too small to tell from floating-point error.
+_NOISE = 1e-13
+
 
 def plan_errors(raw: DataFrame) -> DataFrame:
     """Per zone and day, how far forecast and schedule were from the measured demand."""
@@ -83,7 +86,8 @@ def forecast_lines(raw: DataFrame, max_ratio: float = 2.0, min_pairs: int = 3) -
     )
     can_fit = (F.col("n_pairs") >= min_pairs) & F.col("forecast_varies")
     tilt = F.when(can_fit, F.try_divide("covariance", "forecast_variance"))
-    unexplained = F.greatest(F.col("miss_variance") - tilt * F.col("covariance"), F.lit(0.0))
+    left_over = F.col("miss_variance") - tilt * F.col("covariance")
+    unexplained = F.when(left_over > _NOISE * F.col("miss_variance"), left_over).otherwise(0)
     return moments.select(
         "zone",
         "n_pairs",

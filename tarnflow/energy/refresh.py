@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.energy.rollups import daily_subtotals, mean_share, summed_subtotals
-from tarnflow.functions.folders import folder_label
 from tarnflow.sinks.partitioned import read_partitions, write_partitions
 from tarnflow.sinks.staging import completed_attempt, stage_once
 from tarnflow.storage import FileSystem, materialize
@@ -51,9 +50,10 @@ def _merged_days(readings: DataFrame, path: str, load: str) -> DataFrame:
     """All groups of the days that `readings` touch, with the readings added."""
     arrived = materialize(daily_subtotals(readings), "load")
     # One name per touched partition, as many as the write that follows has to track anyway.
-    folders = [row[0] for row in arrived.select(folder_label(F.col("fecha"))).distinct().collect()]
-    schema = StructType.fromDDL(_STORED)
-    stored = read_partitions(readings.sparkSession, path, "fecha", schema, folders)
+    days = [row.fecha for row in arrived.select("fecha").distinct().collect()]
+    fecha = F.col("fecha")
+    stored = read_partitions(readings.sparkSession, path, "fecha", StructType.fromDDL(_STORED))
+    stored = stored.where(fecha.isin(days) | (fecha.isNull() & F.lit(None in days)))
 
     is_touched = F.count_if(F.col("last_load").isNull()) > 0
     change = F.when(F.count("last_load") > 0, "updated").otherwise("inserted")

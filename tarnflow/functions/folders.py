@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+STAND_IN_PREFIX = "__"
 EMPTY_LABEL = "__EMPTY__"
 
 # Even if every byte is escaped twice, a label stays within the 255 bytes of a file name.
@@ -27,7 +28,8 @@ def exact_column(key: str) -> str:
 
 def _needs_stand_in(value: Column) -> Column:
     unfit_size = ~F.octet_length(value).between(1, _MAX_LABEL_BYTES)
-    return unfit_size | value.rlike(r"\A__|\p{Cntrl}|\._COPYING_\z")
+    # Readers take a name that ends in ._COPYING_ for an unfinished upload, and skip it.
+    return unfit_size | value.startswith(STAND_IN_PREFIX) | value.rlike(r"\p{Cntrl}|\._COPYING_\z")
 
 
 def exact_value(value: Column) -> Column:
@@ -37,7 +39,7 @@ def exact_value(value: Column) -> Column:
 
 def folder_label(value: Column) -> Column:
     """The value itself if a folder can be named after it, else its stand-in."""
-    hashed = F.concat(F.lit("__"), F.hex(F.xxhash64(value)))
+    hashed = F.concat(F.lit(STAND_IN_PREFIX), F.hex(F.xxhash64(value)))
     return F.when(value == "", EMPTY_LABEL).when(_needs_stand_in(value), hashed).otherwise(value)
 
 

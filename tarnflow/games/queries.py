@@ -75,7 +75,7 @@ def games_popularity_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness and variety of each text column per year."""
-    return quality.column_profile(_raw(spark, data_dir))
+    return quality.column_profile(read_for_parsing(spark, data_dir, "raw_games"))
 
 
 def games_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def studio_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_genre_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct games and developers per genre and year."""
-    return reach.genre_distincts(_raw(spark, data_dir))
+    return reach.genre_distincts(read_for_parsing(spark, data_dir, "raw_games"))
 
 
 def approx_games_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Partitioned Snappy Parquet whose text keys read back exactly as they were written."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnflow.functions.folders import exact_column, exact_value, folder_label
 from tarnflow.session import preferring
-from tarnflow.sources.folders import read_folder
+from tarnflow.sources.folders import read_folder, with_exact_key
 
 # Opening files, not moving bytes, is the cost of a small write to many folders, so it is not
 # merged into a single task.
@@ -33,25 +31,7 @@ def stored_schema(schema: StructType, key: str) -> StructType:
     return StructType([*schema, StructField(exact_column(key), StringType())])
 
 
-def read_partitions(
-    spark: SparkSession,
-    path: str,
-    key: str,
-    schema: StructType,
-    labels: Collection[str | None] | None = None,
-) -> DataFrame:
-    """The rows that `write_partitions` stored, optionally only from the folders in `labels`."""
+def read_partitions(spark: SparkSession, path: str, key: str, schema: StructType) -> DataFrame:
+    """The rows that `write_partitions` stored."""
     stored = read_folder(spark, path, "parquet", stored_schema(schema, key))
-    if labels is not None:
-        named = F.col(key).isin([label for label in labels if label is not None])
-        stored = stored.where(named | F.col(key).isNull() if None in labels else named)
     return with_exact_key(stored, key).select(*schema.names)
-
-
-def with_exact_key(stored: DataFrame, key: str) -> DataFrame:
-    """Replace stand-in folder labels by the values that they stand for."""
-    exact = exact_column(key)
-    if exact not in stored.columns:
-        return stored
-    value = F.when(F.col(key).startswith("__"), F.coalesce(exact, key)).otherwise(F.col(key))
-    return stored.withColumn(key, value).drop(exact)

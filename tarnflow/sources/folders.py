@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnflow.functions.folders import STAND_IN_PREFIX, exact_column
 from tarnflow.session import preferring
 from tarnflow.storage import FileSystem, escape_glob
 
@@ -24,7 +25,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
+def _listing_settings(spark: SparkSession) -> dict[str, int]:
     """List many folders with one task per core instead of one task per folder."""
     cores = spark.sparkContext.defaultParallelism
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
@@ -45,10 +46,23 @@ def read_folder(
     pattern = f"{escape_glob(path)}/{below}" if below else escape_glob(path)
     if not FileSystem(spark, path).has_match(pattern):
         return no_rows(spark, schema)
-    with preferring(spark, listing_settings(spark)):
+    with preferring(spark, _listing_settings(spark)):
         return spark.read.load(pattern, file_format, schema, **(options or {}))
 
 
+def with_exact_key(stored: DataFrame, key: str) -> DataFrame:
+    """Replace stand-in folder labels by the values that they stand for.
+
+    Those few folders are read apart, so that a later filter on `key` still prunes all others.
+    """
+    exact = exact_column(key)
+    if exact not in stored.columns:
+        return stored
+    is_stand_in = F.col(key).startswith(STAND_IN_PREFIX).eqNullSafe(True)
+    restored = stored.where(is_stand_in).withColumn(key, F.coalesce(exact, key))
+    return stored.where(~is_stand_in).union(restored).drop(exact)
+
+
 def stream_folder(
     spark: SparkSession,
     path: str,

@@ -1,6 +1,6 @@
 """Reading a feed's records back from the raw zone."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,8 +9,7 @@ from tarnflow.functions.folders import exact_column
 from tarnflow.functions.payloads import as_bigint, as_string
 from tarnflow.lake import Lake
 from tarnflow.operators.records import json_objects
-from tarnflow.sinks.partitioned import with_exact_key
-from tarnflow.sources.folders import LF_LINES, read_folder
+from tarnflow.sources.folders import LF_LINES, read_folder, with_exact_key
 from tarnflow.sources.tables import SCHEMAS
 
 
@@ -20,16 +19,10 @@ def read_raw_lines(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:
     return read_folder(spark, lake.raw(feed.table), "text", schema, LF_LINES)
 
 
-def read_raw(
-    spark: SparkSession, feed: Feed, lake: Lake, folders: Column | None = None
-) -> DataFrame:
-    """The landed records: `record_id`, the partition column and the known fields, typed.
-
-    `folders` is a condition on the partition column; folders that fail it are not read.
-    """
+def read_raw(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:
+    """The landed records: `record_id`, the partition column and the known fields, typed."""
     fields, key = F.col("fields"), feed.partition
-    lines = read_raw_lines(spark, feed, lake)
-    records = json_objects(lines if folders is None else lines.where(folders), "line").select(
+    records = json_objects(read_raw_lines(spark, feed, lake), "line").select(
         as_bigint(fields["record_id"]).alias("record_id"),
         key,
         as_string(fields[exact_column(key)]).alias(exact_column(key)),

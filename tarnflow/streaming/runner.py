@@ -19,6 +19,7 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Payloads compress well and are costly to parse, so even a small batch is worth splitting.
     "spark.sql.files.openCostInBytes": "512kb",
 }

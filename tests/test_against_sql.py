@@ -1,5 +1,7 @@
 """Every job that plain SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tarnflow.energy import readings
@@ -8,16 +10,30 @@ from tarnflow.reports import REPORTS
 from tests.support import assert_matches_sql, plan_of
 
 
-@pytest.mark.parametrize("name", list(filter(has_expected_sql, REPORTS)))
-def test_result_equals_sql(spark, awkward_dir, name):
-    result = REPORTS[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, expected_sql(name))
-
+def compare_with_sql(spark, data_dir, name):
+    result = REPORTS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, expected_sql(name))
     plan = plan_of(result)
     for slow_path in ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin"):
         assert slow_path not in plan
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """The outcomes of the selected comparisons. Tiny jobs mostly wait, so they run side by side."""
+    tests = (item for item in request.session.items if item.function is test_result_equals_sql)
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(compare_with_sql, spark.newSession(), awkward_dir, name)
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.mark.parametrize("name", list(filter(has_expected_sql, REPORTS)))
+def test_result_equals_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name", ["energy_rolling_hour", "energy_daily_mwh", "energy_schedule_in_force", "energy_spikes"]
 )

@@ -23,12 +23,16 @@ def test_every_partition_value_reads_back_exactly(spark, tmp_path):
     table, path = frame(spark, rows, KEYED), str(tmp_path / "odd [name]")
     write_partitions(table, path, "k")
 
-    assert_same_rows(read_partitions(spark, path, "k", table.schema), rows)
-    two_folders = read_partitions(spark, path, "k", table.schema, [None, "007"])
-    assert_same_rows(two_folders, [rows[0], rows[3]])
+    stored = read_partitions(spark, path, "k", table.schema)
+    assert_same_rows(stored, rows)
+    some_keys = stored.where(F.col("k").isNull() | F.col("k").isin("", "007"))
+    assert_same_rows(some_keys, [rows[0], rows[1], rows[3]])
     assert len(data_files(path)) == len(rows)
     assert pq.read_metadata(data_files(path)[0]).row_group(0).column(0).compression == "SNAPPY"
 
+    data_files(f"{path}/k=2023.0")[0].write_text("made-up damage in a folder that must be pruned")
+    assert some_keys.count() == 3
+
 
 def test_a_rewrite_replaces_only_its_own_partitions(spark, tmp_path):
     (tmp_path / "_notes").write_text("kept")
