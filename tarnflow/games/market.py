@@ -8,6 +8,7 @@ from tarnflow.functions.text import has_text, non_empty
 from tarnflow.games.current import current_games
 from tarnflow.games.tiers import with_tiers
 from tarnflow.operators.ordered import in_range_blocks, running_totals
+from tarnflow.storage import materialize
 
 # The month names of a release date.
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -21,6 +22,7 @@ def tier_cube(raw: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), F.sum("recommendations").alias("recommendations"))
     )
+    cells = materialize(cells, "tier-cells")
     cube = cells.cube(*keys).agg(
         F.sum("n").alias("n_games"),
         F.zeroifnull(F.sum("recommendations")).alias("total_recommendations"),

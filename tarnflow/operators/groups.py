@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnflow.session import parallelism
+
 
 def with_group_totals(
     rows: DataFrame,
@@ -18,7 +20,7 @@ def with_group_totals(
     A group is salted by `row_id` into shards. The shards are summarised, the few summaries of a
     group are combined, and the outcome is joined back shard by shard.
     """
-    shards = rows.sparkSession.sparkContext.defaultParallelism
+    shards = parallelism(rows.sparkSession)
     totals = [(name, F.sum, value) for name, value in (sums or {}).items()]
     totals += [(name, F.min, value) for name, value in (minima or {}).items()]
     salted = rows.withColumn("_shard", F.pmod(F.xxhash64(row_id), F.lit(shards)))

@@ -33,6 +33,17 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a job should fill. A cluster that grows on demand starts with few cores."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply `settings` for the length of a block, except those that the user has set.

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.folders import STAND_IN_PREFIX, exact_column
-from tarnflow.session import preferring
+from tarnflow.session import parallelism, preferring
 from tarnflow.storage import FileSystem, escape_glob
 
 # Only LF ends a line; a CR is part of the line's content.
 LF_LINES = {"lineSep": "\n"}
 
-_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -79,6 +79,6 @@ def stream_folder(
     if FileSystem(spark, path).is_file(path):
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
-    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_TASK * parallelism(spark)
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
     return reader.load(pattern, file_format, schema, **(options or {}))

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnflow.session import is_local
+
 
 class FileSystem:
     """The Hadoop file system that holds `location`. It offers no way to delete."""
@@ -63,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tarnflow-"))
     return context.getCheckpointDir()

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnflow.session import preferring
+from tarnflow.session import is_local, preferring
 
 DELIVERY_INTERVAL = "60 seconds"
 
@@ -44,7 +44,10 @@ def start_batches(
         .trigger(**trigger)
         .foreachBatch(handle)
     )
-    with preferring(stream.sparkSession, _STREAM_SETTINGS):
+    spark, settings = stream.sparkSession, dict(_STREAM_SETTINGS)
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with preferring(spark, settings):
         return writer.start()
 
 
