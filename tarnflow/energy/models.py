@@ -91,15 +91,16 @@ def shape_clusters(raw: DataFrame, clusters: int = 4) -> DataFrame:
     k-means can settle on a poor split, so the best of several starts is kept.
     """
     shapes = materialize(day_shapes(raw), "day-shapes")
-    if shapes.select("shape").distinct().limit(2).count() < 2:
+    # Equal shapes of different size differ in their last bits, which must not part them.
+    features = F.transform("shape", lambda value: F.rint(value * 1e9) / 1e9)
+    if shapes.select(features).distinct().limit(2).count() < 2:
         one_cluster = {"shape_cluster": F.lit(0), "distance": F.lit(0.0)}
         return shapes.withColumns(one_cluster).drop("shape")
 
-    points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    starts = [
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="shape_cluster")
-        for seed in range(_KMEANS_STARTS)
-    ]
+    points = shapes.withColumn("features", array_to_vector(features))
+    # Only the row solver copes with fewer distinct shapes than clusters.
+    learner = partial(KMeans, k=clusters, solver="row", maxIter=100, tol=1e-6)
+    starts = [learner(seed=seed, predictionCol="shape_cluster") for seed in range(_KMEANS_STARTS)]
     models = concurrently(raw.sparkSession, *(partial(start.fit, points) for start in starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

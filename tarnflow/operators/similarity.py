@@ -5,9 +5,10 @@ all the sets that contain S, the smallest ones therefore guarantee the most. So
 under some of its subsets, and is compared with the smallest sets filed under the same ones. A
 subset that nearly all sets contain costs no more per set than a rare one.
 
-The subsets are the set itself, the set without any one member, and its leading parts in several
-random orders of the members, which is min-wise hashing at every length. Equal sets and those one
-member apart are always found; a more distant neighbour can be missed for a nearly as good one.
+The subsets are each single member, the set without any one member, and its leading parts in
+several random orders of the members, which is min-wise hashing at every length. So a list is as
+long as it can be, and equal sets are always found. Any other neighbour can be missed for one that
+is nearly as good.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from tarnflow.operators.evaluation import spread
 from tarnflow.storage import materialize
 
 
-def nearest_sets(items: DataFrame, k: int, orders: int = 4) -> DataFrame:
+def nearest_sets(items: DataFrame, k: int, orders: int = 6) -> DataFrame:
     """Up to `k` other items for each of `items`, which have an `id` and sorted, distinct `members`.
 
     More `orders` find more of the true best at proportionally more work.
@@ -77,24 +78,25 @@ def _best_partner_sets(sets: DataFrame, count: int, orders: int) -> DataFrame:
 
 
 def _subset_keys(codes: Column, orders: int) -> Column:
+    """A subset's key is the XOR of its members' hash `codes`, so their order does not matter."""
+    empty = F.lit(0).cast("bigint")
+
     def leading_parts(seed: int) -> Column:
-        shuffled = F.sort_array(F.transform(codes, lambda code: _ranked(code, seed)))["code"]
-        return let(
-            shuffled,
-            lambda order: F.transform(
-                order, lambda _, index: F.xxhash64(F.sort_array(F.slice(order, 1, index + 1)))
-            ),
+        def ranked(code: Column) -> Column:
+            return F.struct(F.xxhash64(code, F.lit(seed)).alias("rank"), code.alias("code"))
+
+        return F.aggregate(
+            F.sort_array(F.transform(codes, ranked))["code"],
+            F.array(empty),
+            lambda keys, code: F.concat(F.array(keys[0].bitwiseXOR(code)), keys),
         )
 
-    all_but_one = F.transform(
-        codes, lambda code: F.xxhash64(F.sort_array(F.array_remove(codes, code)))
+    all_but_one = let(
+        F.aggregate(codes, empty, lambda key, code: key.bitwiseXOR(code)),
+        lambda whole: F.transform(codes, lambda code: whole.bitwiseXOR(code)),
     )
-    not_empty = F.when(F.size(codes) > 1, all_but_one).otherwise(F.array())
-    return F.array_distinct(F.concat(not_empty, *map(leading_parts, range(orders))))
-
-
-def _ranked(code: Column, seed: int) -> Column:
-    return F.struct(F.xxhash64(code, F.lit(seed)).alias("rank"), code.alias("code"))
+    keys = F.concat(codes, all_but_one, *map(leading_parts, range(orders)))
+    return F.array_except(keys, F.array(empty))
 
 
 def _first_per_group(rows: DataFrame, key: str, value: Column, count: int) -> DataFrame:

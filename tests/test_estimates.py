@@ -159,15 +159,20 @@ def test_load_shapes_fall_into_tight_clusters(spark, sample_dir):
     assert (got.distance**2).sum() <= 0.25 * ((shapes - shapes.mean()) ** 2).to_numpy().sum()
 
 
-def test_equal_shapes_share_a_cluster_whatever_their_size(spark):
+@pytest.mark.parametrize("slopes", [(1,), (1, 5)])
+def test_equal_shapes_share_a_cluster_whatever_their_size(spark, slopes):
     day = date(2026, 1, 1)
-    rows = [
-        (100 * size + hour, f"Real:{size}", size * (1.0 + hour), f"{day}T{hour:02}:00:00Z", 1, day)
-        for size in (1, 2, -1)
+    cells = [
+        (f"Real:{slope}:{size}", size * (1.1 + slope * hour), f"{day}T{hour:02}:00:00Z")
+        for slope in slopes
+        for size in (1, 2, 0.7, 333, -1)
         for hour in range(24)
     ]
+    rows = [(record_id, *cell, None, day) for record_id, cell in enumerate(cells)]
     got = tuples(energy_models.shape_clusters(frame(spark, rows, SCHEMAS["raw_readings"])))
-    assert_same_rows(got, [(f"Real:{size}", "2026-01-01", got[0][2], 0.0) for size in (1, 2)])
+    assert len(got) == 4 * len(slopes) and all(distance < 1e-9 for *_, distance in got)
+    clusters = {(tipo.split(":")[1], cluster) for tipo, _, cluster, _ in got}
+    assert len(clusters) == len({cluster for _, cluster in clusters}) == len(slopes)
 
 
 def with_new_games_altered(raw, column):

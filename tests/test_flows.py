@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tarnflow import cli
 from tarnflow.catalog.analyst_sql import run_sql
 from tarnflow.catalog.lake_tables import scratch_database
 from tarnflow.energy.feed import ENERGY
+from tarnflow.feed import Feed, Rollup
+from tarnflow.functions.payloads import as_string
 from tarnflow.plans.flows import CountMismatch, run_flow
 from tarnflow.plans.publish import PublishReport, publish
 from tarnflow.reports import REPORTS
@@ -71,6 +74,39 @@ def test_a_flow_resumes_after_stops_and_notices_lost_records(spark, tmp_path, la
         run_flow(spark, ENERGY, files, lake, database)
 
 
+def test_a_new_feed_needs_no_new_jobs(spark, tmp_path, lake):
+    def one_message_per_file(files):
+        nothing = F.lit(None).cast("string")
+        added = {"position": F.lit([1]), "partition_key": F.lit("all"), "error_type": nothing}
+        return files.withColumnRenamed("body", "payload").withColumns(added)
+
+    def key_by_city(messages):
+        return ENERGY.transform(messages).withColumn("city", as_string(F.col("fields")["town"]))
+
+    def rain(raw):
+        return raw.groupBy("city").agg(F.count("*").alias("n_rows"), F.sum("mm").alias("mm"))
+
+    by_city = Rollup("rain_by_city", "city", lambda subtotals: subtotals, list)
+    weather = Feed(
+        name="weather",
+        table="rain",
+        partition="city",
+        fields={"mm": "double"},
+        to_messages=one_message_per_file,
+        transform=key_by_city,
+        subtotals=rain,
+        rollups=(by_city,),
+    )
+    (tmp_path / "in").mkdir()
+    for name, (town, mm) in enumerate([("A", 1), ("A", "2.5"), ("", 4), (None, 8)]):
+        (tmp_path / "in" / f"{name}.json").write_text(json.dumps({"town": town, "mm": mm}))
+
+    database = scratch_database(spark)
+    run_flow(spark, weather, InputFiles(str(tmp_path / "in")), lake, database)
+    expected = [("A", 3.5), ("", 4.0), (None, 8.0)]
+    assert_same_rows(run_sql(spark, database, "SELECT * FROM rain_by_city"), expected)
+
+
 @pytest.fixture
 def run(spark, capsys):
     """Run a command and return what it printed, without spaces."""

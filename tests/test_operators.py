@@ -199,6 +199,13 @@ def test_nearest_sets_with_a_crowd_of_equal_sets(spark):
     assert len(found) == 503
 
 
+def test_nearest_sets_finds_weak_matches_when_there_are_no_others(spark):
+    rows = [(str(n), [*(f"{n}-{own:02}" for own in range(40)), "shared"]) for n in range(4)]
+    found = nearest_sets(frame(spark, rows, "id string, members array<string>"), 5)
+    expected = [(one, other, 1 / 81) for one in "0123" for other in "0123" if one != other]
+    assert_same_rows(found.drop("place"), expected)
+
+
 def test_a_filtered_payload_is_parsed_once(spark):
     rows = spark.range(3).select(F.col("id").cast("string").alias("payload"))
     parsed = json_objects(rows).where(F.size("fields") > 1).select("fields.a", "fields.b")
