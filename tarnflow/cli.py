@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tarnflow.catalog.lake_tables import register_raw_table, register_rollups
 from tarnflow.energy import refresh
 from tarnflow.energy.feed import ENERGY
 from tarnflow.feed import Feed
+from tarnflow.games import upsert
 from tarnflow.games.feed import GAMES
 from tarnflow.games.files import files_to_messages, records_to_messages
 from tarnflow.games.reprocess import reprocess
@@ -30,6 +32,7 @@ from tarnflow.reports import REPORTS
 from tarnflow.session import build_session
 from tarnflow.sources.csv_files import LargeCsvFiles
 from tarnflow.sources.files import FileSource, InputFiles
+from tarnflow.sources.messages import MESSAGE_SCHEMA
 from tarnflow.sources.objects import read_objects
 from tarnflow.sources.raw_zone import raw_export, read_raw
 from tarnflow.sources.tables import table_path
@@ -64,6 +67,7 @@ _OPTIONS = {
     "--output-path": {"required": True, "help": "the folder of the roll-up"},
     "--mode": {"choices": ("overwrite", "append"), "default": "overwrite"},
     "--failures": {"help": "a Parquet table of failed records; by default the lake's error zone"},
+    "--messages": {"required": True, "help": "a folder with one finished batch of game messages"},
     "--save-as": {"help": "keep the answer under this name in the lake's queries folder"},
     "--tables": {"required": True, "help": "the folder of the named input tables"},
     "--output": {"help": "a new folder for the whole result; by default its first rows are shown"},
@@ -159,6 +163,15 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     start_live_table(spark, args.table_name, args.lake, args.continuous).result().show(_SHOWN_ROWS)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge game messages into the current-games table, which starts from the raw zone."""
+    if not upsert.current_table(spark, args.lake).exists():
+        upsert.rebuild(raw_export(spark, GAMES, args.lake), args.lake)
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages)
+    batch = sha256(args.messages.encode()).hexdigest()
+    upsert.merge_messages(messages, args.lake, batch).groupBy("status").count().show()
+
+
 def _reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the typed games table from the raw files."""
     files = read_objects(spark, args.lake.raw_zone, GAMES.table)
@@ -198,6 +211,7 @@ _COMMANDS = {
     "replay": (_replay, "feed --lake --failures"),
     "refresh": (_refresh, "day --lake"),
     "live": (_live, "table_name --lake --continuous"),
+    "merge": (_merge, "--lake --messages"),
     "reprocess": (_reprocess, "--lake"),
     "compact": (_compact, "--lake --target"),
     "export": (_export, "feed --lake --tables"),

@@ -27,7 +27,10 @@ class CountMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class FlowRun:
-    """The record count at each stage, over this and all earlier runs on the lake."""
+    """The record count at each stage, over this and all earlier runs on the lake.
+
+    `read` exceeds `landed` by what replays and backfills have added to the raw zone.
+    """
 
     sent: int
     landed: int
@@ -45,7 +48,7 @@ def run_flow(
 
     Raises:
         CountMismatch: If the messages sent are not exactly those landed or quarantined, or if
-            the roll-ups did not read every landed record.
+            the roll-ups did not read every record of the raw zone.
     """
     stream = lake.stream(feed.name)
     publish(spark, feed, files, stream, lake)
@@ -53,18 +56,20 @@ def run_flow(
     register_raw_table(spark, database, feed, lake)
 
     undeliverable = (F.col("stream_name") == feed.name) & (F.col("stage") == delivery.STAGE)
-    rollups, sent, landed, quarantined = concurrently(
+    is_delivered = F.substring_index("file", "/", -1).startswith(delivery.STAGE)
+    lines = read_raw_lines(spark, feed, lake).select(F.input_file_name().alias("file"))
+    rollups, sent, (landed, stored), quarantined = concurrently(
         spark,
         lambda: run_feed_rollups(spark, feed, database, lake),
         read_messages(spark, stream).count,
-        read_raw_lines(spark, feed, lake).count,
+        lines.agg(F.count_if(is_delivered), F.count("*")).first,
         read_quarantine(spark, lake).where(undeliverable).count,
     )
     register_rollups(spark, database, feed, lake)
 
-    run = FlowRun(sent, landed, quarantined, rollups[0].rows_read, rollups)
-    counts = f"{sent} sent, {landed} landed, {quarantined} quarantined, {run.read} read"
-    if sent != landed + quarantined or landed != run.read:
+    read = rollups[0].rows_read
+    counts = f"{sent} sent, {landed} landed, {quarantined} quarantined; {read} of {stored} read"
+    if sent != landed + quarantined or read != stored:
         raise CountMismatch(f"{feed.name}: {counts}")
     log.info("%s: %s", feed.name, counts)
-    return run
+    return FlowRun(sent, landed, quarantined, read, rollups)

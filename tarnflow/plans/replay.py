@@ -29,7 +29,7 @@ def quarantined_failures(spark: SparkSession, lake: Lake) -> DataFrame:
     """
     return (
         read_quarantine(spark, lake)
-        .where(F.col("stage") == delivery.STAGE)
+        .where(F.col("stage").isin(delivery.STAGE, delivery.BACKFILL))
         .select(
             F.col("record_id").alias("failure_id"),
             "stream_name",
@@ -95,7 +95,7 @@ def replay(
     )
     concurrently(
         spark,
-        lambda: append_lines(lines, lake.root, staging),
+        lambda: append_lines(lines, lake.root, staging, origin="replay"),
         lambda: write_snapshot(rejects, lake.processed(f"{feed.name}_still_failing"), "error_type"),
     )
     return verdicts.drop("failure")

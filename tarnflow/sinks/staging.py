@@ -41,17 +41,17 @@ def stage_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
     return attempt
 
 
-def append_lines(lines: DataFrame, root: str, staging: str) -> None:
+def append_lines(lines: DataFrame, root: str, staging: str, origin: str = "part") -> None:
     """Add each `line` to a file in its `folder` below `root`, once for each `staging` folder.
 
     The rebalance gathers a small folder's lines into one file and splits a large folder's
-    among several tasks.
+    among several tasks. The files' names start with `origin`, which tells who wrote them.
     """
     spark = lines.sparkSession
     with preferring(spark, WRITE_SETTINGS):
         balanced = lines.select("folder", "line").hint("rebalance", "folder")
         staged = stage_lines(balanced, staging, maxRecordsPerFile=_LINES_PER_FILE)
-    release_folders(spark, staged, root)
+    release_folders(spark, staged, root, origin)
 
 
 def stage_lines(lines: DataFrame, staging: str, **options: object) -> str:
@@ -63,7 +63,7 @@ def stage_lines(lines: DataFrame, staging: str, **options: object) -> str:
     return stage_once(lines.sparkSession, staging, writer.options(**options).text)
 
 
-def release_folders(spark: SparkSession, staged: str, root: str) -> None:
+def release_folders(spark: SparkSession, staged: str, root: str, origin: str = "part") -> None:
     """Move the files of `stage_lines` to their folders below `root`.
 
     A file is always in exactly one of the two places, so a repeat finishes what is left.
@@ -74,16 +74,17 @@ def release_folders(spark: SparkSession, staged: str, root: str) -> None:
         # Folder names come from data, and must not lead out of the root.
         parts = unquote(name.removeprefix(_FOLDER_PREFIX)).split("/")
         folder = "/".join("%2E%2E" if part == ".." else part for part in parts)
-        release_files(files, f"{staged}/{name}", f"{root}/{folder}")
+        release_files(files, f"{staged}/{name}", f"{root}/{folder}", origin)
 
     names = [name for name in files.children(staged) if name.startswith(_FOLDER_PREFIX)]
     with ThreadPoolExecutor(_MOVE_THREADS) as pool:
         list(pool.map(release, names))
 
 
-def release_files(files: FileSystem, source: str, target: str) -> None:
+def release_files(files: FileSystem, source: str, target: str, origin: str = "part") -> None:
     """Move the data files that are still in the staged folder `source` to `target`."""
     files.make_folder(target)
     for name in files.children(source):
         if name.startswith("part-"):
-            files.move(f"{source}/{name}", f"{target}/{name.replace('.txt', '.json')}")
+            released = origin + name.removeprefix("part").replace(".txt", ".json")
+            files.move(f"{source}/{name}", f"{target}/{released}")

@@ -85,6 +85,9 @@ class KeyedTable:
     schema: StructType
     fold_every: int = 360
 
+    def exists(self) -> bool:
+        return bool(live_versions(self.spark, self.path))
+
     def has_update(self, number: int) -> bool:
         folder = _version_folder(self.path, number, _CHANGES)
         return completed_attempt(self.spark, folder) is not None

@@ -13,27 +13,34 @@ from tarnflow.sinks.staging import append_lines
 from tarnflow.sources.messages import MESSAGE_COLUMNS, stream_messages
 from tarnflow.streaming.runner import batch_staging, start_batches
 
+# How a message came to land. It starts the name of its file, and is noted with a rejection.
 STAGE = "delivery"
+BACKFILL = "backfill"
 
 
-def route(transformed: DataFrame, feed: Feed) -> DataFrame:
+def route(transformed: DataFrame, feed: Feed, stage: str) -> DataFrame:
     """The `folder` and `line` of each message: in the raw zone, or else in the error zone.
 
     Each message gives exactly one line, so one pass and one commit serve both zones.
     """
     sound = F.col("error_type").isNull()
     folder = F.when(sound, raw_folder(feed.table, feed.partition)).otherwise(error_folder())
-    rejected = error_line(feed.name, STAGE, MESSAGE_COLUMNS)
+    rejected = error_line(feed.name, stage, MESSAGE_COLUMNS)
     line = F.when(sound, raw_line(feed.partition)).otherwise(rejected)
     return transformed.select(folder.alias("folder"), line.alias("line"))
 
 
 def land(
-    messages: DataFrame, feed: Feed, lake: Lake, staging: str, transform: Transform | None = None
+    messages: DataFrame,
+    feed: Feed,
+    lake: Lake,
+    staging: str,
+    transform: Transform | None = None,
+    stage: str = BACKFILL,
 ) -> None:
-    """Land a batch of messages, once for each `staging` folder. Also serves for backfills."""
+    """Land a batch of messages, once for each `staging` folder."""
     transformed = messages.transform(transform or feed.transform)
-    append_lines(route(transformed, feed), lake.root, staging)
+    append_lines(route(transformed, feed, stage), lake.root, staging, origin=stage)
 
 
 def start_delivery(
@@ -47,7 +54,7 @@ def start_delivery(
     progress = lake.progress(f"{feed.name}_delivery")
 
     def land_batch(batch: DataFrame, batch_no: int) -> None:
-        land(spread(batch), feed, lake, batch_staging(progress, batch_no), transform)
+        land(spread(batch), feed, lake, batch_staging(progress, batch_no), transform, STAGE)
 
     return start_batches(messages, progress, land_batch, continuous)
 

@@ -19,11 +19,13 @@ from tarnflow.reports import REPORTS
 from tarnflow.sinks.quarantine import read_quarantine
 from tarnflow.sources.files import InputFiles
 from tarnflow.sources.messages import MESSAGE_SCHEMA, read_messages
+from tarnflow.streaming.delivery import land
 from tests.support import (
     arrow_rows,
     assert_same_rows,
     data_files,
     failing_moves,
+    frame,
     plan_of,
     tuples,
     utc,
@@ -69,7 +71,12 @@ def test_a_flow_resumes_after_stops_and_notices_lost_records(spark, tmp_path, la
     monthly = run_sql(spark, database, "SELECT fecha, valor_total FROM energy_monthly")
     assert tuples(monthly) == [("2026-02", 7.0)]
 
-    data_files(lake.raw_zone)[0].unlink()
+    old_message = frame(spark, [(-1, "Real:A", utc("2020-01-01T00:00"), "{}")], MESSAGE_SCHEMA)
+    land(old_message, ENERGY, lake, lake.progress("backfill"))
+    flow = run_flow(spark, ENERGY, files, lake, database)
+    assert (flow.sent, flow.landed, flow.read) == (3, 3, 4)
+
+    next(Path(lake.raw_zone).rglob("delivery-*")).unlink()
     with pytest.raises(CountMismatch):
         run_flow(spark, ENERGY, files, lake, database)
 
@@ -163,6 +170,8 @@ def test_the_command_line_runs_a_games_lake(spark, tmp_path, lake, run):
     compacted = run("compact", *on_lake, "--target", tmp_path / "copy")
     assert "|raw/games/release_year=2024|" in compacted
     assert "|2025|1|" in run("reprocess", *on_lake)
+    merged = run("merge", "--messages", lake.stream("games"), *on_lake)
+    assert "|kept|2|" in merged
     run("export", "games", *on_lake, "--tables", tmp_path / "tables")
     assert "|A|B|1|2|1|" in run("report", "games_genre_pairs", "--tables", tmp_path / "tables")
     assert len(run("reports").splitlines()) == len(REPORTS)
