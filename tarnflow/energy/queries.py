@@ -19,7 +19,11 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def energy_daily_refresh(
     spark: SparkSession, data_dir: str, second_load_from: date = SECOND_LOAD_FROM
 ) -> DataFrame:
-    """The daily roll-up after two loads, with what the second did to each group."""
+    """The daily roll-up after two loads, with what the second did to each group.
+
+    Late readings reach their own day without a full rewrite. The loads are the rows that arrived
+    before `second_load_from`, and the rest.
+    """
     raw = read_table(spark, data_dir, "raw_readings")
     path = Lake.scratch(spark).processed(refresh.TABLE)
     is_first = F.col("processing_date") < second_load_from
@@ -29,17 +33,27 @@ def energy_daily_refresh(
 
 
 def energy_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clean table, with one value per series and instant."""
+    """The stored clean table, with one value per series and instant.
+
+    Redeliveries, resends and corrections are resolved once, so that no consumer has to. The version
+    that arrived last wins.
+    """
     return readings.write_clean_readings(_raw(spark, data_dir), Lake.scratch(spark))
 
 
 def energy_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated, missing and malformed readings per series."""
+    """Repeated, missing and malformed readings per series.
+
+    The roll-ups count every raw row, so this shows how far each series' totals can be trusted.
+    """
     return quality.defect_counts(_raw(spark, data_dir))
 
 
 def energy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches that should be fetched again."""
+    """The stretches that should be fetched again.
+
+    A gap is more than five minutes between two usable readings of a series. A clock change is none.
+    """
     return quality.gaps(_raw(spark, data_dir))
 
 
@@ -49,70 +63,120 @@ def energy_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def energy_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dropouts, sign errors and spikes."""
+    """Dropouts, sign errors and spikes.
+
+    A reading is flagged if it is off its hour's median by more than half, in an hour of at least
+    three readings. One that was corrected later is not.
+    """
     return quality.spikes(_raw(spark, data_dir))
 
 
 def energy_five_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series on a regular grid, with short gaps filled."""
+    """Every series on a regular grid, with short gaps filled.
+
+    Series become comparable slot by slot. Gaps of up to an hour are interpolated; longer ones stay
+    open.
+    """
     return series.regular_grid(_raw(spark, data_dir))
 
 
 def energy_rolling_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with its trailing mean and its ramp."""
+    """Every reading with its trailing mean and its ramp.
+
+    The mean over the past 60 minutes shows the level, and the change per minute how fast supply
+    must follow.
+    """
     return series.trailing_hour(_raw(spark, data_dir))
 
 
 def energy_daily_mwh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Energy per day and month to date."""
+    """Energy per day and month to date.
+
+    Summing MW overstates a series that reports more often. Here each reading is weighted by how
+    long it lasted, five minutes at most.
+    """
     return series.daily_energy(_raw(spark, data_dir))
 
 
 def energy_smoothed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each measured hour was expected to be, going by earlier days."""
+    """What each measured hour was expected to be, going by earlier days.
+
+    The newest day weighs 30%, so the expectation follows the season and an unusual hour stands out.
+    """
     return series.hourly_baselines(_raw(spark, data_dir))
 
 
 def energy_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily peak, trough and load factor."""
+    """Daily peak, trough and load factor.
+
+    Capacity is sized for the peak, and the load factor, mean over peak, tells how well it is used.
+    """
     return load.daily_peaks(_raw(spark, data_dir))
 
 
 def energy_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' typical week."""
+    """Each series' typical week.
+
+    The 10th to 90th percentile per weekday and local hour is the band in which demand normally
+    lies.
+    """
     return load.weekly_profile(_raw(spark, data_dir))
 
 
 def energy_coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each zone contributed to the month's system peak."""
+    """What each zone contributed to the month's system peak.
+
+    Zones peak at different hours, so their share of the joint peak differs from their own. The
+    national series is left out, since it is the total.
+    """
     return load.coincident_peaks(_raw(spark, data_dir))
 
 
 def approx_load_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated points of each series' monthly load-duration curve."""
+    """Estimated points of each series' monthly load-duration curve.
+
+    They separate base load from rare highs without sorting a month of readings.
+    """
     return load.load_duration(_raw(spark, data_dir))
 
 
 def energy_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily errors of forecast and schedule."""
+    """The daily errors of forecast and schedule.
+
+    Mean absolute, root mean square and relative error per zone show which plan to rely on.
+    """
     return planning.plan_errors(_raw(spark, data_dir))
 
 
 def energy_schedule_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measured reading against the schedule of its moment."""
+    """Every measured reading against the schedule of its moment.
+
+    The live feed reports between the schedule's steps, so a join on equal times would miss most of
+    it. A schedule point holds for an hour at most.
+    """
     return planning.against_schedule(_raw(spark, data_dir))
 
 
 def energy_forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line that corrects each zone's forecast."""
+    """The line that corrects each zone's forecast.
+
+    A slope other than 1 or an intercept other than 0 is systematic bias; the two errors tell what
+    removing it gains.
+    """
     return planning.forecast_lines(_raw(spark, data_dir))
 
 
 def energy_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of each measured series' last hours, beside what was measured."""
+    """A forecast of each measured series' last hours, beside what was measured.
+
+    The model sees neither those hours nor the published plans, so its errors are a fair test.
+    """
     return models.forecast_last_hours(_raw(spark, data_dir))
 
 
 def energy_load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measured day's typical load shape."""
+    """Each measured day's typical load shape.
+
+    Days are scaled to their own mean, so zones of any size fall into the same four kinds of day.
+    """
     return models.shape_clusters(_raw(spark, data_dir))

@@ -10,6 +10,7 @@ from tarnflow.games.files import CATALOG_COLUMNS
 from tarnflow.games.tiers import POPULARITY_TIERS, PRICE_TIERS
 from tarnflow.operators.records import BAD_JSON, BAD_VALUE, with_fields
 
+# The raw partition of a game whose year is missing, null, empty or the number zero.
 UNKNOWN_YEAR = "unknown"
 
 _ENRICHMENTS = ("processing_timestamp", "price_category", "popularity")

@@ -28,19 +28,28 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_ingest_limit(
     spark: SparkSession, data_dir: str, limit: int = files.INGEST_LIMIT
 ) -> DataFrame:
-    """The first records of the catalogue files in file order, as text."""
+    """The first records of the catalogue files in file order, as text.
+
+    For a trial ingest. The limit comes before any check, so bad records count too.
+    """
     records = files.catalog_records(catalog_files(data_dir).read(spark), limit)
     return records.select(F.col("source_id").alias("file_id"), "row_no", *files.CATALOG_COLUMNS)
 
 
 def catalog_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of the records of each catalogue file."""
+    """What became of the records of each catalogue file.
+
+    It tells an uploader how many were sent, rejected or misshapen, and which columns were missing.
+    """
     uploads = catalog_files(data_dir).read(spark)
     return files.audit_files(uploads).withColumnRenamed("source_id", "file_id")
 
 
 def games_raw_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table that was rebuilt from the archived raw game files."""
+    """The typed table that was rebuilt from the archived raw game files.
+
+    Old lines lack tiers, and some repeat their folder's year as a field, which breaks SQL.
+    """
     objects = read_for_parsing(spark, data_dir, "lake_objects")
     return reprocess(objects, Lake.scratch(spark)).select(
         "object_id",
@@ -56,50 +65,77 @@ def games_raw_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per game, after the game messages were merged into the raw zone's latest rows."""
+    """One row per game, after the game messages were merged into the raw zone's latest rows.
+
+    An older message never overwrites a newer row, so a late or repeated batch does no harm.
+    """
     lake = Lake.scratch(spark)
     upsert.rebuild(_raw(spark, data_dir), lake)
     return upsert.merge_messages(read_for_parsing(spark, data_dir, "game_messages"), lake, "all")
 
 
 def games_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history of each game's prices."""
+    """The stored history of each game's prices.
+
+    Repeated sendings become periods of validity, which answer what a game cost at any moment.
+    """
     path = Lake.scratch(spark).processed("games_price_history")
     return write_snapshot(history.price_periods(_raw(spark, data_dir)), path)
 
 
 def games_popularity_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How games moved between popularity tiers."""
+    """How games moved between popularity tiers.
+
+    Each game that was sent more than once counts once, from its first sending to its latest.
+    """
     return history.popularity_moves(_raw(spark, data_dir))
 
 
 def games_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness and variety of each text column per year."""
+    """Completeness and variety of each text column per year.
+
+    Nulls, blanks, padding and dominant values show which columns are safe to group by.
+    """
     return quality.column_profile(read_for_parsing(spark, data_dir, "raw_games"))
 
 
 def games_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games that are listed under more than one id."""
+    """Games that are listed under more than one id.
+
+    The roll-ups count them twice. The listing with the most recommendations is the one to keep.
+    """
     return quality.duplicate_listings(_raw(spark, data_dir))
 
 
 def games_tier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games by year and tiers, with all subtotals."""
+    """Games by year and tiers, with all subtotals.
+
+    Each game counts once, as last sent, so every slice of the market can be read from one table.
+    """
     return market.tier_cube(_raw(spark, data_dir))
 
 
 def games_publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publishers ranked by their recommendations."""
+    """Publishers ranked by their recommendations.
+
+    The cumulative share shows how few publishers hold most of the attention.
+    """
     return market.publisher_ranking(_raw(spark, data_dir))
 
 
 def games_release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Releases per month."""
+    """Releases per month.
+
+    The month comes from the free-text date, which also reveals games filed under the wrong year.
+    """
     return market.release_calendar(_raw(spark, data_dir))
 
 
 def games_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre from year to year."""
+    """Each genre from year to year.
+
+    Releases, share of the year, median price and growth show which genres are rising.
+    """
     return genres.genre_trend(_raw(spark, data_dir))
 
 
@@ -109,50 +145,87 @@ def games_top_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_genre_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store categories within each genre."""
+    """Store categories within each genre.
+
+    It shows which features players of a genre can expect, and what such games cost and earn in
+    recommendations.
+    """
     return genres.genre_categories(_raw(spark, data_dir))
 
 
 def games_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genres that occur together more or less often than chance."""
+    """Genres that occur together more or less often than chance.
+
+    A lift above 1 marks genres that attract each other, and one below 1 genres that avoid each
+    other.
+    """
     return genres.genre_affinity(_raw(spark, data_dir))
 
 
 def games_frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of tags that at least 2% of games share."""
+    """The combinations of tags that at least 2% of games share.
+
+    Tags are genres and store categories; their common combinations are the catalogue's niches.
+    """
     return tags.frequent_tag_sets(_raw(spark, data_dir))
 
 
 def games_more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five similar games for each game."""
+    """Up to five similar games for each game.
+
+    For suggestions. Similarity is the exact share of tags in common, but the search may miss a
+    slightly better match.
+    """
     return tags.similar_games(_raw(spark, data_dir))
 
 
 def studio_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Studios that are linked through shared games."""
+    """Studios that are linked through shared games.
+
+    A game links its developer and publisher. A group is everyone reachable by such links, named
+    after its first member.
+    """
     return studios.linked_studios(_raw(spark, data_dir))
 
 
 def studio_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One name for all spellings of a studio."""
+    """One name for all spellings of a studio.
+
+    Joined to the games, it keeps a roll-up from splitting a studio over case, accents, legal forms
+    or typos.
+    """
     return studios.studio_identities(_raw(spark, data_dir))
 
 
 def approx_genre_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct games and developers per genre and year."""
+    """Estimated distinct games and developers per genre and year.
+
+    Beside the exact row count, they show how much resends inflate the genre roll-up.
+    """
     return reach.genre_distincts(read_for_parsing(spark, data_dir, "raw_games"))
 
 
 def approx_games_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct games per day, per 30 days and to date, from stored daily sketches."""
+    """Estimated distinct games per day, per 30 days and to date, from stored daily sketches.
+
+    Distinct counts do not add up across days, but sketches merge, so old raw data is never read
+    again.
+    """
     return reach.games_seen(reach.store_daily_sketches(_raw(spark, data_dir), Lake.scratch(spark)))
 
 
 def games_popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of each new game to become popular."""
+    """The chance of each new game to become popular.
+
+    It is learned from the other years' tags, prices and studios, so it is known before players have
+    voted.
+    """
     return models.popularity_scores(_raw(spark, data_dir))
 
 
 def games_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual price for each new game."""
+    """The usual price for each new game.
+
+    It is learned from the other years' tags and studios; a price far from it deserves a look.
+    """
     return models.usual_prices(_raw(spark, data_dir))

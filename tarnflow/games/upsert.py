@@ -47,7 +47,8 @@ def merge_messages(messages: DataFrame, lake: Lake, batch: str) -> DataFrame:
     checked = (
         check_games(messages)
         .withColumn("payload", F.when(~is_valid, F.col("payload")))
-        .select(*MESSAGE_COLUMNS, "error_type", *GAMES.typed("appid", "name"), *_VALUES[1:])
+        .select("*", *GAMES.typed("appid", "name"))
+        .select(*MESSAGE_COLUMNS, "error_type", "appid", *_VALUES)
     )
     checked = materialize(checked, "messages")
     staging = f"{lake.progress(_NAME)}/batch-{quote(batch, safe='')}"

@@ -60,6 +60,7 @@ def publish(
             rejects = staged.where(~F.col("sound")).drop("sound")
             quarantine(rejects, lake, feed.name, STAGE, f"{staging}/rejects")
         release_files(storage, f"{path}/sound=true", stream_location)
+        log.info("%s: batch %d sent %d, rejected %d", feed.name, batch_no, sent, rejected)
         report.sent += sent
         report.rejected += rejected
 

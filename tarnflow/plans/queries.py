@@ -137,26 +137,39 @@ def _replayed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def energy_error_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a replay made of each failed demand record."""
+    """What a replay made of each failed demand record.
+
+    Most records failed only because their batch did. The sound ones are landed, unless the raw zone
+    has them.
+    """
     fields = ENERGY.typed("tipo", "valor", "timestamp_origen")
-    verdicts = _replayed(spark, data_dir, ENERGY)
-    return verdicts.select("record_id", "n_failures", "status", "processing_date", *fields)
+    outcomes = _replayed(spark, data_dir, ENERGY)
+    return outcomes.select("record_id", "n_failures", "status", "processing_date", *fields)
 
 
 def games_error_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a replay made of each failed game record."""
+    """What a replay made of each failed game record.
+
+    The sound ones are enriched as in a delivery and landed, unless the raw zone has them.
+    """
     appid, *tiers = GAMES.typed("appid", "price_category", "popularity")
-    verdicts = _replayed(spark, data_dir, GAMES)
-    return verdicts.select("record_id", "status", appid, "release_year", *tiers)
+    outcomes = _replayed(spark, data_dir, GAMES)
+    return outcomes.select("record_id", "status", appid, "release_year", *tiers)
 
 
 def raw_zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, lines and bytes of each raw folder, before and after compaction."""
+    """Files, lines and bytes of each raw folder, before and after compaction.
+
+    A delivery every minute leaves many small files, and opening them costs more than reading them.
+    """
     return compact(archived_lines(read_table(spark, data_dir, "lake_objects")), Lake.scratch(spark))
 
 
 def error_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per stream, error folder and day."""
+    """Failures per stream, error folder and day.
+
+    The readable ones are those that a replay has a chance to recover.
+    """
     return monitoring.error_zone_summary(read_for_parsing(spark, data_dir, "failed_records"))
 
 
@@ -169,10 +182,16 @@ def _per_stream(spark: SparkSession, data_dir: str, report: Transform) -> DataFr
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload fields and JSON types that each stream has carried."""
+    """The payload fields and JSON types that each stream has carried.
+
+    A new field or a changed type shows here, with its first arrival, before it breaks a table.
+    """
     return _per_stream(spark, data_dir, lambda scan: monitoring.field_history(spread(scan)))
 
 
 def message_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly the routing keys spread each stream's load."""
+    """How evenly the routing keys spread each stream's load.
+
+    A key with a large share or a high peak minute would overload a single partition of a broker.
+    """
     return _per_stream(spark, data_dir, monitoring.key_load)

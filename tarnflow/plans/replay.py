@@ -40,10 +40,10 @@ def quarantined_failures(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
-def judge_failures(failures: DataFrame, landed: DataFrame, feed: Feed) -> DataFrame:
+def assess_failures(failures: DataFrame, landed: DataFrame, feed: Feed) -> DataFrame:
     """One transformed row per failed record of the feed, with `n_failures` and a `status`.
 
-    A record is judged by its last failure, unless its `record_id` is among the `landed` ones.
+    A record is assessed by its last failure, unless its `record_id` is among the `landed` ones.
     """
     failures = failures.where(F.col("stream_name") == feed.name)
     last = F.max(F.struct("failure_id", "arrived_at", "data")).alias("last")
@@ -62,7 +62,7 @@ def judge_failures(failures: DataFrame, landed: DataFrame, feed: Feed) -> DataFr
 def replay(
     failures: DataFrame, feed: Feed, lake: Lake, landed_elsewhere: DataFrame | None = None
 ) -> DataFrame:
-    """Land the sound `failures` that the raw zone lacks, and return the verdict on each record.
+    """Land the sound `failures` that the raw zone lacks, and return the outcome for each record.
 
     `landed_elsewhere` holds the record ids of raw data that is kept outside `lake`. Records that
     fail again are kept, by error type, in the processed table `<feed>_still_failing`. Whatever a
@@ -78,7 +78,7 @@ def replay(
 
     recovered = F.col("status") == RECOVERED
     failing = ~F.col("status").isin(RECOVERED, ALREADY_LANDED)
-    verdicts = judge_failures(failures, landed, feed).select(
+    outcomes = assess_failures(failures, landed, feed).select(
         "record_id",
         "n_failures",
         "status",
@@ -86,11 +86,11 @@ def replay(
         F.when(recovered, raw_line(feed.partition)).alias("line"),
         F.when(failing, F.struct("failure_id", "arrived_at", "data")).alias("failure"),
     )
-    verdicts = materialize(verdicts, "replay")
+    outcomes = materialize(outcomes, "replay")
 
-    lines = verdicts.where(recovered).withColumn("folder", raw_folder(feed.table, feed.partition))
+    lines = outcomes.where(recovered).withColumn("folder", raw_folder(feed.table, feed.partition))
     staging = f"{lake.progress(f'{feed.name}_replay')}/{uuid.uuid4().hex}"
-    rejects = verdicts.where(failing).select(
+    rejects = outcomes.where(failing).select(
         "record_id", "failure.*", F.col("status").alias("error_type")
     )
     concurrently(
@@ -98,4 +98,4 @@ def replay(
         lambda: append_lines(lines, lake.root, staging, origin="replay"),
         lambda: write_snapshot(rejects, lake.processed(f"{feed.name}_still_failing"), "error_type"),
     )
-    return verdicts.drop("failure")
+    return outcomes.drop("failure")

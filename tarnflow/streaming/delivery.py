@@ -79,7 +79,7 @@ def start_screening(
     progress = lake.progress(f"{feed.name}_screening")
 
     def screen(batch: DataFrame, batch_no: int) -> None:
-        judged = feed.transform(spread(batch)).select(*MESSAGE_COLUMNS, "error_type")
-        quarantine(judged, lake, feed.name, "screening", batch_staging(progress, batch_no))
+        checked = feed.transform(spread(batch)).select(*MESSAGE_COLUMNS, "error_type")
+        quarantine(checked, lake, feed.name, "screening", batch_staging(progress, batch_no))
 
     return start_batches(messages, progress, screen, continuous)

@@ -50,7 +50,10 @@ def games_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error zone after the messages of both streams have been screened."""
+    """The error zone after the messages of both streams have been screened.
+
+    Rejected messages are kept exactly as they came, so that they can be studied and replayed.
+    """
     lake = Lake.scratch(spark)
     running = [start_screening(f, _stream(spark, data_dir, f), lake) for f in (ENERGY, GAMES)]
     for query in running:
@@ -59,27 +62,42 @@ def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_energy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily demand roll-up, kept from the stream."""
+    """The daily demand roll-up, kept from the stream.
+
+    It equals a batch roll-up of the same messages, however late or out of order they come.
+    """
     return energy.daily_demand(_stream(spark, data_dir, ENERGY), Lake.scratch(spark)).result()
 
 
 def stream_energy_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct reading of the stream, passed on once."""
+    """Each distinct reading of the stream, passed on once.
+
+    Senders resend whole downloads. Those copies are suppressed, while corrections get through.
+    """
     return energy.distinct_readings(_stream(spark, data_dir, ENERGY), Lake.scratch(spark)).result()
 
 
 def stream_energy_sliding_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' mean, low and high per sliding hour."""
+    """Each series' mean, low and high per sliding hour.
+
+    An hour starts every quarter, by the readings' own time, which suits a live chart.
+    """
     return energy.sliding_hour(_stream(spark, data_dir, ENERGY), Lake.scratch(spark)).result()
 
 
 def stream_real_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current deviation of measured from forecast demand per zone and instant."""
+    """The current deviation of measured from forecast demand per zone and instant.
+
+    Either side may come first, by any length of time, and a correction replaces its pair's row.
+    """
     return energy.forecast_deviation(_stream(spark, data_dir, ENERGY), Lake.scratch(spark)).result()
 
 
 def stream_games_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genre roll-up, kept from the stream."""
+    """The genre roll-up, kept from the stream.
+
+    Messages that a delivery would reject do not count, so it agrees with the raw zone.
+    """
     return games.genre_totals(_stream(spark, data_dir, GAMES), Lake.scratch(spark)).result()
 
 
@@ -90,11 +108,18 @@ def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both streams' throughput per minute."""
+    """Both streams' throughput per minute.
+
+    One row per delivery interval shows stalls, bursts, oversized payloads and broken senders.
+    """
     streams = {feed.name: _stream(spark, data_dir, feed) for feed in (ENERGY, GAMES)}
     return activity.throughput(streams, Lake.scratch(spark)).result()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which each demand feed was sending."""
+    """The stretches in which each demand feed was sending.
+
+    More than 15 minutes of silence ends a stretch, which shows when senders ran and when they
+    stopped.
+    """
     return activity.feed_sessions(_stream(spark, data_dir, ENERGY), Lake.scratch(spark)).result()

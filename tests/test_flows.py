@@ -1,4 +1,7 @@
-"""Whole flows on loose files, through the library and the command line."""
+"""Whole flows on loose files, through the library and the command line.
+
+The broken files and the outages are made up for the tests.
+"""
 
 import json
 from pathlib import Path

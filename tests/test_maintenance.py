@@ -1,4 +1,7 @@
-"""Roll-ups, replays, refreshes, merges and compaction when they are run again."""
+"""Roll-ups, replays, refreshes, merges and compaction when they are run again.
+
+The broken records and the outages are made up for the tests.
+"""
 
 from dataclasses import replace
 from pathlib import Path
@@ -64,8 +67,8 @@ def test_a_second_replay_lands_nothing_twice(spark, awkward_dir, lake, feed):
         replay(failures, feed, lake, elsewhere)
     replay(failures, feed, lake, elsewhere)
 
-    verdicts = run_duckdb(awkward_dir, expected_sql(f"{feed.name}_error_replay"))
-    statuses = tuples(verdicts.select(["record_id", "status"]))
+    outcomes = run_duckdb(awkward_dir, expected_sql(f"{feed.name}_error_replay"))
+    statuses = tuples(outcomes.select(["record_id", "status"]))
     recovered = [(record_id,) for record_id, status in statuses if status == "recovered"]
     assert_same_rows(read_raw(spark, feed, lake).select("record_id"), recovered)
     failing = read_snapshot(spark, lake.processed(f"{feed.name}_still_failing"))

@@ -1,4 +1,7 @@
-"""Streams that arrive out of order, in pieces, with stops and replayed batches in between."""
+"""Streams that arrive out of order, in pieces, with stops and replayed batches in between.
+
+The broken payloads and the outages are made up for the tests.
+"""
 
 import json
 import random
