@@ -66,7 +66,8 @@ def with_trailing(
     }
     previous = _Scan(F.max, F.when(role != _LENT, _point(rows, keys, time)))
     placed = _in_buckets(rows, time, span, span).unionByName(_carried_rows(rows, keys, time, span))
-    scanned = _scan(placed, keys, [position, role == _OWN], scans | {"previous": previous}, dense)
+    order = [position, role == _OWN]
+    scanned = _scan(placed, keys, order, scans | {"previous": previous}, dense, role == _LENT)
     totals = {
         "trailing_count": 1 + F.zeroifnull("_own_count") + F.zeroifnull("_lent_count"),
         "trailing_sum": F.col(value) + F.zeroifnull("_own_sum") + F.zeroifnull("_lent_sum"),
@@ -120,30 +121,44 @@ def _scan(
     order: Sequence[Column],
     scans: Mapping[str, _Scan],
     dense: Column | None,
+    backward_only: Column | None = None,
 ) -> DataFrame:
     """Run the named `scans` within each bucket; `order` must start with a number of microseconds.
 
     Each slice of a dense series gets one extra row that stands for all slices before or after it.
-    That row's order is null, which comes first in both directions.
+    That row's order is null, which comes first in both directions. Rows that are `backward_only`
+    are dropped before the sort for the forward scans.
     """
-    bucket = ["_bucket", *keys]
-    ranks = {f"_rank{index}": rank for index, rank in enumerate(order)}
-    rows = placed.withColumns(ranks | {name: scan.value for name, scan in scans.items()})
 
-    def scanned(source: DataFrame, partition: list[str], by: Sequence[str]) -> DataFrame:
-        return source.withColumns(
-            {name: one.combine(name).over(one.frame(partition, by)) for name, one in scans.items()}
+    def over(partition: list[str], by: Sequence[str], backward: bool) -> dict[str, Column]:
+        return {
+            name: scan.combine(name).over(scan.frame(partition, by))
+            for name, scan in scans.items()
+            if scan.backward == backward
+        }
+
+    group = ["_bucket", *keys]
+    ranks = [f"_rank{index}" for index in range(len(order))]
+    values = {name: scan.value for name, scan in scans.items()}
+    rows = placed.withColumns(dict(zip(ranks, order)) | values)
+
+    if dense is not None:
+        rows = rows.withColumn("_slice", F.when(dense, floor_micros(F.col(ranks[0]), SECOND)))
+        other_slices = (
+            rows.where(dense)
+            .groupBy(*group, "_slice")
+            .agg(*(scan.combine(name).alias(name) for name, scan in scans.items()))
+            .withColumns(over(group, ["_slice"], backward=True))
+            .withColumns(over(group, ["_slice"], backward=False))
         )
-
-    if dense is None:
-        return scanned(rows, bucket, list(ranks)).drop(*ranks)
-
-    rows = rows.withColumn("_slice", F.when(dense, floor_micros(F.col("_rank0"), SECOND)))
-    slices = rows.where(dense).groupBy(*bucket, "_slice")
-    totals = slices.agg(*(scan.combine(name).alias(name) for name, scan in scans.items()))
-    rows = rows.unionByName(scanned(totals, bucket, ["_slice"]), allowMissingColumns=True)
-    rows = scanned(rows, [*bucket, "_slice"], list(ranks))
-    return rows.where(F.col("_rank0").isNotNull()).drop("_slice", *ranks)
+        rows = rows.unionByName(other_slices, allowMissingColumns=True)
+        group = [*group, "_slice"]
+
+    rows = rows.withColumns(over(group, ranks, backward=True))
+    if backward_only is not None:
+        rows = rows.where(~backward_only.eqNullSafe(True))
+    rows = rows.withColumns(over(group, ranks, backward=False))
+    return rows.where(F.col(ranks[0]).isNotNull()).drop("_slice", *ranks)
 
 
 def _point(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
