@@ -34,7 +34,7 @@ _MOMENTUM = 0.9
 _WEIGHT_DECAY = 2e-4
 _SCORE_BINS = 200
 
-type Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def style_rates(texts: pa.Array) -> dict[str, np.ndarray]:

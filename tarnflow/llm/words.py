@@ -19,6 +19,11 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def text_key(text: Column | str) -> Column:
+    """Sixteen bytes that stand for a text in joins. Null and empty have the same key."""
+    return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
+
+
 def word_count(text: Column | str) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
