@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from tarnflow.llm.bpe import read_vocabulary, tokenize
 from tarnflow.llm.corpus import in_fold, labelled_texts, read_corpus
+from tarnflow.llm.dedup import near_duplicate_groups
+from tarnflow.llm.mixing import cycled_weights, plan_mix
+from tarnflow.llm.pages.extraction import extract_text
 from tarnflow.llm.quality import QualityModel, fit_quality, stored_styles
+from tarnflow.llm.search import quantize, top_k
+from tarnflow.llm.sharding import SlotMapStore, assign_shards, rebalance, text_size, with_positions
 from tarnflow.llm.toxicity import ToxicityModel, fit_toxicity
+from tarnflow.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from tarnflow.storage import materialize, scratch_folder
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -17,6 +24,15 @@ _TOXICITY_HELD_OUT = (3, 1)
 _QUALITY_HELD_OUT = (5, 0)
 _VOCABULARY_FILE = "word_bpe_49k.json"
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+SOURCE_WEIGHTS = (1, 2, 3)
+
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A scorer fitted to those of `docs` that are labelled and not held out."""
@@ -65,3 +81,62 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the site's menus, adverts and comments."""
+    texts = extract_text(read_corpus(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL: by `URL_RULES`, or by its likeness to what they decide."""
+    urls = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(urls, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of the corpus's own size."""
+    docs = read_corpus(spark, data_dir, "documents")
+    planned = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the greatest quantised inner product."""
+    vectors = quantize(read_corpus(spark, data_dir, "embeddings"), scale=64)
+    return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates at 85% similarity, and whether it leads it."""
+    groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"), percent=85)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard among 16 of near equal bytes, and as `slot` its place in there."""
+    text = F.coalesce("text", F.lit(""))
+    records = materialize(
+        read_corpus(spark, data_dir, "documents").select(
+            "doc_id",
+            text_size().alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("text_hash"),
+        ),
+        "records",
+    )
+    store = SlotMapStore(spark, scratch_folder(spark, "slot-map"))
+    slot_map = rebalance(records, store, n_shards=16, size="size", group="text_hash")
+    placed = with_positions(assign_shards(records, slot_map, "text_hash"), "text_hash")
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
