@@ -1,7 +1,7 @@
 """Preparing a text corpus for training: filters, deduplication, mixing, tokens and search.
 
 Nothing else in the library depends on this package. Its functions travel to the executors with
-each task, so that these need only numpy and pyarrow, and `tokenizers` for encoding.
+each task, so that these need only numpy, pandas, pyarrow, regex and xxhash.
 """
 
 import sys

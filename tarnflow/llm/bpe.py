@@ -1,235 +1,222 @@
 """Byte-pair encoding and decoding with the vocabulary of a `tokenizer.json` file.
 
-Pairs are merged on a contiguous array of ranks. Only the file's normaliser and word splitter are
-taken from the `tokenizers` library, because their results depend on its Unicode tables.
-
 Token ids are stored as little-endian unsigned 32-bit integers in one binary value per text,
 which is the layout that training jobs map into memory.
 """
 
-import heapq
 import json
-import re
-import struct
-import sys
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.llm.frames import private_name
-from tarnflow.llm.words import slices, whole_text
+from tarnflow.llm.merges import Merges
+from tarnflow.llm.words import as_numpy, slices, whole_text
+
+# How a byte-level vocabulary cuts a text into words if its file gives no pattern.
+_DEFAULT_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_UNICODE_FORMS = ("NFC", "NFD", "NFKC", "NFKD")
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """What encoding and decoding need of a tokenizer, small enough to travel with each task.
+
+    Attributes:
+        normalizers: the names of the steps that a text takes before it is cut.
+        word_pattern: matches the words, within which alone bytes are merged.
+        byte_ids: for each byte, its id inside a word and its id at the end of one.
+        merges: rows of left, right and merged id, in order of rank.
+        special: the ids of texts that are one token wherever they stand.
+        spellings: by id, the bytes that it decodes to, or None.
+        separator: what decoding puts between two tokens.
+    """
 
-_NO_MERGE = sys.maxsize
-# Scanning for the least rank is quadratic, so longer words keep their ranks in a heap.
-_SHORT_WORD = 128
-_CACHE_ENTRIES = 400_000
+    normalizers: tuple[str, ...]
+    word_pattern: str
+    byte_ids: np.ndarray
+    merges: np.ndarray
+    special: dict[str, int]
+    spellings: pa.Array
+    separator: bytes
 
-# White space and the word after it. No token spans two such chunks, so each is encoded once.
-# Python counts U+001C to U+001F as white space, and Unicode does not.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
 
-type Ranks = dict[tuple[str, str], int]
+def _byte_characters() -> list[str]:
+    """Byte-level vocabularies write printable Latin-1 as itself and the rest from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    stand_ins = iter(range(0x100, 0x200))
+    return [chr(byte if byte in printable else next(stand_ins)) for byte in range(256)]
 
 
-def merge_by_scan(word: str, length: int, ranks: Ranks) -> list[str]:
-    """Merge the first `length` characters of `word`; what follows belongs to the last of them.
-
-    `bounds` holds the edges of the parts, and `adjacent[i]` the rank of joining parts i and
-    i + 1. Each step deletes the edge with the least rank and refreshes its two neighbours.
-    """
-    bounds = [*range(length), len(word)]
-
-    def rank(part: int) -> int:
-        left, middle, right = bounds[part : part + 3]
-        return ranks.get((word[left:middle], word[middle:right]), _NO_MERGE)
-
-    adjacent = [rank(part) for part in range(length - 1)]
-    while (least := min(adjacent, default=_NO_MERGE)) != _NO_MERGE:
-        part = adjacent.index(least)
-        del bounds[part + 1], adjacent[part]
-        if part < len(adjacent):
-            adjacent[part] = rank(part)
-        if part:
-            adjacent[part - 1] = rank(part - 1)
-    return [word[left:right] for left, right in zip(bounds, bounds[1:])]
-
-
-def merge_by_heap(word: str, length: int, ranks: Ranks) -> list[str]:
-    """The result of `merge_by_scan` in O(n log n) steps."""
-    parts = [*word[: length - 1], word[length - 1 :], ""]
-    before, after = list(range(-1, length)), list(range(1, length + 2))
-    queue: list[tuple[int, int]] = []
-
-    def offer(left: int) -> None:
-        if left >= 0 and (rank := ranks.get((parts[left], parts[after[left]]))) is not None:
-            heapq.heappush(queue, (rank, left))
-
-    for left in range(length):
-        offer(left)
-    while queue:
-        rank, left = heapq.heappop(queue)
-        right = after[left]
-        if ranks.get((parts[left], parts[right])) == rank:
-            parts[left], parts[right] = parts[left] + parts[right], ""
-            after[left], before[after[right]] = after[right], left
-            offer(before[left])
-            offer(left)
-    return [part for part in parts if part]
-
-
-class _Cache(dict):
-    """Remembers what `compute` gives for short keys, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(self) >= _CACHE_ENTRIES:
-            self.clear()
-        if len(key) <= _SHORT_WORD:
-            self[key] = value
-        return value
-
-
-def read_vocabulary(path: str) -> str:
-    """The definition in a byte-level BPE `tokenizer.json`, which only the driver needs to reach."""
-    spec = json.loads(Path(path).read_text(encoding="utf-8"))
-    model = spec["model"]
-    if model["type"] != "BPE" or '"ByteLevel"' not in json.dumps(spec["pre_tokenizer"]):
-        raise ValueError(f"{path} does not define a byte-level BPE")
-    options = [(model, "dropout"), (model, "continuing_subword_prefix"), (model, "ignore_merges")]
-    options.append((spec["pre_tokenizer"], "add_prefix_space"))
-    for token in spec["added_tokens"]:
-        options += [(token, flag) for flag in ("single_word", "lstrip", "rstrip", "normalized")]
-    unsupported = {name for owner, name in options if owner.get(name)}
-    if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
-        unsupported.add("decoder")
-    if unsupported:
-        raise ValueError(f"{path} uses options that are not supported: {sorted(unsupported)}")
-    return json.dumps(spec)
+def _steps(section: dict | None, listed_as: str) -> list[dict]:
+    return section.get(listed_as, [section]) if section else []
 
 
-class Encoder:
-    """Turns one text after another into packed ids. Special tokens in a text keep their ids."""
-
-    def __init__(self, vocabulary: str):
-        spec = json.loads(vocabulary)
-        model = spec["model"]
-        self._ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._special = {t["content"]: struct.pack("<I", t["id"]) for t in spec["added_tokens"]}
-        longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
-        self._around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        no_model = spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        text_rules = tokenizers.Tokenizer.from_str(json.dumps(no_model))
-        self._normalizer, self._splitter = text_rules.normalizer, text_rules.pre_tokenizer
-        self._chunks, self._words = _Cache(self._encode_chunk), _Cache(self._encode_word)
-
-    def encode(self, text: str) -> bytes:
-        sections = self._around_special.split(text)
-        return b"".join(
-            self._special[section]
-            if place % 2
-            else b"".join(map(self._chunks.__getitem__, _CHUNK.findall(section)))
-            for place, section in enumerate(sections)
-        )
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        normal = self._normalizer.normalize_str(chunk) if self._normalizer else chunk
-        return b"".join([self._words[word] for word, _ in self._splitter.pre_tokenize_str(normal)])
-
-    def _encode_word(self, word: str) -> bytes:
-        merge = merge_by_scan if len(word) <= _SHORT_WORD else merge_by_heap
-        parts = merge(word + self._word_end, len(word), self._ranks)
-        return struct.pack(f"<{len(parts)}I", *map(self._ids.__getitem__, parts))
-
-
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies write printable Latin-1 as itself and the rest from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(printable))
-    return {chr(b): b for b in printable} | {chr(0x100 + n): b for n, b in enumerate(others)}
+def _word_pattern(spec: dict) -> str:
+    match _steps(spec["pre_tokenizer"], "pretokenizers"):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return _DEFAULT_WORD
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    raise ValueError(f"this way of cutting words is not supported: {spec['pre_tokenizer']}")
 
 
-class Decoder:
-    """Turns packed ids into text, keeping special tokens and skipping unknown ids.
+def read_vocabulary(path: str) -> Vocabulary:
+    """The byte-level BPE in a `tokenizer.json` file, which only the driver needs to reach.
 
-    A vocabulary that names no decoder gives its tokens as it spells them, joined by spaces.
+    Raises:
+        ValueError: if the file asks for anything that would not be reproduced exactly.
     """
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
+    model, normalizers = spec["model"], _steps(spec["normalizer"], "normalizers")
+    flags = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    for token in spec["added_tokens"]:
+        flags += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    flags += [s != _ONE_SPACE and s["type"] not in (*_UNICODE_FORMS, "Lowercase") for s in normalizers]
+    flags += [model["type"] != "BPE", spec["decoder"] and spec["decoder"]["type"] != "ByteLevel"]
+    if any(flags):
+        raise ValueError(f"{path} is no plain byte-level BPE")
+
+    ids, characters = model["vocab"], _byte_characters()
+    word_end = model.get("end_of_word_suffix") or ""
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    # Without a decoder, tokens are given as the file spells them and joined by spaces.
+    as_bytes = {ord(character): byte for byte, character in enumerate(characters)}
+    spellings = {
+        number: token.translate(as_bytes).encode("latin-1") if spec["decoder"] else token.encode()
+        for token, number in ids.items()
+    } | {number: token.encode() for token, number in special.items()}
+    return Vocabulary(
+        normalizers=tuple(step["type"] for step in normalizers),
+        word_pattern=_word_pattern(spec),
+        byte_ids=np.array([(ids[one], ids[one + word_end]) for one in characters], np.int64),
+        merges=np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3),
+        special=special,
+        spellings=pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary()),
+        separator=b"" if spec["decoder"] else b" ",
+    )
+
 
-    def __init__(self, vocabulary: str):
-        spec = json.loads(vocabulary)
-        byte_of = _byte_of_character()
-        spelled = {
-            number: bytes(map(byte_of.__getitem__, token)) if spec["decoder"] else token.encode()
-            for token, number in spec["model"]["vocab"].items()
-        } | {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
-        self._tokens = pa.array([spelled.get(n) for n in range(max(spelled) + 2)], pa.binary())
-        self._known = self._tokens.is_valid().to_numpy(zero_copy_only=False)
-        self._separator = b"" if spec["decoder"] else b" "
-
-    def decode(self, packed: list[bytes]) -> pa.Array:
-        ids = np.minimum(np.frombuffer(b"".join(packed), "<u4"), len(self._tokens) - 1)
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        known = self._known[ids]
-        ends -= np.searchsorted(np.flatnonzero(~known), ends)
-        tokens = pa.ListArray.from_arrays(ends.astype(np.int32), self._tokens.take(ids[known]))
-        joined = pc.binary_join(tokens, self._separator).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
-
-
-def tokenize(docs: DataFrame, vocabulary: str, round_trip: bool = False) -> DataFrame:
+class Encoder:
+    """Encodes texts by the slice, merging each distinct word of a slice once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._merges = Merges(vocabulary.merges)
+        self._word = regex.compile(vocabulary.word_pattern)
+        self._drops_spaces = self._word.findall(" a \n") == ["a"]
+        longest_first = map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))
+        self._special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+    def encode(self, texts: list[str]) -> pa.Array:
+        """The packed ids of each text."""
+        words: list[str] = []
+        ends = [0]
+        for text in texts:
+            for place, section in enumerate(self._special.split(text)):
+                normal = None if place % 2 else self._normalize(section)
+                words += [section] if normal is None else self._word.findall(normal, concurrent=False)
+            ends.append(len(words))
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        tokens = self._encode_words(coded.dictionary).take(coded.indices)
+        offsets = 4 * as_numpy(tokens.offsets)[ends]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(as_numpy(tokens.values).astype("<u4"))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+    def _normalize(self, text: str) -> str:
+        for step in self._vocabulary.normalizers:
+            if step == "Lowercase":
+                # Each letter is lowered alone, so a sigma never takes its final form.
+                text = text.replace("Σ", "σ").lower()
+            elif step in _UNICODE_FORMS:
+                text = unicodedata.normalize(step, text)
+            elif not self._drops_spaces:
+                text = regex.sub(r"\s+", " ", text)
+        return text
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        offsets = np.cumsum(np.r_[0, as_numpy(pc.binary_length(words))], dtype=np.int32)
+        data = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])
+        inside, at_end = self._vocabulary.byte_ids.T
+        parts = inside[data]
+        parts[offsets[1:] - 1] = at_end[data[offsets[1:] - 1]]
+        begins = self._merges.apply(parts, offsets)
+        for token, number in self._vocabulary.special.items():
+            if (word := words.index(token).as_py()) >= 0:
+                parts[offsets[word]] = number
+                begins[offsets[word] + 1 : offsets[word + 1]] = False
+        token_offsets = np.cumsum(np.r_[0, begins], dtype=np.int32)[offsets]
+        return pa.ListArray.from_arrays(token_offsets, parts[begins].astype(np.uint32))
+
+
+def decode(packed: list[bytes], vocabulary: Vocabulary) -> pa.Array:
+    """The text of each value. Special tokens are kept, and unknown ids are skipped."""
+    spellings = vocabulary.spellings
+    ids = np.minimum(np.frombuffer(b"".join(packed), "<u4"), len(spellings) - 1)
+    known = as_numpy(spellings.is_valid())[ids]
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    ends -= np.searchsorted(np.flatnonzero(~known), ends)
+    tokens = pa.ListArray.from_arrays(ends.astype(np.int32), spellings.take(ids[known]))
+    joined = pc.binary_join(tokens, vocabulary.separator).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`, and with `round_trip` add the `decoded` ids.
 
     Nothing is added, cut or padded, whatever the length. A null or empty text has no tokens.
     Each row gives one row, without a shuffle. Other columns are kept, except for those that have
     the name of a result.
     """
-    results = {"token_ids": "binary", "n_tokens": "long"} | (
-        {"decoded": "string"} if round_trip else {}
-    )
+    results = {"token_ids": "binary", "n_tokens": "long"}
+    if round_trip:
+        results["decoded"] = "string"
     text = private_name("text")
     rows = docs.withColumn(text, whole_text("text")).drop("text", *results)
     blanks = [F.lit(None).cast(kind).alias(name) for name, kind in results.items()]
-    schema = rows.drop(text).select("*", *blanks).schema
-    names = schema.names
+    result = rows.drop(text).select("*", *blanks)
+
+    def by_position(table: DataFrame) -> DataFrame:
+        """Arrow batches cannot carry names that repeat or hold dots."""
+        return table.toDF(*(f"_{n}" for n in range(len(table.columns))))
+
+    schema = by_position(result).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        decoder = Decoder(vocabulary) if round_trip else None
         for batch in batches:
             *others, texts = batch.columns
             for part in slices(texts):
-                packed = [encoder.encode(one) for one in texts[part].to_pylist()]
-                columns = [column[part] for column in others]
-                columns.append(pa.array(packed, pa.binary()))
-                columns.append(pa.array([len(ids) // 4 for ids in packed], pa.int64()))
-                if decoder:
-                    columns.append(decoder.decode(packed))
-                yield pa.RecordBatch.from_arrays(columns, names)
+                packed = encoder.encode(texts[part].to_pylist())
+                n_tokens = pc.divide(pc.binary_length(packed).cast(pa.int64()), 4)
+                decoded = [decode(packed.to_pylist(), vocabulary)] if round_trip else []
+                kept = [column[part] for column in others]
+                yield pa.RecordBatch.from_arrays([*kept, packed, n_tokens, *decoded], schema.names)
 
-    return rows.mapInArrow(encode, schema)
+    return by_position(rows).mapInArrow(encode, schema).toDF(*result.columns)
 
 
-def detokenize(token_ids: Column | str, vocabulary: str) -> Column:
+def detokenize(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of stored ids. Null is the empty text, and a cut-off last id is ignored."""
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(vocabulary)
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch):
                 packed = batch[part].to_pylist()
-                yield decoder.decode([ids[: len(ids) // 4 * 4] for ids in packed])
+                yield decode([ids[: len(ids) // 4 * 4] for ids in packed], vocabulary)
 
-    return decode(F.coalesce(token_ids, F.lit(b"")))
+    return decode_ids(F.coalesce(token_ids, F.lit(b"")))

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.llm.bpe import read_vocabulary, tokenize
+from tarnflow.llm.bpe import Vocabulary, read_vocabulary, tokenize
 from tarnflow.llm.corpus import in_fold, labelled_texts, read_corpus
 from tarnflow.llm.dedup import near_duplicate_groups
 from tarnflow.llm.mixing import cycled_weights, plan_mix
@@ -47,7 +47,7 @@ def quality_model(docs: DataFrame, styles: DataFrame, data_dir: str) -> QualityM
     return fit_quality(labelled_texts(docs, trusted, "quality"), styles)
 
 
-def default_vocabulary(folder: str | None = None) -> str:
+def default_vocabulary(folder: str | None = None) -> Vocabulary:
     """The word-level vocabulary in `folder`, which defaults to the variable TOKENIZER_DIR."""
     return read_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], _VOCABULARY_FILE))
 
