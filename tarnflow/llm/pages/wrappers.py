@@ -164,17 +164,22 @@ def _aligned_groups(left: list[Group], right: list[Group]) -> Iterator[Group]:
             while ends != wider:
                 ends = wider
                 wider = max(ends[0], *into_left[j : ends[1]]), max(ends[1], *into_right[i : ends[0]])
-            sides = left[i : ends[0]], right[j : ends[1]]
-            groups = sides[0] + sides[1]
-            yield _fold(
-                [member for group in groups for member in group.members],
-                repeated=len(groups) > 2 or any(group.repeated for group in groups),
-                regular=len(groups) == 2,
-                optional=any(all(group.optional for group in side) for side in sides),
-            )
+            yield _fold_sides(left[i : ends[0]], right[j : ends[1]])
             i, j = ends
 
 
+def _fold_sides(*sides: list[Group]) -> Group:
+    """One group for two stretches. A plain sequence counts as one round of the other's group."""
+    loose = [len(side) > 1 and any(g.repeated or g.optional for g in side) for side in sides]
+    groups = [group for side in sides for group in side]
+    return _fold(
+        [member for group in groups for member in group.members],
+        repeated=len(groups) > 2 or any(group.repeated for group in groups),
+        regular=not any(loose),
+        optional=any(all(group.optional for group in side) for side in sides),
+    )
+
+
 def observe(bindings: Bindings) -> None:
     """Add one page's texts to the statistics of the elements that parsed them."""
     values: dict[Element, int] = {}
