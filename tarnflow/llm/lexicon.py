@@ -15,7 +15,7 @@ from tarnflow.llm.words import Words, as_numpy, slices
 
 FOLDS = 4
 # A term's weight is the log of how much likelier it is in a toxic text than in a clean one.
-MIN_WEIGHT = 3.0
+MIN_WEIGHT = 2.5
 
 _STEM_LENGTHS = (4, 5)
 # One text cannot make a term toxic by repeating it.

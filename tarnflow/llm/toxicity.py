@@ -21,7 +21,7 @@ from tarnflow.llm.words import Words, as_numpy, feature_rows, whole_text
 from tarnflow.storage import materialize
 
 # The least weights of the nested lexicons whose densities are features.
-_TIERS = (MIN_WEIGHT, 4.0, 5.0, 6.0)
+_TIERS = (MIN_WEIGHT, 3.0, 4.0, 6.0)
 # Densities are taken in a text's densest passage, so that a long text does not dilute a rant.
 _PASSAGE_WORDS = 200
 # Words that address the reader, in English, German, French and Spanish.
