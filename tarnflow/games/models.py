@@ -8,7 +8,7 @@ import math
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
@@ -27,7 +27,8 @@ POPULAR_FROM = 100
 
 # A studio's record is shrunk as if it also had this many average games.
 _PRIOR_GAMES = 5
-_MAX_TAG_FEATURES = 1_000
+# Every tag is hashed to one of these, so none is lost however many there are.
+_TAG_FEATURES = 2**16
 _RIDGE = 1.0
 _FALLBACK_PRICE = 10.0
 
@@ -65,7 +66,7 @@ def usual_prices(raw: DataFrame, year: str = NEW_YEAR) -> DataFrame:
     if labels.least == labels.most:
         usual = F.lit(math.exp(labels.mean) if labels.n else _FALLBACK_PRICE)
     else:
-        learner = LinearRegression(regParam=_RIDGE / labels.n, solver="normal")
+        learner = LinearRegression(regParam=_RIDGE / labels.n, solver="l-bfgs", maxIter=30, tol=1e-4)
         examples = _fit_and_apply(learner, examples, labels.mean)
         usual = F.exp(F.least(F.greatest("prediction", F.lit(labels.least)), F.lit(labels.most)))
     new_games = examples.where(F.col("label").isNull())
@@ -120,9 +121,9 @@ def _fit_and_apply(
 ) -> DataFrame:
     """Fit `learner` to the labelled examples, and apply it to all of them."""
     is_known = F.col("label").isNotNull()
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="term_flags", vocabSize=_MAX_TAG_FEATURES, binary=True
-    ).fit(examples.where(is_known))
+    vectorizer = HashingTF(
+        inputCol="terms", outputCol="term_flags", numFeatures=_TAG_FEATURES, binary=True
+    )
     described, records = _with_track_records(examples, mean_label)
     assembler = VectorAssembler(inputCols=["term_flags", *records, *numeric], outputCol="features")
     vectors = assembler.transform(vectorizer.transform(materialize(described, "features")))

@@ -15,9 +15,6 @@ ROLES = ["developer", "publisher"]
 # Legal forms, which a studio's name carries on some listings and not on others.
 _LEGAL_FORMS = "inc incorporated ltd limited llc corp corporation plc gmbh sa sl srl".split()
 
-# Shorter names differ by one letter too easily without being the same.
-_MIN_TYPO_LENGTH = 6
-
 
 def linked_studios(raw: DataFrame) -> DataFrame:
     """Each studio with the group that it belongs to through any chain of shared games."""
@@ -56,12 +53,13 @@ def name_key(name: Column | str) -> Column:
     return F.coalesce(F.nullif(bare, F.lit("")), folded)
 
 
-def studio_identities(raw: DataFrame) -> DataFrame:
+def studio_identities(raw: DataFrame, max_typo_share: float = 0.25) -> DataFrame:
     """Map every spelling of a studio to one `studio_name`, for roll-ups to join on.
 
     Spellings are one studio if their `name_key` is equal, or if their keys are a typo apart and
     one game was sent with both in the same role. Closeness alone is no evidence: in a large
-    catalogue, many different studios are one letter apart.
+    catalogue, many different studios are one letter apart. The wrong letter may be at most
+    `max_typo_share` of a key; with 1, names of any length are tried.
 
     Returns:
         `spelling`, `studio_name` (the spelling with the most games), `matched_by` ('same',
@@ -85,7 +83,7 @@ def studio_identities(raw: DataFrame) -> DataFrame:
         .otherwise("typo")
     )
     return with_group_totals(
-        with_component(spellings, "key", _typo_links(credits)),
+        with_component(spellings, "key", _typo_links(credits, max_typo_share)),
         ["component"],
         "spelling",
         sums={"n_spellings": F.lit(1)},
@@ -99,14 +97,14 @@ def studio_identities(raw: DataFrame) -> DataFrame:
     )
 
 
-def _typo_links(credits: DataFrame) -> DataFrame:
+def _typo_links(credits: DataFrame, max_share: float) -> DataFrame:
     """Links among the keys of one game and role that are equal once each drops at most a letter.
 
     That covers a wrong, missing, extra or swapped letter. Every key links to the least key with
     the same remnant, so keys are never compared in pairs.
     """
     key, credit = F.col("key"), ["appid", "role"]
-    keys = credits.where(has_text("appid") & (F.length(key) >= _MIN_TYPO_LENGTH))
+    keys = credits.where(has_text("appid") & (F.length(key) * max_share >= 1))
     keys = keys.select(*credit, key).distinct()
     disputed = with_group_totals(keys, credit, "key", sums={"n": F.lit(1)}).where(F.col("n") > 1)
     at = F.col("at")

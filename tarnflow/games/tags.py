@@ -36,8 +36,12 @@ def frequent_tag_sets(raw: DataFrame, min_share: Fraction = Fraction(1, 50)) ->
     )
 
 
-def similar_games(raw: DataFrame, suggestions: int = 5) -> DataFrame:
-    """For each game with tags, the others whose tags are most like its own."""
+def similar_games(raw: DataFrame, suggestions: int = 5, **effort: int) -> DataFrame:
+    """For each game with tags, the others whose tags are most like its own.
+
+    `effort` may hold the `orders` and `per_subset` of `nearest_sets`, to widen the search.
+    """
     games = current_games(raw, "genres", "categories")
     items = games.select(F.col("appid").alias("id"), tags().alias("members"))
-    return nearest_sets(items, suggestions).toDF("appid", "place", "similar_appid", "similarity")
+    nearest = nearest_sets(items, suggestions, **effort)
+    return nearest.toDF("appid", "place", "similar_appid", "similarity")

@@ -19,10 +19,12 @@ from tarnflow.operators.evaluation import spread
 from tarnflow.storage import materialize
 
 
-def nearest_sets(items: DataFrame, k: int, orders: int = 6) -> DataFrame:
+def nearest_sets(items: DataFrame, k: int, orders: int = 6, per_subset: int = 0) -> DataFrame:
     """Up to `k` other items for each of `items`, which have an `id` and sorted, distinct `members`.
 
-    More `orders` find more of the true best at proportionally more work.
+    A set is compared with `per_subset` others under each of its subsets, and with k + 1 at least.
+    More of these, or more `orders`, find more of the true best at proportionally more work. With
+    `per_subset` as large as the number of sets, the result is exact.
 
     Returns:
         `id`, `place`, `other_id` and their exact `similarity`, which is above 0.
@@ -33,7 +35,7 @@ def nearest_sets(items: DataFrame, k: int, orders: int = 6) -> DataFrame:
     sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()), "sets")
 
     partners = (
-        _best_partner_sets(sets, k + 1, orders)
+        _best_partner_sets(sets, k + 1, orders, max(per_subset, k + 1))
         .join(sets.select(F.col("set_no").alias("other_no"), "ids"), "other_no")
         .withColumn("other_id", F.explode("ids"))
     )
@@ -47,7 +49,7 @@ def nearest_sets(items: DataFrame, k: int, orders: int = 6) -> DataFrame:
     )
 
 
-def _best_partner_sets(sets: DataFrame, count: int, orders: int) -> DataFrame:
+def _best_partner_sets(sets: DataFrame, count: int, orders: int, per_subset: int) -> DataFrame:
     """For each `set_no` the `count` most similar sets found, itself included, as `other_no`."""
     filed = (
         spread(sets)
@@ -55,7 +57,7 @@ def _best_partner_sets(sets: DataFrame, count: int, orders: int) -> DataFrame:
         .withColumn("subset", F.explode(_subset_keys(F.col("codes"), orders)))
     )
     offer = F.struct(F.size("codes"), F.hash("subset", "codes"), "set_no", "codes")
-    offers = _first_per_group(filed, "subset", offer, count).where(F.size("first") > 1)
+    offers = _first_per_group(filed, "subset", offer, per_subset).where(F.size("first") > 1)
 
     shared = F.size(F.array_intersect("codes", "offer.codes"))
     found = (
