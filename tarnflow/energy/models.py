@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from tarnflow.energy.readings import (
     MEASURED,
-    in_dense_zone,
     is_kind,
     latest_readings,
     local_day,
     local_hour,
     local_weekday,
-    zone,
 )
 from tarnflow.functions.times import HOUR, floor_time
 from tarnflow.operators.percentiles import with_median
@@ -38,7 +36,7 @@ def forecast_last_hours(raw: DataFrame, horizon: int = HOURS_PER_DAY) -> DataFra
     """
     readings = latest_readings(raw.where(is_kind(MEASURED)), local_hour(), local_weekday())
     readings = readings.withColumn("hour_start", floor_time("reading_at", HOUR))
-    readings = with_median(readings, ["hour_start", "tipo"], "valor", in_dense_zone(raw, zone()))
+    readings = with_median(readings, ["hour_start", "tipo"], "valor")
     hours = readings.groupBy("hour_start", "tipo", "median").agg(
         F.mode("local_hour", deterministic=True).alias("local_hour"),
         F.greatest(F.mode("weekday", deterministic=True), F.lit(_FRIDAY)).alias("day_type"),
@@ -71,7 +69,7 @@ def day_shapes(raw: DataFrame) -> DataFrame:
         F.max(F.when(F.col("local_hour") == each, F.col("median"))) for each in range(HOURS_PER_DAY)
     ]
     return (
-        with_median(readings, hour, "valor", in_dense_zone(raw, zone()))
+        with_median(readings, hour, "valor")
         .select(*hour, "median")
         .distinct()
         .groupBy("tipo", "fecha")

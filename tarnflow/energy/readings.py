@@ -29,12 +29,6 @@ STEP = 5 * MINUTE
 
 ARRIVAL_ORDER = ("processing_date", "record_id")
 
-# A series with more rows than this in one hour is dense: its hours are split among tasks.
-DENSE_HOUR_ROWS = 100_000
-
-_PROBE_HITS = 100
-_MAX_NAMED_ZONES = 1_000
-
 
 def is_kind(kind: str) -> Column:
     return F.col("tipo").startswith(f"{kind}:")
@@ -78,21 +72,6 @@ def latest_readings(raw: DataFrame, *extra: Column) -> DataFrame:
     return latest_per_key(versions, keys, ARRIVAL_ORDER).drop("processing_date")
 
 
-def in_dense_zone(raw: DataFrame, zone_name: Column) -> Column | None:
-    """Whether `zone_name` is a zone with a dense series, or None if `raw` has no such zone.
-
-    This only chooses between two exact ways to work, so an estimate from a sample is enough. If
-    there are too many dense zones to name, all are treated as dense.
-    """
-    share = min(1.0, _PROBE_HITS / DENSE_HOUR_ROWS)
-    hours = raw.sample(share, seed=0).groupBy("tipo", local_day(), local_hour()).count()
-    crowded = hours.where(F.col("count") > share * DENSE_HOUR_ROWS).select(zone()).dropna()
-    zones = [row.zone for row in crowded.distinct().take(_MAX_NAMED_ZONES + 1)]
-    if len(zones) > _MAX_NAMED_ZONES:
-        return F.lit(True)
-    return zone_name.isin(zones) if zones else None
-
-
 def side_by_side(
     readings: DataFrame, kinds: Mapping[str, str], order: Sequence[str], *extra: Column
 ) -> DataFrame:

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from tarnflow.energy.readings import (
     MEASURED,
     STEP,
-    in_dense_zone,
     is_kind,
     latest_readings,
     local_day,
     local_hour,
-    zone,
 )
 from tarnflow.energy.rollups import period_key
 from tarnflow.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, micros_between
@@ -44,9 +42,9 @@ def regular_grid(raw: DataFrame, max_span: int = HOUR) -> DataFrame:
 
 def trailing_hour(raw: DataFrame) -> DataFrame:
     """Each reading with the mean of the hour up to it, and its ramp since the reading before."""
-    readings, dense = latest_readings(raw).drop("record_id"), in_dense_zone(raw, zone())
+    readings = latest_readings(raw).drop("record_id")
     minutes = micros_between("previous.reading_at", "reading_at") / MINUTE
-    return with_trailing(readings, ["tipo"], "reading_at", "valor", HOUR, dense).select(
+    return with_trailing(readings, ["tipo"], "reading_at", "valor", HOUR).select(
         "tipo",
         "reading_at",
         "valor",
@@ -58,8 +56,8 @@ def trailing_hour(raw: DataFrame) -> DataFrame:
 
 def daily_energy(raw: DataFrame) -> DataFrame:
     """MWh per series and day. A reading lasts until the next, so dense feeds weigh no more."""
-    readings, dense = latest_readings(raw, local_day()), in_dense_zone(raw, zone())
-    lasting = with_duration(readings, ["tipo"], "reading_at", STEP, HOUR, dense)
+    readings = latest_readings(raw, local_day())
+    lasting = with_duration(readings, ["tipo"], "reading_at", STEP, HOUR)
     days = lasting.groupBy("tipo", "fecha").agg(
         (F.sum("duration") / SECOND).alias("covered_seconds"),
         F.sum(F.col("valor") * (F.col("duration") / HOUR)).alias("mwh"),

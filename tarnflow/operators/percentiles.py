@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.ordered import in_range_blocks, running_totals
@@ -43,22 +43,8 @@ def exact_percentiles(
     )
 
 
-def with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, dense: Column | None = None
-) -> DataFrame:
-    """Add the `median` and `n_values` of each row's group of non-null `keys`.
-
-    A group is sorted by one task, unless it is among those that the predicate `dense` selects.
-    """
-    if dense is not None:
-        crowded = materialize(rows.where(dense), "dense-groups")
-        medians = exact_percentiles(crowded, keys, value, {"median": 0.5}).drop("mean")
-        joined = crowded.join(materialize(medians, "medians"), list(keys))
-        return with_median(rows.where(~dense), keys, value).unionByName(joined)
-
-    in_order = Window.partitionBy(*keys).orderBy(value)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_values = F.count("*").over(whole)
-    is_middle = F.abs(2 * F.row_number().over(in_order).cast("bigint") - n_values - 1) <= 1
-    marked = rows.withColumns({"n_values": n_values, "median": F.when(is_middle, F.col(value))})
-    return marked.withColumn("median", F.avg("median").over(whole))
+def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the `median` and `n_values` of each row's group of non-null `keys`, of any size."""
+    stored = materialize(rows, "groups")
+    medians = exact_percentiles(stored, keys, value, {"median": 0.5}).drop("mean")
+    return stored.join(materialize(medians, "medians"), list(keys))

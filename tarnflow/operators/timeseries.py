@@ -1,9 +1,9 @@
 """Looking back and ahead in time series without giving a whole series to one task.
 
 A series is cut into time buckets, and each bucket is lent the rows of its neighbours that its own
-rows need. Series that a predicate `dense` selects are cut further, into slices of one second, which
-see each other through one summary row each. Times must be distinct within a series, so no slice
-has over a million rows. Durations are in microseconds.
+rows need. A bucket is cut further, into slices of one second, which see each other through one
+summary row each. Times must be distinct within a series, so no slice has over a million rows,
+however dense the series is. Durations are in microseconds.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -26,28 +26,18 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, width: int) -
 
 
 def with_duration(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    longest: int,
-    width: int,
-    dense: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], time: str, longest: int, width: int
 ) -> DataFrame:
     """Add `duration`: the time until the series' next row, but at most `longest`."""
     micros = F.unix_micros(time)
     following = {"duration": _Scan(F.min, micros, backward=True)}
-    scanned = _scan(_in_buckets(rows, time, width, -longest), keys, [micros], following, dense)
+    scanned = _scan(_in_buckets(rows, time, width, -longest), keys, [micros], following)
     duration = F.least(F.col("duration") - micros, F.lit(longest))
     return _own_rows(scanned).withColumn("duration", duration)
 
 
 def with_trailing(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    span: int,
-    dense: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, span: int
 ) -> DataFrame:
     """Add `trailing_count` and `trailing_sum` of `value` in (time - span, time], and `previous`.
 
@@ -67,7 +57,7 @@ def with_trailing(
     previous = _Scan(F.max, F.when(role != _LENT, _point(rows, keys, time)))
     placed = _in_buckets(rows, time, span, span).unionByName(_carried_rows(rows, keys, time, span))
     order = [position, role == _OWN]
-    scanned = _scan(placed, keys, order, scans | {"previous": previous}, dense, role == _LENT)
+    scanned = _scan(placed, keys, order, scans | {"previous": previous}, role == _LENT)
     totals = {
         "trailing_count": 1 + F.zeroifnull("_own_count") + F.zeroifnull("_lent_count"),
         "trailing_sum": F.col(value) + F.zeroifnull("_own_sum") + F.zeroifnull("_lent_sum"),
@@ -76,12 +66,7 @@ def with_trailing(
 
 
 def as_of_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    tolerance: int,
-    dense: Column | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, tolerance: int
 ) -> DataFrame:
     """Add to `left` the struct `matched`: the latest `right` row at most `tolerance` before it.
 
@@ -95,7 +80,7 @@ def as_of_join(
     latest = {"matched": _Scan(F.max, F.col("_offer"))}
     is_recent = micros_between(F.col("matched")[time], time) <= tolerance
     return (
-        _scan(merged, keys, [F.unix_micros(time), is_left], latest, dense)
+        _scan(merged, keys, [F.unix_micros(time), is_left], latest)
         .where(is_left)
         .select(*left.columns, F.when(is_recent, F.col("matched")).alias("matched"))
     )
@@ -120,12 +105,11 @@ def _scan(
     keys: Sequence[str],
     order: Sequence[Column],
     scans: Mapping[str, _Scan],
-    dense: Column | None,
     backward_only: Column | None = None,
 ) -> DataFrame:
     """Run the named `scans` within each bucket; `order` must start with a number of microseconds.
 
-    Each slice of a dense series gets one extra row that stands for all slices before or after it.
+    Each slice gets one extra row that stands for all slices before or after it.
     That row's order is null, which comes first in both directions. Rows that are `backward_only`
     are dropped before the sort for the forward scans.
     """
@@ -142,17 +126,15 @@ def _scan(
     values = {name: scan.value for name, scan in scans.items()}
     rows = placed.withColumns(dict(zip(ranks, order)) | values)
 
-    if dense is not None:
-        rows = rows.withColumn("_slice", F.when(dense, floor_micros(F.col(ranks[0]), SECOND)))
-        other_slices = (
-            rows.where(dense)
-            .groupBy(*group, "_slice")
-            .agg(*(scan.combine(name).alias(name) for name, scan in scans.items()))
-            .withColumns(over(group, ["_slice"], backward=True))
-            .withColumns(over(group, ["_slice"], backward=False))
-        )
-        rows = rows.unionByName(other_slices, allowMissingColumns=True)
-        group = [*group, "_slice"]
+    rows = rows.withColumn("_slice", floor_micros(F.col(ranks[0]), SECOND))
+    other_slices = (
+        rows.groupBy(*group, "_slice")
+        .agg(*(scan.combine(name).alias(name) for name, scan in scans.items()))
+        .withColumns(over(group, ["_slice"], backward=True))
+        .withColumns(over(group, ["_slice"], backward=False))
+    )
+    rows = rows.unionByName(other_slices, allowMissingColumns=True)
+    group = [*group, "_slice"]
 
     rows = rows.withColumns(over(group, ranks, backward=True))
     if backward_only is not None:

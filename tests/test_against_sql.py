@@ -1,13 +1,16 @@
 """Every job that plain SQL can state, against that SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tarnflow.energy import readings
 from tarnflow.expected_sql import expected_sql, has_expected_sql
 from tarnflow.reports import REPORTS
-from tests.support import assert_matches_sql, plan_of
+from tarnflow.sources.tables import table_path
+from tests.support import assert_matches_sql, plan_of, run_duckdb, tuples
 
 
 def compare_with_sql(spark, data_dir, name):
@@ -34,11 +37,38 @@ def test_result_equals_sql(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(awkward_dir, tmp_path_factory):
+    """The tables with a made-up burst: a third of all readings in the last hour of one series."""
+    folder = tmp_path_factory.mktemp("crowded")
+    for table in Path(awkward_dir).iterdir():
+        (folder / table.name).write_bytes(table.read_bytes())
+    readings = pq.read_table(table_path(awkward_dir, "raw_readings"))
+    burst = [
+        readings.slice(0, 1).to_pylist()[0]
+        | {
+            "record_id": -n,
+            "tipo": "Real:Irregular",
+            "valor": 50.0 + n % 97,
+            "timestamp_origen": f"2026-04-20T10:{n % 60:02}:0{n % 7}.{n:06}Z",
+        }
+        for n in range(1, len(readings) // 2)
+    ]
+    crowded = pa.concat_tables([readings, pa.Table.from_pylist(burst, readings.schema)])
+    pq.write_table(crowded, table_path(str(folder), "raw_readings"))
+    return str(folder)
+
+
 @pytest.mark.parametrize(
     "name", ["energy_rolling_hour", "energy_daily_mwh", "energy_schedule_in_force", "energy_spikes"]
 )
-def test_splitting_the_hours_of_dense_series_changes_nothing(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(readings, "DENSE_HOUR_ROWS", 50)
-    result = REPORTS[name](spark, awkward_dir)
-    assert "Irregular" in plan_of(result)
-    assert_matches_sql(result, awkward_dir, expected_sql(name))
+def test_a_third_of_the_readings_in_one_hour_changes_nothing(spark, crowded_dir, name):
+    assert_matches_sql(REPORTS[name](spark, crowded_dir), crowded_dir, expected_sql(name))
+
+
+def test_the_forecast_sees_the_exact_median_of_a_crowded_hour(spark, crowded_dir):
+    hours = REPORTS["energy_demand_forecast"](spark, crowded_dir).where("tipo = 'Real:Irregular'")
+    median = "SELECT median(valor) FROM raw_readings WHERE record_id < 0"
+    assert [(max(tuples(hours.select("hour_start", "actual")))[1],)] == tuples(
+        run_duckdb(crowded_dir, median)
+    )

@@ -25,11 +25,6 @@ KEYS = ["hot"] * 8 + ["a", "b"]
 SERIES = "key string, at timestamp, value double"
 
 
-@pytest.fixture(params=["whole buckets", "sliced hot key"])
-def dense(spark, request):
-    return None if request.param == "whole buckets" else F.col("key") == "hot"
-
-
 def by_key(rows):
     groups = defaultdict(list)
     for key, *rest in rows:
@@ -51,7 +46,7 @@ def random_series(seed):
     ]
 
 
-def test_previous_rows_and_durations_cross_buckets(spark, dense):
+def test_previous_rows_and_durations_cross_buckets(spark):
     rows = random_series(1)
     previous, durations = [], []
     for key, points in by_key(rows).items():
@@ -62,11 +57,11 @@ def test_previous_rows_and_durations_cross_buckets(spark, dense):
     series = frame(spark, rows, SERIES)
     got = timeseries.with_previous(series, ["key"], "at", HOUR)
     assert_same_rows(got.select("key", "at", "previous.*").toDF(*"abcd"), previous)
-    got = timeseries.with_duration(series, ["key"], "at", 5 * MINUTE, HOUR, dense)
+    got = timeseries.with_duration(series, ["key"], "at", 5 * MINUTE, HOUR)
     assert_same_rows(got.select("key", "at", "duration"), durations)
 
 
-def test_trailing_sums_are_not_blurred_by_a_huge_value_outside_the_frame(spark, dense):
+def test_trailing_sums_are_not_blurred_by_a_huge_value_outside_the_frame(spark):
     rows = random_series(2)
     rows[40] = (*rows[40][:2], 1e30)
     expected = []
@@ -74,12 +69,12 @@ def test_trailing_sums_are_not_blurred_by_a_huge_value_outside_the_frame(spark,
         for before, (at, _) in zip([(None, None), *points], points):
             inside = [value for time, value in points if at - timedelta(hours=1) < time <= at]
             expected.append((key, at, len(inside), sum(inside), before[1]))
-    got = timeseries.with_trailing(frame(spark, rows, SERIES), ["key"], "at", "value", HOUR, dense)
+    got = timeseries.with_trailing(frame(spark, rows, SERIES), ["key"], "at", "value", HOUR)
     columns = ["key", "at", "trailing_count", "trailing_sum", "previous.value"]
     assert_same_rows(got.select(*columns), expected)
 
 
-def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark, dense):
+def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark):
     left, right = random_series(3), random_series(4)[::2]
     expected = []
     for key, at, _ in left:
@@ -87,7 +82,7 @@ def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark, dense):
         offers = [value for time, value in by_key(right)[key] if earliest <= time <= at]
         expected.append((key, at, offers[-1] if offers else None))
     sides = [frame(spark, rows, SERIES) for rows in (left, right)]
-    got = timeseries.as_of_join(*sides, ["key"], "at", HOUR, dense)
+    got = timeseries.as_of_join(*sides, ["key"], "at", HOUR)
     assert_same_rows(got.select("key", "at", "matched.value"), expected)
 
 
@@ -138,8 +133,7 @@ def test_percentiles_equal_numpy(spark):
     ]
     assert_same_rows(exact_percentiles(table, ["key"], "v", shares), expected)
     medians = [(key, n, p50) for key, n, _, _, _, p50, *_ in expected for _ in range(n) if key]
-    for dense in (None, F.col("key") == "hot"):
-        assert_same_rows(with_median(table.dropna(), ["key"], "v", dense).drop("v"), medians)
+    assert_same_rows(with_median(table.dropna(), ["key"], "v").drop("v"), medians)
 
 
 @pytest.mark.parametrize("alpha", [0.3, 0.99])
@@ -206,6 +200,18 @@ def test_nearest_sets_finds_weak_matches_when_there_are_no_others(spark):
     assert_same_rows(found.drop("place"), expected)
 
 
+def test_nearest_sets_among_hundreds_of_tags_can_be_widened_to_exact(spark):
+    generator = random.Random(11)
+    tags, weights = [f"t{n}" for n in range(400)], [1 / (n + 3) for n in range(400)]
+    sets = [set(generator.choices(tags, weights, k=8)) for _ in range(250)]
+    rows = frame(spark, [(n, sorted(s)) for n, s in enumerate(sets)], "id int, members array<string>")
+    best = sum(sum(sorted(len(a & b) / len(a | b) for b in sets if b is not a)[-5:]) for a in sets)
+    usual, widest = (
+        nearest_sets(rows, 5, per_subset=n).agg(F.sum("similarity")).first()[0] for n in (0, 250)
+    )
+    assert 0.9 * best <= usual <= widest == pytest.approx(best)
+
+
 def test_a_filtered_payload_is_parsed_once(spark):
     rows = spark.range(3).select(F.col("id").cast("string").alias("payload"))
     parsed = json_objects(rows).where(F.size("fields") > 1).select("fields.a", "fields.b")
