@@ -1,20 +1,38 @@
-"""Discovering the tables, columns and partitions of a raw zone that has no declared schema."""
+"""Discovering the tables, columns and partitions of a raw zone that has no declared schema.
+
+A crawled table is a view that types the unparsed lines of its folder. A record that lands later
+with a value of another type is therefore never lost: at worst that one value is null.
+"""
 
-import re
 from collections.abc import Iterable
-from hashlib import sha256
 from itertools import groupby
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarnflow.catalog.tables import create_database, quote_name, register_table
+from tarnflow.catalog.lake_tables import typed_text
+from tarnflow.catalog.partitions import catalog_name, key_columns, register_lines, table_locations
+from tarnflow.catalog.tables import (
+    LINES,
+    create_database,
+    create_view,
+    qualified,
+    quote_name,
+    quote_text,
+)
+from tarnflow.feed import Feed
+from tarnflow.functions.folders import STAND_IN_PREFIX, exact_column
 from tarnflow.functions.payloads import STRICT_JSON, json_type
+from tarnflow.lake import Lake
 from tarnflow.operators.records import json_objects
-from tarnflow.sources.folders import LF_LINES
-from tarnflow.sources.objects import in_table_folders, read_lines, split_lines
-from tarnflow.storage import FileSystem, materialize
+from tarnflow.sinks.versioned import read_snapshot, write_snapshot
+from tarnflow.sources.folders import no_rows
+from tarnflow.sources.objects import FOLDER_COLUMNS, in_table_folders, read_lines, split_lines
+from tarnflow.sources.raw_zone import typed_records
+from tarnflow.storage import materialize
+
+# A view has at most this many columns. Further fields are reported, and are in `<name>_lines`.
+MAX_COLUMNS = 1_000
 
 # The column type for each set of JSON types that a field's non-null values may have.
 _COLUMN_TYPES = {
@@ -26,8 +44,9 @@ _COLUMN_TYPES = {
     ("object",): "struct",
 }
 
-# Nested values are declared open, so that a change inside them never breaks the table.
-_DECLARED_TYPES = {"array": "array<variant>", "struct": "map<string,variant>"}
+# Nothing has checked a crawled line, so a fraction is kept and only a string is taken for text.
+_UNCHECKED_KINDS = {"bigint": "double", "text": "string"}
+_SEAL = "tarnflow seal"
 
 
 def _field_types(lines: DataFrame, *origin: str) -> DataFrame:
@@ -42,8 +61,16 @@ def _field_types(lines: DataFrame, *origin: str) -> DataFrame:
 
 def infer_columns(spark: SparkSession, raw_zone: str) -> DataFrame:
     """The `data_type` of each table's columns, from every record and not from a sample."""
+    return _column_types(_fields_by_folder(spark, raw_zone))
+
+
+def _fields_by_folder(spark: SparkSession, raw_zone: str) -> DataFrame:
     per_file = _field_types(read_lines(spark, raw_zone), "object_path")
-    return _column_types(in_table_folders(per_file, escaped=True))
+    spells_label = F.col("partition_value").startswith(STAND_IN_PREFIX) & (
+        F.col("field") == F.concat("partition_key", F.lit(exact_column("")))
+    )
+    field = F.when(~spells_label, F.col("field")).alias("field")
+    return in_table_folders(per_file, escaped=True).select(*FOLDER_COLUMNS, field, "type")
 
 
 def infer_archived_columns(objects: DataFrame) -> DataFrame:
@@ -71,46 +98,101 @@ def _column_types(fields: DataFrame) -> DataFrame:
 
 
 def crawl(spark: SparkSession, database: str, raw_zone: str) -> DataFrame:
-    """Register one JSON table per folder of `raw_zone`, and return the columns that were found.
+    """Register one table per folder of `raw_zone`, and return the columns that were found.
 
     A second crawl picks up new columns and partitions, and otherwise changes nothing.
     """
     columns = materialize(infer_columns(spark, raw_zone), "crawl")
-    create_database(spark, database)
-    folders = table_locations(spark, raw_zone)
-    options = {**STRICT_JSON, **LF_LINES, "mode": "DROPMALFORMED"}
-    ordered = columns.orderBy(
-        "table_name", F.desc("is_partition"), F.lower("column_name"), F.desc("column_name")
-    )
-    for table, found in groupby(ordered.toLocalIterator(), key=lambda row: row.table_name):
-        declared = _without_case_twins(found)
-        schema = ", ".join(
-            f"{quote_name(row.column_name)} {_DECLARED_TYPES.get(row.data_type, row.data_type)}"
-            for row in declared
-        )
-        keys = [row.column_name for row in declared if row.is_partition]
-        if len(keys) == len(declared):
-            schema += ", _no_fields string"
-        name = catalog_name(table)
-        register_table(spark, database, name, folders[table], schema, keys, "json", options)
+    _register(columns, database, raw_zone)
     return columns
 
 
-def _without_case_twins(columns: Iterable[Row]) -> list[Row]:
-    """The catalog ignores case, so of 'price' and 'Price' only the first can be a column."""
-    by_folded_name = {}
-    for column in columns:
-        by_folded_name.setdefault(column.column_name.lower(), column)
-    return list(by_folded_name.values())
+def crawl_lake(spark: SparkSession, database: str, lake: Lake) -> DataFrame:
+    """Like `crawl`, and store each partition's fields in the lake, for `register_crawled`."""
+    found = _fields_by_folder(spark, lake.raw_zone).distinct()
+    columns = _column_types(write_snapshot(found, lake.catalog(database)))
+    _register(columns, database, lake.raw_zone)
+    return columns
 
 
-def catalog_name(folder_name: str) -> str:
-    """A table name for a folder. One that the catalog would refuse is made safe and unique."""
-    safe = re.sub(r"[^a-z0-9_]", "_", folder_name.lower())
-    return safe if safe == folder_name else f"{safe}_{sha256(folder_name.encode()).hexdigest()[:8]}"
+def register_crawled(
+    spark: SparkSession, database: str, lake: Lake, table: str | None = None
+) -> None:
+    """Register what the last `crawl_lake` found, or only `table`, with all partitions there are now.
 
+    No raw file is opened, so a new session is ready at once and needs no metastore.
+    """
+    found = read_snapshot(spark, lake.catalog(database))
+    wanted = found.where(F.col("table_name") == table) if table else found
+    _register(_column_types(wanted), database, lake.raw_zone)
 
-def table_locations(spark: SparkSession, raw_zone: str) -> dict[str, str]:
-    """The folder of each table in a raw zone, by the table's unescaped name."""
-    names = FileSystem(spark, raw_zone).children(raw_zone)
-    return {unquote(name): f"{raw_zone}/{name}" for name in names}
+
+def crawled_records(
+    spark: SparkSession, feed: Feed, lake: Lake, database: str, table: str
+) -> DataFrame:
+    """The records of a registered crawled table that are partitioned as `feed` is.
+
+    They are typed by the feed's fields, whichever of these the crawl saw and in whatever type.
+    """
+    key = feed.partition
+    is_own = (F.col("table_name") == table) & (F.col("partition_key") == key)
+    if read_snapshot(spark, lake.catalog(database)).where(is_own).isEmpty():
+        lines = no_rows(spark, f"line string, {key} string")
+    else:
+        label = F.col(key_columns(spark, table_locations(spark, lake.raw_zone)[table])[key])
+        stored = spark.table(qualified(database, catalog_name(table) + LINES))
+        lines = stored.where(label.isNotNull()).select("_line", label).toDF("line", key)
+    kinds = {name: _UNCHECKED_KINDS.get(kind, kind) for name, kind in feed.fields.items()}
+    return typed_records(lines, kinds, key)
+
+
+def _register(columns: DataFrame, database: str, raw_zone: str) -> None:
+    spark = columns.sparkSession
+    create_database(spark, database)
+    folders = table_locations(spark, raw_zone)
+    order = [F.desc("is_partition"), F.lower("column_name"), F.desc("column_name")]
+    place = F.row_number().over(Window.partitionBy("table_name").orderBy(*order))
+    shown = columns.withColumn("place", place).where(F.col("place") <= MAX_COLUMNS)
+    rows = shown.orderBy("table_name", "place").toLocalIterator()
+    for table, found in groupby(rows, key=lambda row: row.table_name):
+        if table in folders and (keys := register_lines(spark, database, table, folders[table])):
+            _create_view(spark, database, catalog_name(table), keys, found)
+
+
+def _create_view(
+    spark: SparkSession, database: str, name: str, keys: dict[str, str], found: Iterable[Row]
+) -> None:
+    """The catalog ignores case, so of 'price' and 'Price' only the first can be a column.
+
+    Keys that differ only in case share a column. Lines are parsed as in `parse_object`.
+    """
+    twins: dict[str, list[str]] = {}
+    for key in keys:
+        twins.setdefault(key.lower(), []).append(key)
+    fields: dict[str, Row] = {}
+    for row in found:
+        if row.column_name.lower() not in twins:
+            fields.setdefault(row.column_name.lower(), row)
+
+    def field(field_name: str) -> str:
+        return f"_items[0].{quote_name(field_name)}"
+
+    columns = {
+        row.column_name: typed_text(field(row.column_name), row.data_type) for row in fields.values()
+    }
+    exact = {first: field(exact_column(first)) for first, *_ in twins.values()}
+    for same in twins.values():
+        columns[same[0]] = f"coalesce({', '.join(quote_name(keys[key]) for key in same)})"
+    parsed = [*map(exact_column, exact), *(row.column_name for row in fields.values()), _SEAL]
+    members = ", ".join(f"{quote_name(n)}: string" for n in {n.lower(): n for n in parsed}.values())
+    options = ", ".join(quote_text(part) for pair in STRICT_JSON.items() for part in pair)
+    sealed = f"""concat('[', _line, ',{{"{_SEAL}":', string(xxhash64(_line)), '}}]')"""
+    items = f"from_json({sealed}, {quote_text(f'array<struct<{members}>>')}, map({options}))"
+    source = f"""(
+        SELECT * FROM (
+            SELECT *, explode(array({items})) AS _items FROM {qualified(database, name + LINES)}
+        )
+        WHERE get(_items, 0) IS NOT NULL
+          AND get(_items, 1).{quote_name(_SEAL)} = string(xxhash64(_line))
+    )"""
+    create_view(spark, qualified(database, name), "raw", source, columns, exact)

@@ -1,15 +1,25 @@
 """Keeping the catalog's partitions in step with deliveries, and counting what they hold."""
 
+import re
 from functools import reduce
+from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.catalog.crawler import catalog_name, table_locations
-from tarnflow.catalog.tables import create_database, qualified, quote_name, register_table
-from tarnflow.functions.folders import NULL_LABEL
-from tarnflow.functions.payloads import is_object
+from tarnflow.catalog.tables import (
+    FILES,
+    LINES,
+    create_database,
+    distinct_names,
+    qualified,
+    quote_name,
+    register_table,
+)
+from tarnflow.functions.folders import NULL_LABEL, STAND_IN_PREFIX, exact_column
+from tarnflow.functions.payloads import as_string
+from tarnflow.operators.records import with_fields
 from tarnflow.sources.folders import LF_LINES, no_rows
 from tarnflow.sources.objects import FOLDER_COLUMNS
 from tarnflow.storage import FileSystem, materialize
@@ -17,33 +27,56 @@ from tarnflow.storage import FileSystem, materialize
 _LINE_SCHEMA = "table_name string, partition_key string, partition_value string, line string"
 
 
+def catalog_name(folder_name: str) -> str:
+    """A table name for a folder. One that the catalog would refuse is made safe and unique."""
+    safe = re.sub(r"[^a-z0-9_]", "_", folder_name.lower())
+    if safe == folder_name and not safe.endswith((FILES, LINES)):
+        return safe
+    return f"{safe}_{sha256(folder_name.encode()).hexdigest()[:8]}"
+
+
+def table_locations(spark: SparkSession, raw_zone: str) -> dict[str, str]:
+    """The folder of each table in a raw zone, by the table's unescaped name."""
+    names = FileSystem(spark, raw_zone).children(raw_zone)
+    return {unquote(name): f"{raw_zone}/{name}" for name in names}
+
+
+def key_columns(spark: SparkSession, location: str) -> dict[str, str]:
+    """The keys that a table's folders use, each with the name of its column in the catalog."""
+    folders = (name.partition("=") for name in FileSystem(spark, location).children(location))
+    keys = sorted({unquote(key) for key, _, value in folders if key and value}, reverse=True)
+    return dict(zip(keys, distinct_names(keys)))
+
+
+def register_lines(spark: SparkSession, database: str, table: str, location: str) -> dict[str, str]:
+    """Register a raw folder's unparsed lines as `<name>_lines`, and return its `key_columns`."""
+    if keys := key_columns(spark, location):
+        name = catalog_name(table) + LINES
+        register_table(spark, database, name, location, "_line string", [*keys], "text", LF_LINES)
+    return keys
+
+
 def register_line_tables(spark: SparkSession, database: str, raw_zone: str) -> DataFrame:
-    """Register each raw folder as a partitioned table `<name>_lines` of its unparsed lines.
+    """Register the lines of every raw folder.
 
     No data is read or rewritten, so this is cheap enough to follow every delivery. The result
     reads all those tables by name, as `table_name`, `partition_key`, `partition_value`, `line`.
+    The value is the folder's label; `partition_census` puts back what a stand-in stands for.
     """
     create_database(spark, database)
-    storage = FileSystem(spark, raw_zone)
     parts = [no_rows(spark, _LINE_SCHEMA)]
     for table, location in table_locations(spark, raw_zone).items():
-        folders = (name.partition("=") for name in storage.children(location))
-        keys = sorted({unquote(key) for key, _, value in folders if key and value})
-        if not keys:
-            continue
-        name = f"{catalog_name(table)}_lines"
-        register_table(spark, database, name, location, "_line string", keys, "text", LF_LINES)
-
-        # A folder names one key and is null in the others.
-        values = {key: F.col(quote_name(key)) for key in keys}
-        own_key = [F.when(value.isNotNull(), key) for key, value in values.items()]
-        lines = spark.table(qualified(database, name)).select(
-            F.lit(table),
-            F.coalesce(*own_key, F.lit(keys[0])),
-            F.coalesce(*values.values(), F.lit(NULL_LABEL)),
-            "_line",
-        )
-        parts.append(lines)
+        if keys := register_lines(spark, database, table, location):
+            # A folder names one key and is null in the others.
+            values = {key: F.col(quote_name(column)) for key, column in keys.items()}
+            own_key = [F.when(value.isNotNull(), key) for key, value in values.items()]
+            lines = spark.table(qualified(database, catalog_name(table) + LINES)).select(
+                F.lit(table),
+                F.coalesce(*own_key, F.lit(min(keys))),
+                F.coalesce(*values.values(), F.lit(NULL_LABEL)),
+                "_line",
+            )
+            parts.append(lines)
     return reduce(DataFrame.union, parts)
 
 
@@ -54,17 +87,23 @@ def filled_partitions(lines: DataFrame) -> DataFrame:
 
 def partition_census(lines: DataFrame, filled_before: DataFrame) -> DataFrame:
     """Records and broken lines per partition; it `is_new` unless it is in `filled_before`."""
+    exact = F.col("fields")[F.concat("partition_key", F.lit(exact_column("")))]
+    is_stand_in = F.col("partition_value").startswith(STAND_IN_PREFIX)
+    # A text would make this a sorting aggregate, so the few exact values meet in a second one.
     counts = (
-        _non_blank(lines)
-        .select(*FOLDER_COLUMNS, is_object(F.col("line")).alias("is_record"))
+        with_fields(_non_blank(lines), "line")
+        .groupBy(*FOLDER_COLUMNS, F.when(is_stand_in, as_string(exact)).alias("exact"))
+        .agg(F.count("fields").alias("n_records"), F.count("*").alias("n_lines"))
         .groupBy(*FOLDER_COLUMNS)
         .agg(
-            F.count_if("is_record").alias("n_records"),
-            F.count_if(~F.col("is_record")).alias("n_broken"),
+            F.sum("n_records").alias("n_records"),
+            F.sum(F.col("n_lines") - F.col("n_records")).alias("n_broken"),
+            F.max("exact").alias("exact"),
         )
     )
     known = filled_before.withColumn("is_new", F.lit(False))
-    return counts.join(known, FOLDER_COLUMNS, "left").fillna({"is_new": True})
+    census = counts.join(known, FOLDER_COLUMNS, "left").fillna({"is_new": True})
+    return census.withColumn("partition_value", F.coalesce("exact", "partition_value")).drop("exact")
 
 
 def _non_blank(lines: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """The catalog jobs, run on the named input tables in a scratch lake."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.catalog import crawler
-from tarnflow.catalog.analyst_sql import run_sql, save_sql
+from tarnflow.catalog.analyst_sql import catalog_overview, run_sql, save_sql
 from tarnflow.catalog.lake_tables import (
     load_raw_export,
     register_raw_export,
@@ -18,11 +19,11 @@ from tarnflow.catalog.lake_tables import (
 from tarnflow.catalog.partitions import filled_partitions, partition_census, register_line_tables
 from tarnflow.catalog.tables import qualified
 from tarnflow.energy.feed import ENERGY
-from tarnflow.feed import Feed
+from tarnflow.feed import Feed, Rollup
 from tarnflow.games.feed import GAMES
 from tarnflow.games.rollups import BY_YEAR
 from tarnflow.lake import Lake
-from tarnflow.plans.rollups import run_feed_rollups, run_rollup
+from tarnflow.plans.rollups import run_crawled_rollups, run_feed_rollups, run_rollup
 from tarnflow.session import concurrently
 from tarnflow.sinks.raw_zone import restore_objects
 from tarnflow.sources.tables import read_for_parsing, read_table
@@ -111,6 +112,56 @@ def lake_register_partitions(
     return partition_census(lines, known)
 
 
+def lake_crawl_then_rollup(
+    spark: SparkSession, data_dir: str, crawled_at: datetime = FIRST_CRAWL
+) -> DataFrame:
+    """All four roll-ups, made by a new session from a crawl that is out of date.
+
+    Files kept landing after `crawled_at`, with new partitions and other JSON types, and all their
+    records count. Each row has its number of records, its roll-up's total and its mean.
+    """
+    lake, database = Lake.scratch(spark), scratch_database(spark)
+    objects = read_table(spark, data_dir, "lake_objects")
+    is_early = (F.col("written_at") < crawled_at).eqNullSafe(True)
+    restore_objects(objects.where(is_early), lake, "early")
+    crawler.crawl_lake(spark, database, lake)
+    restore_objects(objects.where(~is_early), lake, "late")
+    later = spark.newSession()
+
+    def with_count(rollup: Rollup) -> Rollup:
+        return replace(rollup, finish=lambda s: rollup.finish(s).withColumn("n", F.col("n_rows")))
+
+    def roll_up(feed: Feed, tipo: Column, total: str, mean: str) -> list[DataFrame]:
+        outputs = {with_count(rollup): lake.processed(rollup.name) for rollup in feed.rollups}
+        runs = run_crawled_rollups(later, feed, lake, database, feed.table, outputs)
+        return [
+            run.read(spark).select(F.lit(rollup.name), rollup.partition, tipo, "n", total, mean)
+            for rollup, run in zip(outputs, runs)
+        ]
+
+    readings, games = concurrently(
+        later,
+        partial(roll_up, ENERGY, F.col("tipo"), "valor_total", "porcentaje_promedio"),
+        partial(roll_up, GAMES, F.lit(None), "total_recommendations", "avg_price"),
+    )
+    rows = reduce(DataFrame.union, readings + games)
+    return rows.toDF("job", "member", "tipo", "n_rows", "total", "mean")
+
+
+def lake_catalog_browse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables of both zones with their columns and partitions, as SQL shows them to analysts."""
+    lake, database = Lake.scratch(spark), scratch_database(spark)
+
+    def prepare(feed: Feed) -> None:
+        exported = replace(feed, table=f"raw_{feed.table}")
+        load_raw_export(read_table(spark, data_dir, exported.table), database, exported, lake)
+        run_feed_rollups(spark, exported, database, lake)
+        register_rollups(spark, database, exported, lake)
+
+    concurrently(spark, partial(prepare, ENERGY), partial(prepare, GAMES))
+    return catalog_overview(spark, database)
+
+
 def lake_sql_release_years(
     spark: SparkSession, data_dir: str, question: str = RECENT_DEVELOPERS_SQL
 ) -> DataFrame:

@@ -5,8 +5,6 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime
-from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import SparkSession
@@ -20,21 +18,22 @@ from tarnflow.energy.feed import ENERGY
 from tarnflow.feed import Feed
 from tarnflow.games import upsert
 from tarnflow.games.feed import GAMES
-from tarnflow.games.files import files_to_messages, records_to_messages
+from tarnflow.games.files import records_to_messages
 from tarnflow.games.reprocess import reprocess
 from tarnflow.lake import Lake
 from tarnflow.plans.compaction import compact, stored_lines
 from tarnflow.plans.flows import run_flow
+from tarnflow.plans.mending import mend_game_numbers, mended, unwrap_objects
 from tarnflow.plans.publish import publish
 from tarnflow.plans.replay import quarantined_failures, replay
-from tarnflow.plans.rollups import run_daily_batch, run_rollup
+from tarnflow.plans.rollups import run_crawled_rollups, run_daily_batch, run_rollups
 from tarnflow.reports import REPORTS
 from tarnflow.session import build_session
 from tarnflow.sources.csv_files import LargeCsvFiles
 from tarnflow.sources.files import FileSource, InputFiles
-from tarnflow.sources.messages import MESSAGE_SCHEMA
+from tarnflow.sources.messages import read_messages
 from tarnflow.sources.objects import read_objects
-from tarnflow.sources.raw_zone import raw_export, read_raw
+from tarnflow.sources.raw_zone import raw_export
 from tarnflow.sources.tables import table_path
 from tarnflow.streaming.delivery import deliver
 from tarnflow.streaming.live import LIVE_TABLES, start_live_table
@@ -42,20 +41,23 @@ from tarnflow.streaming.live import LIVE_TABLES, start_live_table
 FEEDS = {feed.name: feed for feed in (ENERGY, GAMES)}
 ROLLUPS = {rollup.name: (feed, rollup) for feed in FEEDS.values() for rollup in feed.rollups}
 
+_REPAIRS = {ENERGY.name: [unwrap_objects], GAMES.name: [unwrap_objects, mend_game_numbers]}
 _SHOWN_ROWS = 50
 
+# A name that ends in a question mark is the optional form of one that other commands require.
 _OPTIONS = {
     "feed": {"choices": FEEDS},
     "rollup": {"choices": ROLLUPS},
     "report": {"choices": REPORTS, "metavar": "NAME", "help": "see the command `reports`"},
     "table_name": {"choices": LIVE_TABLES},
-    "day": {"type": date.fromisoformat, "help": "a UTC day of arrival that is fully delivered"},
     "question": {"help": "the SQL text"},
     "--lake": {"type": Lake, "required": True, "help": "the lake's root folder"},
+    "--lake?": {"type": Lake, "help": "register the table from this lake's stored crawl"},
+    "--lenient": {"action": "store_true", "help": "mend wrapped objects and careless numbers"},
     "--target": {"type": Lake, "required": True, "help": "the root folder of the copy"},
     "--input": {"required": True, "help": "a folder of input files, or an archive table"},
     "--id-column": {"help": "the archive table's id column; leave out for loose files"},
-    "--limit": {"type": int, "help": "send only the first records of each batch (games only)"},
+    "--limit": {"type": int, "help": "take only this many records; a later run takes the rest"},
     "--large-csv": {
         "choices": ("single-line", "multi-line"),
         "help": "read large CSV files that share a header; single-line ones are split among tasks",
@@ -76,15 +78,12 @@ _OPTIONS = {
 
 def _input(args: argparse.Namespace) -> tuple[Feed, FileSource]:
     """The files to publish, and the feed set up to read them."""
-    files = InputFiles(args.input, args.id_column)
-    if args.limit is None and not args.large_csv:
-        return FEEDS[args.feed], files
-    if args.feed != GAMES.name or (args.large_csv and (args.limit is not None or args.id_column)):
-        raise SystemExit("--limit and --large-csv are for the games feed; --large-csv stands alone")
-    if args.large_csv:
-        large_files = LargeCsvFiles(args.input, multi_line=args.large_csv == "multi-line")
-        return replace(GAMES, to_messages=records_to_messages), large_files
-    return replace(GAMES, to_messages=partial(files_to_messages, limit=args.limit)), files
+    if not args.large_csv:
+        return FEEDS[args.feed], InputFiles(args.input, args.id_column)
+    if args.feed != GAMES.name or args.limit is not None or args.id_column:
+        raise SystemExit("--large-csv is for the games feed, without --limit or --id-column")
+    large_files = LargeCsvFiles(args.input, multi_line=args.large_csv == "multi-line")
+    return replace(GAMES, to_messages=records_to_messages), large_files
 
 
 def _stream(args: argparse.Namespace) -> str:
@@ -99,12 +98,12 @@ def _register_lake(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _flow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new input files all the way to the processed zone."""
-    run_flow(spark, *_input(args), args.lake, args.database)
+    run_flow(spark, *_input(args), args.lake, args.database, args.limit)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish new input files as keyed messages."""
-    publish(spark, *_input(args), _stream(args), args.lake, args.continuous)
+    publish(spark, *_input(args), _stream(args), args.lake, args.continuous, args.limit)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,14 +112,19 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Discover the raw zone's tables and register them in the catalog."""
-    columns = crawler.crawl(spark, args.database, args.lake.raw_zone)
+    """Discover the raw zone's tables, register them, and store them in the lake."""
+    columns = crawler.crawl_lake(spark, args.database, args.lake)
     columns.orderBy("table_name", "column_name").show(_SHOWN_ROWS, truncate=False)
 
 
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write one roll-up of a table that the catalog already knows."""
-    run_rollup(spark, *ROLLUPS[args.rollup], args.database, args.table, args.output_path, args.mode)
+    """Write one roll-up of a table that the catalog knows, or that a crawl of --lake found."""
+    feed, rollup = ROLLUPS[args.rollup]
+    what = args.database, args.table, {rollup: args.output_path}, args.mode
+    if args.lake:
+        run_crawled_rollups(spark, feed, args.lake, *what)
+    else:
+        run_rollups(spark, feed, *what)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,21 +145,21 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the sound failed records that the raw zone lacks."""
+    feed = FEEDS[args.feed]
+    if args.lenient:
+        feed = mended(feed, *_REPAIRS[feed.name])
     if args.failures:
         failures = spark.read.parquet(args.failures)
     else:
-        failures = quarantined_failures(spark, args.lake)
-    replay(failures, FEEDS[args.feed], args.lake).groupBy("status").count().show()
+        failures = quarantined_failures(spark, args.lake, feed)
+    replay(failures, feed, args.lake).groupBy("status").count().show()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add one day's arrivals to the incremental daily demand roll-up."""
-    if args.day >= datetime.now(UTC).date():
-        raise SystemExit(f"{args.day} is not over yet, and a day is applied only once")
-    load, path = str(args.day), args.lake.processed(refresh.TABLE)
-    arrivals = read_raw(spark, ENERGY, args.lake).where(F.col(ENERGY.partition) == load)
-    refresh.apply_load(arrivals, path, load)
-    refresh.read_refreshed(spark, path, load).where(F.col("status") != "kept").show(_SHOWN_ROWS)
+    """Add the raw files that are new to the incremental daily demand roll-up."""
+    if loads := refresh.apply_new_files(spark, args.lake):
+        groups = refresh.read_refreshed(spark, args.lake.processed(refresh.TABLE), loads[-1])
+        groups.where(F.col("status") != "kept").show(_SHOWN_ROWS)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,7 +171,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge game messages into the current-games table, which starts from the raw zone."""
     if not upsert.current_table(spark, args.lake).exists():
         upsert.rebuild(raw_export(spark, GAMES, args.lake), args.lake)
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(args.messages)
+    messages = read_messages(spark, args.messages)
     batch = sha256(args.messages.encode()).hexdigest()
     upsert.merge_messages(messages, args.lake, batch).groupBy("status").count().show()
 
@@ -205,11 +209,11 @@ _COMMANDS = {
     "publish": (_publish, f"{_INPUT_OPTIONS} --lake --stream --continuous"),
     "deliver": (_deliver, "feed --lake --stream --continuous"),
     "crawl": (_crawl, "--lake --database"),
-    "rollup": (_rollup, "rollup --database --table --output-path --mode"),
+    "rollup": (_rollup, "rollup --lake? --database --table --output-path --mode"),
     "daily": (_daily, "--lake --database"),
     "sql": (_sql, "question --lake --database --save-as"),
-    "replay": (_replay, "feed --lake --failures"),
-    "refresh": (_refresh, "day --lake"),
+    "replay": (_replay, "feed --lake --failures --lenient"),
+    "refresh": (_refresh, "--lake"),
     "live": (_live, "table_name --lake --continuous"),
     "merge": (_merge, "--lake --messages"),
     "reprocess": (_reprocess, "--lake"),
@@ -226,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+            command.add_argument(option.removesuffix("?"), **_OPTIONS[option])
     commands.add_parser("reports", help="List the named reports.")
     return parser
 

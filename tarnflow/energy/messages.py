@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.feed import typed_fields
-from tarnflow.functions.payloads import as_double, as_string, on_one_line, to_object
+from tarnflow.functions.json_text import on_one_line
+from tarnflow.functions.payloads import as_double, as_string, to_object
 from tarnflow.functions.times import utc_date
-from tarnflow.operators.records import BAD_JSON, json_objects, with_fields
+from tarnflow.operators.records import json_error, json_objects, with_fields
 
 # A reading: its series' title, demand in MW, local time as text, and the source's share figure.
 READING_FIELDS = {
@@ -32,7 +33,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     included = F.try_variant_get(F.col("fields")["included"], "$", _SERIES_SCHEMA)
     parsed = {
         "body": F.when(unreadable, F.col("body")),
-        "error_type": F.when(unreadable, BAD_JSON),
+        "error_type": json_error("body"),
         "all_series": included["attributes"],
     }
     return with_fields(documents, "body").withColumns(parsed).drop("fields")
@@ -82,7 +83,7 @@ def processing_date(arrived_at: Column | str) -> Column:
 def key_by_arrival(messages: DataFrame) -> DataFrame:
     """The delivery transform: any JSON object lands as it is, under its day of arrival."""
     added = {
-        "error_type": F.when(F.col("fields").isNull(), BAD_JSON),
+        "error_type": json_error(),
         "processing_date": processing_date("arrived_at"),
         "line": on_one_line(F.col("payload")),
     }

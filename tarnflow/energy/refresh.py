@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnflow.energy.feed import ENERGY
 from tarnflow.energy.rollups import daily_subtotals, mean_share, summed_subtotals
-from tarnflow.sinks.partitioned import read_partitions, write_partitions
+from tarnflow.functions.folders import folder_label
+from tarnflow.lake import Lake
+from tarnflow.operators.records import json_objects
+from tarnflow.sinks.partitioned import read_partitions, stored_schema, write_partitions
 from tarnflow.sinks.staging import completed_attempt, stage_once
+from tarnflow.sources.folders import (
+    ALL_BATCHES,
+    LF_LINES,
+    read_folder,
+    stream_folder,
+    with_exact_key,
+)
 from tarnflow.storage import FileSystem, materialize
+from tarnflow.streaming.runner import start_batches
 
 TABLE = "energy_daily_by_load"
 
@@ -38,6 +50,24 @@ def apply_load(readings: DataFrame, path: str, load: str) -> None:
     _complete(spark, path, entry)
 
 
+def apply_new_files(spark: SparkSession, lake: Lake) -> list[str]:
+    """Add the raw files that the lake's roll-up does not hold yet, and return the loads' names.
+
+    A load is a set of files and not a day, so what a replay adds to an old folder is not missed.
+    """
+    raw, loads = lake.raw(ENERGY.table), []
+
+    def apply(lines: DataFrame, batch_no: int) -> None:
+        loads.append(f"files-{batch_no}")
+        readings = json_objects(lines, "line").select(*ENERGY.typed())
+        apply_load(readings, lake.processed(TABLE), loads[-1])
+
+    FileSystem(spark, raw).make_folder(raw)
+    new_lines = stream_folder(spark, raw, "text", "line string", LF_LINES | ALL_BATCHES)
+    start_batches(new_lines, lake.progress(TABLE), apply).awaitTermination()
+    return loads
+
+
 def read_refreshed(spark: SparkSession, path: str, load: str) -> DataFrame:
     """The stored roll-up, with the `status` that the latest load, named `load`, gave each group."""
     status = F.when(F.col("last_load") == load, F.col("status")).otherwise("kept")
@@ -49,11 +79,7 @@ def read_refreshed(spark: SparkSession, path: str, load: str) -> DataFrame:
 def _merged_days(readings: DataFrame, path: str, load: str) -> DataFrame:
     """All groups of the days that `readings` touch, with the readings added."""
     arrived = materialize(daily_subtotals(readings), "load")
-    # One name per touched partition, as many as the write that follows has to track anyway.
-    days = [row.fecha for row in arrived.select("fecha").distinct().collect()]
-    fecha = F.col("fecha")
-    stored = read_partitions(readings.sparkSession, path, "fecha", StructType.fromDDL(_STORED))
-    stored = stored.where(fecha.isin(days) | (fecha.isNull() & F.lit(None in days)))
+    stored = _stored_days(arrived, path)
 
     is_touched = F.count_if(F.col("last_load").isNull()) > 0
     change = F.when(F.count("last_load") > 0, "updated").otherwise("inserted")
@@ -69,9 +95,23 @@ def _merged_days(readings: DataFrame, path: str, load: str) -> DataFrame:
     )
 
 
+def _stored_days(arrived: DataFrame, path: str) -> DataFrame:
+    """The stored groups of the days in `arrived`. The join prunes the other days' folders.
+
+    Spark prunes by a join only if its other side has a filter, and a join cannot match null.
+    """
+    schema = stored_schema(StructType.fromDDL(_STORED), "fecha")
+    stored, fecha = read_folder(arrived.sparkSession, path, "parquet", schema), F.col("fecha")
+    labels = arrived.where("n_rows > 0").select(folder_label(fecha).alias("fecha")).distinct()
+    touched = stored.join(labels, "fecha", "semi")
+    if not arrived.where(fecha.isNull()).isEmpty():
+        touched = touched.unionByName(stored.where(fecha.isNull()))
+    return with_exact_key(touched, "fecha")
+
+
 def _complete(spark: SparkSession, path: str, entry: str) -> None:
     """Write a journal entry's days to the table, unless that has been done."""
     storage, staged = FileSystem(spark, path), completed_attempt(spark, entry)
     if staged and not storage.exists(f"{staged}/{_APPLIED}"):
-        write_partitions(spark.read.schema(_STORED).parquet(staged), path, "fecha")
+        write_partitions(spark.read.schema(_STORED).parquet(staged), path, "fecha", "update")
         storage.touch(f"{staged}/{_APPLIED}")

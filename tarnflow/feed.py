@@ -29,13 +29,15 @@ class Rollup:
     """A table of the processed zone.
 
     `finish` turns a feed's subtotals into its rows, with `n_rows` for the raw rows behind each.
-    `order` is for reports; folders keep no order, so nothing is sorted for the write.
+    `order` is for reports; folders keep no order, so nothing is sorted for the write. `ignores`
+    names raw text columns that the subtotals are grouped by only for the sake of other roll-ups.
     """
 
     name: str
     partition: str
     finish: Transform
     order: Callable[[], list[Column]]
+    ignores: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ class Feed:
         transform: Adds to messages (`payload`, `arrived_at`) the JSON `line` to land, the
             partition column, and `error_type`, which is null for what may be landed.
         subtotals: Reduces raw rows to counts and sums from which all `rollups` follow, so that
-            one scan serves them all. `n_rows` counts the raw rows.
+            one scan serves them all. `n_rows` counts the raw rows. Its numeric columns must add
+            up across parts of the table, and the others are its keys.
         rollups: The tables that the feed keeps in the processed zone.
     """
 

@@ -1,6 +1,6 @@
 """Partition values as folder names.
 
-Spark files '' and null in one folder and reads both back as null, and a long value or a
+Spark files '' and null in one folder and reads both back as null, and a very long value or a
 control character fails the write. Such a value gets a stand-in label as its folder name, and
 travels inside the files in a column of its own.
 """
@@ -14,8 +14,8 @@ NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 STAND_IN_PREFIX = "__"
 EMPTY_LABEL = "__EMPTY__"
 
-# Even if every byte is escaped twice, a label stays within the 255 bytes of a file name.
-_MAX_LABEL_BYTES = 40
+# What the 255 bytes of a file name leave for a label beside the names of its table and key.
+_MAX_LABEL_BYTES = 200
 
 # The printable characters that key=value layouts percent-encode; the percent sign comes first.
 _RESERVED = "%\"#'*/:=?[\\]^{"
@@ -26,10 +26,17 @@ def exact_column(key: str) -> str:
     return f"{key}_exact"
 
 
-def _needs_stand_in(value: Column) -> Column:
-    unfit_size = ~F.octet_length(value).between(1, _MAX_LABEL_BYTES)
+def is_refused(value: Column) -> Column:
+    """Whether no folder that readers would find can be named after the value."""
+    n_reserved = F.length(value) - F.length(F.translate(value, _RESERVED, ""))
+    # While it is staged, a reserved character is escaped twice and takes five bytes.
+    unfit_size = ~(F.octet_length(value) + 4 * n_reserved).between(1, _MAX_LABEL_BYTES)
     # Readers take a name that ends in ._COPYING_ for an unfinished upload, and skip it.
-    return unfit_size | value.startswith(STAND_IN_PREFIX) | value.rlike(r"\p{Cntrl}|\._COPYING_\z")
+    return ~value.rlike(r"\A[\w-]{1,100}+\z") & (unfit_size | value.rlike(r"\p{Cntrl}|\._COPYING_\z"))
+
+
+def _needs_stand_in(value: Column) -> Column:
+    return value.startswith(STAND_IN_PREFIX) | is_refused(value)
 
 
 def exact_value(value: Column) -> Column:

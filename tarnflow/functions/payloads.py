@@ -1,18 +1,14 @@
-"""Open JSON payloads: strict parsing, typed access to fields, and edits that keep the rest.
+"""Open JSON payloads: strict parsing, and typed access to their fields.
 
 A payload is parsed to a map from field name to variant. Unlike a fixed struct, that keeps
 unknown fields and tells a missing field from a null one and "5" from 5.
 """
 
-import re
-from collections.abc import Collection, Mapping
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.binding import let
+from tarnflow.functions.json_text import STRING
 from tarnflow.functions.numbers import parse_integer, parse_numeric
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -34,7 +30,18 @@ _JSON_TYPES = {
     "VOI": "null",
 }
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's parser refuses a name of over 50,000 characters and a number of over 1,000 digits.
+# Replacing these matches by their groups empties all long names and shortens all long numbers.
+_MAX_DIGITS = 1_000
+_LONG_PARTS = rf'(")(?=[^"]{{200}})(?:[^"\\]++|\\.)*+(")(?=\s*+:)|({STRING})|(\d{{200}})\d++'
+
+
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let nested objects repeat a name, as JSON allows, in all that this session parses.
+
+    Spark looks this up when a query runs, so it has to stay set after the query was built.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_object(text: Column) -> Column:
@@ -68,6 +75,12 @@ def is_object(text: Column) -> Column:
     return parse_object(text).isNotNull()
 
 
+def is_oversized_object(text: Column) -> Column:
+    """Whether `text`, which did not parse, would do so with shorter names and numbers."""
+    shortened = F.regexp_replace(text, _LONG_PARTS, "$1$2$3$4")
+    return (F.octet_length(text) > _MAX_DIGITS) & let(shortened, is_object)
+
+
 def _type_tag(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)
 
@@ -88,9 +101,14 @@ def as_string(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """Any value as text; 2023 gives '2023' and 2023.0 gives '2023.0'."""
-    with_fraction = value.try_cast("double").cast("string")
-    return F.when(_type_tag(value) == "DEC", with_fraction).otherwise(value.try_cast("string"))
+    """Any value as text; 2023 gives '2023' and 2023.0 gives '2023.0'.
+
+    A variant keeps 38 digits but no trailing zeros. A whole decimal that would have fitted a
+    64-bit integer must therefore have been written with a fraction.
+    """
+    text = value.try_cast("string")
+    lost_fraction = (_type_tag(value) == "DEC") & parse_integer(text).isNotNull()
+    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def as_double(value: Column) -> Column:
@@ -108,40 +126,3 @@ def as_bigint(value: Column) -> Column:
 def to_object(*columns: Column | str) -> Column:
     """The columns as one line of JSON, with nulls written out."""
     return F.to_json(F.struct(*columns), LOSSLESS_JSON)
-
-
-def on_one_line(json_text: Column) -> Column:
-    """Valid JSON without its line breaks, which can only stand between tokens."""
-    has_breaks = F.contains(json_text, F.lit("\n")) | F.contains(json_text, F.lit("\r"))
-    return F.when(has_breaks, F.regexp_replace(json_text, r"[\r\n]+", "")).otherwise(json_text)
-
-
-def edit_object(line: Column, put: Mapping[str, Column], drop: Collection[str] = ()) -> Column:
-    """A valid one-line JSON object, with the top-level fields `put` set and `drop` removed.
-
-    Null values in `put` are left out, and one of them must never be null. The text is edited in
-    place where that is safe, which is fast and keeps the spelling of all other values. Only if it
-    may then still hold one of the names, possibly escaped, is it parsed and written anew.
-    """
-    names = [*put, *drop]
-    values = F.struct(*(value.alias(name) for name, value in put.items()))
-    opening = F.regexp_replace(F.to_json(values, {"ignoreNullFields": "true"}), r"}\z", "")
-    rewritten = F.to_json(F.map_filter(parse_object(line), lambda key, _: ~key.isin(names)))
-
-    def without_names(text: Column) -> Column:
-        # One search per name is many times faster than a single search with alternatives.
-        patterns = [*(re.escape(f'"{name}"') for name in names), r"\\u00[2-7]"]
-        return F.when(reduce(or_, map(text.rlike, patterns)), rewritten).otherwise(text)
-
-    def after_opening(text: Column) -> Column:
-        members = F.substr(text, F.instr(text, "{") + 1)
-        return F.concat(opening, F.when(text.contains('"'), ",").otherwise(""), members)
-
-    return let(let(reduce(_cut_scalar_field, drop, line), without_names), after_opening)
-
-
-def _cut_scalar_field(line: Column, name: str) -> Column:
-    """Cut the field out if it is a scalar, is not the last, and follows no nested value."""
-    key = re.escape(f'"{name}"') + r"\s*+:"
-    flat_start = rf'\A(\s*+\{{(?:[^"{{\[]++|(?!{key}){_STRING})*+)'
-    return F.regexp_replace(line, rf"{flat_start}{key}\s*+(?:{_STRING}|[\w.+-]++)\s*+,\s*+", "$1")

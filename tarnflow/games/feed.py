@@ -1,5 +1,7 @@
 """The game catalogue feed, as the general jobs see it."""
 
+from dataclasses import replace
+
 from tarnflow.feed import Feed
 from tarnflow.games.files import files_to_messages
 from tarnflow.games.messages import GAME_FIELDS, enrich_games
@@ -15,3 +17,6 @@ GAMES = Feed(
     subtotals=listing_subtotals,
     rollups=(BY_YEAR, BY_GENRE),
 )
+
+# Partners number their records themselves, so their games land in a raw table of their own.
+PARTNER = replace(GAMES, name="partner", table="partner_games", rollups=())

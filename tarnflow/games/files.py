@@ -1,13 +1,16 @@
 """Uploaded catalogue files: reading, checking and normalising their records."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.numbers import parse_decimal, parse_integer
+from tarnflow.functions.numbers import is_finite, parse_decimal, parse_integer
 from tarnflow.functions.payloads import to_object
 from tarnflow.functions.text import LIST_SEPARATOR
 from tarnflow.operators.records import BAD_VALUE
 from tarnflow.sources.csv_files import split_records, with_cells
+from tarnflow.sources.files import first_records
 
 # The columns of a catalogue file, in their usual order.
 CATALOG_COLUMNS = (
@@ -30,9 +33,8 @@ UNKNOWN_GENRE = "Unknown"
 
 def catalog_records(files: DataFrame, limit: int | None = None) -> DataFrame:
     """The data records of the files as text, or only the first `limit` by file and position."""
-    records = split_records(files, CATALOG_COLUMNS)
-    if limit is not None:
-        records = records.orderBy("source_id", "row_no").limit(limit)
+    split = partial(split_records, columns=CATALOG_COLUMNS)
+    records = split(files) if limit is None else first_records(files, split, "row_no", limit)
     return with_cells(records, CATALOG_COLUMNS)
 
 
@@ -60,8 +62,15 @@ def routing_key(genres: Column) -> Column:
     return F.when(genres != "", first).otherwise(UNKNOWN_GENRE)
 
 
-def files_to_messages(files: DataFrame, limit: int | None = None) -> DataFrame:
-    return records_to_messages(catalog_records(files, limit))
+def files_to_messages(files: DataFrame) -> DataFrame:
+    return records_to_messages(catalog_records(files))
+
+
+def _payload() -> Column:
+    """Spark writes a price beyond the doubles as the text "Infinity"; it has to stay a number."""
+    payload = to_object(*CATALOG_COLUMNS)
+    as_number = F.regexp_replace(payload, ',"price":"(-?)Infinity"', r',"price":$1\1e999')
+    return F.when(is_finite("price"), payload).otherwise(as_number)
 
 
 def records_to_messages(records: DataFrame) -> DataFrame:
@@ -73,7 +82,7 @@ def records_to_messages(records: DataFrame) -> DataFrame:
         "source_id",
         F.array("row_no").alias("position"),
         routing_key(F.col("genres")).alias("partition_key"),
-        F.when(sound, to_object(*CATALOG_COLUMNS)).otherwise(F.to_json("cells")).alias("payload"),
+        F.when(sound, _payload()).otherwise(F.to_json("cells")).alias("payload"),
         F.when(~sound, BAD_VALUE).alias("error_type"),
     )
 

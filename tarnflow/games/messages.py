@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tarnflow.feed import typed_fields
 from tarnflow.functions import payloads
+from tarnflow.functions.json_text import edit_object, on_one_line
 from tarnflow.functions.times import utc_iso_text
 from tarnflow.games.files import CATALOG_COLUMNS
 from tarnflow.games.tiers import POPULARITY_TIERS, PRICE_TIERS
-from tarnflow.operators.records import BAD_JSON, BAD_VALUE, with_fields
+from tarnflow.operators.records import BAD_VALUE, json_error, with_fields
 
 # The raw partition of a game whose year is missing, null, empty or the number zero.
 UNKNOWN_YEAR = "unknown"
@@ -35,7 +36,7 @@ def check_games(rows: DataFrame, text: str = "payload") -> DataFrame:
     )
     bad_price = price.isNotNull() & F.col("price").isNull()
     bad_count = count.isNotNull() & magnitude.isNull()
-    error = F.when(F.col("fields").isNull(), BAD_JSON).when(bad_price | bad_count, BAD_VALUE)
+    error = json_error(text).when(bad_price | bad_count, BAD_VALUE)
     numbers = F.struct(*typed_fields(GAME_FIELDS, "price", "recommendations"))
     return (
         with_fields(rows, text)
@@ -69,8 +70,8 @@ def enrich_games(messages: DataFrame) -> DataFrame:
 
     The year moves from the line to the folder; in both places it would be a column twice.
     """
-    line = payloads.edit_object(
-        payloads.on_one_line(F.col("payload")),
+    line = edit_object(
+        on_one_line(F.col("payload")),
         put={name: F.col(name) for name in _ENRICHMENTS},
         drop=["release_year"],
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.folders import STAND_IN_PREFIX, exact_column
+from tarnflow.functions.payloads import as_string
 from tarnflow.games.feed import GAMES
 from tarnflow.games.messages import check_games
 from tarnflow.lake import RAW_ZONE, Lake
@@ -24,7 +26,10 @@ def parse_raw_games(objects: DataFrame, escaped: bool = False) -> DataFrame:
     files = in_table_folders(games, escaped).select(
         "object_id", F.col("partition_value").alias("release_year"), "body"
     )
-    return check_games(split_lines(files), "line").select(
+    label, exact = F.col("release_year"), as_string(F.col("fields")[exact_column("release_year")])
+    year = F.coalesce(F.when(label.startswith(STAND_IN_PREFIX) & F.lit(escaped), exact), label)
+    checked = check_games(split_lines(files), "line").withColumn("release_year", year)
+    return checked.select(
         "object_id",
         "line_no",
         F.map_contains_key("fields", "release_year").alias("had_year_field"),

@@ -7,10 +7,10 @@ from tarnflow.feed import Rollup
 from tarnflow.functions.text import tokens
 
 
-def _sums() -> list[Column]:
-    """A crawled table holds a number as text if any line does, hence the casts."""
-    price, stated = F.col("price").try_cast("double"), F.col("recommendations")
-    count = F.coalesce(stated.try_cast("bigint"), stated.try_cast("double").try_cast("bigint"))
+def _sums(count_type: str) -> list[Column]:
+    """A catalog table may hold a number as text, hence the casts."""
+    price = F.col("price").try_cast("double")
+    count = F.col("recommendations").try_cast("bigint" if count_type.endswith("int") else "double")
     return [
         F.count("*").alias("n_rows"),
         F.sum(price).alias("price_total"),
@@ -22,7 +22,7 @@ def _sums() -> list[Column]:
 
 def listing_subtotals(games: DataFrame) -> DataFrame:
     """Counts and sums per year and genre list, so that only these few rows need exploding."""
-    return games.groupBy("release_year", "genres").agg(*_sums())
+    return games.groupBy("release_year", "genres").agg(*_sums(dict(games.dtypes)["recommendations"]))
 
 
 def explode_genres(games: DataFrame) -> DataFrame:
@@ -53,7 +53,13 @@ def totals_by_genre(subtotals: DataFrame) -> DataFrame:
     return _measures_by(explode_genres(subtotals), "genre")
 
 
-BY_YEAR = Rollup("games_by_year", "release_year", totals_by_year, lambda: [F.asc("release_year")])
+BY_YEAR = Rollup(
+    "games_by_year", "release_year", totals_by_year, lambda: [F.asc("release_year")], ("genres",)
+)
 BY_GENRE = Rollup(
-    "games_by_genre", "genre", totals_by_genre, lambda: [F.desc("total_games"), F.asc("genre")]
+    "games_by_genre",
+    "genre",
+    totals_by_genre,
+    lambda: [F.desc("total_games"), F.asc("genre")],
+    ("release_year",),
 )

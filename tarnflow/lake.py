@@ -46,6 +46,10 @@ class Lake:
         """The results of an analyst's SQL."""
         return f"{self.root}/queries/{name}"
 
+    def catalog(self, database: str) -> str:
+        """What a crawl found, from which any later session can register the tables again."""
+        return f"{self.root}/catalog/{database}"
+
     def progress(self, job: str) -> str:
         """What a job has done so far, from which it resumes."""
         return f"{self.root}/progress/{job}"

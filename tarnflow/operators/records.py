@@ -1,16 +1,18 @@
 """Unpacking encoded records and their JSON payloads without failing on bad ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.encoding import decode_base64, decode_utf8
-from tarnflow.functions.payloads import parse_object
+from tarnflow.functions.payloads import allow_repeated_names, is_oversized_object, parse_object
 from tarnflow.operators.evaluation import with_column_once
 
 BAD_BASE64 = "bad_base64"
 BAD_UTF8 = "bad_utf8"
 BAD_JSON = "bad_json"
 BAD_VALUE = "bad_value"
+# A well-formed object with a name or a number that is too long for the parser.
+OVERSIZED_JSON = "oversized_json"
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -27,9 +29,16 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def with_fields(rows: DataFrame, text: str = "payload") -> DataFrame:
     """Add `fields`, the parsed JSON object in the column `text`, or null if it holds none."""
+    allow_repeated_names(rows.sparkSession)
     return with_column_once(rows, "fields", parse_object(F.col(text)))
 
 
+def json_error(text: str = "payload") -> Column:
+    """Why `with_fields` found no object in the column `text`, or null if it found one."""
+    reason = F.when(is_oversized_object(F.col(text)), OVERSIZED_JSON).otherwise(BAD_JSON)
+    return F.when(F.col("fields").isNull(), reason)
+
+
 def json_objects(rows: DataFrame, text: str = "payload") -> DataFrame:
     """The rows whose column `text` is one JSON object, with its `fields`."""
     return with_fields(rows, text).where(F.col("fields").isNotNull())

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.functions.folders import folder_label, is_refused
 from tarnflow.lake import Lake
 from tarnflow.sinks.staging import release_folders, stage_lines
+from tarnflow.sinks.versioned import write_snapshot
 from tarnflow.sources.objects import folder_path, in_table_folders, read_lines
 from tarnflow.storage import FileSystem, materialize
 
@@ -18,15 +20,23 @@ class CompactionError(RuntimeError):
 def archived_lines(objects: DataFrame) -> DataFrame:
     """The input of `compact` from archived raw files; a file without lines gives one null line."""
     lines = F.posexplode_outer(F.array_remove(F.split("body", "\n"), ""))
-    files = in_table_folders(objects).select(folder_path().alias("folder"), "object_id", "body")
-    return files.select("folder", "object_id", lines.alias("line_id", "line"))
+    value = F.col("partition_value")
+    label = F.when(is_refused(value), folder_label(value)).otherwise(value)
+    files = (
+        in_table_folders(objects)
+        .withColumns({"source_folder": folder_path(), "partition_value": label})
+        .withColumn("folder", folder_path())
+    )
+    return files.select("source_folder", "folder", "object_id", lines.alias("line_id", "line"))
 
 
 def stored_lines(spark: SparkSession, lake: Lake) -> DataFrame:
     """The input of `compact` from a lake's raw zone, whose files may be of any size."""
     lines = read_lines(spark, lake.raw_zone).where(F.col("line") != "")
+    folder = F.regexp_extract("object_path", r"(?s)\A(.*)/", 1)
     return lines.select(
-        F.regexp_extract("object_path", r"(?s)\A(.*)/", 1).alias("folder"),
+        folder.alias("source_folder"),
+        folder.alias("folder"),
         F.col("object_path").alias("object_id"),
         F.monotonically_increasing_id().alias("line_id"),
         "line",
@@ -37,7 +47,9 @@ def compact(lines: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTES)
     """Copy `lines` byte for byte to the same folders in `target`, in files of about `file_bytes`.
 
     A folder is dealt out to as many tasks as it needs files, so its size does not matter. A rerun
-    after a stop finishes the same copy; a source that has grown since needs a new target.
+    after a stop finishes the same copy; a source that has grown since needs a new target. An
+    archived value that no folder can be named after gets a stand-in label; the target's processed
+    table `compaction` says which folder came from which.
 
     Returns:
         One row per `folder`, with its files before and after, and its lines and bytes.
@@ -63,12 +75,14 @@ def compact(lines: DataFrame, target: Lake, file_bytes: int = TARGET_FILE_BYTES)
     )
     release_folders(spark, stage_lines(dealt, staging), target.root)
 
-    after = _folder_contents(stored_lines(spark, target)).toDF("folder", "n_files_after", "copied")
-    compared = materialize(before.join(after, "folder", "full"), "compaction")
+    after = _folder_contents(stored_lines(spark, target)).drop("source_folder")
+    both = before.join(after.toDF("folder", "n_files_after", "copied"), "folder", "full")
+    compared = write_snapshot(both, target.processed("compaction"))
     if differing := compared.where(~F.col("content").eqNullSafe(F.col("copied"))).first():
         raise CompactionError(f"the copy of {differing.folder} differs from its source")
+    folder = F.col("source_folder").alias("folder")
     n_before = F.col("n_objects").alias("n_objects_before")
-    return compared.select("folder", n_before, "copied.n_lines", "copied.n_bytes", "n_files_after")
+    return compared.select(folder, n_before, "copied.n_lines", "copied.n_bytes", "n_files_after")
 
 
 def _folder_contents(lines: DataFrame) -> DataFrame:
@@ -80,9 +94,9 @@ def _folder_contents(lines: DataFrame) -> DataFrame:
         "checksum": F.sum(line_hash),
     }
     return (
-        lines.groupBy("folder", "object_id")
+        lines.groupBy("source_folder", "folder", "object_id")
         .agg(*(total.alias(name) for name, total in sums.items()))
-        .groupBy("folder")
+        .groupBy("source_folder", "folder")
         .agg(
             F.count("*").alias("n_objects"),
             F.struct(*(F.sum(name).alias(name) for name in sums)).alias("content"),

@@ -1,25 +1,39 @@
-"""A feed's whole way from input files to the processed zone."""
+"""A feed's whole way from input files to the processed zone.
+
+A run costs what is new. It keeps books with the record count of every file that it has read and
+the subtotals of all raw records, so the next run opens only the files that have come since.
+"""
 
 import logging
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tarnflow.catalog.lake_tables import register_raw_table, register_rollups
+from tarnflow.catalog.lake_tables import register_raw_table, register_rollups, typed_raw_rows
 from tarnflow.feed import Feed
 from tarnflow.lake import Lake
 from tarnflow.plans.publish import publish
-from tarnflow.plans.rollups import RollupRun, run_feed_rollups
+from tarnflow.plans.rollups import RollupRun, lake_outputs, write_rollups
 from tarnflow.session import concurrently
 from tarnflow.sinks.quarantine import read_quarantine
+from tarnflow.sinks.versioned import live_versions, stage_snapshot
 from tarnflow.sources.files import FileSource
+from tarnflow.sources.folders import ALL_BATCHES, read_folder
 from tarnflow.sources.messages import read_messages
 from tarnflow.sources.raw_zone import read_raw_lines
+from tarnflow.storage import FileSystem
 from tarnflow.streaming import delivery
 
 log = logging.getLogger(__name__)
 
+# `n_own` counts the records that passed through this feed's stream and delivery.
+_TALLIES = "file string, n_records bigint, n_own bigint, zone string"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_STREAM, _RAW, _ERRORS = "stream", "raw", "errors"
+
 
 class CountMismatch(RuntimeError):
     """Records were lost or doubled between two stages."""
@@ -40,36 +54,103 @@ class FlowRun:
 
 
 def run_flow(
-    spark: SparkSession, feed: Feed, files: FileSource, lake: Lake, database: str
+    spark: SparkSession,
+    feed: Feed,
+    files: FileSource,
+    lake: Lake,
+    database: str,
+    limit: int | None = None,
 ) -> FlowRun:
-    """Publish, deliver, catalogue and roll up whatever is new in `files`.
+    """Publish, deliver, catalogue and roll up whatever is new in `files`, or `limit` records of it.
 
     Each stage resumes where it stopped, so after a failure the same call is simply made again.
+    Stream and error files that a run has counted may be expired afterwards.
 
     Raises:
         CountMismatch: If the messages sent are not exactly those landed or quarantined, or if
-            the roll-ups did not read every record of the raw zone.
+            the roll-ups did not read every record of the raw zone. The books then stay unchanged.
     """
-    stream = lake.stream(feed.name)
-    publish(spark, feed, files, stream, lake)
+    stream, books = lake.stream(feed.name), lake.progress(f"{feed.name}_books")
+    publish(spark, feed, files, stream, lake, limit=limit)
     delivery.deliver(spark, feed, stream, lake)
     register_raw_table(spark, database, feed, lake)
-
-    undeliverable = (F.col("stream_name") == feed.name) & (F.col("stage") == delivery.STAGE)
-    is_delivered = F.substring_index("file", "/", -1).startswith(delivery.STAGE)
-    lines = read_raw_lines(spark, feed, lake).select(F.input_file_name().alias("file"))
-    rollups, sent, (landed, stored), quarantined = concurrently(
-        spark,
-        lambda: run_feed_rollups(spark, feed, database, lake),
-        read_messages(spark, stream).count,
-        lines.agg(F.count_if(is_delivered), F.count("*")).first,
-        read_quarantine(spark, lake).where(undeliverable).count,
-    )
+    earlier = next((version.path for version in live_versions(spark, books)), None)
+    tallies, subtotals = _updated_books(spark, feed, lake, database, earlier)
+    counts: list[int] = []
+
+    def write_and_check(path: str) -> None:
+        (own, stored), read = concurrently(
+            spark, partial(_store_tallies, tallies, path), partial(_store_subtotals, subtotals, path)
+        )
+        sent, landed, quarantined = own
+        said = f"{sent} sent, {landed} landed, {quarantined} quarantined; {read} of {stored} read"
+        if sent != landed + quarantined or read != stored:
+            raise CountMismatch(f"{feed.name}: {said}")
+        log.info("%s: %s", feed.name, said)
+        counts.extend([*own, read])
+
+    path = stage_snapshot(spark, books, write_and_check)
+    checked = read_folder(spark, f"{path}/subtotals", "parquet", subtotals.schema)
+    rollups = write_rollups(checked, lake_outputs(feed, lake), rows_read=counts[-1])
     register_rollups(spark, database, feed, lake)
+    return FlowRun(*counts, rollups)
 
-    read = rollups[0].rows_read
-    counts = f"{sent} sent, {landed} landed, {quarantined} quarantined; {read} of {stored} read"
-    if sent != landed + quarantined or read != stored:
-        raise CountMismatch(f"{feed.name}: {counts}")
-    log.info("%s: %s", feed.name, counts)
-    return FlowRun(sent, landed, quarantined, read, rollups)
+
+def _file() -> Column:
+    """The folder and name of a row's file. A filter on it skips files without opening them."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def _updated_books(
+    spark: SparkSession, feed: Feed, lake: Lake, database: str, earlier: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The tallies and subtotals of the `earlier` books, with those of all new files added."""
+    FileSystem(spark, lake.root).make_folder(lake.error_zone)
+    stream = lake.stream(feed.name)
+    is_delivered = F.col("_metadata.file_name").startswith(delivery.STAGE)
+    undeliverable = (F.col("stream_name") == feed.name) & (F.col("stage") == delivery.STAGE)
+    zones = {
+        _STREAM: (stream, read_messages(spark, stream), F.lit(True)),
+        _RAW: (lake.raw(feed.table), read_raw_lines(spark, feed, lake), is_delivered),
+        _ERRORS: (lake.error_zone, read_quarantine(spark, lake), undeliverable),
+    }
+    tallies, is_new = [], dict.fromkeys(zones, F.lit(True))
+    for zone, (folder, records, is_own) in zones.items():
+        if earlier:
+            known = read_folder(spark, f"{earlier}/tallies", "parquet", _TALLIES)
+            known = known.where(F.col("zone") == zone)
+            listing = read_folder(spark, folder, "binaryFile", _LISTING, ALL_BATCHES)
+            present = listing.select(_file().alias("file"))
+            is_new[zone] = _file().isin([f for (f,) in present.join(known, "file", "anti").collect()])
+            # A raw file that has gone takes its count with it, which the check then notices.
+            tallies.append(known.join(present, "file", "semi") if zone == _RAW else known)
+        by_file = records.where(is_new[zone]).groupBy(_file().alias("file"))
+        counted = by_file.agg(F.count("*").alias("n_records"), F.count_if(is_own).alias("n_own"))
+        tallies.append(counted.withColumn("zone", F.lit(zone)))
+
+    subtotals = feed.subtotals(typed_raw_rows(spark, database, feed, is_new[_RAW]))
+    if earlier:
+        sums = [f.name for f in subtotals.schema if isinstance(f.dataType, NumericType)]
+        both = subtotals.union(read_folder(spark, f"{earlier}/subtotals", "parquet", subtotals.schema))
+        subtotals = both.groupBy(both.drop(*sums).columns).agg(*(F.sum(n).alias(n) for n in sums))
+    return reduce(DataFrame.unionByName, tallies), subtotals
+
+
+def _store_tallies(tallies: DataFrame, books: str) -> tuple[list[int], int]:
+    """Returns the records sent, landed and quarantined, and those that the raw zone holds."""
+    tallies.write.parquet(f"{books}/tallies")
+
+    def total(name: str, zone: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("zone") == zone, F.col(name))))
+
+    stored = read_folder(tallies.sparkSession, f"{books}/tallies", "parquet", _TALLIES)
+    own = [total("n_own", zone) for zone in (_STREAM, _RAW, _ERRORS)]
+    *counts, in_raw_zone = stored.agg(*own, total("n_records", _RAW)).first()
+    return counts, in_raw_zone
+
+
+def _store_subtotals(subtotals: DataFrame, books: str) -> int:
+    """Returns the number of raw rows behind them."""
+    subtotals.write.parquet(f"{books}/subtotals")
+    stored = read_folder(subtotals.sparkSession, f"{books}/subtotals", "parquet", subtotals.schema)
+    return stored.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]

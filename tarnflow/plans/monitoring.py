@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.payloads import is_object, json_type
+from tarnflow.functions.payloads import json_type
 from tarnflow.functions.times import MINUTE, floor_time, utc_date
-from tarnflow.operators.records import decode_records, json_objects
+from tarnflow.operators.records import decode_records, json_objects, with_fields
 from tarnflow.storage import materialize
 
 
 def error_zone_summary(failures: DataFrame) -> DataFrame:
     """Failures per stream, error folder and UTC day, and how many of them a replay could read."""
     keys = ["stream_name", "error_folder", utc_date("arrived_at").alias("arrival_date")]
-    checked = decode_records(failures).select(
-        *keys, "record_id", "attempts", is_object(F.col("payload")).alias("readable")
+    checked = with_fields(decode_records(failures)).select(
+        *keys, "record_id", "attempts", F.isnotnull("fields").alias("readable")
     )
     return checked.groupBy("stream_name", "error_folder", "arrival_date").agg(
         F.count("*").alias("n_failures"),

@@ -1,20 +1,21 @@
 """Publishing input files as keyed messages."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.feed import Feed
 from tarnflow.lake import Lake
 from tarnflow.operators.evaluation import spread
 from tarnflow.sinks.quarantine import quarantine
-from tarnflow.sinks.staging import release_files, stage_once
-from tarnflow.sources.files import FileSource
-from tarnflow.sources.folders import read_folder
+from tarnflow.sinks.staging import completed_attempt, release_batch, stage_once
+from tarnflow.sources.files import FileSource, InputFiles, first_records
+from tarnflow.sources.folders import ALL_BATCHES, read_folder
+from tarnflow.sources.messages import MESSAGE_SCHEMA
 from tarnflow.storage import FileSystem
-from tarnflow.streaming.runner import batch_staging, start_batches
+from tarnflow.streaming.runner import batch_staging, staged_batches, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,13 @@ STAGE = "publish"
 _TASKS_PER_BATCH = 2**15
 _ROWS_PER_TASK = 2**26
 
+_STAGED = (
+    f"{MESSAGE_SCHEMA}, source_id string, position array<int>, error_type string, sound boolean"
+)
+# What a batch took from each file: up to which position, and with what outcome.
+_TAKEN = "file string, last array<int>, sent bigint, rejected bigint"
+_FINISHED = "_FINISHED"
+
 
 @dataclass
 class PublishReport:
@@ -38,45 +46,113 @@ def publish(
     stream_location: str,
     lake: Lake,
     continuous: bool = False,
+    limit: int | None = None,
 ) -> PublishReport:
-    """Publish the files that no earlier run has published, and report this run's messages.
+    """Publish the records that no earlier run has taken, and report this run's messages.
 
-    Each file is published once, also across a stop. What cannot be read goes to the error zone
-    of `lake`, which must be on the same file system as the stream.
+    With a `limit`, the run takes only that many, the first by file and position, sound or not.
+    A later run goes on right behind them. Each record is taken once, also across a stop. What
+    cannot be read goes to the error zone of `lake`, which must be on the stream's file system.
     """
-    storage = FileSystem(spark, stream_location)
-    progress = f"{stream_location}/_publisher"
-    report = PublishReport()
-
-    def send(batch: DataFrame, batch_no: int) -> None:
-        staging = batch_staging(progress, batch_no)
-        messages = _with_envelope(feed.to_messages(spread(batch)), batch_no)
-        messages = messages.withColumn("sound", F.col("error_type").isNull())
-        path = stage_once(spark, f"{staging}/messages", messages.write.partitionBy("sound").parquet)
-
-        staged = read_folder(spark, path, "parquet", messages.schema)
-        sent, rejected = staged.agg(F.count_if("sound"), F.count_if(~F.col("sound"))).first()
-        if rejected:
-            rejects = staged.where(~F.col("sound")).drop("sound")
-            quarantine(rejects, lake, feed.name, STAGE, f"{staging}/rejects")
-        release_files(storage, f"{path}/sound=true", stream_location)
-        log.info("%s: batch %d sent %d, rejected %d", feed.name, batch_no, sent, rejected)
-        report.sent += sent
-        report.rejected += rejected
-
-    storage.make_folder(stream_location)
-    start_batches(files.stream(spark), progress, send, continuous).awaitTermination()
+    publisher = _Publisher(spark, feed, stream_location, lake)
+    FileSystem(spark, stream_location).make_folder(stream_location)
+    # Full runs number their batches upwards from 0, and limited runs downwards from -1.
+    numbers = [0, *staged_batches(spark, publisher.progress)]
+    lowest, highest = min(numbers), max(numbers)
+    if (limit is not None or lowest < 0) and not isinstance(files, InputFiles):
+        raise ValueError("a limited run, and any after it, must know each record's position")
+    if limit is not None and continuous:
+        raise ValueError("a limited run cannot be continuous")
+
+    was_stopped = lowest < 0 and publisher.resume(lowest)
+    if limit is None:
+
+        def send(batch: DataFrame, batch_no: int) -> None:
+            publisher.send(publisher.untaken(spread(batch), by_batches="-*"), batch_no)
+
+        start_batches(files.stream(spark), publisher.progress, send, continuous).awaitTermination()
+    elif not was_stopped:
+        publisher.resume(highest)
+        first = first_records(files.read(spark), publisher.untaken, "position", limit)
+        publisher.send(first, lowest - 1)
+    report = publisher.report
     log.info("%s: %d messages sent, %d rejected", feed.name, report.sent, report.rejected)
     return report
 
 
+def is_from_limited_run() -> Column:
+    return F.col("record_id") < 0
+
+
+@dataclass(frozen=True)
+class _Publisher:
+    """Sends numbered batches. Every step of a batch can be repeated without effect."""
+
+    spark: SparkSession
+    feed: Feed
+    stream: str
+    lake: Lake
+    report: PublishReport = field(default_factory=PublishReport)
+
+    @property
+    def progress(self) -> str:
+        return f"{self.stream}/_publisher"
+
+    def untaken(self, files: DataFrame, by_batches: str = "*") -> DataFrame:
+        """The messages of `files` that the batches whose numbers match a glob have not taken."""
+        is_later = (F.col("position") > F.col("last")).eqNullSafe(True)
+        is_taken = (F.col("source_id").cast("string") == F.col("file")) & ~is_later
+        return self.feed.to_messages(files).join(self._taken(by_batches), is_taken, "anti")
+
+    def send(self, messages: DataFrame, batch_no: int) -> None:
+        marked = _with_envelope(messages, batch_no).withColumn("sound", F.isnull("error_type"))
+        staging = batch_staging(self.progress, batch_no)
+        write = marked.write.partitionBy("sound").parquet
+        self._finish(stage_once(self.spark, f"{staging}/messages", write), batch_no)
+
+    def resume(self, batch_no: int) -> bool:
+        """Finish a batch that was staged and then stopped; say whether there was one."""
+        staging = batch_staging(self.progress, batch_no)
+        staged = completed_attempt(self.spark, f"{staging}/messages")
+        if not staged or FileSystem(self.spark, staged).exists(f"{staged}/{_FINISHED}"):
+            return False
+        self._finish(staged, batch_no)
+        return True
+
+    def _finish(self, staged: str, batch_no: int) -> None:
+        spark, staging = self.spark, batch_staging(self.progress, batch_no)
+        messages, sound = read_folder(spark, staged, "parquet", _STAGED), F.col("sound")
+        per_file = messages.groupBy(F.col("source_id").alias("file")).agg(
+            F.max("position").alias("last"),
+            F.count_if(sound).alias("sent"),
+            F.count_if(~sound).alias("rejected"),
+        )
+        noted = stage_once(spark, f"{staging}/taken", lambda to: per_file.write.parquet(f"{to}/rows"))
+        release_batch(spark, f"{noted}/rows", f"{self.progress}/taken", batch_no)
+        totals = (F.zeroifnull(F.sum(name)) for name in ("sent", "rejected"))
+        sent, rejected = self._taken(str(batch_no)).agg(*totals).first()
+        if rejected:
+            rejects = messages.where(~sound).drop("sound")
+            quarantine(rejects, self.lake, self.feed.name, STAGE, f"{staging}/rejects")
+        release_batch(spark, f"{staged}/sound=true", self.stream, batch_no)
+        FileSystem(spark, staged).touch(f"{staged}/{_FINISHED}")
+        log.info("%s: batch %d sent %d, rejected %d", self.feed.name, batch_no, sent, rejected)
+        self.report.sent += sent
+        self.report.rejected += rejected
+
+    def _taken(self, batches: str) -> DataFrame:
+        folder = f"{self.progress}/taken"
+        return read_folder(self.spark, folder, "parquet", _TAKEN, ALL_BATCHES, f"batch={batches}")
+
+
 def _with_envelope(messages: DataFrame, batch_no: int) -> DataFrame:
     """Add `arrived_at`, and a `record_id` that is unique in the stream without any sorting."""
     task = F.spark_partition_id().cast("bigint")
     row = F.monotonically_increasing_id() - F.shiftleft(task, 33)
     first_of_task = (batch_no * _TASKS_PER_BATCH + F.col("task")) * _ROWS_PER_TASK
+    advice = "raise spark.sql.shuffle.partitions and lower spark.sql.files.maxPartitionBytes"
     record_id = F.when(F.col("row") < _ROWS_PER_TASK, first_of_task + F.col("row")).otherwise(
-        F.raise_error("too many messages in one task; lower spark.sql.files.maxPartitionBytes")
+        F.raise_error(f"too many messages in one task; {advice}")
     )
     return (
         messages.coalesce(_TASKS_PER_BATCH)

@@ -3,7 +3,7 @@
 A job that writes returns what it stored, read back.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.catalog.lake_tables import register_raw_export, scratch_database
@@ -11,7 +11,7 @@ from tarnflow.energy.feed import ENERGY
 from tarnflow.energy.rollups import DAILY, MONTHLY
 from tarnflow.feed import Feed, Rollup, Transform
 from tarnflow.games.feed import GAMES
-from tarnflow.games.files import CATALOG_COLUMNS
+from tarnflow.games.files import CATALOG_COLUMNS, INGEST_LIMIT
 from tarnflow.games.rollups import BY_GENRE, BY_YEAR
 from tarnflow.lake import Lake
 from tarnflow.operators.evaluation import spread
@@ -20,9 +20,10 @@ from tarnflow.plans import monitoring
 from tarnflow.plans.batches import transform_batches
 from tarnflow.plans.compaction import archived_lines, compact
 from tarnflow.plans.flows import run_flow
-from tarnflow.plans.publish import publish
+from tarnflow.plans.publish import is_from_limited_run, publish
 from tarnflow.plans.replay import replay
 from tarnflow.plans.rollups import run_daily_batch, run_rollup
+from tarnflow.sinks.quarantine import read_quarantine
 from tarnflow.sources.files import InputFiles
 from tarnflow.sources.messages import read_messages
 from tarnflow.sources.tables import (
@@ -63,6 +64,33 @@ def games_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_ingest_resume(
+    spark: SparkSession, data_dir: str, limit: int = INGEST_LIMIT
+) -> DataFrame:
+    """Every catalogue record after a limited trial ingest and a full one, with the run that took it.
+
+    The full run sends exactly the rest, so each record is in the stream or the error zone once.
+    """
+    lake = Lake.scratch(spark)
+    stream = lake.stream(GAMES.name)
+    for run_limit in (limit, None):
+        publish(spark, GAMES, catalog_files(data_dir), stream, lake, limit=run_limit)
+
+    def records(rows: DataFrame, status: str, *more: Column | str) -> DataFrame:
+        return rows.select(
+            F.col("source_id").cast("bigint").alias("file_id"),
+            F.col("position")[0].alias("row_no"),
+            F.when(is_from_limited_run(), 1).otherwise(2).alias("run_no"),
+            F.lit(status).alias("status"),
+            *more,
+        )
+
+    fields = GAMES.typed("appid", "price", "recommendations")
+    sent = records(with_fields(read_messages(spark, stream)), "sent", "partition_key", *fields)
+    rejected = records(read_quarantine(spark, lake), "rejected")
+    return sent.unionByName(rejected, allowMissingColumns=True)
+
+
 def energy_transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded demand record, keyed by its day of arrival and encoded again."""
     return transform_batches(read_for_parsing(spark, data_dir, "transform_batches"), ENERGY)

@@ -9,34 +9,58 @@ from tarnflow.feed import Feed
 from tarnflow.functions.encoding import encode_base64
 from tarnflow.lake import Lake
 from tarnflow.operators.records import decode_records
+from tarnflow.plans import publish
 from tarnflow.session import concurrently
 from tarnflow.sinks.quarantine import read_quarantine
 from tarnflow.sinks.raw_zone import raw_folder, raw_line
 from tarnflow.sinks.staging import append_lines
-from tarnflow.sinks.versioned import write_snapshot
-from tarnflow.sources.raw_zone import read_raw
+from tarnflow.sinks.versioned import live_versions, write_snapshot
+from tarnflow.sources.folders import read_folder
+from tarnflow.sources.raw_zone import landed_ids
 from tarnflow.storage import materialize
-from tarnflow.streaming import delivery
 
+# What the names of a replay's raw files start with.
+ORIGIN = "replay"
 ALREADY_LANDED = "already_landed"
 RECOVERED = "recovered"
 
+# Up to this many failed ids, some 100 MB, are sent to every executor to filter the raw zone.
+_BROADCAST_IDS = 5_000_000
+_STILL_FAILING = (
+    "record_id bigint, failure_id bigint, arrived_at timestamp, data string, error_type string"
+)
 
-def quarantined_failures(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The messages that the lake's own deliveries rejected, in the shape that `replay` takes.
 
-    They fail again unless the replay is given a feed with a more lenient transform.
+def quarantined_failures(spark: SparkSession, lake: Lake, feed: Feed) -> DataFrame:
+    """What any stage has put in the lake's error zone for `feed`, in the shape that `replay` takes.
+
+    It fails again unless the feed has been made more lenient. A file that could not be published
+    at all goes through the feed's `to_messages` once more, and its messages get ids that follow
+    from its own. `final_error` marks what no transform can mend: a file that is still unreadable,
+    and a message without a payload.
     """
-    return (
-        read_quarantine(spark, lake)
-        .where(F.col("stage").isin(delivery.STAGE, delivery.BACKFILL))
-        .select(
-            F.col("record_id").alias("failure_id"),
-            "stream_name",
-            "record_id",
-            "arrived_at",
-            encode_base64(F.col("payload")).alias("data"),
-        )
+    rejects = read_quarantine(spark, lake).where(F.col("stream_name") == feed.name)
+    is_file = (F.col("stage") == publish.STAGE) & F.col("position").isNull()
+    origin = F.struct("record_id", "arrived_at").alias("source_id")
+    unreadable = rejects.where(is_file).select(origin, F.col("payload").alias("body"))
+    file_id = F.col("source_id.record_id")
+    reread = feed.to_messages(unreadable).select(
+        F.when(F.isnull("position"), file_id).otherwise(F.xxhash64(file_id, "position")),
+        "source_id.arrived_at",
+        "payload",
+        F.when(F.isnull("position"), F.col("error_type")),
+    )
+    no_payload = F.when(F.isnull("payload"), F.col("error_type"))
+    messages = rejects.where(~is_file).select(
+        "record_id", "arrived_at", "payload", no_payload.alias("final_error")
+    )
+    return messages.union(reread).select(
+        F.col("record_id").alias("failure_id"),
+        F.lit(feed.name).alias("stream_name"),
+        "record_id",
+        "arrived_at",
+        encode_base64(F.col("payload")).alias("data"),
+        "final_error",
     )
 
 
@@ -44,18 +68,23 @@ def assess_failures(failures: DataFrame, landed: DataFrame, feed: Feed) -> DataF
     """One transformed row per failed record of the feed, with `n_failures` and a `status`.
 
     A record is assessed by its last failure, unless its `record_id` is among the `landed` ones.
+    Those are the ids of the largest table, so they are cut down to the failed ones first.
     """
-    failures = failures.where(F.col("stream_name") == feed.name)
+    final_error = "final_error" if "final_error" in failures.columns else F.lit(None).cast("string")
     last = F.max(F.struct("failure_id", "arrived_at", "data")).alias("last")
-    records = (
-        failures.groupBy("record_id")
-        .agg(F.count("*").alias("n_failures"), last)
-        .select("record_id", "n_failures", "last.*")
+    records = materialize(
+        failures.where(F.col("stream_name") == feed.name)
+        .groupBy("record_id")
+        .agg(F.count("*").alias("n_failures"), F.max(final_error).alias("final_error"), last)
+        .select("record_id", "n_failures", "final_error", "last.*"),
+        "failures",
     )
-    failed_ids = failures.select("record_id").distinct()
-    present = landed.select("record_id").distinct().join(failed_ids, "record_id", "left_semi")
+    failed_ids = records.select("record_id")
+    if records.count() <= _BROADCAST_IDS:
+        failed_ids = F.broadcast(failed_ids)
+    present = landed.select("record_id").join(failed_ids, "record_id", "left_semi").distinct()
     marked = records.join(present.withColumn("status", F.lit(ALREADY_LANDED)), "record_id", "left")
-    status = F.coalesce("status", "decode_error", "error_type", F.lit(RECOVERED))
+    status = F.coalesce("status", "final_error", "decode_error", "error_type", F.lit(RECOVERED))
     return feed.transform(decode_records(marked)).withColumn("status", status)
 
 
@@ -72,7 +101,7 @@ def replay(
     column and the landed `line`.
     """
     spark = failures.sparkSession
-    landed = read_raw(spark, feed, lake).select("record_id")
+    landed = landed_ids(spark, feed, lake)
     if landed_elsewhere is not None:
         landed = landed.unionByName(landed_elsewhere.select("record_id"))
 
@@ -95,7 +124,17 @@ def replay(
     )
     concurrently(
         spark,
-        lambda: append_lines(lines, lake.root, staging, origin="replay"),
-        lambda: write_snapshot(rejects, lake.processed(f"{feed.name}_still_failing"), "error_type"),
+        lambda: append_lines(lines, lake.root, staging, ORIGIN),
+        lambda: write_snapshot(rejects, _still_failing_path(feed, lake), "error_type"),
     )
     return outcomes.drop("failure")
+
+
+def still_failing(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:
+    """The records that failed again in the newest replay, unchanged in the base64 column `data`."""
+    newest, *_ = live_versions(spark, _still_failing_path(feed, lake))
+    return read_folder(spark, newest.path, "parquet", _STILL_FAILING)
+
+
+def _still_failing_path(feed: Feed, lake: Lake) -> str:
+    return lake.processed(f"{feed.name}_still_failing")

@@ -1,5 +1,7 @@
 """Partitioned Snappy Parquet whose text keys read back exactly as they were written."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tarnflow.functions.folders import exact_column, exact_value, folder_label
 from tarnflow.session import preferring
 from tarnflow.sources.folders import read_folder, with_exact_key
+from tarnflow.storage import FileSystem
 
 # Opening files, not moving bytes, is the cost of a small write to many folders, so it is not
 # merged into a single task.
@@ -14,16 +17,37 @@ WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"
 
 
 def write_partitions(rows: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
-    """Write `rows` to one folder per value of the text column `key`.
+    """Write `rows` to one folder per value of the text column `key`; a large one is split up.
 
-    In the default mode the partitions that `rows` hold are replaced, and everything else under
-    `path` is left alone; `mode="append"` adds to them. A large partition is split among tasks.
+    With `overwrite` they become the whole table, so a value that has left the data leaves the
+    table too. `update` replaces only the partitions that `rows` hold, and `append` adds to them.
+    Nothing is deleted: a replaced partition is kept below `_history`, which readers skip.
     """
     value = F.col(key)
     labelled = rows.withColumns({exact_column(key): exact_value(value), key: folder_label(value)})
-    writer = labelled.hint("rebalance", key).write.option("partitionOverwriteMode", "dynamic")
-    with preferring(rows.sparkSession, WRITE_SETTINGS):
-        writer.parquet(path, mode=mode, partitionBy=key, compression="snappy")
+    files = FileSystem(rows.sparkSession, path)
+
+    def write(target: str, how: str) -> None:
+        with preferring(rows.sparkSession, WRITE_SETTINGS):
+            balanced = labelled.hint("rebalance", key)
+            balanced.write.parquet(target, mode=how, partitionBy=key, compression="snappy")
+
+    def partitions(folder: str) -> set[str]:
+        return {name for name in files.children(folder) if name.startswith(f"{key}=")}
+
+    if mode not in ("overwrite", "update"):
+        return write(path, mode)
+    if not files.children(path):
+        return write(path, "append")
+
+    run = uuid.uuid4().hex
+    staged, history = f"{path}/_staged/{run}", f"{path}/_history/{run}"
+    write(staged, "errorifexists")
+    fresh = partitions(staged)
+    replaced = partitions(path) if mode == "overwrite" else partitions(path) & fresh
+    files.make_folder(history)
+    files.move_all((f"{path}/{name}", f"{history}/{name}") for name in replaced)
+    files.move_all((f"{staged}/{name}", f"{path}/{name}") for name in fresh)
 
 
 def stored_schema(schema: StructType, key: str) -> StructType:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.folders import escape_label, exact_column, exact_value, folder_label
-from tarnflow.functions.payloads import edit_object
+from tarnflow.functions.json_text import edit_object
+from tarnflow.functions.payloads import allow_repeated_names, is_object
 from tarnflow.lake import RAW_ZONE, Lake
 from tarnflow.sinks.staging import append_lines
 from tarnflow.sources.objects import folder_path, in_table_folders, split_lines
@@ -16,12 +17,32 @@ def raw_folder(table: str, key: str) -> Column:
 
 
 def raw_line(key: str) -> Column:
-    """The record's JSON `line` with its `record_id`, by which replays recognise it."""
+    """The record's JSON `line` with its `record_id`, by which replays recognise it.
+
+    If the sender used that name too, its field is kept as `payload_record_id`.
+    """
     added = {"record_id": F.col("record_id"), exact_column(key): exact_value(F.col(key))}
-    return edit_object(F.col("line"), added)
+    return edit_object(F.col("line"), added, set_aside="payload_")
 
 
 def restore_objects(objects: DataFrame, lake: Lake, load: str) -> None:
-    """Put the lines of archived raw files back in their folders, once for each name `load`."""
-    filed = in_table_folders(objects).select(folder_path(escaped=True).alias("folder"), "body")
-    append_lines(split_lines(filed), lake.root, f"{lake.progress('restore')}/{load}")
+    """Put the lines of archived raw files back in their folders, once for each name `load`.
+
+    Records whose folder needs a stand-in label gain its exact value, as delivered ones have it.
+    """
+    allow_repeated_names(objects.sparkSession)
+    value, line = F.col("partition_value"), F.col("line")
+    filed = in_table_folders(objects).withColumns(
+        {"exact": exact_value(value), "partition_value": folder_label(value)}
+    )
+    field = F.create_map(F.concat("partition_key", F.lit(exact_column(""))), "exact")
+    with_exact = F.concat(
+        F.regexp_replace(F.to_json(field), r"}\z", ""),
+        F.when(line.contains('"'), ",").otherwise(""),
+        F.substr(line, F.instr(line, "{") + 1),
+    )
+    needs_exact = F.col("exact").isNotNull() & is_object(line)
+    lines = split_lines(filed.withColumn("folder", folder_path(escaped=True))).withColumn(
+        "line", F.when(needs_exact, with_exact).otherwise(line)
+    )
+    append_lines(lines, lake.root, f"{lake.progress('restore')}/{load}")

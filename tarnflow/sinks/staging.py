@@ -7,6 +7,7 @@ mark and does not write again; an attempt that died is never read and needs no c
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,10 @@ from pyspark.sql import functions as F
 
 from tarnflow.session import preferring
 from tarnflow.sinks.partitioned import WRITE_SETTINGS
-from tarnflow.storage import FileSystem
+from tarnflow.storage import STORAGE_THREADS, FileSystem
 
 _COMPLETE = "_COMPLETE"
 _FOLDER_PREFIX = "folder="
-_MOVE_THREADS = 16
 
 # About 64 MB of typical records.
 _LINES_PER_FILE = 250_000
@@ -64,27 +64,40 @@ def stage_lines(lines: DataFrame, staging: str, **options: object) -> str:
 
 
 def release_folders(spark: SparkSession, staged: str, root: str, origin: str = "part") -> None:
-    """Move the files of `stage_lines` to their folders below `root`.
+    """Move the files of `stage_lines` to their folders below `root`, many files at a time.
 
     A file is always in exactly one of the two places, so a repeat finishes what is left.
     """
     files = FileSystem(spark, root)
 
-    def release(name: str) -> None:
+    def moves_from(name: str) -> list[tuple[str, str]]:
         # Folder names come from data, and must not lead out of the root.
         parts = unquote(name.removeprefix(_FOLDER_PREFIX)).split("/")
-        folder = "/".join("%2E%2E" if part == ".." else part for part in parts)
-        release_files(files, f"{staged}/{name}", f"{root}/{folder}", origin)
+        target = "/".join([root, *("%2E%2E" if part == ".." else part for part in parts)])
+        files.make_folder(target)
+        return [
+            (f"{staged}/{name}/{file}", f"{target}/{origin}{file[4:].replace('.txt', '.json')}")
+            for file in files.children(f"{staged}/{name}")
+            if file.startswith("part-")
+        ]
 
     names = [name for name in files.children(staged) if name.startswith(_FOLDER_PREFIX)]
-    with ThreadPoolExecutor(_MOVE_THREADS) as pool:
-        list(pool.map(release, names))
+    with ThreadPoolExecutor(STORAGE_THREADS) as pool:
+        files.move_all(chain.from_iterable(pool.map(moves_from, names)))
 
 
-def release_files(files: FileSystem, source: str, target: str, origin: str = "part") -> None:
-    """Move the data files that are still in the staged folder `source` to `target`."""
-    files.make_folder(target)
-    for name in files.children(source):
-        if name.startswith("part-"):
-            released = origin + name.removeprefix("part").replace(".txt", ".json")
-            files.move(f"{source}/{name}", f"{target}/{released}")
+def release_batch(spark: SparkSession, staged: str, table: str, batch_no: int) -> None:
+    """Make the folder `staged` a part of `table` by one rename, unless that has been done.
+
+    Where renames are atomic, readers see all of the batch or none. They need `ALL_BATCHES`.
+    """
+    files = FileSystem(spark, table)
+    target = f"{table}/batch={batch_no}"
+    if not files.exists(target):
+        files.make_folder(table)
+        if files.exists(staged):
+            files.move(staged, target)
+    else:
+        # An object store renames file by file, and may have stopped halfway.
+        missing = set(files.children(staged)) - set(files.children(target))
+        files.move_all((f"{staged}/{name}", f"{target}/{name}") for name in missing)

@@ -4,7 +4,7 @@ A version is either a snapshot of the whole table or the rows that changed. Vers
 newest snapshot are no longer read and may be expired by the storage's retention rules.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -51,15 +51,19 @@ def _version_folder(path: str, number: int, kind: str) -> str:
     return f"{path}/{number:010d}-{kind}"
 
 
+def stage_snapshot(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let `write` fill a new version, which counts only if that returns; give its folder."""
+    return stage_once(spark, _version_folder(path, _next_number(spark, path), _SNAPSHOT), write)
+
+
 def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make `rows` the table's content, and return them as stored."""
     spark = rows.sparkSession
-    folder = _version_folder(path, _next_number(spark, path), _SNAPSHOT)
     if partition_by is None:
-        stored = stage_once(spark, folder, rows.write.parquet)
+        stored = stage_snapshot(spark, path, rows.write.parquet)
         return read_folder(spark, stored, "parquet", rows.schema)
     write = partial(write_partitions, rows, key=partition_by, mode="append")
-    return read_partitions(spark, stage_once(spark, folder, write), partition_by, rows.schema)
+    return read_partitions(spark, stage_snapshot(spark, path, write), partition_by, rows.schema)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

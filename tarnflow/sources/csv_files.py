@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.operators.evaluation import with_column_once
+from tarnflow.session import parallelism
 from tarnflow.sources.folders import stream_folder
 from tarnflow.storage import escape_glob
 
@@ -37,7 +38,9 @@ class LargeCsvFiles:
         header = spark.read.csv(escape_glob(self.location), **options).schema
         options["enforceSchema"] = False
         origin = {"source_id": F.input_file_name(), "row_no": F.lit(None).cast("int")}
-        return stream_folder(spark, self.location, "csv", header, options).withColumns(origin)
+        records = stream_folder(spark, self.location, "csv", header, options).withColumns(origin)
+        # One task has to read all of a multi-line file, but it need not process it too.
+        return records.repartition(parallelism(spark)) if self.multi_line else records
 
 
 def with_header(files: DataFrame) -> DataFrame:

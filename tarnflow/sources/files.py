@@ -4,6 +4,7 @@ The files are either loose in a folder, where a file's path is its id, or archiv
 Parquet table, which spares the storage millions of small objects.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tarnflow.operators.evaluation import spread
 from tarnflow.sources.folders import stream_folder
-from tarnflow.storage import escape_glob
+from tarnflow.storage import escape_glob, materialize
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
+_FIRST_FILES = 64
+
 
 class FileSource(Protocol):
     """Input that can be published, in the form that a feed's `to_messages` takes."""
@@ -48,3 +51,22 @@ class InputFiles:
     def _identified(self, files: DataFrame) -> DataFrame:
         source_id = F.col(self.id_column) if self.id_column else F.input_file_name()
         return files.select(source_id.alias("source_id"), "body")
+
+
+def first_records(
+    files: DataFrame, records_of: Callable[[DataFrame], DataFrame], position: str, limit: int
+) -> DataFrame:
+    """The first `limit` of the `records_of` the files, by `source_id` and `position`.
+
+    Bodies are read for a range of ids that starts small and grows until the limit is full, so the
+    cost follows the limit and not the input.
+    """
+    source_id, n_files = F.col("source_id"), _FIRST_FILES
+    while True:
+        lowest = files.select(source_id).orderBy(source_id).limit(n_files)
+        n_found, last = lowest.agg(F.count("*"), F.max(source_id)).first()
+        records = records_of(files.where(source_id.isNull() | (source_id <= last)))
+        first = materialize(records.orderBy(source_id, position).limit(limit), "first-records")
+        if n_found < n_files or first.count() == limit:
+            return first
+        n_files *= 8

@@ -12,6 +12,8 @@ from tarnflow.storage import FileSystem, escape_glob
 
 # Only LF ends a line; a CR is part of the line's content.
 LF_LINES = {"lineSep": "\n"}
+# Reads a table that has one folder per batch, without taking the batch for a column.
+ALL_BATCHES = {"recursiveFileLookup": "true"}
 
 _BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 

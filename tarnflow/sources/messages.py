@@ -6,7 +6,7 @@ place of a folder after one `select`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.sources.folders import read_folder, stream_folder
+from tarnflow.sources.folders import ALL_BATCHES, read_folder, stream_folder
 
 MESSAGE_COLUMNS = ["record_id", "partition_key", "arrived_at", "payload"]
 MESSAGE_SCHEMA = "record_id bigint, partition_key string, arrived_at timestamp, payload string"
@@ -16,10 +16,10 @@ def stream_messages(
     spark: SparkSession, location: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """The messages at `location` as a stream, including those that are published later."""
-    return stream_folder(spark, location, "parquet", MESSAGE_SCHEMA, batch_bytes=batch_bytes)
+    return stream_folder(spark, location, "parquet", MESSAGE_SCHEMA, ALL_BATCHES, batch_bytes)
 
 
 def read_messages(spark: SparkSession, location: str) -> DataFrame:
     """The messages published so far, with the file and the position that each came from."""
     schema = f"{MESSAGE_SCHEMA}, source_id string, position array<int>"
-    return read_folder(spark, location, "parquet", schema)
+    return read_folder(spark, location, "parquet", schema, ALL_BATCHES)

@@ -1,34 +1,53 @@
 """Reading a feed's records back from the raw zone."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnflow.feed import Feed
+from tarnflow.feed import Feed, typed_fields
+from tarnflow.functions.binding import let
 from tarnflow.functions.folders import exact_column
-from tarnflow.functions.payloads import as_bigint, as_string
+from tarnflow.functions.payloads import allow_repeated_names, as_bigint, parse_object
 from tarnflow.lake import Lake
 from tarnflow.operators.records import json_objects
 from tarnflow.sources.folders import LF_LINES, read_folder, with_exact_key
 from tarnflow.sources.tables import SCHEMAS
 
 
-def read_raw_lines(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:
-    """Each landed `line` as it is stored, with its folder's label in the partition column."""
+def read_raw_lines(spark: SparkSession, feed: Feed, lake: Lake, origin: str = "") -> DataFrame:
+    """Each landed `line` as it is stored, with its folder's label in the partition column.
+
+    Given an `origin`, only the files whose names start with it are read.
+    """
     schema = f"line string, {feed.partition} string"
-    return read_folder(spark, lake.raw(feed.table), "text", schema, LF_LINES)
+    options = {**LF_LINES, "pathGlobFilter": f"{origin}*"}
+    return read_folder(spark, lake.raw(feed.table), "text", schema, options)
 
 
-def read_raw(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:
+def read_raw(spark: SparkSession, feed: Feed, lake: Lake, origin: str = "") -> DataFrame:
     """The landed records: `record_id`, the partition column and the known fields, typed."""
-    fields, key = F.col("fields"), feed.partition
-    records = json_objects(read_raw_lines(spark, feed, lake), "line").select(
-        as_bigint(fields["record_id"]).alias("record_id"),
-        key,
-        as_string(fields[exact_column(key)]).alias(exact_column(key)),
-        *feed.typed(*(name for name in feed.fields if name != key)),
-    )
-    return with_exact_key(records, key)
+    kinds = {"record_id": "bigint", **feed.fields}
+    records = typed_records(read_raw_lines(spark, feed, lake, origin), kinds, feed.partition)
+    return records.select("record_id", *records.drop("record_id").columns)
+
+
+def typed_records(lines: DataFrame, kinds: Mapping[str, str], key: str) -> DataFrame:
+    """The partition `key` and the fields `kinds` of each `line` that is a JSON object."""
+    wanted = {name: kind for name, kind in kinds.items() if name != key}
+    fields = typed_fields({exact_column(key): "string", **wanted})
+    return with_exact_key(json_objects(lines, "line").select(key, *fields), key)
+
+
+def landed_ids(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:
+    """The `record_id` of each landed line. Delivered lines start with it and are not parsed."""
+    allow_repeated_names(spark)
+    line = F.col("line")
+    leading = F.regexp_extract(F.left(line, F.lit(40)), r'\A\{"record_id":(-?\d++)[,}]', 1)
+    parsed = let(parse_object(line)["record_id"], as_bigint)
+    record_id = F.coalesce(leading.try_cast("bigint"), parsed)
+    return read_raw_lines(spark, feed, lake).select(record_id.alias("record_id"))
 
 
 def raw_export(spark: SparkSession, feed: Feed, lake: Lake) -> DataFrame:

@@ -11,6 +11,7 @@ SCHEMAS = {
     "catalog_files": "file_id bigint, file_name string, uploaded_at timestamp, body string",
     "energy_messages": MESSAGE_SCHEMA,
     "game_messages": MESSAGE_SCHEMA,
+    "partner_messages": MESSAGE_SCHEMA,
     "transform_batches": (
         "batch_id bigint, stream_name string, invoked_at timestamp, "
         "records array<struct<record_id: string, data: string>>"

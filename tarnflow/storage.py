@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.session import is_local
 
+# Storage answers slowly but to many requests at once, above all an object store.
+STORAGE_THREADS = 32
+
 
 class FileSystem:
     """The Hadoop file system that holds `location`. It offers no way to delete."""
@@ -50,6 +55,11 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Make independent moves, each from a source to a target, side by side."""
+        with ThreadPoolExecutor(STORAGE_THREADS) as pool:
+            list(pool.map(lambda move: self.move(*move), moves))
+
 
 def escape_glob(path: str) -> str:
     """`path` as a pattern that matches only itself."""

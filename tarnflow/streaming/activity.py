@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.payloads import is_object
 from tarnflow.functions.times import DAY, MINUTE, floor_time, micros_between
 from tarnflow.lake import Lake
+from tarnflow.operators.records import with_fields
 from tarnflow.streaming.tables import LiveTable, keep_updated
 
 SESSION_GAP = 15 * MINUTE
@@ -19,11 +19,11 @@ _WEEK = 7 * DAY
 def throughput(streams: Mapping[str, DataFrame], lake: Lake, continuous: bool = False) -> LiveTable:
     """Messages, bytes and unreadable payloads per named stream and minute of arrival."""
     measured = [
-        messages.select(
+        with_fields(messages).select(
             F.lit(name).alias("stream_name"),
             floor_time("arrived_at", MINUTE).alias("minute_start"),
             F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint").alias("size"),
-            is_object(F.col("payload")).alias("readable"),
+            F.isnotnull("fields").alias("readable"),
         )
         for name, messages in streams.items()
     ]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnflow.feed import Feed, Transform
 from tarnflow.lake import Lake
 from tarnflow.operators.evaluation import spread
-from tarnflow.sinks.quarantine import error_folder, error_line, quarantine
+from tarnflow.sinks.quarantine import error_folder, error_line
 from tarnflow.sinks.raw_zone import raw_folder, raw_line
 from tarnflow.sinks.staging import append_lines
 from tarnflow.sources.messages import MESSAGE_COLUMNS, stream_messages
@@ -70,16 +70,3 @@ def deliver(
     """Land every message at `stream_location` that an earlier run has not landed."""
     messages = stream_messages(spark, stream_location)
     start_delivery(feed, messages, lake, transform, continuous).awaitTermination()
-
-
-def start_screening(
-    feed: Feed, messages: DataFrame, lake: Lake, continuous: bool = False
-) -> StreamingQuery:
-    """Quarantine what a delivery would reject, and land nothing: a trial for a new sender."""
-    progress = lake.progress(f"{feed.name}_screening")
-
-    def screen(batch: DataFrame, batch_no: int) -> None:
-        checked = feed.transform(spread(batch)).select(*MESSAGE_COLUMNS, "error_type")
-        quarantine(checked, lake, feed.name, "screening", batch_staging(progress, batch_no))
-
-    return start_batches(messages, progress, screen, continuous)

@@ -1,17 +1,23 @@
 """The streaming jobs, run to the end of the named message tables in a scratch lake."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnflow.energy.feed import ENERGY
-from tarnflow.feed import Feed
-from tarnflow.games.feed import GAMES
+from tarnflow.feed import Feed, Transform
+from tarnflow.games.feed import GAMES, PARTNER
 from tarnflow.lake import Lake
+from tarnflow.plans.mending import mend_game_numbers, mended, unwrap_objects
+from tarnflow.plans.recovery import deliver_and_recover, recovery_outcomes
+from tarnflow.session import concurrently
 from tarnflow.sinks.quarantine import read_quarantine
 from tarnflow.sources.messages import stream_messages
 from tarnflow.sources.raw_zone import read_raw
 from tarnflow.sources.tables import MESSAGE_TABLES, read_table, table_path
 from tarnflow.streaming import activity, energy, games
-from tarnflow.streaming.delivery import deliver, start_screening
+from tarnflow.streaming.delivery import deliver, start_delivery
 
 
 def _location(data_dir: str, feed: Feed) -> str:
@@ -50,17 +56,47 @@ def games_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error zone after the messages of both streams have been screened.
+    """The error zone after the messages of both streams have been delivered.
 
     Rejected messages are kept exactly as they came, so that they can be studied and replayed.
     """
     lake = Lake.scratch(spark)
-    running = [start_screening(f, _stream(spark, data_dir, f), lake) for f in (ENERGY, GAMES)]
+    running = [start_delivery(f, _stream(spark, data_dir, f), lake) for f in (ENERGY, GAMES)]
     for query in running:
         query.awaitTermination()
     return read_quarantine(spark, lake).drop("stage", "source_id", "position")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a lenient replay made of each message that the three streams' deliveries rejected.
+
+    It accepts an object alone in a list or with text behind it, blank numbers as zero, a decimal
+    comma in a price, and a fraction in a count.
+    """
+
+    def recover(feed: Feed, table: str, *repairs: Transform) -> DataFrame:
+        lake = Lake.scratch(spark)
+        deliver_and_recover(spark, feed, mended(feed, *repairs), table_path(data_dir, table), lake)
+        outcomes = recovery_outcomes(spark, feed, lake)
+        return outcomes.withColumn("partition_value", F.col(feed.partition))
+
+    streams = concurrently(
+        spark,
+        partial(recover, ENERGY, "energy_messages", unwrap_objects),
+        partial(recover, GAMES, "game_messages", unwrap_objects, mend_game_numbers),
+        partial(recover, PARTNER, "partner_messages", unwrap_objects, mend_game_numbers),
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams).select(
+        "stream_name",
+        "record_id",
+        "error_type",
+        "status",
+        "partition_value",
+        "price",
+        "recommendations",
+    )
+
+
 def stream_energy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily demand roll-up, kept from the stream.
 

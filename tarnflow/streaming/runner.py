@@ -6,10 +6,11 @@ writes under that number, so the repeat changes nothing.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.session import is_local, preferring
+from tarnflow.storage import FileSystem
 
 DELIVERY_INTERVAL = "60 seconds"
 
@@ -54,3 +55,8 @@ def start_batches(
 def batch_staging(progress: str, batch_no: int) -> str:
     """Where a micro-batch is written before its files are moved into place."""
     return f"{progress}/staging/{batch_no:010d}"
+
+
+def staged_batches(spark: SparkSession, progress: str) -> list[int]:
+    """The numbers of the batches that have a `batch_staging` folder."""
+    return [int(name) for name in FileSystem(spark, progress).children(f"{progress}/staging")]

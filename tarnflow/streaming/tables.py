@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.feed import Transform
 from tarnflow.lake import Lake
-from tarnflow.sinks.staging import completed_attempt, release_files, stage_once
+from tarnflow.sinks.staging import completed_attempt, release_batch, stage_once
 from tarnflow.sinks.versioned import KeyedTable
-from tarnflow.sources.folders import read_folder
-from tarnflow.storage import FileSystem
+from tarnflow.sources.folders import ALL_BATCHES, read_folder
 from tarnflow.streaming.runner import batch_staging, start_batches
 
 
@@ -61,11 +60,11 @@ def keep_appending(
         staging = batch_staging(progress, batch_no)
         if completed_attempt(spark, staging):
             _advance_state(batch)
-        staged = stage_once(spark, staging, per_batch(batch).write.parquet)
-        release_files(FileSystem(spark, path), staged, path)
+        staged = stage_once(spark, staging, lambda to: per_batch(batch).write.parquet(f"{to}/rows"))
+        release_batch(spark, f"{staged}/rows", path, batch_no)
 
     query = start_batches(stream, progress, append, continuous, "update")
-    return LiveTable(query, lambda: read_folder(spark, path, "parquet", schema))
+    return LiveTable(query, lambda: read_folder(spark, path, "parquet", schema, ALL_BATCHES))
 
 
 def _advance_state(batch: DataFrame) -> None:

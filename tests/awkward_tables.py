@@ -71,6 +71,7 @@ READING_PAYLOADS = [
     '{"tipo": "Real:Zero", "valor": 0, "timestamp_origen": ""}',
     '{"tipo": 12, "valor": true, "timestamp_origen": 20260101, "porcentaje": [1]}',
     '{"Tipo": "Real:Case", "t\\u0069po": "Real:Escaped", "record_id": "own", "x": {"y": null}}',
+    '{"tipo": "Real:Twice", "valor": 1, "side": {"a": 1, "a": 2}, "record_id": null}',
     *(json.dumps({"tipo": "Real:Times", "valor": 1, "timestamp_origen": time}) for time in TIMES),
 ]
 
@@ -83,6 +84,7 @@ GAME_PAYLOADS = [
     "{}",
     '{"release_year": "2020"}',
     '{"appid": "edge-1", "release_year": "2020"}',
+    '{"appid": "edge-4", "side": [{"a": 1, "a": 2}], "price": 10.0, "release_year": 2020}',
     '{"x": {"release_year": 1}, "release_year": "2020", "popularity": "own", "price": 1.0}',
     '{"name": "\\"release_year\\": 1,", "rele\\u0061se_year": "2019", "genres": null}',
     '{\n"appid": "edge-2",\n"release_year": "__EMPTY__",\n"genres": ";A;A; B",\n"price": 0\n}',
@@ -115,6 +117,7 @@ DOCUMENTS = [
     *NOT_OBJECTS,
     "{}",
     '{"included": null}',
+    '{"side": {"a": 1, "a": 2}, "included": [{"attributes": {"values": [{"value": 1}]}}]}',
     '{"included": {"attributes": {"title": "Real:Object", "values": [{"value": 1}]}}}',
     json.dumps(
         {
@@ -222,6 +225,9 @@ def _lake_objects(ids: count) -> list[dict]:
         ("raw/games/release_year=blank/e", None),
         ("raw/games/release_year=empty/f", "\n\n"),
         ("raw/games/genre=RPG/g", '{"genre": 5, "Price": 1}\n'),
+        ("raw/games/Release_Year=1999/g", '{"price": 7}\n'),
+        (f"raw/games/release_year={'v' * 260}/g", '{"price": 8}\n{"cut\n'),
+        ("raw/games_lines/k=${x}/g", '{"n${system:java.version}": 1, "n${env:HOME}": 2}\n'),
         ("raw/Odd-Table/k=1/h", '{"big": 9223372036854775808, "whole": 1.0, "none": null}\n'),
         ("raw/Odd-Table/k=1/i", '{"big": 1, "n": -9223372036854775808, "a.b`c": [], "m": true}'),
         ("raw/Odd-Table/k=01/j", '{"m": 1, "o": {}, "e": 1e2}'),
@@ -264,6 +270,7 @@ def _awkward_rows() -> dict[str, list[dict]]:
         "raw_games": games,
         "energy_messages": _messages(READING_PAYLOADS, ids),
         "game_messages": _messages(GAME_PAYLOADS, ids),
+        "partner_messages": _messages(NOT_OBJECTS, count(1)),
         "lake_objects": _lake_objects(ids),
         "demand_documents": [
             {"document_id": next(ids), "file_name": "a.json", "fetched_at": START, "body": body}

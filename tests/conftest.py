@@ -27,16 +27,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """The smallest sample tables with hand-made awkward rows added."""
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(f"{os.environ['TEST_DATA_DIR']}/sf0.001", folder)
+    write_awkward_tables(_tables("sf0.001"), folder)
     return str(folder)
 
 

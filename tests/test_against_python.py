@@ -40,6 +40,17 @@ def test_limited_ingest_takes_the_first_records_as_written(spark, awkward_dir, l
     assert_same_rows(games.catalog_ingest_limit(spark, awkward_dir, limit), expected[:limit])
 
 
+def test_a_full_ingest_goes_on_behind_a_limited_one(spark, awkward_dir):
+    expected = []
+    for index, (*place, record) in enumerate(sorted(text_records(awkward_dir), key=lambda r: r[:2])):
+        game, outcome = plain.normalized(record), ("rejected", None, None, None, None)
+        if None not in game.values():
+            key = game["genres"].partition(";")[0] if game["genres"] else "Unknown"
+            outcome = ("sent", key, game["appid"], game["price"], game["recommendations"])
+        expected.append((*place, 1 if index < 9 else 2, *outcome))
+    assert_same_rows(plans.catalog_ingest_resume(spark, awkward_dir, limit=9), expected)
+
+
 def test_all_records_are_read_and_normalised(spark, awkward_dir):
     records = text_records(awkward_dir)
     as_written = [(*place, *record.values()) for *place, record in records]

@@ -4,6 +4,7 @@ The broken files and the outages are made up for the tests.
 """
 
 import json
+from dataclasses import astuple
 from pathlib import Path
 
 import pytest
@@ -12,16 +13,20 @@ from pyspark.sql import functions as F
 
 from tarnflow import cli
 from tarnflow.catalog.analyst_sql import run_sql
+from tarnflow.catalog.crawler import crawl
 from tarnflow.catalog.lake_tables import scratch_database
 from tarnflow.energy.feed import ENERGY
 from tarnflow.feed import Feed, Rollup
 from tarnflow.functions.payloads import as_string
+from tarnflow.games.feed import GAMES
+from tarnflow.games.reprocess import reprocess
 from tarnflow.plans.flows import CountMismatch, run_flow
 from tarnflow.plans.publish import PublishReport, publish
 from tarnflow.reports import REPORTS
 from tarnflow.sinks.quarantine import read_quarantine
 from tarnflow.sources.files import InputFiles
 from tarnflow.sources.messages import MESSAGE_SCHEMA, read_messages
+from tarnflow.sources.objects import read_objects
 from tarnflow.streaming.delivery import land
 from tests.support import (
     arrow_rows,
@@ -60,12 +65,51 @@ def test_each_file_is_published_once_with_distinct_record_ids(spark, tmp_path, l
     assert tuples(rejected) == [("publish", "bad_json", path, '{"included": [')]
 
 
+def test_limited_runs_and_a_full_one_take_every_record_once(spark, tmp_path, lake):
+    folder, stream = tmp_path / "in", lake.stream("games")
+
+    def add_file(name: str, *prices: object) -> None:
+        folder.mkdir(exist_ok=True)
+        (folder / name).write_text("\n".join(["price", *map(str, prices)]))
+
+    def run(limit: int | None) -> tuple[int, int]:
+        return astuple(publish(spark, GAMES, InputFiles(str(folder)), stream, lake, limit=limit))
+
+    add_file("a.csv", 1, "Free", 2)
+    add_file("b.csv", 3, 4, "Gratis", 5)
+    with failing_moves(after=0, into="games/batch="), pytest.raises(OSError):
+        run(2)
+    assert [run(2), run(2), run(None)] == [(1, 1), (2, 0), (2, 1)]
+    add_file("c.csv", 6, 7)
+    assert [run(1), run(None), run(None)] == [(1, 0), (1, 0), (0, 0)]
+
+    sent = tuples(read_messages(spark, stream).select("record_id", "payload"))
+    assert sorted(json.loads(payload)["price"] for payload in dict(sent).values()) == [*range(1, 8)]
+    assert read_quarantine(spark, lake).count() == 2
+
+
+def test_a_long_year_survives_delivery_crawl_and_reprocessing(spark, lake):
+    years = ["y" * 100, "/" * 100]
+    payloads = [json.dumps({"release_year": year}) for year in years]
+    rows = [(n, "A", utc("2026-01-01T00:00"), payload) for n, payload in enumerate(payloads)]
+    land(frame(spark, rows, MESSAGE_SCHEMA), GAMES, lake, lake.progress("backfill"))
+    assert Path(lake.raw("games"), f"release_year={years[0]}").is_dir()
+
+    database = scratch_database(spark)
+    crawl(spark, database, lake.raw_zone)
+    typed = reprocess(read_objects(spark, lake.raw_zone, "games"), lake, escaped=True)
+    for table in (run_sql(spark, database, "TABLE games"), typed):
+        assert_same_rows(table.select("release_year"), [(year,) for year in years])
+
+
 def test_a_flow_resumes_after_stops_and_notices_lost_records(spark, tmp_path, lake):
     files, database = add_document(tmp_path / "in", "a.json", 1, 2), scratch_database(spark)
     for zone in ("/streams/", "/raw/"):
         with failing_moves(after=0, into=zone), pytest.raises(StreamingQueryException):
             run_flow(spark, ENERGY, files, lake, database)
     run_flow(spark, ENERGY, files, lake, database)
+    for counted in data_files(lake.raw_zone) + data_files(lake.stream("energy")):
+        counted.write_text("made-up damage\nin a file\nthat must not be opened again")
     add_document(tmp_path / "in", "b.json", 4)
     flow = run_flow(spark, ENERGY, files, lake, database)
 
@@ -132,16 +176,17 @@ def test_the_command_line_keeps_demand_tables_current(spark, tmp_path, lake, run
     reading = '{"tipo": "Real:A", "valor": "2.5", "timestamp_origen": "2026-01-01"}'
     rows = [(n, "Real:A", utc(f"2026-01-0{n}T12:00"), reading) for n in (1, 2)]
     rows.append((3, "Real:A", utc("2026-01-02T12:00"), "{"))
+    rows.append((4, "Real:A", utc("2026-01-01T12:00"), f"[{reading}]"))
     write_part(arrow_rows(rows, MESSAGE_SCHEMA), Path(lake.stream("energy")), "messages")
     on_lake = ["--lake", lake.root]
 
     run("deliver", "energy", *on_lake)
-    assert "|bad_json|1|" in run("replay", "energy", *on_lake)
-    assert "|2026-01-01|Real:A|1|2.5|NULL|inserted|" in run("refresh", "2026-01-01", *on_lake)
-    assert "|2026-01-01|Real:A|2|5.0|NULL|updated|" in run("refresh", "2026-01-02", *on_lake)
+    assert "|bad_json|2|" in run("replay", "energy", *on_lake)
+    assert "|2026-01-01|Real:A|2|5.0|NULL|inserted|" in run("refresh", *on_lake)
+    assert "|recovered|1|" in run("replay", "energy", "--lenient", *on_lake)
+    assert "|2026-01-01|Real:A|3|7.5|NULL|updated|" in run("refresh", *on_lake)
+    assert run("refresh", *on_lake) == ""
     assert "|2026-01-01|Real:A|2|5.0|NULL|" in run("live", "energy_daily", *on_lake)
-    with pytest.raises(SystemExit, match="not over"):
-        run("refresh", "9999-01-01", *on_lake)
 
 
 def test_the_command_line_runs_a_games_lake(spark, tmp_path, lake, run):
@@ -166,7 +211,8 @@ def test_the_command_line_runs_a_games_lake(spark, tmp_path, lake, run):
     crawled = ["--database", scratch_database(spark)]
     assert "|games|price|double|false|" in run("crawl", *on_lake, *crawled)
     output = str(tmp_path / "years")
-    run("rollup", "games_by_year", *crawled, "--table", "games", "--output-path", output)
+    spark.sql(f"DROP DATABASE {crawled[1]} CASCADE")
+    run("rollup", "games_by_year", *on_lake, *crawled, "--table", "games", "--output-path", output)
     years = spark.read.parquet(output).select("release_year", "avg_price")
     assert_same_rows(years, [(2024, 10.0), (2025, 20.0)])
 

@@ -6,12 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tarnflow.functions import encoding, folders, numbers, payloads, text, times
-from tarnflow.games.files import routing_key
+from tarnflow.functions import encoding, folders, json_text, numbers, payloads, text, times
+from tarnflow.games.files import records_to_messages, routing_key
 from tarnflow.games.market import parse_release_date
 from tarnflow.games.messages import check_games
 from tarnflow.games.tiers import POPULARITY_TIERS, PRICE_TIERS
-from tests.awkward_tables import NAN, NOT_OBJECTS
+from tests.awkward_tables import INF, NAN, NOT_OBJECTS
 from tests.support import assert_same_rows, frame, tuples, utc
 
 
@@ -39,8 +39,10 @@ def test_an_edit_keeps_the_spelling_of_other_values(check):
         "{}": '{"n":1}',
         ' { "p": 1.0, "y": 2020, "big": 1e999 } ': '{"n":1, "p": 1.0, "big": 1e999 } ',
         '{"s": "\\"y\\": 1,", "y": "a,}", "z": -0.0}': '{"n":1,"s": "\\"y\\": 1,", "z": -0.0}',
+        '{"p": 10.0, "big": 1e400, "y": 1}': '{"n":1,"p": 10.0, "big": 1e400}',
+        '{"o": [{"e": 1E2}, "]"], "y": {}, "l": 0.10}': '{"n":1,"o": [{"e": 1E2}, "]"], "l": 0.10}',
     }
-    check(lambda x: payloads.edit_object(x, {"n": F.lit(1)}, ["y"]), cases)
+    check(lambda x: json_text.edit_object(x, {"n": F.lit(1)}, ["y"]), cases)
 
 
 def test_an_edit_touches_top_level_fields_only(spark):
@@ -52,7 +54,7 @@ def test_an_edit_touches_top_level_fields_only(spark):
         '{"\\u0079": 1, "a\\"y": 2, "b": 3}',
     ]
     edited = frame(spark, [(line,) for line in lines], "x string").select(
-        "x", payloads.edit_object(F.col("x"), {"n": F.lit(1)}, ["y"])
+        "x", json_text.edit_object(F.col("x"), {"n": F.lit(1)}, ["y"])
     )
     for before, after in tuples(edited):
         expected = {name: value for name, value in json.loads(before).items() if name != "y"}
@@ -60,6 +62,44 @@ def test_an_edit_touches_top_level_fields_only(spark):
         assert len(json.loads(after, object_pairs_hook=list)) == len(json.loads(after))
 
 
+def test_a_field_that_is_set_aside_gets_an_unused_name(check):
+    cases = {
+        '{"n": null}': '{"n":1,"old_n": null}',
+        '{"old_n": 1.0, "\\u006e": [2]}': '{"n":1,"old_n": 1.0,"old_n_": [2]}',
+        '{"x": {"n": 5}}': '{"n":1,"x": {"n": 5}}',
+    }
+    check(lambda x: json_text.edit_object(x, {"n": F.lit(1)}, set_aside="old_"), cases)
+
+
+def test_numbers_as_text_do_not_pass_through_a_double(check):
+    written = ["12345678901234567890123", "2023", "2023.0", "0.1234567890123456789", "12345678.5"]
+    cases = {f'{{"a": {number}}}': number for number in written}
+    check(lambda x: payloads.as_text(payloads.parse_object(x)["a"]), cases)
+
+
+def test_what_is_too_long_for_the_parser_has_its_own_error_type(spark):
+    long_name, long_number = f'{{"{"k" * 60_000}": 1}}', f'{{"n": {"7" * 1_200}}}'
+    cases = [(long_name, "oversized_json"), (long_number, "oversized_json")]
+    cases += [(long_number[:-1], "bad_json"), (f'{{"n": "{"7" * 1_200}"}}', None)]
+    checked = check_games(frame(spark, [case[:1] for case in cases], "payload string"))
+    assert_same_rows(checked.select("payload", "error_type"), cases)
+
+
+def test_nested_repeated_names_are_valid_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    checked = check_games(frame(plain, [('{"x": {"a": 1, "a": 2}, "price": 5}',)], "payload string"))
+    assert tuples(checked.select("error_type", "price")) == [(None, 5.0)]
+
+
+def test_a_price_beyond_the_doubles_is_published_as_a_number(spark):
+    records = frame(spark, [(1, 1, "1e999"), (1, 2, "-1e999")], "source_id int, row_no int, price string")
+    messages = records_to_messages(records)
+    prices = [json.loads(payload)["price"] for (payload,) in tuples(messages.select("payload"))]
+    assert sorted(prices) == [-INF, INF]
+    assert_same_rows(check_games(messages).select("error_type", "price"), [(None, p) for p in prices])
+
+
 def test_numbers_in_text(check):
     refused = dict.fromkeys(["", " ", "1d", "0x10", "inf", "Infinity", "1_0", "9,99", "1\n", None])
     check(numbers.parse_decimal, {" -1.5e2 ": -150.0, "5.": 5.0, "NaN": None} | refused)

@@ -10,7 +10,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tarnflow.catalog.lake_tables import register_raw_export, scratch_database
+from tarnflow.catalog.analyst_sql import run_sql
+from tarnflow.catalog.lake_tables import register_raw_export, register_rollups, scratch_database
 from tarnflow.energy import readings, refresh
 from tarnflow.energy.feed import ENERGY
 from tarnflow.expected_sql import expected_sql
@@ -21,14 +22,15 @@ from tarnflow.games.rollups import BY_GENRE
 from tarnflow.plans import queries
 from tarnflow.plans.compaction import CompactionError, archived_lines, compact
 from tarnflow.plans.replay import quarantined_failures, replay
-from tarnflow.plans.rollups import run_rollup
+from tarnflow.plans.rollups import run_feed_rollups, run_rollup
 from tarnflow.sinks.quarantine import read_quarantine
 from tarnflow.sinks.versioned import read_snapshot
 from tarnflow.sources.messages import MESSAGE_SCHEMA
 from tarnflow.sources.raw_zone import read_raw
-from tarnflow.sources.tables import read_table
+from tarnflow.sources.tables import SCHEMAS, read_table
 from tarnflow.streaming.delivery import land
 from tests.support import (
+    arrow_rows,
     assert_matches_sql,
     assert_same_rows,
     data_files,
@@ -39,6 +41,7 @@ from tests.support import (
     table_rows,
     tuples,
     utc,
+    write_part,
 )
 
 OBJECTS = "object_id bigint, object_path string, body string"
@@ -53,6 +56,19 @@ def test_a_rollup_rerun_leaves_no_duplicates(spark, awkward_dir, tmp_path):
     assert len(data_files(tmp_path)) == len(list(tmp_path.glob("genre=*"))) == run.rows_written
 
 
+def test_a_year_that_has_left_the_input_leaves_the_rollup_and_the_catalog(spark, tmp_path, lake):
+    database = scratch_database(spark)
+    for year in ("2023.0", "2023"):
+        games = arrow_rows([{"release_year": year, "genres": year}], SCHEMAS["raw_games"])
+        register_raw_export(spark, database, GAMES, write_part(games, tmp_path / year, "raw_games"))
+        runs = run_feed_rollups(spark, GAMES, database, lake)
+        register_rollups(spark, database, GAMES, lake)
+    for run in runs:
+        assert [row[:2] for row in tuples(run.read(spark))] == [("2023", 1)]
+    partitions = run_sql(spark, database, "SHOW PARTITIONS games_by_year")
+    assert tuples(partitions) == [("release_year", "2023")]
+
+
 @pytest.mark.parametrize("query", [queries.energy_monthly, queries.games_by_genre])
 def test_rollups_come_in_report_order(spark, awkward_dir, query):
     expected = tuples(run_duckdb(awkward_dir, expected_sql(query.__name__)))
@@ -84,7 +100,7 @@ def test_a_lenient_replay_recovers_what_a_delivery_rejected(spark, lake):
         mended = F.regexp_replace("payload", '"Free"', "0")
         return GAMES.transform(messages.withColumn("payload", mended))
 
-    replay(quarantined_failures(spark, lake), replace(GAMES, transform=lenient), lake)
+    replay(quarantined_failures(spark, lake, GAMES), replace(GAMES, transform=lenient), lake)
     landed = read_raw(spark, GAMES, lake).select("record_id", "release_year", "price_category")
     assert tuples(landed) == [(7, "2024", "Free")]
 
@@ -100,6 +116,8 @@ def test_a_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_pat
     path = str(tmp_path)
     refresh.apply_load(frame(spark, first, schema), path, "first")
     untouched = data_files(tmp_path / "fecha=2026-01-01")
+    content = untouched[0].read_bytes()
+    untouched[0].write_text("made-up damage in a day that must not be read")
     write = refresh.write_partitions
 
     def write_then_stop(*arguments):
@@ -110,6 +128,7 @@ def test_a_refresh_rewrites_only_touched_days_and_survives_a_stop(spark, tmp_pat
         refresh.apply_load(frame(spark, second, schema), path, "second")
     for rows, load in ((second, "second"), (second, "second"), (first, "first")):
         refresh.apply_load(frame(spark, rows, schema), path, load)
+    untouched[0].write_bytes(content)
 
     expected = [
         ("2026-01-01", "a", 1, 1.0, 0.1, "kept"),
@@ -160,7 +179,8 @@ def test_compaction_carries_every_line_over_also_across_a_stop(spark, awkward_di
         compact(objects, lake)
     report = compact(objects, lake)
 
-    bodies = {}
+    stored_as = read_snapshot(spark, lake.processed("compaction")).select("source_folder", "folder")
+    stored_as, bodies = dict(tuples(stored_as)), {}
     for row in table_rows(awkward_dir, "lake_objects"):
         zone, *folders, _ = row["object_path"].split("/")
         if zone == "raw" and len(folders) == 2 and folders[1].partition("=")[2]:
@@ -168,7 +188,7 @@ def test_compaction_carries_every_line_over_also_across_a_stop(spark, awkward_di
     expected = []
     for folder, texts in bodies.items():
         lines = sorted(line for text in texts for line in text.split("\n") if line)
-        assert sorted(stored_lines(Path(lake.root, folder))) == lines
+        assert sorted(stored_lines(Path(lake.root, stored_as.get(folder, folder)))) == lines
         if lines:
             size = sum(len(line.encode()) + 1 for line in lines)
             expected.append((folder, len(texts), len(lines), size, 1))

@@ -1,16 +1,18 @@
 """Writers under reruns and under failures that the tests cause on purpose."""
 
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tarnflow.sinks.partitioned import read_partitions, write_partitions
-from tarnflow.sinks.staging import append_lines
+from tarnflow.sinks.staging import append_lines, release_folders, stage_lines
 from tarnflow.sinks.versioned import KeyedTable, live_versions, write_snapshot
-from tarnflow.storage import materialize, shared_folder
+from tarnflow.storage import FileSystem, materialize, shared_folder
 from tests.support import assert_same_rows, data_files, failing_moves, frame, stored_lines
 
 KEYED = "k string, v int"
@@ -34,11 +36,11 @@ def test_every_partition_value_reads_back_exactly(spark, tmp_path):
     assert some_keys.count() == 3
 
 
-def test_a_rewrite_replaces_only_its_own_partitions(spark, tmp_path):
+def test_an_update_replaces_only_its_own_partitions(spark, tmp_path):
     (tmp_path / "_notes").write_text("kept")
     first, second = frame(spark, [("a", 1), ("b", 2)], KEYED), frame(spark, [("b", 3)], KEYED)
     write_partitions(first, str(tmp_path), "k")
-    write_partitions(second, str(tmp_path), "k")
+    write_partitions(second, str(tmp_path), "k", mode="update")
     write_partitions(second, str(tmp_path), "k", mode="append")
 
     stored = read_partitions(spark, str(tmp_path), "k", first.schema)
@@ -46,6 +48,28 @@ def test_a_rewrite_replaces_only_its_own_partitions(spark, tmp_path):
     assert (tmp_path / "_notes").read_text() == "kept"
 
 
+def test_an_overwrite_replaces_the_table_and_deletes_nothing(spark, tmp_path):
+    first, second = frame(spark, [("a", 1), ("b", 2)], KEYED), frame(spark, [("b", 3)], KEYED)
+    for rows in (first, second):
+        write_partitions(rows, str(tmp_path), "k")
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("k", "v"), [("b", 3)])
+    assert len(list(tmp_path.glob("_history/*/k=*/*.parquet"))) == 2
+
+
+def test_the_files_of_one_folder_are_moved_side_by_side(spark, tmp_path):
+    lines = frame(spark, [("t/k=1", str(n)) for n in range(4)], LINES).coalesce(1)
+    staged = stage_lines(lines, str(tmp_path / "staging"), maxRecordsPerFile=1)
+    move, all_under_way = FileSystem.move, Barrier(4, timeout=30)
+
+    def waiting_move(*arguments):
+        all_under_way.wait()
+        move(*arguments)
+
+    with mock.patch.object(FileSystem, "move", waiting_move):
+        release_folders(spark, staged, str(tmp_path / "root"))
+    assert sorted(stored_lines(tmp_path / "root")) == ["0", "1", "2", "3"]
+
+
 def test_an_append_lands_once_despite_failures_in_the_write_and_in_the_move(spark, tmp_path):
     lines = frame(spark, [(f"t/k={n % 4}", str(n)) for n in range(20)], LINES)
     root, staging = str(tmp_path / "root"), str(tmp_path / "staging")

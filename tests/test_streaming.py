@@ -105,12 +105,14 @@ def test_delivery_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, lake,
 
 def test_landed_game_lines_keep_everything_but_the_year(spark, tmp_path, lake):
     game = {"release_year": 2021, "price": 10.0, "name": None, "extra": {"deep": [1, None]}}
+    game["record_id"] = "the sender's own"
     payloads = json.dumps(game, indent=1), '{"price": "Free"}', "{"
     deliver(spark, GAMES, publish_payloads(tmp_path / "stream", *payloads), lake)
 
     (line,) = stored_lines(f"{lake.root}/raw/games/release_year=2021")
     assert json.loads(line) == {
         "record_id": 0,
+        "payload_record_id": "the sender's own",
         "price": 10.0,
         "name": None,
         "extra": {"deep": [1, None]},
