@@ -31,7 +31,7 @@ _STEPS_PER_BATCH = 100
 _STEP_ROWS = 2048
 _STEP_SIZE = 0.5
 _MOMENTUM = 0.9
-_WEIGHT_DECAY = 2e-4
+_LEAST_DECAY = 2e-4
 _SCORE_BINS = 200
 
 Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -130,8 +130,14 @@ class QualityModel:
 
 
 def stored_styles(docs: DataFrame) -> DataFrame:
-    """The `doc_id` and `style` of every document, computed once for all passes."""
-    return materialize(docs.select("doc_id", style("text").alias("style")), "styles")
+    """The `doc_id` and `style` of every document, computed once for all passes.
+
+    They are stored in shuffled order. The prior then holds in every task and batch, even if the
+    corpus keeps its bad texts together.
+    """
+    draw = F.xxhash64("doc_id", "style")
+    styles = docs.select("doc_id", style("text").alias("style"))
+    return materialize(styles.repartition(draw).sortWithinPartitions(draw), "styles")
 
 
 def fit_quality(
@@ -185,6 +191,9 @@ def _descend(
     weights: np.ndarray,
     gradient: Gradient,
 ) -> np.ndarray:
+    """Weights decay faster the fewer trusted texts there are, since these are learned by heart."""
+    decay = _LEAST_DECAY + 0.5 / len(positives)
+
     def descend_locally(
         batches: Iterator[pa.RecordBatch], start: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
@@ -197,15 +206,16 @@ def _descend(
             mixed = steps_of(_as_matrix(batch["style"]))
             for step in range(max(_STEPS_PER_BATCH, len(mixed))):
                 slope = gradient(own, good[step % len(good)], mixed[step % len(mixed)])
-                velocity = _MOMENTUM * velocity - _STEP_SIZE * (slope + _WEIGHT_DECAY * own)
+                velocity = _MOMENTUM * velocity - _STEP_SIZE * (slope + decay * own)
                 own = own + velocity
             n_rows += len(batch)
         yield pa.record_batch({"n_rows": [n_rows], "weights": [own.tolist()]})
 
     for _ in range(_PASSES):
+        one_pass = partial(descend_locally, start=weights)
         averaged = (
             unlabelled.select("style")
-            .mapInArrow(partial(descend_locally, start=weights), "n_rows long, weights array<double>")
+            .mapInArrow(one_pass, "n_rows long, weights array<double>")
             .select("n_rows", F.posexplode("weights"))
             .groupBy("pos")
             .agg(F.sum(F.col("col") * F.col("n_rows")) / F.sum("n_rows"))
