@@ -84,7 +84,8 @@ def read_vocabulary(path: str) -> Vocabulary:
     flags = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in spec["added_tokens"]:
         flags += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
-    flags += [s != _ONE_SPACE and s["type"] not in (*_UNICODE_FORMS, "Lowercase") for s in normalizers]
+    known_steps = (*_UNICODE_FORMS, "Lowercase")
+    flags += [step != _ONE_SPACE and step["type"] not in known_steps for step in normalizers]
     flags += [model["type"] != "BPE", spec["decoder"] and spec["decoder"]["type"] != "ByteLevel"]
     if any(flags):
         raise ValueError(f"{path} is no plain byte-level BPE")
@@ -127,8 +128,10 @@ class Encoder:
         ends = [0]
         for text in texts:
             for place, section in enumerate(self._special.split(text)):
-                normal = None if place % 2 else self._normalize(section)
-                words += [section] if normal is None else self._word.findall(normal, concurrent=False)
+                if place % 2:
+                    words.append(section)
+                else:
+                    words += self._word.findall(self._normalize(section), concurrent=False)
             ends.append(len(words))
         coded = pa.array(words, pa.string()).dictionary_encode()
         tokens = self._encode_words(coded.dictionary).take(coded.indices)

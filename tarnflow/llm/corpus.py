@@ -6,15 +6,9 @@ from pyspark.sql import functions as F
 from tarnflow.llm.words import whole_text
 from tarnflow.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables `documents`, `labels`, `pages` and `embeddings`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -59,8 +59,9 @@ def near_duplicate_groups(
     led = with_group_totals(labelled, ["component"], "node", minima={"leader": F.col("first")})
     leaders = materialize(led.select("digest", "leader", "uses"), "leaders")
     leader = F.coalesce("leader", document)
-    with_words = look_up(sketches.where("n_shingles > 0"), leaders, "digest", "doc_id", "inner", 128)
-    return with_words.unionByName(sketches.where("n_shingles = 0"), allowMissingColumns=True).select(
+    has_words = F.col("n_shingles") > 0
+    grouped = look_up(sketches.where(has_words), leaders, "digest", "doc_id", entry_bytes=128)
+    return grouped.unionByName(sketches.where(~has_words), allowMissingColumns=True).select(
         "doc_id",
         "text_key",
         "n_shingles",

@@ -34,7 +34,8 @@ _STRETCH = re.compile(r"(.)\1{2,}")
 def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Each word in bare lower-case letters, and whether it was disguised, as `1d1ot` is."""
     trimmed = pc.utf8_trim(pc.utf8_lower(words), _EDGE_MARKS)
-    odd = pc.or_(pc.invert(pc.utf8_is_alpha(trimmed)), pc.match_substring_regex(trimmed, _STRETCHED))
+    stretched = pc.match_substring_regex(trimmed, _STRETCHED)
+    odd = pc.or_(pc.invert(pc.utf8_is_alpha(trimmed)), stretched)
     disguised = pc.and_(odd, pc.utf8_is_lower(trimmed))
     mended = [
         _STRETCH.sub(r"\1", _NOT_A_LETTER.sub("", word.translate(_LOOKALIKES)))

@@ -66,7 +66,8 @@ class Merges:
             for beside in (at - 1, at):
                 row = np.flatnonzero((beside >= 0) & (beside < width - 2))
                 left = beside[row]
-                ranks[row, left] = self._ranks(parts[bounds[row, left]], parts[bounds[row, left + 1]])
+                pair = parts[bounds[row, left]], parts[bounds[row, left + 1]]
+                ranks[row, left] = self._ranks(*pair)
 
     def _merge_long(self, word: list[int]) -> list[int]:
         """The same merges in O(n log n) steps. A position where no part begins any more is -1."""

@@ -88,7 +88,7 @@ def banded_sketch(text: Column | str, width: int, n_bands: int) -> Column:
                 digests.append(xxhash.xxh3_128_digest(shingles))
                 bands = hasher.signature(shingles).reshape(factors.shape) + 1
                 buckets[row] = (bands * factors).sum(axis=1)
-            fields = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), as_lists(buckets)]
+            fields = pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), as_lists(buckets)
             yield pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "buckets"])
 
     return minhash_bands(whole_text(text))

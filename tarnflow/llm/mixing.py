@@ -115,10 +115,11 @@ def _with_decision(
     ).withColumn("mass", (F.col("size") * F.col("n_rows")).cast("double"))
 
     usable = F.when(F.col("weight").between(0, 1e300), F.col("weight").cast("double"))
+    by_source = weights.groupBy(_source_key()).agg(F.max(usable).alias("weight"))
     sources = materialize(
         entries.groupBy("source_key")
         .agg(F.sum("mass").cast("long").alias("source_size"), F.count("*").alias("uses"))
-        .join(weights.groupBy(_source_key()).agg(F.max(usable).alias("weight")), "source_key", "left")
+        .join(by_source, "source_key", "left")
         .fillna(0.0, "weight"),
         "sources",
     )

@@ -130,7 +130,7 @@ class ArticleReader:
         return own in later and all(4 * _prose(e) < _prose(own) for e in later[: later.index(own)])
 
     def _article_slots(self, core: Element) -> Iterator[Element]:
-        """All in the core or the `article` around it; failing a title there, the nearest one too."""
+        """All in the core or the `article` around it, and the nearest title if that has none."""
         path = self._paths[core]
         whole = next((e for e in reversed(path) if tag_of(e.key) == "article"), core)
         yield from self._slots_in(whole, path, paragraphs_only=whole is self.wrapper)

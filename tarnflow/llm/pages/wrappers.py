@@ -67,7 +67,7 @@ class Group:
     optional: bool = False
 
     def __str__(self) -> str:
-        body = "".join(f"({member})?" if member.optional else str(member) for member in self.members)
+        body = "".join(f"({part})?" if part.optional else str(part) for part in self.members)
         mark = ("", "?", "+", "*")[2 * self.repeated + self.optional]
         return f"({body}){mark}" if mark else body
 
@@ -144,7 +144,7 @@ def align(one: Element, other: Element) -> Element:
 
 
 def _aligned_groups(left: list[Group], right: list[Group]) -> Iterator[Group]:
-    """Walk both sequences, and fold the shortest stretches that have all their keys to themselves."""
+    """Walk both sequences, and fold the shortest stretches that share keys with no others."""
 
     def reaches(groups: list[Group], others: list[Group]) -> list[int]:
         ends = {member.key: at + 1 for at, other in enumerate(others) for member in other.members}
@@ -163,7 +163,10 @@ def _aligned_groups(left: list[Group], right: list[Group]) -> Iterator[Group]:
             ends, wider = None, (i + 1, j + 1)
             while ends != wider:
                 ends = wider
-                wider = max(ends[0], *into_left[j : ends[1]]), max(ends[1], *into_right[i : ends[0]])
+                wider = (
+                    max(ends[0], *into_left[j : ends[1]]),
+                    max(ends[1], *into_right[i : ends[0]]),
+                )
             yield _fold_sides(left[i : ends[0]], right[j : ends[1]])
             i, j = ends
 

@@ -66,7 +66,8 @@ class SlotMapStore:
         slots = F.posexplode(slot_map.shard_list()).alias("virtual_slot", "shard")
         spread = F.col("virtual_slot").isin(sorted(slot_map.spread))
         table = self.spark.range(1, numPartitions=1).select(slots)
-        table.withColumns({"spread": spread, "n_shards": F.lit(slot_map.n_shards)}).write.parquet(path)
+        table = table.withColumns({"spread": spread, "n_shards": F.lit(slot_map.n_shards)})
+        table.write.parquet(path)
         FileSystem(self.spark, path).touch(f"{path}/_COMMITTED")
 
     def _path(self, version: int) -> str:
@@ -171,7 +172,9 @@ def assign_shards(
     return slotted.withColumn("shard", slot_map.shard_list()[F.col("virtual_slot")])
 
 
-def with_positions(assigned: DataFrame, group: str = "text", record_id: str = "doc_id") -> DataFrame:
+def with_positions(
+    assigned: DataFrame, group: str = "text", record_id: str = "doc_id"
+) -> DataFrame:
     """Add each record's `position` in its `shard`, gapless from 0, in a fixed shuffled order.
 
     A shard is numbered in many blocks, so it never passes through one task. Repeated rows get

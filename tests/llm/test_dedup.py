@@ -59,9 +59,9 @@ def test_signatures_come_from_two_permutations_and_estimate_the_similarity():
     assert (1 - 0.8**5) ** bands_needed(0.8) <= 1e-6 and bands_needed(1) == 1
 
 
-def test_groups_are_exact_when_crowds_are_split_among_small_blocks(spark):
+def test_groups_are_exact_when_crowds_are_split_among_small_blocks(shuffling):
     rows = hard_corpus()
-    groups = near_duplicate_groups(with_clashing(documents(spark, rows)), 85, block_places=8)
+    groups = near_duplicate_groups(with_clashing(documents(shuffling, rows)), 85, block_places=8)
     assert_same_rows(groups.select("doc_id", "n_shingles", "component_id"), brute_force(rows, 85))
 
 

@@ -5,20 +5,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tarnflow.llm.frames import BROADCAST_SETTING, look_up
+from tarnflow.llm.frames import look_up
 from tests.support import assert_same_rows, frame, plan_of, tuples
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_large_table_is_shuffled_and_its_hot_key_dealt_over_tasks(spark, how):
-    session = spark.newSession()
-    for name in (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
-        session.conf.set(name, "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
+def test_a_large_table_is_shuffled_and_its_hot_key_dealt_over_tasks(shuffling, how):
     keys = ["hot"] * 900 + [f"k{n}" for n in range(98)] + ["unknown", None]
-    rows = frame(session, [(key, n) for n, key in enumerate(keys)], "key string, n int")
+    rows = frame(shuffling, [(key, n) for n, key in enumerate(keys)], "key string, n int")
     entries = [(key, uses, key.upper()) for key, uses in Counter(keys[:-2]).items()]
-    table = frame(session, entries, "key string, uses bigint, value string")
+    table = frame(shuffling, entries, "key string, uses bigint, value string")
 
     joined = look_up(rows, table, "key", "n", how)
     assert_same_rows(joined, rows.join(table.drop("uses"), "key", how))

@@ -50,7 +50,7 @@ def test_pairing_keeps_the_total_and_every_expectation():
         *settled, last = settle_in_pairs(iter(entries))
         assert last["open"] and all(entry["held"] in (0, entry["mass"]) for entry in settled)
         assert sum(entry["held"] for entry in (*settled, last)) == pytest.approx(0.3 * sum(masses))
-        means.update({entry["id"]: entry["held"] / entry["mass"] / 4000 for entry in (*settled, last)})
+        means.update({one["id"]: one["held"] / one["mass"] / 4000 for one in (*settled, last)})
     assert list(means.values()) == pytest.approx([0.3] * 5, abs=0.025)
 
 

@@ -16,7 +16,7 @@ MENU = '<a href="/">Home</a> <a href="/news">All the news</a> <a href="/us">Abou
 # For each site: its page, one paragraph and one comment. Only the first names its parts.
 SITES = {
     "named": (
-        "<header><h1>The Site</h1><nav>{menu}</nav></header><div class='cookie-notice'>{other}</div>"
+        "<header><h1>The Site</h1><nav>{menu}</nav></header><div class=cookie-notice>{other}</div>"
         "<main><article><header><h1>{title}</h1><p class=byline>{other}</p></header>{body}"
         "<div class=adSlot>{other}</div><form><p>Sign up</p><input></form></article>"
         "<section id=comments>{comments}</section></main><aside><p>{other}</aside><footer>{other}",
@@ -98,7 +98,7 @@ def test_copies_of_one_article_do_not_pass_for_the_template():
     ("html", "article"),
     [
         ("<p>a &amp;lt; b&#233;\n\t c<b>d</b><br>e<P>f", "a &lt; bé cd e\n\nf"),
-        ('<script>"</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', "1 < 2"),
+        ('<script>"</p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', "1 < 2"),
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a\n\nb\n\nc\n\nd\n\ne"),
         ("<form><div class=has-sidebar><h1>a</h1><p>b<span hidden>no</span> c</form>", "a\n\nb c"),
         ("<nav>menu</nav><div class=ad>buy</div><footer>end</footer>", ""),
@@ -111,13 +111,13 @@ def test_a_page_without_a_wrapper_is_read_on_its_own(html, article):
     assert read_article(None, parse(html)) == article
 
 
-def test_hosts_are_learned_across_tasks_and_odd_rows_are_kept(spark):
+def test_hosts_are_learned_across_tasks_and_odd_rows_are_kept(shuffling):
     rows = [(f"https://{site}.test/{n}", *page(site, n)) for site in SITES for n in range(12)]
     rows += [(f"https://meaningless.test/{n}", *page("meaningless", n)) for n in range(100)]
     long = [prose(n, 20) for n in range(5000)]
     rows += [("http://long.test", "<article><p>" + "<p>".join(long), "\n\n".join(long))]
     rows += [(None, "<p>no address", "no address"), ("https://named.test", None, ""), ("", "", "")]
-    pages = frame(spark, rows, "url string, html string, article string").repartition(5)
+    pages = frame(shuffling, rows, "url string, html string, article string").repartition(5)
     extracted = extract_text(with_clashing(pages, "text", "host", "wrapper"))
     assert_same_rows(extracted.select("url", "text"), [(url, article) for url, _, article in rows])
     assert_clashing_kept(extracted)

@@ -71,4 +71,5 @@ def test_with_nothing_to_learn_from_texts_with_words_score_one_half(spark):
     nothing = documents(spark, [])
     model = fit_quality(nothing, stored_styles(nothing))
     assert model.score(nothing).isEmpty()
-    assert sorted(tuples(model.score(documents(spark, ODD_DOCS[2:4])).select("score"))) == [(0,), (0.5,)]
+    scored = model.score(documents(spark, ODD_DOCS[2:4]))
+    assert sorted(tuples(scored.select("score"))) == [(0,), (0.5,)]

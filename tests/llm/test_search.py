@@ -45,7 +45,8 @@ def test_huge_terms_are_scored_exactly_and_few_candidates_are_all_listed(spark,
 
 
 def test_blocks_whose_bound_is_too_low_are_never_scored():
-    terms = np.repeat(np.eye(16), 256, axis=0) * 50 + np.random.default_rng(0).integers(3, size=(4096, 16))
+    noise = np.random.default_rng(0).integers(3, size=(4096, 16))
+    terms = 50 * np.repeat(np.eye(16), 256, axis=0) + noise
     index = BlockIndex(np.arange(4096), terms)
     _, _, scores = index.search(np.array([-1]), terms[:1], 10)
     assert scores.tolist() == sorted(terms @ terms[0], reverse=True)[:10]

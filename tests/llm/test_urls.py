@@ -55,22 +55,24 @@ def test_the_ratio_is_that_of_two_smoothed_markov_models(spark):
     model = count_contexts(frame(spark, examples, "url string, accepted boolean"), order=3)
     asked = [good[0], bad[0], bad[0], "HTTP://🎲.test/win\n77", "", None]
     expected = [
-        (one, log_likelihood(good, one or "", 3) - log_likelihood(bad, one or "", 3)) for one in asked
+        (one, log_likelihood(good, one or "", 3) - log_likelihood(bad, one or "", 3))
+        for one in asked
     ]
     assert_same_rows(model.with_ratio(frame(spark, [(a,) for a in asked], "url string")), expected)
 
 
-def test_urls_without_a_rule_are_judged_by_their_likeness_to_those_with_one(spark):
+def test_urls_without_a_rule_are_judged_by_their_likeness_to_those_with_one(shuffling):
     rows = [(url("fine", "good.test", n), ALLOW) for n in range(150)]
     rows += [(url("spam", "bad.test", n), BLOCK) for n in range(150)]
     rows += [(url("spam", "good.test", 0), ALLOW)] + [(url("spam", "new.test", 1), BLOCK)] * 100
     rows += [(url("fine", "new.test", n), ALLOW) for n in range(20)]
     rows += [(None, None), ("", None), ("http://new.test/" + "free-jackpot/" * 5000, BLOCK)]
-    pages = with_clashing(frame(spark, rows, "url string, expected string"), "verdict", "score")
+    pages = with_clashing(frame(shuffling, rows, "url string, expected string"), "verdict", "score")
     judged = judge_urls(pages, RULES)
     outcomes = tuples(judged.select("expected", "verdict", "score"))
     assert len(outcomes) == len(rows)
-    assert all(expected in (None, verdict) and 0 <= score <= 1 for expected, verdict, score in outcomes)
+    for expected, verdict, score in outcomes:
+        assert expected in (None, verdict) and 0 <= score <= 1
     assert_clashing_kept(judged)
     assert "Python" not in plan_of(judged)
 
