@@ -118,7 +118,7 @@ def crawl_lake(spark: SparkSession, database: str, lake: Lake) -> DataFrame:
 def register_crawled(
     spark: SparkSession, database: str, lake: Lake, table: str | None = None
 ) -> None:
-    """Register what the last `crawl_lake` found, or only `table`, with all partitions there are now.
+    """Register what the last `crawl_lake` found, or only `table`, with all present partitions.
 
     No raw file is opened, so a new session is ready at once and needs no metastore.
     """
@@ -178,7 +178,8 @@ def _create_view(
         return f"_items[0].{quote_name(field_name)}"
 
     columns = {
-        row.column_name: typed_text(field(row.column_name), row.data_type) for row in fields.values()
+        row.column_name: typed_text(field(row.column_name), row.data_type)
+        for row in fields.values()
     }
     exact = {first: field(exact_column(first)) for first, *_ in twins.values()}
     for same in twins.values():

@@ -103,7 +103,8 @@ def partition_census(lines: DataFrame, filled_before: DataFrame) -> DataFrame:
     )
     known = filled_before.withColumn("is_new", F.lit(False))
     census = counts.join(known, FOLDER_COLUMNS, "left").fillna({"is_new": True})
-    return census.withColumn("partition_value", F.coalesce("exact", "partition_value")).drop("exact")
+    value = F.coalesce("exact", "partition_value")
+    return census.withColumn("partition_value", value).drop("exact")
 
 
 def _non_blank(lines: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def is_refused(value: Column) -> Column:
     # While it is staged, a reserved character is escaped twice and takes five bytes.
     unfit_size = ~(F.octet_length(value) + 4 * n_reserved).between(1, _MAX_LABEL_BYTES)
     # Readers take a name that ends in ._COPYING_ for an unfinished upload, and skip it.
-    return ~value.rlike(r"\A[\w-]{1,100}+\z") & (unfit_size | value.rlike(r"\p{Cntrl}|\._COPYING_\z"))
+    is_skipped = value.rlike(r"\p{Cntrl}|\._COPYING_\z")
+    return ~value.rlike(r"\A[\w-]{1,100}+\z") & (unfit_size | is_skipped)
 
 
 def _needs_stand_in(value: Column) -> Column:

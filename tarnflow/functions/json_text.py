@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -54,7 +54,7 @@ def members(line: Column) -> Column:
 
     return let(
         _tokens(F.substr(line, F.instr(line, "{"))),
-        lambda tokens: let(_outer_places(tokens, ",", "}"), lambda ends: between_ends(tokens, ends)),
+        lambda tokens: let(_outer_places(tokens, ",", "}"), partial(between_ends, tokens)),
     )
 
 

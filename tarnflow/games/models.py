@@ -66,7 +66,9 @@ def usual_prices(raw: DataFrame, year: str = NEW_YEAR) -> DataFrame:
     if labels.least == labels.most:
         usual = F.lit(math.exp(labels.mean) if labels.n else _FALLBACK_PRICE)
     else:
-        learner = LinearRegression(regParam=_RIDGE / labels.n, solver="l-bfgs", maxIter=30, tol=1e-4)
+        learner = LinearRegression(
+            regParam=_RIDGE / labels.n, solver="l-bfgs", maxIter=30, tol=1e-4
+        )
         examples = _fit_and_apply(learner, examples, labels.mean)
         usual = F.exp(F.least(F.greatest("prediction", F.lit(labels.least)), F.lit(labels.most)))
     new_games = examples.where(F.col("label").isNull())

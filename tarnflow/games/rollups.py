@@ -22,7 +22,8 @@ def _sums(count_type: str) -> list[Column]:
 
 def listing_subtotals(games: DataFrame) -> DataFrame:
     """Counts and sums per year and genre list, so that only these few rows need exploding."""
-    return games.groupBy("release_year", "genres").agg(*_sums(dict(games.dtypes)["recommendations"]))
+    count_type = dict(games.dtypes)["recommendations"]
+    return games.groupBy("release_year", "genres").agg(*_sums(count_type))
 
 
 def explode_genres(games: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def run_flow(
 
     def write_and_check(path: str) -> None:
         (own, stored), read = concurrently(
-            spark, partial(_store_tallies, tallies, path), partial(_store_subtotals, subtotals, path)
+            spark,
+            partial(_store_tallies, tallies, path),
+            partial(_store_subtotals, subtotals, path),
         )
         sent, landed, quarantined = own
         said = f"{sent} sent, {landed} landed, {quarantined} quarantined; {read} of {stored} read"
@@ -121,7 +123,8 @@ def _updated_books(
             known = known.where(F.col("zone") == zone)
             listing = read_folder(spark, folder, "binaryFile", _LISTING, ALL_BATCHES)
             present = listing.select(_file().alias("file"))
-            is_new[zone] = _file().isin([f for (f,) in present.join(known, "file", "anti").collect()])
+            unread = present.join(known, "file", "anti").collect()
+            is_new[zone] = _file().isin([row.file for row in unread])
             # A raw file that has gone takes its count with it, which the check then notices.
             tallies.append(known.join(present, "file", "semi") if zone == _RAW else known)
         by_file = records.where(is_new[zone]).groupBy(_file().alias("file"))
@@ -131,7 +134,8 @@ def _updated_books(
     subtotals = feed.subtotals(typed_raw_rows(spark, database, feed, is_new[_RAW]))
     if earlier:
         sums = [f.name for f in subtotals.schema if isinstance(f.dataType, NumericType)]
-        both = subtotals.union(read_folder(spark, f"{earlier}/subtotals", "parquet", subtotals.schema))
+        stored = read_folder(spark, f"{earlier}/subtotals", "parquet", subtotals.schema)
+        both = subtotals.unionByName(stored)
         subtotals = both.groupBy(both.drop(*sums).columns).agg(*(F.sum(n).alias(n) for n in sums))
     return reduce(DataFrame.unionByName, tallies), subtotals
 

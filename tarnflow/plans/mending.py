@@ -50,7 +50,7 @@ def unwrap_objects(messages: DataFrame) -> DataFrame:
 
 
 def mend_game_numbers(messages: DataFrame) -> DataFrame:
-    """Read a null or empty number as 0 and a price's comma as a point, and cut a count's fraction."""
+    """Read a null or empty number as 0 and a price's comma as a point; cut a count's fraction."""
 
     def price(text: Column) -> Column:
         return F.when(text.contains(","), parse_decimal(F.translate(text, ",", ".")))
@@ -66,4 +66,5 @@ def mend_game_numbers(messages: DataFrame) -> DataFrame:
         edited = F.when(number.isNotNull(), edit_object(on_one_line(payload), {name: number}))
         return with_column_once(rows, "payload", edited.otherwise(payload))
 
-    return mend(mend(with_fields(messages), "price", price), "recommendations", count).drop("fields")
+    priced = mend(with_fields(messages), "price", price)
+    return mend(priced, "recommendations", count).drop("fields")

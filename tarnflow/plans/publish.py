@@ -127,7 +127,8 @@ class _Publisher:
             F.count_if(sound).alias("sent"),
             F.count_if(~sound).alias("rejected"),
         )
-        noted = stage_once(spark, f"{staging}/taken", lambda to: per_file.write.parquet(f"{to}/rows"))
+        write = per_file.write.parquet
+        noted = stage_once(spark, f"{staging}/taken", lambda to: write(f"{to}/rows"))
         release_batch(spark, f"{noted}/rows", f"{self.progress}/taken", batch_no)
         totals = (F.zeroifnull(F.sum(name)) for name in ("sent", "rejected"))
         sent, rejected = self._taken(str(batch_no)).agg(*totals).first()

@@ -67,7 +67,7 @@ def games_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_ingest_resume(
     spark: SparkSession, data_dir: str, limit: int = INGEST_LIMIT
 ) -> DataFrame:
-    """Every catalogue record after a limited trial ingest and a full one, with the run that took it.
+    """Every catalogue record after a trial ingest and a full one, with the run that took it.
 
     The full run sends exactly the rest, so each record is in the stream or the error zone once.
     """

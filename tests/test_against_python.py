@@ -42,7 +42,8 @@ def test_limited_ingest_takes_the_first_records_as_written(spark, awkward_dir, l
 
 def test_a_full_ingest_goes_on_behind_a_limited_one(spark, awkward_dir):
     expected = []
-    for index, (*place, record) in enumerate(sorted(text_records(awkward_dir), key=lambda r: r[:2])):
+    in_order = sorted(text_records(awkward_dir), key=lambda row: row[:2])
+    for index, (*place, record) in enumerate(in_order):
         game, outcome = plain.normalized(record), ("rejected", None, None, None, None)
         if None not in game.values():
             key = game["genres"].partition(";")[0] if game["genres"] else "Unknown"

@@ -272,9 +272,10 @@ def test_the_rarest_of_over_a_thousand_tags_still_moves_a_price(spark):
     common = ";".join(f"common-{n}" for n in range(1_100))
     known = [("2024", common, 5.0 + n % 2) for n in range(12)] + [("2024", "", 5.0)] * 5
     known += [("2024", "rare", 80.0)] * 5
+    new = [("2025", "", 1.0), ("2025", "rare", 1.0)]
     rows = [
         {"appid": str(n), "release_year": year, "genres": genres, "price": price}
-        for n, (year, genres, price) in enumerate([("2025", "", 1.0), ("2025", "rare", 1.0), *known])
+        for n, (year, genres, price) in enumerate(new + known)
     ]
     prices = game_models.usual_prices(frame(spark, rows, SCHEMAS["raw_games"]))
     usual = dict(tuples(prices.select("appid", "predicted_price")))

@@ -88,16 +88,19 @@ def test_what_is_too_long_for_the_parser_has_its_own_error_type(spark):
 def test_nested_repeated_names_are_valid_in_any_session(spark):
     plain = spark.newSession()
     plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
-    checked = check_games(frame(plain, [('{"x": {"a": 1, "a": 2}, "price": 5}',)], "payload string"))
+    messages = frame(plain, [('{"x": {"a": 1, "a": 2}, "price": 5}',)], "payload string")
+    checked = check_games(messages)
     assert tuples(checked.select("error_type", "price")) == [(None, 5.0)]
 
 
 def test_a_price_beyond_the_doubles_is_published_as_a_number(spark):
-    records = frame(spark, [(1, 1, "1e999"), (1, 2, "-1e999")], "source_id int, row_no int, price string")
+    rows = [(1, 1, "1e999"), (1, 2, "-1e999")]
+    records = frame(spark, rows, "source_id int, row_no int, price string")
     messages = records_to_messages(records)
     prices = [json.loads(payload)["price"] for (payload,) in tuples(messages.select("payload"))]
     assert sorted(prices) == [-INF, INF]
-    assert_same_rows(check_games(messages).select("error_type", "price"), [(None, p) for p in prices])
+    checked = check_games(messages).select("error_type", "price")
+    assert_same_rows(checked, [(None, price) for price in prices])
 
 
 def test_numbers_in_text(check):

@@ -204,7 +204,7 @@ def test_nearest_sets_among_hundreds_of_tags_can_be_widened_to_exact(spark):
     generator = random.Random(11)
     tags, weights = [f"t{n}" for n in range(400)], [1 / (n + 3) for n in range(400)]
     sets = [set(generator.choices(tags, weights, k=8)) for _ in range(250)]
-    rows = frame(spark, [(n, sorted(s)) for n, s in enumerate(sets)], "id int, members array<string>")
+    rows = frame(spark, [*enumerate(map(sorted, sets))], "id int, members array<string>")
     best = sum(sum(sorted(len(a & b) / len(a | b) for b in sets if b is not a)[-5:]) for a in sets)
     usual, widest = (
         nearest_sets(rows, 5, per_subset=n).agg(F.sum("similarity")).first()[0] for n in (0, 250)

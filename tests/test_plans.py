@@ -29,7 +29,7 @@ from tests.support import arrow_rows, plan_of, tuples
     ],
     ids=["years", "genres", "days"],
 )
-def test_a_rollup_reads_only_its_columns_and_shuffles_once(spark, sample_dir, feed, rollup, columns):
+def test_a_rollup_reads_its_own_columns_and_shuffles_once(spark, sample_dir, feed, rollup, columns):
     database = scratch_database(spark)
     register_raw_export(spark, database, feed, sample_dir)
     with mock.patch.object(rollups, "write_rollups") as write:
@@ -47,7 +47,8 @@ def test_routing_messages_shuffles_nothing(spark, sample_dir, feed):
 
 
 def test_a_replay_filters_the_landed_ids_before_it_shuffles_them(spark, sample_dir):
-    failures, landed = (read_table(spark, sample_dir, t) for t in ("failed_records", "raw_readings"))
+    failures = read_table(spark, sample_dir, "failed_records")
+    landed = read_table(spark, sample_dir, "raw_readings")
     lines = plan_of(assess_failures(failures, landed, ENERGY).select("status")).splitlines()
     join = next(n for n, line in enumerate(lines) if re.search("BroadcastHashJoin.*LeftSemi", line))
     scan = next(n for n in range(join, len(lines)) if "FileScan" in lines[n])

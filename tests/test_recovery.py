@@ -47,7 +47,8 @@ def unwrapped(payload):
 
 
 def with_mended_numbers(game):
-    game = game | {name: 0 for name in ("price", "recommendations") if game.get(name, 0) in (None, "")}
+    blank = [name for name in ("price", "recommendations") if game.get(name, 0) in (None, "")]
+    game = game | dict.fromkeys(blank, 0)
     if isinstance(price := game.get("price"), str):
         game["price"] = price.replace(",", ".")
     if isinstance(count := game.get("recommendations"), str):
