@@ -74,7 +74,7 @@ def _word_pattern(spec: dict) -> str:
 
 
 def read_vocabulary(path: str) -> Vocabulary:
-    """The byte-level BPE in a `tokenizer.json` file, which only the driver needs to reach.
+    """The byte-level BPE in a `tokenizer.json` file, which the executors need not reach.
 
     Raises:
         ValueError: if the file asks for anything that would not be reproduced exactly.

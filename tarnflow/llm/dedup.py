@@ -24,7 +24,7 @@ def near_duplicate_groups(
 
     Two documents are linked if their sets of `width`-word shingles have a Jaccard similarity of
     `percent` or more, and a group is all that links can reach. Every link is confirmed on the
-    full sets of 64-bit shingle hashes; one at the very threshold is missed once in a million.
+    full sets of 64-bit shingle hashes; about one in a million at the very threshold is missed.
 
     Null texts and texts without words are linked with nothing. A null id comes after all others,
     and repeated rows get the same result. Columns beside `doc_id` and `text` are ignored.

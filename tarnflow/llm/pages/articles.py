@@ -6,17 +6,21 @@ and long comments is still read right. The article is the core with its title an
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from tarnflow.llm.pages.markup import FURNITURE, FURNITURE_TAGS, LISTS, PROSE, TEXT, tag_of
 from tarnflow.llm.pages.wrappers import Bindings, Element
 
 # A slot with more than this share of its text in links is a menu, unless it is a title.
 _MENU_LINKS = 0.7
+# What sites that keep h1 for their own name commonly call the heading of an article.
+_TITLE_NAMES = ("entry-title", "post-title", "article-title", "headline")
 _LIST_WEIGHT = 0.25
 _TITLE_BONUS = 4
 _TAG_BONUS = 4
-# A page that has only containers this much weaker than its host's best one has no article.
+# Bare text of less than this share of a usual page is never taken for the article.
 _WEAKEST_CORE = 0.02
+_SMALLEST_FRAME = 0.1
 
 Path = tuple[Element, ...]
 
@@ -40,10 +44,21 @@ def _stands_together(element: Element, parent: Element) -> bool:
 
 
 def _is_record(element: Element, parent: Element) -> bool:
-    """One of a list of structured boxes without subheadings, as comments and teasers are."""
-    tags = {tag_of(child.key) for child in element.children}
-    is_box = tag_of(element.key) in ("div", "article") and len(element.children) > 1
-    return is_box and element.uses > parent.uses and not tags & {"h2", "h3"}
+    """One of a list of boxes without subheadings, as comments and teasers are."""
+    tags = [tag_of(child.key) for child in element.children]
+    is_box = tag_of(element.key) in ("div", "article") and (len(tags) > 1 or tags == [TEXT])
+    is_listed = element.uses > parent.uses and tag_of(parent.key) not in PROSE
+    return is_box and is_listed and not {"h2", "h3"} & {*tags}
+
+
+def _is_title(element: Element) -> bool:
+    tag, _, names = element.key.partition(" ")
+    return tag == "h1" or tag == "h2" and names in _TITLE_NAMES
+
+
+def _always_has_paragraphs(element: Element) -> bool:
+    required = (part for group in element.groups if not group.optional for part in group.members)
+    return any(tag_of(part.key) == "p" for part in required)
 
 
 class ArticleReader:
@@ -51,27 +66,33 @@ class ArticleReader:
 
     def __init__(self, wrapper: Element):
         self.wrapper = wrapper
-        self._all_prose = _prose(wrapper)
+        self._page_prose = _prose(wrapper) / max(wrapper.uses, 1)
         self._paths = {path[-1]: path for path in self._paths_below((wrapper,))}
-        self._titles = [e for e in self._paths if tag_of(e.key) == "h1" and self._varies(e)]
-        self._scores = {
-            element: self._score(path)
+        self._titles = [e for e in self._paths if _is_title(e) and self._varies(e)]
+        mean_text = {
+            element: self._paragraph_text(element) / max(element.uses, 1)
             for element, path in self._paths.items()
             if len(path) == 1 or not _is_paragraph(element, path[-2])
         }
-        weakest = _WEAKEST_CORE * max(self._scores.values())
-        self._scores = {core: score for core, score in self._scores.items() if score > weakest}
+        weakest = _WEAKEST_CORE * min(self._page_prose, max(mean_text.values()))
+        self._scores = {
+            core: text * self._bonus(self._paths[core])
+            for core, text in mean_text.items()
+            if text > (0 if any(tag_of(c.key) in PROSE for c in core.children) else weakest)
+        }
         self._slots: dict[Element, set[Element]] = {}
 
     def read(self, bindings: Bindings) -> str:
-        cores = [element for element, _ in bindings if element in self._scores]
-        if not cores:
-            return ""
-        core = max(cores, key=self._scores.__getitem__)
-        if core not in self._slots:
-            self._slots[core] = set(self._article_slots(core))
-        slots = self._slots[core]
-        return "\n\n".join([node.text for element, node in bindings if element in slots])
+        """The text around the best core that the page has; every page has a body, filled or not."""
+        cores = dict.fromkeys(element for element, _ in bindings if element in self._scores)
+        for core in sorted(cores, key=self._scores.__getitem__, reverse=True):
+            if core not in self._slots:
+                self._slots[core] = set(self._article_slots(core))
+            slots = self._slots[core]
+            blocks = [node.text for element, node in bindings if element in slots]
+            if blocks or core is not self.wrapper:
+                return "\n\n".join(blocks)
+        return ""
 
     def _paths_below(self, path: Path) -> Iterator[Path]:
         """The way to each element that is not inside furniture."""
@@ -88,8 +109,10 @@ class ArticleReader:
         if tag == "header":
             in_article = any(tag_of(above.key) in ("article", "main") for above in ancestors)
             return not (in_article and inside & {"h1", "h2"})
-        # A form, or a box called "with-sidebar", may be the frame around the whole page.
-        is_frame = inside & {"h1", "main"} and 2 * _prose(element) > self._all_prose
+        # A form, or a box called "sidebar-left", may be the frame around the whole page.
+        marks = {"h1", "main", "article"} if tag == "form" else {"h1", "main"}
+        is_large = _prose(element) > _SMALLEST_FRAME * self._page_prose * element.uses
+        is_frame = inside & marks and "p" in inside and is_large
         return tag in FURNITURE_TAGS or not is_frame
 
     @staticmethod
@@ -106,16 +129,11 @@ class ArticleReader:
         weight = _LIST_WEIGHT if tag_of(element.key) in LISTS else 1
         return weight * sum(map(self._paragraph_text, inner))
 
-    def _score(self, path: Path) -> float:
-        """The mean text of one such container, raised if it is marked as the place of articles."""
-        core = path[-1]
-        score = self._paragraph_text(core) / max(core.uses, 1)
-        if any(self._follows_title(path, self._paths[title]) for title in self._titles):
-            score *= _TITLE_BONUS
-        for tag in ("article", "main"):
-            if any(tag_of(e.key) == tag and e.uses <= self.wrapper.uses for e in path):
-                score *= _TAG_BONUS
-        return score
+    def _bonus(self, path: Path) -> int:
+        """How many times a container's text counts, for being marked as the place of articles."""
+        titled = any(self._follows_title(path, self._paths[title]) for title in self._titles)
+        single = {tag_of(inner.key) for outer, inner in pairwise(path) if inner.uses <= outer.uses}
+        return _TITLE_BONUS**titled * _TAG_BONUS ** len(single & {"article", "main"})
 
     def _follows_title(self, path: Path, title: Path) -> bool:
         """Whether `path` leads to the title's own box, or to the first large one after it."""
@@ -139,15 +157,20 @@ class ArticleReader:
             title = max(titles, key=lambda title: len(set(title) & set(path)))
             box = title[-1] if title[-2] is self.wrapper else title[-2]
             yield from self._slots_in(box, path, paragraphs_only=True)
+            if box is path[-2]:
+                # An advert may have cut the text under a title into several boxes.
+                for part in filter(_always_has_paragraphs, self._children(box)):
+                    if not _is_record(part, box):
+                        yield from self._slots_in(part, path, paragraphs_only=True)
 
     def _slots_in(self, element: Element, core: Path, paragraphs_only: bool) -> Iterator[Element]:
-        is_title = tag_of(element.key) == "h1"
         for child in self._children(element):
+            is_paragraph = _is_paragraph(child, element)
+            belongs = child in core or is_paragraph and element in core
             if child.key == TEXT:
                 is_menu = child.linked > _MENU_LINKS * child.chars
-                if is_title or not (child.is_constant or is_menu):
+                if _is_title(element) or not (child.is_constant or is_menu):
                     yield child
-            elif _is_paragraph(child, element) or not (
-                paragraphs_only or _is_record(child, element) and child not in core
-            ):
-                yield from self._slots_in(child, core, paragraphs_only=False)
+            elif belongs or not _is_record(child, element):
+                if is_paragraph or not paragraphs_only:
+                    yield from self._slots_in(child, core, paragraphs_only=False)

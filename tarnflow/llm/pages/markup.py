@@ -35,10 +35,11 @@ _IMPLIED_ENDS = {
 }
 # Words in a class, id or role that sites commonly give to what is not their content.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies footer masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies share
-    sharing sidebar social sponsor sponsored subscribe toolbar topbar""".split()
+    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs byline
+    comment comments complementary consent contentinfo cookie cookies copyright discussion footer
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply responses share sharing sidebar social sponsor sponsored subscribe
+    toolbar topbar""".split()
 )
 # Elements below this depth still end a block, but are not nested any further.
 _MAX_DEPTH = 60
@@ -52,7 +53,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HAS_DIGIT_INSIDE = re.compile(r"\d[a-zA-Z]")
+# Generated names, and those that tell what an element has or is about rather than what it is.
+_NO_ROLE = re.compile(r"\d[a-zA-Z]|\A(?:has|with|no|tag|category)[-_]")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+\b|\d{5,}")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -78,7 +80,7 @@ def _names(attributes: str) -> str:
     """What tells an element from others of its tag, without anything that numbers the page."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    readable = " ".join(name for name in names if not _HAS_DIGIT_INSIDE.search(name))
+    readable = " ".join(name for name in names if not _NO_ROLE.search(name))
     is_furniture = (
         not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(readable)))
         or "hidden" in values

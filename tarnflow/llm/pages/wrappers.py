@@ -172,7 +172,7 @@ def _aligned_groups(left: list[Group], right: list[Group]) -> Iterator[Group]:
 
 
 def _fold_sides(*sides: list[Group]) -> Group:
-    """One group for two stretches. A plain sequence counts as one round of the other's group."""
+    """One group for two stretches. A plain sequence counts as one turn of the other's group."""
     loose = [len(side) > 1 and any(g.repeated or g.optional for g in side) for side in sides]
     groups = [group for side in sides for group in side]
     return _fold(

@@ -19,7 +19,7 @@ from tarnflow.storage import materialize, scratch_folder
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
-# The number of folds and the one whose labels are never learned, so that it can judge the model.
+# The number of folds and the one whose labels are never learned, so that it can test the model.
 _TOXICITY_HELD_OUT = (3, 1)
 _QUALITY_HELD_OUT = (5, 0)
 _VOCABULARY_FILE = "word_bpe_49k.json"

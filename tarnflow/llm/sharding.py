@@ -2,7 +2,7 @@
 
 A record's slot is a hash, and a small versioned map gives each slot its shard. Rebalancing only
 edits the map, so few records move when the data grows or the number of shards changes. Only the
-bytes per slot reach the driver; the records are handled by Spark's own functions.
+bytes per slot are collected; the records are handled by Spark's own functions.
 """
 
 import bisect

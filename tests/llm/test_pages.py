@@ -36,6 +36,13 @@ SITES = {
         "<div>{}</div>",
         "<div><h4>A reader</h4><p>{}</p></div>",
     ),
+    "blog": (
+        "<div id=top><h1><a href=/>The Blog</a></h1><p>Just a blog</div><div class='post tag-ads'>"
+        "<div class=head><h2 class=entry-title>{title}</h2></div><div class=text>{body}"
+        "<div class=below>{comments}</div></div></div><div class=widget><p>{other}</div>",
+        "<p>{}</p>",
+        "<div class=one><b>A reader:</b> {}</div>",
+    ),
     "table": (
         "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}</table><ul>{comments}</ul>",
         "{}<br><br>",
@@ -89,6 +96,15 @@ def test_the_wrapper_finds_the_article_of_every_page(site):
         assert read_article(reader, parse(html)) == article
 
 
+def test_one_host_may_have_several_templates_and_pages_without_an_article():
+    pages = [page(site, n) for n in range(12) for site in SITES]
+    pages.append(("<div id=story><p>A note without a title.</div>", "A note without a title."))
+    pages.append((f"<div class=c1>{MENU}</div><div class=c8>All rights reserved.</div>", ""))
+    reader = ArticleReader(learn(*(html for html, _ in pages)))
+    for html, article in pages:
+        assert read_article(reader, parse(html)) == article
+
+
 def test_copies_of_one_article_do_not_pass_for_the_template():
     html, article = page("meaningless", 4)
     assert read_article(ArticleReader(learn(*[html] * 9)), parse(html)).startswith(article)
@@ -100,12 +116,13 @@ def test_copies_of_one_article_do_not_pass_for_the_template():
         ("<p>a &amp;lt; b&#233;\n\t c<b>d</b><br>e<P>f", "a &lt; bé cd e\n\nf"),
         ('<script>"</p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', "1 < 2"),
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a\n\nb\n\nc\n\nd\n\ne"),
-        ("<form><div class=has-sidebar><h1>a</h1><p>b<span hidden>no</span> c</form>", "a\n\nb c"),
+        ("<form><div class=sidebar-left><h1>a</h1><p>b<span hidden>no</span> c</form>", "a\n\nb c"),
         ("<nav>menu</nav><div class=ad>buy</div><footer>end</footer>", ""),
+        ("<div><h1>a</h1><div id=x><p>bb</div><p class=ad>no<div id=y><p>c", "a\n\nbb\n\nc"),
         ("just text", "just text"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_a_page_without_a_wrapper_is_read_on_its_own(html, article):
     assert read_article(None, parse(html)) == article
