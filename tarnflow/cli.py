@@ -19,7 +19,7 @@ from tarnflow.feed import Feed
 from tarnflow.games import upsert
 from tarnflow.games.feed import GAMES
 from tarnflow.games.files import records_to_messages
-from tarnflow.games.reprocess import reprocess
+from tarnflow.games.reprocess import reprocess, stored_game_lines
 from tarnflow.lake import Lake
 from tarnflow.plans.compaction import compact, stored_lines
 from tarnflow.plans.flows import run_flow
@@ -32,7 +32,6 @@ from tarnflow.session import build_session
 from tarnflow.sources.csv_files import LargeCsvFiles
 from tarnflow.sources.files import FileSource, InputFiles
 from tarnflow.sources.messages import read_messages
-from tarnflow.sources.objects import read_objects
 from tarnflow.sources.raw_zone import raw_export
 from tarnflow.sources.tables import table_path
 from tarnflow.streaming.delivery import deliver
@@ -178,8 +177,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the typed games table from the raw files."""
-    files = read_objects(spark, args.lake.raw_zone, GAMES.table)
-    reprocess(files, args.lake, escaped=True).groupBy("release_year").count().show(_SHOWN_ROWS)
+    typed = reprocess(stored_game_lines(spark, args.lake), args.lake)
+    typed.groupBy("release_year").count().show(_SHOWN_ROWS)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

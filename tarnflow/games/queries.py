@@ -15,7 +15,7 @@ from tarnflow.games import (
     tags,
     upsert,
 )
-from tarnflow.games.reprocess import reprocess
+from tarnflow.games.reprocess import archived_game_lines, reprocess
 from tarnflow.lake import Lake
 from tarnflow.sinks.versioned import write_snapshot
 from tarnflow.sources.tables import catalog_files, read_for_parsing, read_table
@@ -51,7 +51,7 @@ def games_raw_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     Old lines lack tiers, and some repeat their folder's year as a field, which breaks SQL.
     """
     objects = read_for_parsing(spark, data_dir, "lake_objects")
-    return reprocess(objects, Lake.scratch(spark)).select(
+    return reprocess(archived_game_lines(objects), Lake.scratch(spark)).select(
         "object_id",
         "line_no",
         "release_year",

@@ -1,6 +1,6 @@
 """Rebuilding a typed games table from the files of the raw zone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.folders import STAND_IN_PREFIX, exact_column
@@ -10,25 +10,38 @@ from tarnflow.games.messages import check_games
 from tarnflow.lake import RAW_ZONE, Lake
 from tarnflow.session import concurrently
 from tarnflow.sinks.partitioned import read_partitions, write_partitions
-from tarnflow.sources.objects import in_table_folders, split_lines
+from tarnflow.sources.objects import in_table_folders, read_lines, split_lines
 from tarnflow.storage import materialize
 
 _DERIVED = ("release_year", "price", "recommendations", "price_category", "popularity")
 
 
-def parse_raw_games(objects: DataFrame, escaped: bool = False) -> DataFrame:
-    """Each non-empty line of the raw game files, typed and tiered, or with an `error_type`.
+def archived_game_lines(objects: DataFrame) -> DataFrame:
+    """The input of `reprocess` from archived raw files."""
+    return split_lines(_in_year_folders(objects, escaped=False))
+
+
+def stored_game_lines(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The input of `reprocess` from a lake. Large files are split, so no `line_no` is known."""
+    lines = read_lines(spark, lake.raw_zone, GAMES.table).where(F.col("line") != "")
+    origin = {"object_id": F.xxhash64("object_path"), "line_no": F.lit(None).cast("int")}
+    return _in_year_folders(lines, escaped=True).withColumns(origin)
+
+
+def _in_year_folders(rows: DataFrame, escaped: bool) -> DataFrame:
+    games = rows.where(F.col("object_path").startswith(f"{RAW_ZONE}/games/release_year="))
+    return in_table_folders(games, escaped).withColumnRenamed("partition_value", "release_year")
+
+
+def parse_raw_games(lines: DataFrame) -> DataFrame:
+    """Each line of the raw game files, typed and tiered, or with an `error_type`.
 
     The year is the folder's. Early lines repeat it as a field, which SQL would take for a second
     column of that name; `had_year_field` marks them. Only an invalid `line` is kept as text.
     """
-    games = objects.where(F.col("object_path").startswith(f"{RAW_ZONE}/games/release_year="))
-    files = in_table_folders(games, escaped).select(
-        "object_id", F.col("partition_value").alias("release_year"), "body"
-    )
     label, exact = F.col("release_year"), as_string(F.col("fields")[exact_column("release_year")])
-    year = F.coalesce(F.when(label.startswith(STAND_IN_PREFIX) & F.lit(escaped), exact), label)
-    checked = check_games(split_lines(files), "line").withColumn("release_year", year)
+    year = F.coalesce(F.when(label.startswith(STAND_IN_PREFIX), exact), label)
+    checked = check_games(lines, "line").withColumn("release_year", year)
     return checked.select(
         "object_id",
         "line_no",
@@ -40,13 +53,13 @@ def parse_raw_games(objects: DataFrame, escaped: bool = False) -> DataFrame:
     )
 
 
-def reprocess(objects: DataFrame, lake: Lake, escaped: bool = False) -> DataFrame:
+def reprocess(raw_lines: DataFrame, lake: Lake) -> DataFrame:
     """Store the valid lines as `games_typed`, and the others by error type; return the former."""
-    lines = materialize(parse_raw_games(objects, escaped), "raw-games")
+    lines = materialize(parse_raw_games(raw_lines), "raw-games")
     is_valid = F.col("error_type").isNull()
     games = lines.where(is_valid).drop("error_type", "line")
     invalid = lines.where(~is_valid).select("object_id", "line_no", "line", "error_type")
-    spark, path = objects.sparkSession, lake.processed("games_typed")
+    spark, path = lines.sparkSession, lake.processed("games_typed")
     concurrently(
         spark,
         lambda: write_partitions(games, path, "release_year"),

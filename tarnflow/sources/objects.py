@@ -8,26 +8,18 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.folders import escape_label, unescape
 from tarnflow.lake import RAW_ZONE
-from tarnflow.sources.files import WHOLE_FILES
 from tarnflow.sources.folders import LF_LINES, read_folder
-from tarnflow.storage import FileSystem, escape_glob
+from tarnflow.storage import FileSystem
 
 FOLDER_COLUMNS = ["table_name", "partition_key", "partition_value"]
 
 _TABLE_FILE = rf"\A{RAW_ZONE}/([^/]+)/([^/=]+)=([^/]+)/[^/]+\z"
 
 
-def read_objects(spark: SparkSession, raw_zone: str, table: str) -> DataFrame:
-    """Each non-empty file of one raw table as one row."""
-    files = read_folder(spark, raw_zone, "text", "body string", WHOLE_FILES, escape_glob(table))
-    located = files.withColumn("object_path", _lake_path(spark, raw_zone))
-    return located.select(F.xxhash64("object_path").alias("object_id"), "object_path", "body")
-
-
-def read_lines(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """Every `line` of a raw zone with its file's `object_path`. Large files are split."""
+def read_lines(spark: SparkSession, raw_zone: str, tables: str = "*") -> DataFrame:
+    """Every `line` of some raw `tables` with its file's `object_path`. Large files are split."""
     options = {**LF_LINES, "recursiveFileLookup": "true"}
-    lines = read_folder(spark, raw_zone, "text", "line string", options, below="*")
+    lines = read_folder(spark, raw_zone, "text", "line string", options, below=tables)
     return lines.withColumn("object_path", _lake_path(spark, raw_zone))
 
 

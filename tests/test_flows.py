@@ -19,14 +19,13 @@ from tarnflow.energy.feed import ENERGY
 from tarnflow.feed import Feed, Rollup
 from tarnflow.functions.payloads import as_string
 from tarnflow.games.feed import GAMES
-from tarnflow.games.reprocess import reprocess
+from tarnflow.games.reprocess import reprocess, stored_game_lines
 from tarnflow.plans.flows import CountMismatch, run_flow
 from tarnflow.plans.publish import PublishReport, publish
 from tarnflow.reports import REPORTS
 from tarnflow.sinks.quarantine import read_quarantine
 from tarnflow.sources.files import InputFiles
 from tarnflow.sources.messages import MESSAGE_SCHEMA, read_messages
-from tarnflow.sources.objects import read_objects
 from tarnflow.streaming.delivery import land
 from tests.support import (
     arrow_rows,
@@ -97,7 +96,7 @@ def test_a_long_year_survives_delivery_crawl_and_reprocessing(spark, lake):
 
     database = scratch_database(spark)
     crawl(spark, database, lake.raw_zone)
-    typed = reprocess(read_objects(spark, lake.raw_zone, "games"), lake, escaped=True)
+    typed = reprocess(stored_game_lines(spark, lake), lake)
     for table in (run_sql(spark, database, "TABLE games"), typed):
         assert_same_rows(table.select("release_year"), [(year,) for year in years])
 

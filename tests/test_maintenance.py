@@ -17,7 +17,7 @@ from tarnflow.energy.feed import ENERGY
 from tarnflow.expected_sql import expected_sql
 from tarnflow.games import upsert
 from tarnflow.games.feed import GAMES
-from tarnflow.games.reprocess import reprocess
+from tarnflow.games.reprocess import archived_game_lines, reprocess
 from tarnflow.games.rollups import BY_GENRE
 from tarnflow.plans import queries
 from tarnflow.plans.compaction import CompactionError, archived_lines, compact
@@ -167,7 +167,7 @@ def test_reprocessing_keeps_invalid_lines_and_can_be_repeated(spark, lake):
     body = '{"appid": "1", "release_year": "1999"}\n\n{"price": null}\n{"cut'
     objects = frame(spark, [(1, "raw/games/release_year=2020/a", body)], OBJECTS)
     for _ in range(2):
-        stored = reprocess(objects, lake)
+        stored = reprocess(archived_game_lines(objects), lake)
     assert tuples(stored.select("appid", "release_year", "had_year_field")) == [("1", "2020", True)]
     rejects = spark.read.parquet(lake.processed("games_typed_rejects")).drop("error_type_exact")
     assert_same_rows(rejects, [(1, 3, '{"price": null}', "bad_value"), (1, 4, '{"cut', "bad_json")])
