@@ -125,7 +125,8 @@ def _with_decision(
     )
     targets = with_targets(sources, share, max_copies).withColumn("n_entries", F.col("uses"))
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    fractions = look_up(entries, targets, "source_key", spread_by="entry").withColumns(
+    entry_bytes = 96 + F.octet_length("source_key")
+    fractions = look_up(entries, targets, "source_key", "entry", "inner", entry_bytes).withColumns(
         {"certain": F.floor(rate), "held": (rate - F.floor(rate)) * F.col("mass")}
     )
     rounded = _round_fractions(fractions, sources.agg(F.max("uses")).first()[0] or 0, seed, fan_in)

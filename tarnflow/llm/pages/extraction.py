@@ -29,24 +29,26 @@ from tarnflow.llm.words import slices, whole_text
 from tarnflow.storage import materialize
 
 # A wrapper stops growing here. A page that it then cannot parse is aligned with it when read.
-_MAX_ELEMENTS = 600
+_MAX_ELEMENTS = 1_000
 _HOSTS_IN_MEMORY = 500
 _MERGE_LANES = 64
 
 
+def _fits(wrapper: Element) -> bool:
+    return sum(1 for _ in wrapper.walk()) <= _MAX_ELEMENTS
+
+
 def _combine(wrapper: Element, other: Element) -> Element:
     """Both aligned or, if that would be too large, the one that has seen more pages."""
-    aligned = align(wrapper, other)
-    size, *sizes = (sum(1 for _ in each.walk()) for each in (aligned, wrapper, other))
-    if size <= max(_MAX_ELEMENTS, *sizes):
+    if _fits(aligned := align(wrapper, other)):
         return aligned
     return wrapper if wrapper.uses >= other.uses else other
 
 
-def absorb(wrapper: Element | None, page: Node) -> Element:
+def absorb(wrapper: Element | None, page: Node) -> Element | None:
     """`wrapper` after one more page, generalised if it did not parse that page."""
     if wrapper is None:
-        return wrapper_of(page)
+        return own if _fits(own := wrapper_of(page)) else None
     if bindings := match(wrapper, page):
         observe(bindings)
         return wrapper
@@ -70,7 +72,8 @@ def _learn_from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
     for batch in batches:
         for host, page in zip(batch["host"].to_pylist(), batch["html"]):
-            wrappers[host] = absorb(wrappers.pop(host, None), parse(page.as_py()))
+            if wrapper := absorb(wrappers.pop(host, None), parse(page.as_py())):
+                wrappers[host] = wrapper
             if len(wrappers) > _HOSTS_IN_MEMORY:
                 least_recent = list(wrappers)[: _HOSTS_IN_MEMORY // 2]
                 yield hand_over(least_recent)

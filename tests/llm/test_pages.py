@@ -105,6 +105,14 @@ def test_one_host_may_have_several_templates_and_pages_without_an_article():
         assert read_article(reader, parse(html)) == article
 
 
+def test_pages_beyond_the_size_limit_of_a_wrapper_are_still_read_in_full():
+    boxes = ["".join(f"<nav class=a{n}b{at}>menu</nav>" for at in range(300 * n)) for n in range(4)]
+    pages = [f"{box}<div class=own{n}><p>{prose(n)}</div>" for n, box in enumerate(boxes)]
+    reader = ArticleReader(learn(*reversed(pages)))
+    assert match(reader.wrapper, parse(pages[-1])) is None
+    assert [read_article(reader, parse(html)) for html in pages] == [prose(n) for n in range(4)]
+
+
 def test_copies_of_one_article_do_not_pass_for_the_template():
     html, article = page("meaningless", 4)
     assert read_article(ArticleReader(learn(*[html] * 9)), parse(html)).startswith(article)
