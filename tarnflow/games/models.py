@@ -28,7 +28,7 @@ POPULAR_FROM = 100
 # A studio's record is shrunk as if it also had this many average games.
 _PRIOR_GAMES = 5
 # Every tag is hashed to one of these, so none is lost however many there are.
-_TAG_FEATURES = 2**16
+_TAG_FEATURES = 2**12
 _RIDGE = 1.0
 _FALLBACK_PRICE = 10.0
 
@@ -128,5 +128,7 @@ def _fit_and_apply(
     )
     described, records = _with_track_records(examples, mean_label)
     assembler = VectorAssembler(inputCols=["term_flags", *records, *numeric], outputCol="features")
-    vectors = assembler.transform(vectorizer.transform(materialize(described, "features")))
+    # The assembler names every slot, which would weigh down each plan and task that follows.
+    unnamed = assembler.transform(vectorizer.transform(described)).withMetadata("features", {})
+    vectors = materialize(unnamed.drop("term_flags"), "features")
     return learner.fit(vectors.where(is_known)).transform(vectors)

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from tarnflow.functions.text import has_text, non_empty, token_set
 from tarnflow.functions.times import utc_date
 from tarnflow.lake import Lake
+from tarnflow.session import preferring
 from tarnflow.sinks.versioned import KeyedTable
+from tarnflow.storage import materialize
 
 # 2**14 registers: a standard error of 0.8% in at most 16 kB.
 _LOG_REGISTERS = 14
+# By default a task with over 128 groups of sketches sorts all its rows. These take 64 MB at most.
+_MORE_SKETCH_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2048}
 
 TRAILING_DAYS = 30
 
@@ -29,6 +33,8 @@ def genre_distincts(raw: DataFrame) -> DataFrame:
             _sketch("developer").alias("developers"),
         )
     )
+    with preferring(raw.sparkSession, _MORE_SKETCH_GROUPS):
+        per_year = materialize(per_year, "sketches")
     keys = ["genre", "release_year"]
     return per_year.groupingSets([keys, ["genre"]], *keys).agg(
         F.sum("n_rows").alias("n_rows"),
