@@ -34,17 +34,29 @@ def look_up(
     """Join `rows` to a stored `table` with one entry per `key`, however often a key is used.
 
     The table's column `uses` says about how many rows match each entry; it is not returned. A
-    table whose `entry_bytes` add up to little is broadcast. Otherwise both sides are shuffled,
-    and a key with more than a task's share of the uses is dealt over several tasks by the hash
-    of `spread_by`. There cannot be more such keys than tasks, so their list is broadcast.
+    table whose `entry_bytes` add up to little is broadcast, and any other takes a `salted_join`.
     """
-    spark = rows.sparkSession
     size, uses = table.agg(F.sum(F.lit(entry_bytes)), F.sum("uses")).first()
-    if (size or 0) <= int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
+    if (size or 0) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
         return rows.join(F.broadcast(table.drop("uses")), key, how)
+    return salted_join(rows, table, key, spread_by, uses or 0, how)
 
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    total_uses: int,
+    how: str = "inner",
+) -> DataFrame:
+    """The join of `look_up` with both sides shuffled.
+
+    A key with more than a task's share of `total_uses` is dealt over several tasks by the hash of
+    `spread_by`. There cannot be more such keys than tasks, so their list is broadcast.
+    """
     lane, lanes = private_name("lane"), private_name("lanes")
-    share = max((uses or 0) / parallelism(spark), 1)
+    share = max(total_uses / parallelism(rows.sparkSession), 1)
     table = table.withColumn(lanes, F.greatest(F.ceil(F.col("uses") / share), F.lit(1)))
     hot_keys = F.broadcast(table.where(F.col(lanes) > 1).select(key, lanes))
     dealt = rows.join(hot_keys, key, "left").withColumn(

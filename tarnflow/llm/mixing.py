@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.llm.frames import fold_groups, look_up, private_name
+from tarnflow.llm.frames import fold_groups, look_up, private_name, salted_join
 from tarnflow.llm.words import text_key, word_count
 from tarnflow.operators.ordered import in_range_blocks, running_totals
 from tarnflow.storage import materialize
@@ -137,8 +137,9 @@ def _with_decision(
     decisions = rounded.select(
         F.col("entry").alias(key), F.col("n_rows").alias("uses"), decision.alias(name)
     )
-    keyed = docs.withColumn(key, entry)
-    return look_up(keyed, decisions, key, spread_by="doc_id", entry_bytes=128).drop(key)
+    # There is a decision for every document, so they are never broadcast.
+    n_rows = entries.agg(F.sum("n_rows")).first()[0] or 0
+    return salted_join(docs.withColumn(key, entry), decisions, key, "doc_id", n_rows).drop(key)
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, **settings: float) -> DataFrame:
@@ -163,7 +164,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, **settings: float) -> DataFram
 
 
 def mix(docs: DataFrame, weights: DataFrame, **settings: float) -> DataFrame:
-    """Each row of `docs`, unchanged, as many times as `plan_mix` says."""
+    """Each row of `docs`, unchanged, as often as `plan_mix` says, with sources interleaved."""
     name = private_name("decision")
     copies = F.explode(F.array_repeat(F.lit(0), F.col(name)["copies"]))
     return _with_decision(docs, name, weights, **settings).withColumn(name, copies).drop(name)
