@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.llm.frames import private_name
 from tarnflow.llm.merges import Merges
-from tarnflow.llm.words import as_numpy, slices, whole_text
+from tarnflow.llm.words import as_numpy, prefer_small_batches, slices, whole_text
 
 # How a byte-level vocabulary cuts a text into words if its file gives no pattern.
 _DEFAULT_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -184,6 +184,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False)
     Each row gives one row, without a shuffle. Other columns are kept, except for those that have
     the name of a result.
     """
+    prefer_small_batches(docs.sparkSession)
     results = {"token_ids": "binary", "n_tokens": "long"}
     if round_trip:
         results["decoded"] = "string"

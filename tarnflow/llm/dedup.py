@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarnflow.llm.frames import look_up, private_name
 from tarnflow.llm.links import confirmed_links, neighbourhoods
 from tarnflow.llm.minhash import banded_sketch, bands_needed, shingle_set
-from tarnflow.llm.words import text_key
+from tarnflow.llm.words import prefer_small_batches, text_key
 from tarnflow.operators.components import with_component
 from tarnflow.operators.groups import with_group_totals
 from tarnflow.storage import materialize
@@ -34,6 +34,7 @@ def near_duplicate_groups(
         `doc_id`, the `text_key`, `n_shingles`, as `component_id` the group's smallest id, and as
         `kept` whether this is the document with that id; of several texts under it, only one is.
     """
+    prefer_small_batches(docs.sparkSession)
     sketch = banded_sketch("text", width, bands_needed(percent / 100)).alias("sketch")
     sketched = docs.select("doc_id", text_key("text").alias("text_key"), sketch)
     sketches = materialize(sketched.select("doc_id", "text_key", "sketch.*"), "sketches")

@@ -25,7 +25,7 @@ from tarnflow.llm.pages.wrappers import (
     wrapper_of,
 )
 from tarnflow.llm.urls import url_host
-from tarnflow.llm.words import slices, whole_text
+from tarnflow.llm.words import prefer_small_batches, slices, whole_text
 from tarnflow.storage import materialize
 
 # A wrapper stops growing here. A page that it then cannot parse is aligned with it when read.
@@ -129,6 +129,7 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     null or has no host share one wrapper. Repeated rows get the same text. All rows and columns
     are kept, except that a column called `text` is replaced.
     """
+    prefer_small_batches(pages.sparkSession)
     host, wrapper = private_name("host"), private_name("wrapper")
     known = learn_wrappers(pages) if wrappers is None else wrappers
     wrapped = look_up(

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.llm.words import Words, as_numpy, feature_rows, whole_text
+from tarnflow.llm.words import Words, as_numpy, feature_rows, prefer_small_batches, whole_text
 from tarnflow.storage import materialize
 
 _N_RATES = 13
@@ -135,6 +135,7 @@ def stored_styles(docs: DataFrame) -> DataFrame:
     They are stored in shuffled order. The prior then holds in every task and batch, even if the
     corpus keeps its bad texts together.
     """
+    prefer_small_batches(docs.sparkSession)
     draw = F.xxhash64("doc_id", "style")
     styles = docs.select("doc_id", style("text").alias("style"))
     return materialize(styles.repartition(draw).sortWithinPartitions(draw), "styles")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.llm.frames import private_name
 from tarnflow.llm.lexicon import FOLDS, MIN_WEIGHT, Lexicon, learn_lexicon, plain_forms
-from tarnflow.llm.words import Words, as_numpy, feature_rows, whole_text
+from tarnflow.llm.words import Words, as_numpy, feature_rows, prefer_small_batches, whole_text
 from tarnflow.storage import materialize
 
 # The least weights of the nested lexicons whose densities are features.
@@ -118,6 +118,7 @@ class ToxicityModel:
         """
         if self.trees is None:
             return docs.withColumn(name, F.lit(self.toxic_share))
+        prefer_small_batches(docs.sparkSession)
         features, raw, calibrated = map(private_name, ("features", "raw", "calibrated"))
         measured = docs.withColumn(features, _feature_vector(self.lexicon, F.lit(FOLDS)))
         scored = self.calibration.transform(
@@ -143,6 +144,7 @@ def fit_toxicity(
     examples is kept from the trees to calibrate them, unless a class is too rare to be on both
     sides. The lexicon has at most `max_terms` entries.
     """
+    prefer_small_batches(examples.sparkSession)
     distinct = materialize(
         examples.where(F.col("label").isNotNull())
         .groupBy(whole_text("text").alias("text"))

@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A task works on this much text at a time, which bounds its memory whatever the batch size.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -28,6 +29,16 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over one slice at a time, unless the user has chosen a batch size.
+
+    Each batch is buffered several times outside the heap. The setting is read when a query runs,
+    so it stays in the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_SLICE_BYTES))
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut `texts` into runs of a few megabytes. No text is ever divided."""
     sizes = pc.binary_length(texts).to_numpy()
