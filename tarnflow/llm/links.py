@@ -75,12 +75,19 @@ def confirmed_links(
         return _links_in_tiles(roomy, sets, percent, block_places)
 
     crowd = sized.where("places IS NOT NULL").groupBy("node").agg(F.min("least_n").alias("least_n"))
-    regrouped = neighbourhoods(_rarest_shingles(crowd.join(sets, "node"), percent))
-    compared = _compare_with_centres(regrouped, sets, percent)
+    crowd_sets = materialize(_with_sets(crowd, sets), "sets")
+    regrouped = neighbourhoods(_rarest_shingles(crowd_sets, percent))
+    compared = _compare_with_centres(regrouped, crowd_sets, percent)
     others = _links_in_tiles(roomy.unionByName(compared), sets, percent, block_places)
     return others.union(compared.where("inner").select("centre", "node"))
 
 
+def _with_sets(by_node: DataFrame, sets: DataFrame, entry_bytes: Column | int = 64) -> DataFrame:
+    """Join one row per node to the wide `sets`, which stay in place if those rows are few."""
+    stored = materialize(by_node.withColumn("uses", F.lit(1)), "nodes")
+    return look_up(sets, stored, "node", "node", entry_bytes=entry_bytes)
+
+
 def _places() -> Column:
     return 1 + F.floor(F.col("n") / _SHINGLES_PER_PLACE)
 
@@ -133,15 +140,17 @@ def _links_in_tiles(
     layouts = materialize(layouts.where(n_outer > 0), "layouts")
     draw = F.xxhash64("node")
     block = F.when(inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
-    partners = F.sequence(F.lit(0), F.when(inner, n_outer).otherwise(n_outer + n_inner) - 1)
+    n_partners = F.when(inner, n_outer).otherwise(n_outer + n_inner)
+    seat = F.struct("centre", block.alias("block"), n_partners.alias("n_partners"))
+    seated = look_up(members, layouts, "centre", "node").groupBy("node")
     return (
-        look_up(members, layouts, "centre", "node")
-        .join(sets.select("node", "shingles"), "node")
-        .withColumn("partner", F.explode(partners))
+        _with_sets(seated.agg(F.collect_list(seat).alias("seats")), sets, 64 + 48 * F.size("seats"))
+        .select("node", "shingles", F.inline("seats"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .select(
             "centre",
-            F.least(block, "partner").alias("low"),
-            F.greatest(block, "partner").alias("high"),
+            F.least("block", "partner").alias("low"),
+            F.greatest("block", "partner").alias("high"),
             "node",
             "shingles",
         )
