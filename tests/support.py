@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tarnflow.sources.tables import SCHEMAS, table_path
+from tarnflow.sources.tables import table_path
 from tarnflow.storage import FileSystem
 
 
@@ -45,8 +45,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_duckdb(data_dir: str, text: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(text).to_arrow_table()
 
 

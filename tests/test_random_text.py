@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tarnflow.functions import payloads
+from tarnflow.functions import json_text, payloads
 from tarnflow.functions.times import parse_rfc3339
 from tarnflow.operators.records import decode_records, with_fields
 from tarnflow.sources.csv_files import split_records, with_cells
@@ -77,7 +77,7 @@ def test_json_validity(spark):
 
 def test_json_edits(spark):
     generator = random.Random(3)
-    edited = payloads.edit_object(payloads.on_one_line(F.col("x")), {"n": F.lit(7)}, ["y"])
+    edited = json_text.edit_object(json_text.on_one_line(F.col("x")), {"n": F.lit(7)}, ["y"])
     cases = texts(spark, [random_json(generator) for _ in range(CASES)])
     for before, after in tuples(cases.select("x", edited)):
         expected = {name: value for name, value in json.loads(before).items() if name != "y"}
