@@ -8,7 +8,7 @@ from tarnflow.games.current import current_games
 from tarnflow.operators.components import with_component
 from tarnflow.operators.evaluation import spread
 from tarnflow.operators.groups import with_group_totals
-from tarnflow.storage import materialize
+from tarnflow.storage import materialize, materialize_result
 
 ROLES = ["developer", "publisher"]
 
@@ -30,8 +30,9 @@ def linked_studios(raw: DataFrame) -> DataFrame:
         .groupBy("studio")
         .agg(F.sum(F.when(F.col("index") == 0, F.col("n")).otherwise(0)).alias("n"))
     )
+    links = pairs.select(*ROLES)
     groups = with_group_totals(
-        materialize(with_component(studios, "studio", pairs.select(*ROLES)), "studios"),
+        materialize_result(lambda: with_component(studios, "studio", links), "studios"),
         ["component"],
         "studio",
         sums={"group_studios": F.lit(1), "group_games": F.col("n")},
@@ -82,8 +83,11 @@ def studio_identities(raw: DataFrame, max_typo_share: float = 0.25) -> DataFrame
         .when(F.col("key") == F.col("best.key"), "normal_form")
         .otherwise("typo")
     )
+    linked = materialize_result(
+        lambda: with_component(spellings, "key", _typo_links(credits, max_typo_share)), "spellings"
+    )
     return with_group_totals(
-        with_component(spellings, "key", _typo_links(credits, max_typo_share)),
+        linked,
         ["component"],
         "spelling",
         sums={"n_spellings": F.lit(1)},

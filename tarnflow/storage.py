@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,12 @@ from tarnflow.session import is_local
 # Storage answers slowly but to many requests at once, above all an object store.
 STORAGE_THREADS = 32
 
+# The folders that `materialize` has made for the innermost `materialize_result` of this thread.
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
+
 
 class FileSystem:
-    """The Hadoop file system that holds `location`. It offers no way to delete."""
+    """The Hadoop file system that holds `location`. It offers jobs no way to delete."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -60,6 +64,9 @@ class FileSystem:
         with ThreadPoolExecutor(STORAGE_THREADS) as pool:
             list(pool.map(lambda move: self.move(*move), moves))
 
+    def _remove_working_table(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
 
 def escape_glob(path: str) -> str:
     """`path` as a pattern that matches only itself."""
@@ -90,5 +97,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    _working_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_result(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what `build` returns, then remove the tables that it materialized on the way.
+
+    Only folders that this very call has made are removed, so the inputs of `build` stay readable.
+    If it fails, its tables stay too.
+    """
+    made: list[str] = []
+    outer = _working_tables.set(made)
+    try:
+        rows = build()
+    finally:
+        _working_tables.reset(outer)
+    stored = materialize(rows, label)
+    for path in made:
+        FileSystem(rows.sparkSession, path)._remove_working_table(path)
+    return stored

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnflow.sinks.partitioned import read_partitions, write_partitions
 from tarnflow.sinks.staging import append_lines, release_folders, stage_lines
 from tarnflow.sinks.versioned import KeyedTable, live_versions, write_snapshot
-from tarnflow.storage import FileSystem, materialize, shared_folder
+from tarnflow.storage import FileSystem, materialize, materialize_result, shared_folder
 from tests.support import assert_same_rows, data_files, failing_moves, frame, stored_lines
 
 KEYED = "k string, v int"
@@ -115,6 +115,23 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(str(Path(shared_folder(spark).removeprefix("file:"))) in f for f in files)
 
 
+def test_working_tables_are_removed_but_inputs_and_the_result_stay(spark):
+    given, working = materialize(spark.range(3), "test"), []
+
+    def doubled(rows):
+        working.append(materialize(rows.union(rows), "test"))
+        return working[-1]
+
+    def build():
+        working.append(materialize_result(lambda: doubled(given), "test"))
+        return doubled(working[-1])
+
+    result = materialize_result(build, "test")
+    files = FileSystem(spark, shared_folder(spark))
+    assert [files.exists(table.inputFiles()[0]) for table in working] == [False] * 3
+    assert (given.count(), result.count()) == (3, 12)
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
