@@ -8,7 +8,15 @@ and long comments is still read right. The article is the core with its title an
 from collections.abc import Iterator
 from itertools import pairwise
 
-from tarnflow.llm.pages.markup import FURNITURE, FURNITURE_TAGS, LISTS, PROSE, TEXT, tag_of
+from tarnflow.llm.pages.markup import (
+    FURNITURE,
+    FURNITURE_TAGS,
+    HEADINGS,
+    LISTS,
+    PROSE,
+    TEXT,
+    tag_of,
+)
 from tarnflow.llm.pages.wrappers import Bindings, Element
 
 # A slot with more than this share of its text in links is a menu, unless it is a title.
@@ -25,8 +33,12 @@ _SMALLEST_FRAME = 0.1
 Path = tuple[Element, ...]
 
 
+def _slots(element: Element) -> list[Element]:
+    return [slot for slot in element.walk() if slot.chars]
+
+
 def _prose(element: Element) -> int:
-    return sum(slot.chars - slot.linked for slot in element.walk() if not slot.is_constant)
+    return sum(slot.chars - slot.linked for slot in _slots(element) if not slot.is_constant)
 
 
 def _is_paragraph(element: Element, parent: Element) -> bool:
@@ -51,14 +63,39 @@ def _is_record(element: Element, parent: Element) -> bool:
     return is_box and is_listed and not {"h2", "h3"} & {*tags}
 
 
+def _is_thread(element: Element) -> bool:
+    """A container whose entries each set a box, such as the writer's name, beside paragraphs."""
+
+    def is_entry(part: Element, parent: Element) -> bool:
+        if tag_of(part.key) in LISTS:
+            return any(is_entry(item, part) for item in part.children)
+        tags = {tag_of(child.key) for child in part.children if _slots(child)}
+        return part.uses > parent.uses and tags == {"div", "p"} and _always_has(part, "div")
+
+    parts = [child for child in element.children if tag_of(child.key) not in HEADINGS]
+    is_box = tag_of(element.key) == "div" and bool(parts)
+    return is_box and all(is_entry(part, element) for part in parts)
+
+
+def _is_stock_box(element: Element) -> bool:
+    """A container with nothing but the site's stock texts, even if it stands in an article."""
+    is_box = tag_of(element.key) == "div" and not any(map(_is_title, element.walk()))
+    return is_box and all(slot.is_stock for slot in _slots(element))
+
+
 def _is_title(element: Element) -> bool:
     tag, _, names = element.key.partition(" ")
     return tag == "h1" or tag == "h2" and names in _TITLE_NAMES
 
 
-def _always_has_paragraphs(element: Element) -> bool:
+def _is_insert(element: Element, parent: Element) -> bool:
+    """Whether a site has put this into or next to an article that it is no part of."""
+    return _is_record(element, parent) or _is_thread(element) or _is_stock_box(element)
+
+
+def _always_has(element: Element, tag: str) -> bool:
     required = (part for group in element.groups if not group.optional for part in group.members)
-    return any(tag_of(part.key) == "p" for part in required)
+    return any(tag_of(part.key) == tag for part in required)
 
 
 class ArticleReader:
@@ -117,7 +154,7 @@ class ArticleReader:
 
     @staticmethod
     def _varies(element: Element) -> bool:
-        return any(slot.chars and not slot.is_constant for slot in element.walk())
+        return not all(slot.is_constant for slot in _slots(element))
 
     def _children(self, element: Element) -> list[Element]:
         return [child for child in element.children if child in self._paths]
@@ -152,6 +189,8 @@ class ArticleReader:
         path = self._paths[core]
         whole = next((e for e in reversed(path) if tag_of(e.key) == "article"), core)
         yield from self._slots_in(whole, path, paragraphs_only=whole is self.wrapper)
+        for section in self._sections_beside(path):
+            yield from self._slots_in(section, self._paths[section], paragraphs_only=False)
         titles = [self._paths[title] for title in self._titles]
         if titles and not any(whole in title for title in titles):
             title = max(titles, key=lambda title: len(set(title) & set(path)))
@@ -159,10 +198,16 @@ class ArticleReader:
             yield from self._slots_in(box, path, paragraphs_only=True)
             if box is path[-2]:
                 # An advert may have cut the text under a title into several boxes.
-                for part in filter(_always_has_paragraphs, self._children(box)):
-                    if not _is_record(part, box):
+                for part in self._children(box):
+                    if _always_has(part, "p") and not _is_insert(part, box):
                         yield from self._slots_in(part, path, paragraphs_only=True)
 
+    def _sections_beside(self, core: Path) -> list[Element]:
+        """Where the core is one of several sections, also those with only a list or a table."""
+        if tag_of(core[-1].key) != "section" or core[-1].uses <= core[-2].uses:
+            return []
+        return [part for part in self._children(core[-2]) if tag_of(part.key) == "section"]
+
     def _slots_in(self, element: Element, core: Path, paragraphs_only: bool) -> Iterator[Element]:
         for child in self._children(element):
             is_paragraph = _is_paragraph(child, element)
@@ -171,6 +216,6 @@ class ArticleReader:
                 is_menu = child.linked > _MENU_LINKS * child.chars
                 if _is_title(element) or not (child.is_constant or is_menu):
                     yield child
-            elif belongs or not _is_record(child, element):
+            elif belongs or not _is_insert(child, element):
                 if is_paragraph or not paragraphs_only:
                     yield from self._slots_in(child, core, paragraphs_only=False)

@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 TEXT = "#text"
 # Ends the key of an element whose tag or attributes say that it surrounds the content.
 FURNITURE = "!"
+# Ends the key of a nameless container that holds the page's main heading.
+_TITLED = "#titled"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("ul ol dl".split())
@@ -92,7 +94,9 @@ def _names(attributes: str) -> str:
 def _shape(node: Node) -> str:
     """A coarse account of the content, which has to tell nameless containers apart."""
     tags = [tag_of(child.key) for child in node.children]
-    if "p" in tags or "h1" in tags:
+    if "h1" in tags or any(child.key.endswith(_TITLED) for child in node.children):
+        return _TITLED
+    if "p" in tags:
         return "prose"
     if set(tags) == {TEXT}:
         return "links" if 2 * node.children[0].linked > len(node.children[0].text) else "text"

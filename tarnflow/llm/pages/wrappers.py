@@ -17,6 +17,8 @@ from tarnflow.llm.pages.markup import HEADINGS, TEXT, Node, tag_of
 
 # A text is part of the template once this many different pages agree on it and none disagrees.
 _WITNESSES = 3
+# A template may also take turns among this many texts, as notices and house adverts do.
+_MAX_TURNS = 5
 
 
 @dataclass(eq=False)
@@ -26,8 +28,8 @@ class Element:
     Attributes:
         uses: how many nodes it has matched.
         chars, linked: the characters of its texts, and those among them in links.
-        values: checksums of up to two different things that pages had in it.
-        pages: checksums of up to `_WITNESSES` different pages that had it.
+        values: checksums of the different things that pages had in it, until they are too many.
+        pages: checksums of the different pages that had it, until they vouch for all `values`.
     """
 
     key: str
@@ -45,7 +47,12 @@ class Element:
 
     @property
     def is_constant(self) -> bool:
-        return len(self.values) == 1 and len(self.pages) == _WITNESSES
+        return len(self.values) == 1 and self.is_stock
+
+    @property
+    def is_stock(self) -> bool:
+        """Whether many different pages have filled it from the same few texts."""
+        return 0 < _WITNESSES * len(self.values) <= len(self.pages)
 
     def walk(self) -> Iterator["Element"]:
         yield self
@@ -138,11 +145,17 @@ def align(one: Element, other: Element) -> Element:
         one.uses + other.uses,
         one.chars + other.chars,
         one.linked + other.linked,
-        sorted({*one.values, *other.values})[:2],
-        sorted({*one.pages, *other.pages})[:_WITNESSES],
+        *_evidence({*one.values, *other.values}, {*one.pages, *other.pages}),
     )
 
 
+def _evidence(values: set[int], pages: set[int]) -> tuple[list[int], list[int]]:
+    """As many of a text's `values` and `pages` as it takes to tell stock from content."""
+    if len(values) > _MAX_TURNS:
+        return sorted(values)[: _MAX_TURNS + 1], []
+    return sorted(values), sorted(pages)[: _WITNESSES * _MAX_TURNS]
+
+
 def _aligned_groups(left: list[Group], right: list[Group]) -> Iterator[Group]:
     """Walk both sequences, and fold the shortest stretches that share keys with no others."""
 
@@ -193,15 +206,14 @@ def observe(bindings: Bindings) -> None:
             element.chars += len(node.text)
             element.linked += node.linked
             longest = node.text if len(node.text) > len(longest) else longest
-            if len(element.values) < 2:
+            if len(element.values) <= _MAX_TURNS:
                 values[element] = zlib.crc32(node.text.encode(), values.get(element, 0))
         elif node.key[:2] in HEADINGS:
             headings += [child.text for child in node.children]
     # Copies of one article are one witness, or its text would pass for a part of the template.
     page = zlib.crc32("".join([longest, *headings]).encode()) if values else 0
     for element, value in values.items():
-        element.values = sorted({*element.values, value})
-        element.pages = sorted({*element.pages, page})[:_WITNESSES]
+        element.values, element.pages = _evidence({*element.values, value}, {*element.pages, page})
 
 
 def wrapper_of(page: Node) -> Element:

@@ -9,6 +9,7 @@ from tarnflow.llm.pages.articles import ArticleReader
 from tarnflow.llm.pages.extraction import absorb, extract_text, read_article
 from tarnflow.llm.pages.markup import parse
 from tarnflow.llm.pages.wrappers import align, from_json, match, to_json, wrapper_of
+from tests.llm.sites import NAMINGS, Site
 from tests.llm.texts import assert_clashing_kept, prose, with_clashing
 from tests.support import assert_same_rows, frame
 
@@ -96,6 +97,30 @@ def test_the_wrapper_finds_the_article_of_every_page(site):
         assert read_article(reader, parse(html)) == article
 
 
+@pytest.mark.parametrize("naming", NAMINGS)
+def test_random_templates_lose_no_block_and_rarely_add_one(naming):
+    exact = []
+    for seed in range(500, 530):
+        pages = [Site(seed, naming).page(n) for n in range(16)]
+        reader = ArticleReader(learn(*(html for html, _ in pages)))
+        for html, article in pages:
+            found = read_article(reader, parse(html))
+            assert set(article.split("\n\n")) <= set(found.split("\n\n"))
+            exact.append(found == article)
+    assert sum(exact) >= len(exact) * (1 if naming in ("tags", "classes") else 0.9)
+
+
+def test_a_rotating_notice_is_known_as_stock_once_wrappers_are_merged():
+    pages = [f"<p>{prose(n)}<div class=x><p>Offer {n % 3}</div>" for n in range(12)]
+    halves = learn(*pages[:6]), learn(*pages[6:])
+
+    def stock(wrapper):
+        return [slot.is_stock for slot in wrapper.walk() if slot.chars]
+
+    assert stock(halves[0]) == stock(halves[1]) == [False, False]
+    assert stock(align(*halves)) == [False, True]
+
+
 def test_one_host_may_have_several_templates_and_pages_without_an_article():
     pages = [page(site, n) for n in range(12) for site in SITES]
     pages.append(("<div id=story><p>A note without a title.</div>", "A note without a title."))
@@ -127,10 +152,11 @@ def test_copies_of_one_article_do_not_pass_for_the_template():
         ("<form><div class=sidebar-left><h1>a</h1><p>b<span hidden>no</span> c</form>", "a\n\nb c"),
         ("<nav>menu</nav><div class=ad>buy</div><footer>end</footer>", ""),
         ("<div><h1>a</h1><div id=x><p>bb</div><p class=ad>no<div id=y><p>c", "a\n\nbb\n\nc"),
+        (f"<article><p>a<div><ol>{'<li><div><img></div><p>b' * 2}", "a\n\nb\n\nb"),
         ("just text", "just text"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_a_page_without_a_wrapper_is_read_on_its_own(html, article):
     assert read_article(None, parse(html)) == article
