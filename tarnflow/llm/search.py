@@ -44,6 +44,12 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return products.astype(np.int64)
 
 
+def _reaches(ids: np.ndarray, scores: np.ndarray, kth: np.ndarray) -> np.ndarray:
+    """Which of each query's `scores` rank no lower than the id and score of its `kth` best."""
+    kth_id, kth_score = kth[:, :, None]
+    return (scores > kth_score) | (scores == kth_score) & (ids <= kth_id)
+
+
 class BlockIndex:
     """Candidates in ascending order of id, with each block's greatest and least terms."""
 
@@ -53,27 +59,29 @@ class BlockIndex:
         starts = np.arange(0, len(ids), _BLOCK_ROWS)
         extremes = (pick.reduceat(self._forward, starts) for pick in (np.maximum, np.minimum))
         self._extremes = np.hstack(list(extremes))
-        self.blocks_scored = 0
+        self.blocks_scored = self.rows_ranked = 0
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """Columns of query id, candidate id and score, for each query's `k` best other ids.
 
         All queries advance together, in waves of a growing number of blocks, so that those that
-        want the same block share one matrix product. A bound equal to the k-th score is still
-        visited, because its block may hold a tie with a smaller id.
+        want the same block share one matrix product. A block or row that only ties with the
+        k-th best counts if its id is smaller, so a crowd of equal vectors is not ranked in full.
         """
         signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
         bounds = _products(signed, self._extremes)
-        visits = np.argsort(-bounds, axis=1)
-        kth = np.full(len(queries), -_LONG_MAX)
+        visits = np.argsort(-bounds, axis=1, kind="stable")
+        kth = np.tile([[_LONG_MAX], [-_LONG_MAX]], len(queries))
         best = np.empty((3, 0), np.int64)
         done = 0
         while done < visits.shape[1]:
             wave = visits[:, done : done + min(done + 1, _MAX_WAVE_BLOCKS)]
-            wanted = np.zeros(bounds.shape, bool)
-            np.put_along_axis(wanted, wave, np.take_along_axis(bounds, wave, 1) >= kth[:, None], 1)
-            if not wanted.any():
+            least_ids = self.ids[wave * _BLOCK_ROWS]
+            hopeful = _reaches(least_ids, np.take_along_axis(bounds, wave, 1), kth)
+            if not hopeful.any():
                 break
+            wanted = np.zeros(bounds.shape, bool)
+            np.put_along_axis(wanted, wave, hopeful, 1)
             found = [
                 self._score_block(block, np.flatnonzero(wanted[:, block]), queries, kth)
                 for block in np.flatnonzero(wanted.any(axis=0))
@@ -82,7 +90,7 @@ class BlockIndex:
             best = best[:, query_ids[best[0]] != best[1]]
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
-            kth[best[0, ranks == k]] = best[2, ranks == k]
+            kth[:, best[0, ranks == k]] = best[1:, ranks == k]
             best = best[:, ranks <= k]
             done += wave.shape[1]
         return np.vstack([query_ids[best[0]], best[1:]])
@@ -90,11 +98,12 @@ class BlockIndex:
     def _score_block(
         self, block: int, asking: np.ndarray, queries: np.ndarray, kth: np.ndarray
     ) -> np.ndarray:
-        first = block * _BLOCK_ROWS
-        scores = _products(queries[asking], self._forward[first : first + _BLOCK_ROWS])
-        query, row = np.nonzero(scores >= kth[asking, None])
+        rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
+        ids, scores = self.ids[rows], _products(queries[asking], self._forward[rows])
+        query, row = np.nonzero(_reaches(ids, scores, kth[:, asking]))
         self.blocks_scored += len(asking)
-        return np.array([asking[query], self.ids[first + row], scores[query, row]])
+        self.rows_ranked += len(row)
+        return np.array([asking[query], ids[row], scores[query, row]])
 
 
 def _exact_matrix(terms: pa.Array) -> np.ndarray:

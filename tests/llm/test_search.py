@@ -53,6 +53,16 @@ def test_blocks_whose_bound_is_too_low_are_never_scored():
     assert index.blocks_scored <= 256 / 32
 
 
+@pytest.mark.parametrize("every", [1, 3])
+def test_a_crowd_of_equal_vectors_is_not_ranked_in_full(every):
+    terms = np.random.default_rng(0).integers(-3, 4, size=(6000, 8))
+    terms[::every] = 5
+    index = BlockIndex(np.arange(6000), terms)
+    _, ids, _ = index.search(np.array([0]), terms[:1], 10)
+    assert ids.tolist() == [every * n for n in range(1, 11)]
+    assert index.rows_ranked < 200
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [None], [math.nan], [1.0, -math.inf]]
     rows = [(1, [0.5, -0.001]), (None, [1.0]), *((2, vector) for vector in unusable)]
