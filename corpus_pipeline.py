@@ -4,6 +4,10 @@ Each stage takes a session, the documents that the stage before it kept, and the
 corpus tables, which holds the labels. All but the last return rows of their input unchanged.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.llm import queries
@@ -12,7 +16,8 @@ from tarnflow.llm.corpus import read_corpus
 from tarnflow.llm.dedup import drop_near_duplicates
 from tarnflow.llm.mixing import cycled_weights, mix
 from tarnflow.llm.quality import stored_styles
-from tarnflow.storage import materialize
+from tarnflow.session import build_session
+from tarnflow.storage import materialize_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +68,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
+    """Apply all stages to `documents`, storing each result as Parquet in the shared folder.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into the tokens of a mix.")
+    parser.add_argument("--tables", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the tokens")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

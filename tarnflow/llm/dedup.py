@@ -14,7 +14,7 @@ from tarnflow.llm.minhash import banded_sketch, bands_needed, shingle_set
 from tarnflow.llm.words import prefer_small_batches, text_key
 from tarnflow.operators.components import with_component
 from tarnflow.operators.groups import with_group_totals
-from tarnflow.storage import materialize
+from tarnflow.storage import materialize, materialize_result
 
 
 def near_duplicate_groups(
@@ -39,13 +39,36 @@ def near_duplicate_groups(
     sketched = docs.select("doc_id", text_key("text").alias("text_key"), sketch)
     sketches = materialize(sketched.select("doc_id", "text_key", "sketch.*"), "sketches")
 
-    document = F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", "text_key")
+    leaders = materialize_result(
+        lambda: _leaders(docs, sketches, percent, width, block_places), "leaders"
+    )
+    leader = F.coalesce("leader", _document())
+    has_words = F.col("n_shingles") > 0
+    grouped = look_up(sketches.where(has_words), leaders, "digest", "doc_id", entry_bytes=128)
+    return grouped.unionByName(sketches.where(~has_words), allowMissingColumns=True).select(
+        "doc_id",
+        "text_key",
+        "n_shingles",
+        leader["doc_id"].alias("component_id"),
+        (leader == _document()).alias("kept"),
+    )
+
+
+def _document() -> Column:
+    """What tells documents apart, ordered by their claim to lead a group."""
+    return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", "text_key")
+
+
+def _leaders(
+    docs: DataFrame, sketches: DataFrame, percent: int, width: int, block_places: int
+) -> DataFrame:
+    """For the `digest` of each distinct shingle set, its `uses` and the `leader` of its group."""
     # The numbers depend on the partitioning, which is harmless once they are stored.
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
         .agg(
-            F.min(document).alias("first"),
+            F.min(_document()).alias("first"),
             F.first("buckets").alias("buckets"),
             F.count("*").alias("uses"),
         )
@@ -58,17 +81,7 @@ def near_duplicate_groups(
 
     labelled = materialize(with_component(nodes.drop("buckets"), "node", links), "components")
     led = with_group_totals(labelled, ["component"], "node", minima={"leader": F.col("first")})
-    leaders = materialize(led.select("digest", "leader", "uses"), "leaders")
-    leader = F.coalesce("leader", document)
-    has_words = F.col("n_shingles") > 0
-    grouped = look_up(sketches.where(has_words), leaders, "digest", "doc_id", entry_bytes=128)
-    return grouped.unionByName(sketches.where(~has_words), allowMissingColumns=True).select(
-        "doc_id",
-        "text_key",
-        "n_shingles",
-        leader["doc_id"].alias("component_id"),
-        (leader == document).alias("kept"),
-    )
+    return led.select("digest", "leader", "uses")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:

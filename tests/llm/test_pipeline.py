@@ -1,9 +1,11 @@
 """The stages one after another, on a small corpus. Its insults and junk are made up."""
 
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
-from tarnflow.storage import materialize
+from tarnflow.storage import materialize_result
 from tests.llm.texts import (
     DOCS,
     INSULTS,
@@ -37,7 +39,8 @@ def outputs(spark, tmp_path_factory):
     data_dir = write_part(arrow_rows(labels, LABELS), tmp_path_factory.mktemp("corpus"), "labels")
     outputs = {"input": with_clashing(documents(spark, rows), "score", "kept", "size")}
     for name, stage in corpus_pipeline.STAGES:
-        outputs[name] = materialize(stage(spark, [*outputs.values()][-1], data_dir), name)
+        *_, docs = outputs.values()
+        outputs[name] = materialize_result(partial(stage, spark, docs, data_dir), name)
     return outputs
 
 
@@ -66,4 +69,6 @@ def test_stages_keep_the_columns_of_their_input(outputs):
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     write_part(arrow_rows([], DOCS), tmp_path, "documents")
     write_part(arrow_rows([], LABELS), tmp_path, "labels")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main(["--tables", str(tmp_path), "--output", str(tmp_path / "tokens")])
+    tokens = spark.read.parquet(str(tmp_path / "tokens"))
+    assert tokens.isEmpty() and tokens.columns == ["doc_id", "source", "token_ids", "n_tokens"]
