@@ -6,6 +6,7 @@ and long comments is still read right. The article is the core with its title an
 """
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 from tarnflow.llm.pages.markup import (
@@ -31,6 +32,8 @@ _WEAKEST_CORE = 0.02
 _SMALLEST_FRAME = 0.1
 
 Path = tuple[Element, ...]
+# The elements that one page has outside furniture, each with those of its children.
+Outline = dict[Element, list[Element]]
 
 
 def _slots(element: Element) -> list[Element]:
@@ -99,13 +102,21 @@ def _always_has(element: Element, tag: str) -> bool:
 
 
 class ArticleReader:
-    """Reads the article of each page that one wrapper parses."""
+    """Reads the article of each page that one wrapper parses.
+
+    The whole wrapper decides what an element is, once. Reading visits only the page's elements.
+    """
 
     def __init__(self, wrapper: Element):
         self.wrapper = wrapper
         self._page_prose = _prose(wrapper) / max(wrapper.uses, 1)
         self._paths = {path[-1]: path for path in self._paths_below((wrapper,))}
-        self._titles = [e for e in self._paths if _is_title(e) and self._varies(e)]
+        self._is_paragraph, self._is_insert = cache(_is_paragraph), cache(_is_insert)
+        self._always_has = cache(_always_has)
+        titles = [path for e, path in self._paths.items() if _is_title(e) and self._varies(e)]
+        self._first_title = {box: title for title in reversed(titles) for box in title}
+        self._title_boxes = {box for title in titles for box in title[-3:]}
+        self._after_title = {e for box in self._first_title for e in self._following_titles(box)}
         mean_text = {
             element: self._paragraph_text(element) / max(element.uses, 1)
             for element, path in self._paths.items()
@@ -117,15 +128,16 @@ class ArticleReader:
             for core, text in mean_text.items()
             if text > (0 if any(tag_of(c.key) in PROSE for c in core.children) else weakest)
         }
-        self._slots: dict[Element, set[Element]] = {}
 
     def read(self, bindings: Bindings) -> str:
         """The text around the best core that the page has; every page has a body, filled or not."""
-        cores = dict.fromkeys(element for element, _ in bindings if element in self._scores)
+        page: Outline = {element: [] for element, _ in bindings if element in self._paths}
+        for element in page:
+            if element is not self.wrapper:
+                page[self._paths[element][-2]].append(element)
+        cores = [element for element in page if element in self._scores]
         for core in sorted(cores, key=self._scores.__getitem__, reverse=True):
-            if core not in self._slots:
-                self._slots[core] = set(self._article_slots(core))
-            slots = self._slots[core]
+            slots = set(self._article_slots(core, page))
             blocks = [node.text for element, node in bindings if element in slots]
             if blocks or core is not self.wrapper:
                 return "\n\n".join(blocks)
@@ -168,54 +180,56 @@ class ArticleReader:
 
     def _bonus(self, path: Path) -> int:
         """How many times a container's text counts, for being marked as the place of articles."""
-        titled = any(self._follows_title(path, self._paths[title]) for title in self._titles)
+        titled = path[-1] in self._title_boxes or not self._after_title.isdisjoint(path)
         single = {tag_of(inner.key) for outer, inner in pairwise(path) if inner.uses <= outer.uses}
         return _TITLE_BONUS**titled * _TAG_BONUS ** len(single & {"article", "main"})
 
-    def _follows_title(self, path: Path, title: Path) -> bool:
-        """Whether `path` leads to the title's own box, or to the first large one after it."""
-        shared = sum(mine is theirs for mine, theirs in zip(path, title))
-        if shared == len(path):
-            return len(title) - shared <= 2
-        if shared == len(title):
-            return False
-        siblings = self._children(path[shared - 1])
-        later = siblings[siblings.index(title[shared]) + 1 :]
-        own = path[shared]
-        return own in later and all(4 * _prose(e) < _prose(own) for e in later[: later.index(own)])
+    def _following_titles(self, box: Element) -> Iterator[Element]:
+        """The children of `box` that are the first large one after a child with a title."""
+        largest_between = None
+        for child in self._children(box):
+            prose = _prose(child)
+            if largest_between is not None:
+                if 4 * largest_between < prose:
+                    yield child
+                largest_between = max(largest_between, prose)
+            if child in self._first_title:
+                largest_between = -1
 
-    def _article_slots(self, core: Element) -> Iterator[Element]:
+    def _article_slots(self, core: Element, page: Outline) -> Iterator[Element]:
         """All in the core or the `article` around it, and the nearest title if that has none."""
         path = self._paths[core]
         whole = next((e for e in reversed(path) if tag_of(e.key) == "article"), core)
-        yield from self._slots_in(whole, path, paragraphs_only=whole is self.wrapper)
-        for section in self._sections_beside(path):
-            yield from self._slots_in(section, self._paths[section], paragraphs_only=False)
-        titles = [self._paths[title] for title in self._titles]
-        if titles and not any(whole in title for title in titles):
-            title = max(titles, key=lambda title: len(set(title) & set(path)))
+        yield from self._slots_in(whole, path, page, paragraphs_only=whole is self.wrapper)
+        for section in self._sections_beside(path, page):
+            yield from self._slots_in(section, self._paths[section], page, paragraphs_only=False)
+        if self._first_title and whole not in self._first_title:
+            title = next(self._first_title[e] for e in reversed(path) if e in self._first_title)
             box = title[-1] if title[-2] is self.wrapper else title[-2]
-            yield from self._slots_in(box, path, paragraphs_only=True)
+            yield from self._slots_in(box, path, page, paragraphs_only=True)
             if box is path[-2]:
                 # An advert may have cut the text under a title into several boxes.
-                for part in self._children(box):
-                    if _always_has(part, "p") and not _is_insert(part, box):
-                        yield from self._slots_in(part, path, paragraphs_only=True)
+                for part in page[box]:
+                    if self._always_has(part, "p") and not self._is_insert(part, box):
+                        yield from self._slots_in(part, path, page, paragraphs_only=True)
 
-    def _sections_beside(self, core: Path) -> list[Element]:
+    @staticmethod
+    def _sections_beside(core: Path, page: Outline) -> list[Element]:
         """Where the core is one of several sections, also those with only a list or a table."""
         if tag_of(core[-1].key) != "section" or core[-1].uses <= core[-2].uses:
             return []
-        return [part for part in self._children(core[-2]) if tag_of(part.key) == "section"]
+        return [part for part in page[core[-2]] if tag_of(part.key) == "section"]
 
-    def _slots_in(self, element: Element, core: Path, paragraphs_only: bool) -> Iterator[Element]:
-        for child in self._children(element):
-            is_paragraph = _is_paragraph(child, element)
+    def _slots_in(
+        self, element: Element, core: Path, page: Outline, paragraphs_only: bool
+    ) -> Iterator[Element]:
+        for child in page.get(element, ()):
+            is_paragraph = self._is_paragraph(child, element)
             belongs = child in core or is_paragraph and element in core
             if child.key == TEXT:
                 is_menu = child.linked > _MENU_LINKS * child.chars
                 if _is_title(element) or not (child.is_constant or is_menu):
                     yield child
-            elif belongs or not _is_insert(child, element):
+            elif belongs or not self._is_insert(child, element):
                 if is_paragraph or not paragraphs_only:
-                    yield from self._slots_in(child, core, paragraphs_only=False)
+                    yield from self._slots_in(child, core, page, paragraphs_only=False)

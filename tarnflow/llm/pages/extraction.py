@@ -1,16 +1,20 @@
 """Learning one wrapper for each host, and reading every page's article through it.
 
-Pages are never grouped by host. Each task aligns the pages that it reads anyway, and only the
-resulting wrappers are shuffled and aligned further, in two steps. A host with a third of all
-pages thus costs no more than its share.
+Each task sums up the pages that it reads anyway by their shape, and only those sums are shuffled
+and aligned, in two steps. Shapes are aligned in the order of their hashes, so a wrapper holds the
+evidence of all its host's pages and is the same however they were read. A small wrapper is joined
+to each page. A large one is sent once to each task over which its host's pages are dealt.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnflow.llm.frames import fold_groups, look_up, private_name
 from tarnflow.llm.pages.articles import ArticleReader
@@ -18,6 +22,7 @@ from tarnflow.llm.pages.markup import Node, parse
 from tarnflow.llm.pages.wrappers import (
     Element,
     align,
+    describe,
     from_json,
     match,
     observe,
@@ -25,66 +30,74 @@ from tarnflow.llm.pages.wrappers import (
     wrapper_of,
 )
 from tarnflow.llm.urls import url_host
-from tarnflow.llm.words import prefer_small_batches, slices, whole_text
+from tarnflow.llm.words import prefer_small_batches, slices, text_key, whole_text
+from tarnflow.session import parallelism
 from tarnflow.storage import materialize
 
-# A wrapper stops growing here. A page that it then cannot parse is aligned with it when read.
-_MAX_ELEMENTS = 1_000
+# A longer wrapper is too costly to repeat beside every page. This chooses a plan, not a result.
+_JOINED_BYTES = 64 << 10
 _HOSTS_IN_MEMORY = 500
+_SHAPES_IN_MEMORY = 1_000
 _MERGE_LANES = 64
 
+_ARTICLES = StructType().add("page", "binary").add("text", "string").add("uses", "long")
 
-def _fits(wrapper: Element) -> bool:
-    return sum(1 for _ in wrapper.walk()) <= _MAX_ELEMENTS
 
-
-def _combine(wrapper: Element, other: Element) -> Element:
-    """Both aligned or, if that would be too large, the one that has seen more pages."""
-    if _fits(aligned := align(wrapper, other)):
-        return aligned
-    return wrapper if wrapper.uses >= other.uses else other
-
-
-def absorb(wrapper: Element | None, page: Node) -> Element | None:
+def absorb(wrapper: Element | None, page: Node) -> Element:
     """`wrapper` after one more page, generalised if it did not parse that page."""
     if wrapper is None:
-        return own if _fits(own := wrapper_of(page)) else None
+        return wrapper_of(page)
     if bindings := match(wrapper, page):
         observe(bindings)
         return wrapper
-    return _combine(wrapper, wrapper_of(page))
+    return align(wrapper, wrapper_of(page))
 
 
 def read_article(reader: ArticleReader | None, page: Node) -> str:
     """The article of `page`, through its host's wrapper as far as there is one that fits."""
     if reader and (bindings := match(reader.wrapper, page)):
         return reader.read(bindings)
-    wrapper = align(reader.wrapper, wrapper_of(page)) if reader else wrapper_of(page)
+    wrapper = absorb(reader.wrapper if reader else None, page)
     return ArticleReader(wrapper).read(match(wrapper, page))
 
 
 def _learn_from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    wrappers: dict[str, Element] = {}
+    wrappers: dict[tuple[str, bytes], Element] = {}
 
-    def hand_over(hosts: list[str]) -> pa.RecordBatch:
-        texts = [to_json(wrappers.pop(host)) for host in hosts]
-        return pa.record_batch({"host": hosts, "wrapper": texts})
+    def hand_over(keys: list[tuple[str, bytes]]) -> pa.RecordBatch:
+        hosts, shapes = zip(*keys)
+        texts = [to_json(wrappers.pop(key)) for key in keys]
+        return pa.record_batch({"host": hosts, "shape": shapes, "wrapper": texts})
 
     for batch in batches:
-        for host, page in zip(batch["host"].to_pylist(), batch["html"]):
-            if wrapper := absorb(wrappers.pop(host, None), parse(page.as_py())):
-                wrappers[host] = wrapper
-            if len(wrappers) > _HOSTS_IN_MEMORY:
-                least_recent = list(wrappers)[: _HOSTS_IN_MEMORY // 2]
+        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
+            page = parse(html.as_py())
+            shape = describe(page)
+            key = host, hashlib.blake2b(to_json(shape).encode(), digest_size=16).digest()
+            wrappers[key] = absorb(wrappers.pop(key, shape), page)
+            if len(wrappers) > _SHAPES_IN_MEMORY:
+                least_recent = list(wrappers)[: _SHAPES_IN_MEMORY // 2]
                 yield hand_over(least_recent)
     if wrappers:
         yield hand_over(list(wrappers))
 
 
+def _align_in_pairs(wrappers: Iterable[Element]) -> Element:
+    """All aligned, as in a merge sort, so that none takes part in more than log n alignments."""
+    parts: list[Element] = []
+    for count, wrapper in enumerate(wrappers, 1):
+        parts.append(wrapper)
+        while len(parts) > count.bit_count():
+            parts[-2:] = [align(*parts[-2:])]
+    return reduce(align, parts)
+
+
 def _learn_from_wrappers(rows: Iterator[dict]) -> Iterator[dict]:
     first = next(rows)
-    others = (from_json(row["wrapper"]) for row in rows)
-    wrapper = reduce(_combine, others, from_json(first["wrapper"]))
+    shapes = groupby(chain([first], rows), lambda row: row["shape"])
+    wrapper = _align_in_pairs(
+        reduce(align, (from_json(row["wrapper"]) for row in alike)) for _, alike in shapes
+    )
     yield first | {"wrapper": to_json(wrapper), "uses": wrapper.uses}
 
 
@@ -92,13 +105,13 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     """A stored table of each `host`, its `wrapper` as JSON, and as `uses` its number of pages."""
     wrappers = (
         pages.select(url_host("url").alias("host"), whole_text("html").alias("html"))
-        .mapInArrow(_learn_from_pages, "host string, wrapper string")
-        .withColumn("lane", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_LANES)))
+        .mapInArrow(_learn_from_pages, "host string, shape binary, wrapper string")
+        .withColumn("lane", F.pmod(F.xxhash64("shape"), F.lit(_MERGE_LANES)))
         .withColumn("uses", F.lit(0).cast("long"))
     )
     for keys in (["host", "lane"], ["host"]):
-        wrappers = fold_groups(wrappers, keys, ["wrapper"], _learn_from_wrappers, wrappers.schema)
-    return materialize(wrappers.drop("lane"), "wrappers")
+        wrappers = fold_groups(wrappers, keys, ["shape"], _learn_from_wrappers, wrappers.schema)
+    return materialize(wrappers.drop("shape", "lane"), "wrappers")
 
 
 def _read_articles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -118,6 +131,37 @@ def _read_articles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.
             yield pa.array(texts, pa.string())
 
 
+def _page_key() -> Column:
+    return F.concat(text_key(url_host("url")), text_key(whole_text("html")))
+
+
+def _read_lane(rows: Iterator[dict]) -> Iterator[dict]:
+    """The articles of the pages that follow their host's wrapper, once for all copies of each."""
+    reader = ArticleReader(from_json(next(rows)["wrapper"]))
+    for row in rows:
+        text = read_article(reader, parse(row["html"]))
+        yield {"page": row["page"], "text": text, "uses": row["uses"]}
+
+
+def _read_in_lanes(pages: DataFrame, wrappers: DataFrame, total_uses: int) -> DataFrame:
+    """A stored table of each `page` of the hosts in `wrappers`, its `text` and its `uses`."""
+    share = max(total_uses / parallelism(pages.sparkSession), 1)
+    wrappers = wrappers.withColumn("lanes", F.greatest(F.ceil(F.col("uses") / share), F.lit(1)))
+    keyed = pages.select(
+        url_host("url").alias("host"), _page_key().alias("page"), whole_text("html").alias("html")
+    )
+    dealt = (
+        look_up(keyed, wrappers.select("host", "lanes", "uses"), "host", spread_by="page")
+        .groupBy("host", F.pmod(F.xxhash64("page"), "lanes").alias("lane"), "page", "html")
+        .agg(F.count("*").alias("uses"))
+    )
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    rows = dealt.unionByName(wrappers.select("host", lane, "wrapper"), allowMissingColumns=True)
+    wrapper_first = [F.asc_nulls_first("page")]
+    articles = fold_groups(rows, ["host", "lane"], wrapper_first, _read_lane, _ARTICLES)
+    return materialize(articles, "articles")
+
+
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add as `text` the article in each row's whole `html`.
 
@@ -132,13 +176,31 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     prefer_small_batches(pages.sparkSession)
     host, wrapper = private_name("host"), private_name("wrapper")
     known = learn_wrappers(pages) if wrappers is None else wrappers
+    is_large = F.octet_length("wrapper") > _JOINED_BYTES
+    # Large hosts keep an entry without a wrapper, so that the join still spreads their pages.
+    joined = known.select("host", F.when(is_large, "").otherwise(F.col("wrapper")), "uses")
     wrapped = look_up(
         pages.withColumn(host, url_host("url")),
-        known.select("host", "wrapper", "uses").toDF(host, wrapper, "uses"),
+        joined.toDF(host, wrapper, "uses"),
         host,
         spread_by=F.struct("url", "html"),
         how="left",
         entry_bytes=F.octet_length(host) + F.octet_length(wrapper) + 64,
     )
-    article = F.arrow_udf(_read_articles, "string")(whole_text("html"), wrapper)
-    return wrapped.withColumn("text", article).drop(host, wrapper)
+    read = F.arrow_udf(_read_articles, "string")
+    large_uses = known.where(is_large).agg(F.sum("uses")).first()[0]
+    if large_uses is None:
+        return wrapped.withColumn("text", read(whole_text("html"), wrapper)).drop(host, wrapper)
+
+    page, joined_text, lane_text = map(private_name, ("page", "joined_text", "lane_text"))
+    html = F.when(F.col(wrapper) == "", "").otherwise(whole_text("html"))
+    both = look_up(
+        wrapped.withColumns({page: _page_key(), joined_text: read(html, wrapper)}).drop(wrapper),
+        _read_in_lanes(pages, known.where(is_large), large_uses).toDF(page, lane_text, "uses"),
+        page,
+        spread_by="url",
+        how="left",
+        entry_bytes=F.octet_length(lane_text) + 96,
+    )
+    article = F.coalesce(lane_text, joined_text)
+    return both.withColumn("text", article).drop(host, page, joined_text, lane_text)

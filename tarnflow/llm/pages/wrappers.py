@@ -3,7 +3,7 @@
 The first page is the first wrapper. Each further page is parsed with it, and where that fails
 the two are aligned: tags that only one side has become optional, tags that recur or change
 places become a repeated group, and texts that differ become a slot. A key occurs only once among
-an element's children, so parsing never backtracks and a wrapper does not grow with its pages.
+an element's children, so parsing never backtracks and a wrapper grows only with new keys.
 Two wrappers align in the same way, which lets many tasks learn one host.
 """
 
@@ -11,7 +11,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from tarnflow.llm.pages.markup import HEADINGS, TEXT, Node, tag_of
 
@@ -45,6 +45,20 @@ class Element:
     def children(self) -> list["Element"]:
         return [member for group in self.groups for member in group.members]
 
+    @cached_property
+    def places(self) -> dict[str, tuple[int, int]]:
+        """For each child's key, the number of its group and its number within that group."""
+        return {
+            member.key: (at, place)
+            for at, group in enumerate(self.groups)
+            for place, member in enumerate(group.members)
+        }
+
+    @cached_property
+    def required(self) -> int:
+        """How many of its groups every node must have."""
+        return sum(not group.optional for group in self.groups)
+
     @property
     def is_constant(self) -> bool:
         return len(self.values) == 1 and self.is_stock
@@ -73,6 +87,11 @@ class Group:
     repeated: bool = False
     optional: bool = False
 
+    @cached_property
+    def required(self) -> int:
+        """How many of its members every turn must have."""
+        return sum(not member.optional for member in self.members)
+
     def __str__(self) -> str:
         body = "".join(f"({part})?" if part.optional else str(part) for part in self.members)
         mark = ("", "?", "+", "*")[2 * self.repeated + self.optional]
@@ -89,26 +108,26 @@ def match(wrapper: Element, page: Node) -> Bindings | None:
 
 
 def _parses(element: Element, node: Node, bindings: Bindings) -> bool:
+    """Children are looked up by key, so what only other pages have costs this one no time."""
     bindings.append((element, node))
-    children, at = node.children, 0
-    for group in element.groups:
-        first = at
-        while at < len(children):
-            before, complete = at, True
-            for member in group.members:
-                if at < len(children) and children[at].key == member.key:
-                    if not _parses(member, children[at], bindings):
-                        return False
-                    at += 1
-                elif not member.optional:
-                    complete = False
-            if at > before and not complete:
-                return False
-            if at == before or not group.repeated:
-                break
-        if at == first and not group.optional:
+    missing, last_at, last_place = element.required, -1, -1
+    for child in node.children:
+        if child.key not in element.places:
             return False
-    return at == len(children)
+        at, place = element.places[child.key]
+        group = element.groups[at]
+        if at > last_at:
+            missing += group.required - (not group.optional)
+        elif at < last_at or place <= last_place and not group.repeated:
+            return False
+        elif place <= last_place:
+            missing += group.required
+        member = group.members[place]
+        missing -= not member.optional
+        if not _parses(member, child, bindings):
+            return False
+        last_at, last_place = at, place
+    return not missing
 
 
 def describe(node: Node) -> Element:
@@ -224,7 +243,10 @@ def wrapper_of(page: Node) -> Element:
 
 
 def to_json(wrapper: Element) -> str:
-    return json.dumps(wrapper, default=lambda part: [*vars(part).values()], separators=(",", ":"))
+    def declared(part: Element | Group) -> list:
+        return [getattr(part, name) for name in part.__match_args__]
+
+    return json.dumps(wrapper, default=declared, separators=(",", ":"))
 
 
 def from_json(text: str) -> Element:

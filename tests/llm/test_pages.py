@@ -6,7 +6,7 @@ from functools import reduce
 import pytest
 
 from tarnflow.llm.pages.articles import ArticleReader
-from tarnflow.llm.pages.extraction import absorb, extract_text, read_article
+from tarnflow.llm.pages.extraction import absorb, extract_text, learn_wrappers, read_article
 from tarnflow.llm.pages.markup import parse
 from tarnflow.llm.pages.wrappers import align, from_json, match, to_json, wrapper_of
 from tests.llm.sites import NAMINGS, Site
@@ -130,12 +130,53 @@ def test_one_host_may_have_several_templates_and_pages_without_an_article():
         assert read_article(reader, parse(html)) == article
 
 
-def test_pages_beyond_the_size_limit_of_a_wrapper_are_still_read_in_full():
+def test_pages_with_very_many_elements_are_learned_and_read_in_full():
     boxes = ["".join(f"<nav class=a{n}b{at}>menu</nav>" for at in range(300 * n)) for n in range(4)]
     pages = [f"{box}<div class=own{n}><p>{prose(n)}</div>" for n, box in enumerate(boxes)]
-    reader = ArticleReader(learn(*reversed(pages)))
-    assert match(reader.wrapper, parse(pages[-1])) is None
-    assert [read_article(reader, parse(html)) for html in pages] == [prose(n) for n in range(4)]
+    whole, partial = ArticleReader(learn(*reversed(pages))), ArticleReader(learn(*pages[:2]))
+    assert all(match(whole.wrapper, parse(html)) for html in pages)
+    assert match(partial.wrapper, parse(pages[-1])) is None
+    for reader in (whole, partial):
+        assert [read_article(reader, parse(html)) for html in pages] == [prose(n) for n in range(4)]
+
+
+def page_with_notice(template: int, n: int, own_ids: int) -> tuple[str, str]:
+    """The HTML and the article of a page whose notice only other pages give away."""
+    title, *blocks = (prose((template, n, at), 12) for at in range(2 + own_ids))
+    body = "".join(f"<p id=c{n}x{at}>{text}</p>" for at, text in enumerate(blocks[1:]))
+    html = (
+        f"<div class=m{template}>{MENU}</div><div class=t{template}><h1>{title}</h1>"
+        f"<p>{blocks[0]}</p>{body}<div class=x><p>Try our paper for a month.</div></div>"
+    )
+    return html, "\n\n".join([title, *blocks])
+
+
+@pytest.mark.parametrize(("session", "partitions"), [("spark", 1), ("spark", 3), ("shuffling", 16)])
+def test_large_hosts_give_the_same_texts_as_small_ones(request, session, partitions):
+    hosts = {"small": (2, 4, 0), "templates": (200, 4, 0), "few-ids": (1, 4, 8), "ids": (30, 4, 8)}
+    rows = [
+        (f"https://{host}.test/{template}/{n}", *page_with_notice(template, n, own_ids))
+        for host, (templates, each, own_ids) in hosts.items()
+        for template in range(templates)
+        for n in range(each)
+    ]
+    rows += [rows[-1], ("https://ids.test", None, ""), (None, "<p>no address", "no address")]
+    random.Random(partitions).shuffle(rows)
+    spark = request.getfixturevalue(session)
+    pages = frame(spark, rows, "url string, html string, article string").repartition(partitions)
+    wrappers = learn_wrappers(pages)
+    extracted = extract_text(with_clashing(pages, "text", "page", "lane"), wrappers)
+    assert_same_rows(extracted.select("url", "text"), [(url, article) for url, _, article in rows])
+    assert_clashing_kept(extracted)
+    assert sum(row.uses for row in wrappers.collect()) == len(rows)
+
+
+def test_a_wrapper_does_not_depend_on_the_order_or_partitioning_of_its_pages(spark):
+    sites = [Site(seed, "nameless") for seed in range(20)]
+    rows = [("https://mixed.test", site.page(n)[0]) for site in sites for n in range(6)]
+    one = frame(spark, rows * 2, "url string, html string").coalesce(1)
+    many = frame(spark, rows[::-1] * 2, "url string, html string").repartition(7)
+    assert learn_wrappers(one).collect() == learn_wrappers(many).collect()
 
 
 def test_copies_of_one_article_do_not_pass_for_the_template():
