@@ -43,8 +43,11 @@ _FURNITURE_WORDS = frozenset(
     related replies reply responses share sharing sidebar social sponsor sponsored subscribe
     toolbar topbar""".split()
 )
-# Elements below this depth still end a block, but are not nested any further.
+# Wrappers are recursive, so below this depth long chains of containers are shortened.
 _MAX_DEPTH = 60
+# The innermost levels hold a page's parts, and are kept as they are at any depth.
+_INNER_LEVELS = 20
+_TELLING_TAGS = FURNITURE_TAGS | {"form", "article", "main"}
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
@@ -106,6 +109,7 @@ def _shape(node: Node) -> str:
 class _TreeBuilder:
     def __init__(self):
         self.root = Node("body ")
+        self.is_deep = False
         self._stack = [("body", self.root)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -151,7 +155,7 @@ class _TreeBuilder:
             self._open[tag] -= 1
             if tag in PROSE:
                 self._in_link = False
-            elif node.key.endswith(" ") and len(self._stack) < _MAX_DEPTH:
+            elif node.key.endswith(" "):
                 node.key += _shape(node) if tag in ("div", "td", "tr", "table", "section") else ""
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -163,13 +167,12 @@ class _TreeBuilder:
             nearest = next((name for name in enclosing if name in ended or name in scope), None)
             if nearest in ended:
                 self._close(nearest)
-        node = parent = self._stack[-1][1]
-        if len(self._stack) < _MAX_DEPTH:
-            names = _names(attributes) if attributes else ""
-            # A heading's id is its own anchor, not a part of the template.
-            keep_names = tag not in HEADINGS or names.endswith(FURNITURE) or "class" in attributes
-            node = Node(f"{tag} {names * keep_names}")
-            parent.children.append(node)
+        names = _names(attributes) if attributes else ""
+        # A heading's id is its own anchor, not a part of the template.
+        keep_names = tag not in HEADINGS or names.endswith(FURNITURE) or "class" in attributes
+        node = Node(f"{tag} {names * keep_names}")
+        self._stack[-1][1].children.append(node)
+        self.is_deep |= len(self._stack) >= _MAX_DEPTH
         self._stack.append((tag, node))
         self._open[tag] += 1
 
@@ -179,6 +182,38 @@ class _TreeBuilder:
             self.close_down_to(len(self._stack) - 1)
 
 
+def _shorten(root: Node) -> None:
+    """Replace the containers between `_MAX_DEPTH` and the inner levels by their content.
+
+    One that marks furniture or an article stays, unless one like it already encloses it there.
+    Every text thus keeps its order, and the marks by which it is read or left out.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(node.children)
+    heights: dict[Node, int] = {}
+    frames: set[Node] = set()
+    for node in reversed(nodes):
+        heights[node] = max((heights[child] + 1 for child in node.children), default=0)
+        if tag_of(node.key) in ("h1", "main") or not frames.isdisjoint(node.children):
+            frames.add(node)
+
+    pending = [(root, Node(""), 0, frozenset())]
+    while pending:
+        node, parent, depth, marks = pending.pop()
+        children, node.children = node.children, []
+        stays = depth < _MAX_DEPTH or heights[node] <= _INNER_LEVELS
+        if not stays:
+            tag = tag_of(node.key) if tag_of(node.key) in _TELLING_TAGS else ""
+            kind = tag + FURNITURE * node.key.endswith(FURNITURE)
+            if kind and (mark := (kind, node in frames)) not in marks:
+                stays, marks = True, marks | {mark}
+        if stays:
+            parent.children.append(node)
+            parent = node
+        pending += [(child, parent, depth + 1, marks) for child in reversed(children)]
+
+
 def parse(page: str) -> Node:
     """The tree of any text, however broken its markup, in time linear in its length."""
     builder = _TreeBuilder()
@@ -191,4 +226,6 @@ def parse(page: str) -> Node:
             builder.text(text)
     builder.end_block()
     builder.close_down_to(1)
+    if builder.is_deep:
+        _shorten(builder.root)
     return builder.root

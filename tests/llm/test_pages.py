@@ -203,6 +203,28 @@ def test_a_page_without_a_wrapper_is_read_on_its_own(html, article):
     assert read_article(None, parse(html)) == article
 
 
+@pytest.mark.parametrize("depth", [58, 60, 2_000])
+@pytest.mark.parametrize("opening", ["", "<form>", "<div class=sidebar-left>"])
+def test_a_deep_page_loses_its_menu_and_comments_but_not_its_article(depth, opening):
+    html, article = page("named", 3)
+    html = html.replace("</article>", "<p hidden>Not shown.</p></article>", 1)
+    assert read_article(None, parse("<div>" * depth + opening + html)) == article
+
+
+@pytest.mark.parametrize("box", ["nav", "form", "div class=comments", "div hidden"])
+def test_deep_furniture_is_left_out_however_deep_its_own_content(box):
+    thread = f"<{box}><div><p>{prose('reply')}</p>" * 300
+    html = f"{'<div>' * 100}<div class=sidebar-left><article><h1>a</h1><p>{prose(1)}</p>{thread}"
+    assert read_article(None, parse(html)) == f"a\n\n{prose(1)}"
+
+
+def test_the_wrapper_of_a_deep_page_of_every_kind_of_box_can_be_aligned_and_stored():
+    tags = "div nav aside header footer menu dialog form article main".split()
+    boxes = "".join(f"<{tag}><{tag} hidden>" for tag in tags) * 50
+    tree = parse(f"{boxes}<h1>a</h1>{boxes.replace('main', 'div')}b")
+    assert match(from_json(to_json(align(wrapper_of(tree), wrapper_of(tree)))), tree)
+
+
 def test_hosts_are_learned_across_tasks_and_odd_rows_are_kept(shuffling):
     rows = [(f"https://{site}.test/{n}", *page(site, n)) for site in SITES for n in range(12)]
     rows += [(f"https://meaningless.test/{n}", *page("meaningless", n)) for n in range(100)]
