@@ -197,6 +197,15 @@ def studio_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return studios.studio_identities(_raw(spark, data_dir))
 
 
+def studio_credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name for all spellings of a studio, in the typed credits as well as in the games.
+
+    Credits add porting and audio studios, and typos. Either table can be joined on `spelling`.
+    """
+    typed = read_table(spark, data_dir, "studio_credits")
+    return studios.credit_identities(typed, _raw(spark, data_dir))
+
+
 def approx_genre_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct games and developers per genre and year.
 

@@ -66,12 +66,27 @@ def studio_identities(raw: DataFrame, max_typo_share: float = 0.25) -> DataFrame
         `spelling`, `studio_name` (the spelling with the most games), `matched_by` ('same',
         'normal_form' or 'typo'), the spelling's `n_games` and the studio's `n_spellings`.
     """
-    credits = (
-        raw.select(non_empty("appid").alias("appid"), *ROLES)
-        .unpivot("appid", ROLES, "role", "spelling")
-        .where(has_text("spelling"))
-        .distinct()
+    return _identities(_game_credits(raw), max_typo_share)
+
+
+def credit_identities(typed: DataFrame, raw: DataFrame, max_typo_share: float = 0.25) -> DataFrame:
+    """`studio_identities` for the `typed` credits of every role together with those of `raw`.
+
+    Most credits are typed only once, so the game's own listing is often a typo's only witness.
+    """
+    credits = typed.select(
+        non_empty("appid").alias("appid"), "role", F.col("studio_name").alias("spelling")
     )
+    return _identities(credits.unionByName(_game_credits(raw)), max_typo_share)
+
+
+def _game_credits(raw: DataFrame) -> DataFrame:
+    games = raw.select(non_empty("appid").alias("appid"), *ROLES)
+    return games.unpivot("appid", ROLES, "role", "spelling")
+
+
+def _identities(credits: DataFrame, max_typo_share: float) -> DataFrame:
+    credits = credits.where(has_text("spelling")).distinct()
     credits = materialize(credits.withColumn("key", name_key("spelling")), "credits")
     spellings = credits.groupBy("spelling", "key").agg(F.count_distinct("appid").alias("n_games"))
 

@@ -30,6 +30,9 @@ SCHEMAS = {
         "categories string, price double, recommendations bigint, developer string, "
         "publisher string, processing_timestamp timestamp, release_year string"
     ),
+    "studio_credits": (
+        "credit_id bigint, appid string, role string, studio_name string, submitted_at timestamp"
+    ),
 }
 
 # The table that holds each stream's messages.

@@ -14,7 +14,7 @@ from tarnflow.energy.readings import with_instant
 from tarnflow.expected_sql import expected_sql
 from tarnflow.games import models as game_models
 from tarnflow.games import queries as games
-from tarnflow.games.studios import studio_identities
+from tarnflow.games.studios import credit_identities, studio_identities
 from tarnflow.sources.tables import SCHEMAS, read_table
 from tests.support import assert_same_rows, frame, run_duckdb, table_rows, tuples
 
@@ -268,6 +268,42 @@ def test_every_studio_spelling_gets_exactly_one_identity(spark, sample_dir):
     assert len({row[1] for row in got}) == len(set(map(plain, spellings))) < len(spellings)
 
 
+def test_typed_credits_merge_with_each_other_and_with_their_games_listing(spark):
+    # The studios and their typos are made up for the test.
+    typed = [
+        ("1", "developer", "Habror Games"),
+        ("1", "audio", "Echo Works"),
+        ("1", "audio", "Echo Wroks"),
+        ("2", "porting", "Echo Works"),
+        ("2", "audio", "Echo Forks"),
+        ("", "porting", "ECHO-WORKS LLC"),
+        ("3", "audio", None),
+    ]
+    raw = [{"appid": appid, "developer": "Harbor Games"} for appid in "12"]
+    got = credit_identities(
+        frame(spark, typed, "appid string, role string, studio_name string"),
+        frame(spark, raw, SCHEMAS["raw_games"]),
+    )
+    expected = [
+        ("Harbor Games", "Harbor Games", "same", 2, 2),
+        ("Habror Games", "Harbor Games", "typo", 1, 2),
+        ("Echo Works", "Echo Works", "same", 2, 3),
+        ("Echo Wroks", "Echo Works", "typo", 1, 3),
+        ("ECHO-WORKS LLC", "Echo Works", "normal_form", 0, 3),
+        ("Echo Forks", "Echo Forks", "same", 1, 1),
+    ]
+    assert_same_rows(got, expected)
+
+
+def test_every_typed_spelling_gets_exactly_one_identity(spark, sample_dir):
+    spellings = {row["studio_name"] for row in table_rows(sample_dir, "studio_credits")}
+    for row in table_rows(sample_dir, "raw_games"):
+        spellings |= {row["developer"], row["publisher"]}
+    got = tuples(games.studio_credit_matching(spark, sample_dir))
+    assert sorted(row[0] for row in got) == sorted(spellings - {None, ""})
+    assert any(matched_by == "typo" for _, _, matched_by, *_ in got)
+
+
 def test_the_rarest_of_over_a_thousand_tags_still_moves_a_price(spark):
     common = ";".join(f"common-{n}" for n in range(1_100))
     known = [("2024", common, 5.0 + n % 2) for n in range(12)] + [("2024", "", 5.0)] * 5
