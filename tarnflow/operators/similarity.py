@@ -9,6 +9,9 @@ The subsets are each single member, the set without any one member, and its lead
 several random orders of the members, which is min-wise hashing at every length. So a list is as
 long as it can be, and equal sets are always found. Any other neighbour can be missed for one that
 is nearly as good.
+
+Every join is a merge join. Spark would judge a side by its compressed file, before it is exploded
+into subsets, and so broadcast tables that fill hundreds of times that much of the driver's memory.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,14 +39,14 @@ def nearest_sets(items: DataFrame, k: int, orders: int = 6, per_subset: int = 0)
 
     partners = (
         _best_partner_sets(sets, k + 1, orders, max(per_subset, k + 1))
-        .join(sets.select(F.col("set_no").alias("other_no"), "ids"), "other_no")
+        .join(sets.select(F.col("set_no").alias("other_no"), "ids").hint("merge"), "other_no")
         .withColumn("other_id", F.explode("ids"))
     )
     partner = F.struct(-F.col("similarity"), "other_id", "similarity")
-    lists = _first_per_group(partners, "set_no", partner, k + 1).join(sets, "set_no")
+    lists = _first_per_group(partners, "set_no", partner, k + 1).join(sets.hint("merge"), "set_no")
     others = F.slice(F.filter("first", lambda one: one["other_id"] != F.col("id")), 1, k)
     return (
-        items.join(lists, "members")
+        items.join(lists.hint("merge"), "members")
         .select("id", F.posexplode(others).alias("index", "one"))
         .select("id", (F.col("index") + 1).alias("place"), "one.other_id", "one.similarity")
     )
@@ -62,7 +65,7 @@ def _best_partner_sets(sets: DataFrame, count: int, orders: int, per_subset: int
     shared = F.size(F.array_intersect("codes", "offer.codes"))
     found = (
         filed.where(F.size("ids") < count)
-        .join(materialize(offers, "offers"), "subset")
+        .join(materialize(offers, "offers").hint("merge"), "subset")
         .withColumn("offer", F.explode("first"))
         .select(
             "set_no",

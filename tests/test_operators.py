@@ -212,6 +212,14 @@ def test_nearest_sets_among_hundreds_of_tags_can_be_widened_to_exact(spark):
     assert 0.9 * best <= usual <= widest == pytest.approx(best)
 
 
+def test_nearest_sets_sends_no_table_through_the_driver(spark):
+    rows = [*enumerate(map(list, combinations("abcdefgh", 4)))]
+    found = nearest_sets(frame(spark, rows, "id int, members array<string>"), 2)
+    assert "Broadcast" not in plan_of(found)
+    assert [row.similarity for row in found.collect()] == [3 / 5] * (2 * len(rows))
+    assert "Broadcast" not in plan_of(found)
+
+
 def test_a_filtered_payload_is_parsed_once(spark):
     rows = spark.range(3).select(F.col("id").cast("string").alias("payload"))
     parsed = json_objects(rows).where(F.size("fields") > 1).select("fields.a", "fields.b")
