@@ -1,9 +1,11 @@
 """Looking back and ahead in time series without giving a whole series to one task.
 
 A series is cut into time buckets, and each bucket is lent the rows of its neighbours that its own
-rows need. A bucket is cut further, into slices of one second, which see each other through one
-summary row each. Times must be distinct within a series, so no slice has over a million rows,
-however dense the series is. Durations are in microseconds.
+rows need. The buckets of a crowded day are cut further, into slices of one second, which see each
+other through one summary row each. Times must be distinct within a series, so no slice has over a
+million rows, however dense the series is. Durations are in microseconds.
+
+Finding the crowded days takes a pass of its own, so rows are stored before they are scanned.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,11 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnflow.functions.times import SECOND, floor_micros, micros_between
+from tarnflow.functions.times import DAY, SECOND, floor_micros, micros_between
+from tarnflow.storage import materialize
 
 # What a row is to the bucket that it is in.
 _OWN, _LENT, _CARRIED = range(3)
 
+# A series' day is crowded above this many rows. That is several for each second, so its summary
+# rows are few beside its own.
+_CROWDED_ROWS = 500_000
+
+# About as many rows as a task sorts without spilling.
+_TASK_ROWS = 1_000_000
+
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, width: int) -> DataFrame:
     """Add the struct `previous`: the series' preceding row, however long ago, or null."""
@@ -29,6 +39,7 @@ def with_duration(
     rows: DataFrame, keys: Sequence[str], time: str, longest: int, width: int
 ) -> DataFrame:
     """Add `duration`: the time until the series' next row, but at most `longest`."""
+    rows = materialize(rows, "series")
     micros = F.unix_micros(time)
     following = {"duration": _Scan(F.min, micros, backward=True)}
     scanned = _scan(_in_buckets(rows, time, width, -longest), keys, [micros], following)
@@ -45,6 +56,7 @@ def with_trailing(
     buckets as wide as `span`, the frame is the start of the row's own bucket plus the end of the
     one before, and both are running sums by position in the bucket. `value` must not be null.
     """
+    rows = materialize(rows, "series")
     role = F.col("_role")
     position = F.when(role == _CARRIED, -1).otherwise(F.pmod(F.unix_micros(time), F.lit(span)))
     own, lent = (F.when(role == kind, F.col(value)) for kind in (_OWN, _LENT))
@@ -72,6 +84,7 @@ def as_of_join(
 
     Both sides are merged into one ordered sequence, so no pairs of rows are ever formed.
     """
+    left, right = (materialize(side, "series") for side in (left, right))
     offers = right.select(*keys, time, _point(right, keys, time).alias("_offer"))
     merged = _in_buckets(left, time, tolerance).unionByName(
         _in_buckets(offers, time, tolerance, tolerance), allowMissingColumns=True
@@ -109,7 +122,7 @@ def _scan(
 ) -> DataFrame:
     """Run the named `scans` within each bucket; `order` must start with a number of microseconds.
 
-    Each slice gets one extra row that stands for all slices before or after it.
+    Each slice of a crowded day gets one extra row that stands for all slices before or after it.
     That row's order is null, which comes first in both directions. Rows that are `backward_only`
     are dropped before the sort for the forward scans.
     """
@@ -121,26 +134,65 @@ def _scan(
             if scan.backward == backward
         }
 
-    group = ["_bucket", *keys]
-    ranks = [f"_rank{index}" for index in range(len(order))]
-    values = {name: scan.value for name, scan in scans.items()}
-    rows = placed.withColumns(dict(zip(ranks, order)) | values)
-
-    rows = rows.withColumn("_slice", floor_micros(F.col(ranks[0]), SECOND))
+    rows, n_tasks = _in_slices(placed, keys, order[0])
+    group = ["_bucket", *keys, "_stretch"]
     other_slices = (
-        rows.groupBy(*group, "_slice")
-        .agg(*(scan.combine(name).alias(name) for name, scan in scans.items()))
+        rows.where("_crowded")
+        .groupBy(*group, "_slice")
+        .agg(*(scan.combine(scan.value).alias(name) for name, scan in scans.items()))
         .withColumns(over(group, ["_slice"], backward=True))
         .withColumns(over(group, ["_slice"], backward=False))
+        .select(*group, "_slice", F.struct(*scans).alias("_others"))
     )
-    rows = rows.unionByName(other_slices, allowMissingColumns=True)
     group = [*group, "_slice"]
 
+    # Ranks and values repeat what a row holds, so they are added after the shuffle.
+    others = F.col("_others")
+    ranks = [f"_rank{index}" for index in range(len(order))]
+    values = {
+        name: F.when(others.isNull(), scan.value).otherwise(others[name])
+        for name, scan in scans.items()
+    }
+    rows = (
+        rows.drop("_crowded")
+        .unionByName(other_slices, allowMissingColumns=True)
+        .repartition(n_tasks, "_stretch", *keys, "_slice")
+        .withColumns(dict(zip(ranks, order)) | values)
+        .drop("_others")
+    )
+
     rows = rows.withColumns(over(group, ranks, backward=True))
     if backward_only is not None:
         rows = rows.where(~backward_only.eqNullSafe(True))
     rows = rows.withColumns(over(group, ranks, backward=False))
-    return rows.where(F.col(ranks[0]).isNotNull()).drop("_slice", *ranks)
+    return rows.where(F.col(ranks[0]).isNotNull()).drop("_stretch", "_slice", *ranks)
+
+
+def _in_slices(placed: DataFrame, keys: Sequence[str], micros: Column) -> tuple[DataFrame, int]:
+    """Add the `_stretch` and `_slice` of its series that each row goes to a task with.
+
+    That is its whole day, unless the day is `_crowded`: then it is one second of its bucket.
+
+    Returns:
+        The rows, and how many tasks they fill.
+    """
+    rows = placed.withColumn("_stretch", floor_micros(F.col("_bucket"), DAY))
+    day = F.struct("_stretch", *keys)
+    days = rows.where(F.col("_role") != _CARRIED).groupBy("_stretch", *keys)
+    days = materialize(days.agg(F.count("*").alias("_size")), "days")
+    n_rows = days.agg(F.sum("_size")).first()[0] or 0
+    n_tasks = max(placed.sparkSession.sparkContext.defaultParallelism, n_rows // _TASK_ROWS)
+
+    # There is at most one crowded day for every `_CROWDED_ROWS` rows.
+    crowded = days.where(F.col("_size") > _CROWDED_ROWS).select(
+        day.alias("_day"), F.lit(True).alias("_crowded")
+    )
+    parts = {
+        "_stretch": F.when(F.col("_crowded"), F.col("_bucket")).otherwise(F.col("_stretch")),
+        "_slice": F.when(F.col("_crowded"), floor_micros(micros, SECOND)),
+    }
+    rows = rows.join(F.broadcast(crowded), day == F.col("_day"), "left")
+    return rows.withColumns(parts).drop("_day"), n_tasks
 
 
 def _point(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
