energy_spikes: rank only the hours that can hold a spike

Symptom: energy_spikes wrote 492 MB of shuffle and read 567 MB for 37 MB of readings.
Evidence: All readings went through five shuffles (versions, value counts, range blocks, running totals, median join) to flag 6,869 of 4.6 million.
Fix: Shuffle sparse series once by series and hour, resolve their versions there, and drop hours whose range rules out a spike before taking medians. Series with a very large day stay spread over tasks as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1192 -> 612 s, shuffle 5.63 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.51 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 6380 -> 2093 s, shuffle 34.94 -> 6.11 GB, spill 4.80 -> 0.00 GB, read 7.77 -> 4.94 GB, longest task 52 -> 20 s, peak JVM execution memory of a task 1309 -> 436 MB; with hot keys, at 1 GB of input CPU 1126 -> 574 s, shuffle 4.93 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.52 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.energy.readings import STEP, latest_readings, local_day, usable_readings, with_instant
+from tarnflow.energy.readings import (
+    STEP,
+    latest_readings,
+    local_day,
+    split_by_density,
+    usable_readings,
+    with_instant,
+)
 from tarnflow.functions.numbers import is_finite
 from tarnflow.functions.times import DAY, HOUR, SECOND, floor_time, micros_between
 from tarnflow.operators.percentiles import with_median
@@ -87,10 +94,29 @@ def arrival_lags(raw: DataFrame) -> DataFrame:
 
 def spikes(raw: DataFrame, tolerance: float = 0.5, min_readings: int = 3) -> DataFrame:
     """Readings that differ from their series' median in that UTC hour by over `tolerance` of it."""
-    readings = latest_readings(raw).withColumn("hour", floor_time("reading_at", HOUR))
+    sparse, dense = split_by_density(raw)
+    unsteady = _in_unsteady_hours(latest_readings(sparse, by_hour=True), tolerance)
+    readings = unsteady.unionByName(
+        latest_readings(dense).withColumn("hour", floor_time("reading_at", HOUR))
+    )
     is_far = F.abs(F.col("valor") - F.col("median")) > tolerance * F.abs("median")
     return (
         with_median(readings, ["hour", "tipo"], "valor")
         .where((F.col("n_values") >= min_readings) & is_far)
         .select("tipo", "reading_at", "record_id", "valor", F.col("median").alias("hour_median"))
     )
+
+
+def _in_unsteady_hours(readings: DataFrame, tolerance: float) -> DataFrame:
+    """The readings of those hours whose values lie far enough apart to hold a spike.
+
+    The median lies between the hour's extremes. So no value is further from it than they are from
+    each other, and it is no closer to zero than their range is.
+    """
+    hour = Window.partitionBy("hour", "tipo")
+    low, high = F.col("low"), F.col("high")
+    return (
+        readings.withColumns({"low": F.min("valor").over(hour), "high": F.max("valor").over(hour)})
+        .where(high - low > tolerance * F.greatest(low, -high, F.lit(0.0)))
+        .drop("low", "high")
+    )

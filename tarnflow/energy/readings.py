@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tarnflow.energy.rollups import period_key
 from tarnflow.functions.numbers import is_finite
-from tarnflow.functions.times import MINUTE, parse_rfc3339
+from tarnflow.functions.times import HOUR, MINUTE, floor_time, parse_rfc3339
 from tarnflow.lake import Lake
 from tarnflow.operators.evaluation import with_column_once
 from tarnflow.operators.latest import latest_per_key
 from tarnflow.session import concurrently
 from tarnflow.sinks.versioned import write_snapshot
+from tarnflow.storage import materialize
 
 # The kinds of series: measured, scheduled and forecast demand.
 MEASURED = "Real"
@@ -29,6 +30,9 @@ STEP = 5 * MINUTE
 
 ARRIVAL_ORDER = ("processing_date", "record_id")
 
+# A series is dense if one of its days has over this many raw rows, which is more than one a second.
+_DENSE_ROWS = 100_000
+
 
 def is_kind(kind: str) -> Column:
     return F.col("tipo").startswith(f"{kind}:")
@@ -64,11 +68,32 @@ def usable_readings(rows: DataFrame) -> DataFrame:
     return with_instant(valued).where(F.col("reading_at").isNotNull())
 
 
-def latest_readings(raw: DataFrame, *extra: Column) -> DataFrame:
-    """The `valor` that arrived last for each `tipo` and `reading_at`, with `extra` columns."""
+def split_by_density(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the sparse series, of which a task can take a whole day, and of the dense ones.
+
+    Every version counts, so a much-resent reading makes its series dense. Days are counted as
+    written, which needs no parsing; a UTC day overlaps three of them at most.
+    """
+    days = raw.groupBy("tipo", local_day()).count()
+    names = days.where(F.col("count") > _DENSE_ROWS).select("tipo").distinct()
+    # One name for each dense series, however long or dense it gets.
+    dense = F.broadcast(materialize(names, "dense-series"))
+    return raw.join(dense, "tipo", "left_anti"), raw.join(dense, "tipo", "left_semi")
+
+
+def latest_readings(raw: DataFrame, *extra: Column, by_hour: bool = False) -> DataFrame:
+    """The `valor` that arrived last for each `tipo` and `reading_at`, with `extra` columns.
+
+    `by_hour` adds the UTC `hour` and gives all versions of a series' hour to one task, so that work
+    on those hours needs no further shuffle. That suits sparse series only.
+    """
     # The instant leads the key because sorting compares it as a plain number.
     keys = ["reading_at", "tipo"]
     versions = usable_readings(raw).select(*keys, *ARRIVAL_ORDER, "valor", *extra)
+    if by_hour:
+        hour = floor_time("reading_at", HOUR)
+        versions = versions.repartition(hour, "tipo").withColumn("hour", hour)
+        keys = ["hour", "tipo", "reading_at"]
     return latest_per_key(versions, keys, ARRIVAL_ORDER).drop("processing_date")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.times import HOUR, MINUTE
 from tarnflow.operators import timeseries
-from tests.support import assert_same_rows, frame, tuples, utc
+from tests.support import assert_same_rows, frame, rows_shuffled, tuples, utc
 
 SCANS = {
     "trailing": lambda rows: timeseries.with_trailing(rows, ["key"], "at", "value", HOUR).select(
@@ -45,19 +45,6 @@ def regular_series(spark, n_rows, step):
     )
 
 
-def rows_shuffled(plan):
-    """The rows that all shuffles of an executed `plan` have written."""
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        return rows_shuffled(plan.executedPlan())
-    if plan.nodeName().endswith("QueryStage"):
-        return rows_shuffled(plan.plan())
-    children = plan.children()
-    below = sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
-    if plan.nodeName() == "Exchange":
-        return below + plan.metrics().apply("shuffleRecordsWritten").value()
-    return below
-
-
 @pytest.mark.parametrize("scan", SCANS)
 def test_a_sparse_series_is_shuffled_without_a_summary_for_each_row(spark, scan):
     result = SCANS[scan](regular_series(spark, 2000, 5 * MINUTE))
