@@ -7,6 +7,7 @@ from tarnflow.energy.readings import (
     STEP,
     latest_readings,
     local_day,
+    series_sizes,
     split_by_density,
     usable_readings,
     with_instant,
@@ -94,7 +95,7 @@ def arrival_lags(raw: DataFrame) -> DataFrame:
 
 def spikes(raw: DataFrame, tolerance: float = 0.5, min_readings: int = 3) -> DataFrame:
     """Readings that differ from their series' median in that UTC hour by over `tolerance` of it."""
-    sparse, dense = split_by_density(raw)
+    sparse, dense = split_by_density(raw, series_sizes(raw))
     unsteady = _in_unsteady_hours(latest_readings(sparse, by_hour=True), tolerance)
     readings = unsteady.unionByName(
         latest_readings(dense).withColumn("hour", floor_time("reading_at", HOUR))

energy_latest_readings: resolve and store readings in one shuffle

Symptom: energy_latest_readings wrote and read 496 MB of shuffle for 37 MB of readings.
Evidence: Each row was shuffled to drop copies (131 MB), to resolve versions (219 MB) and to be written by day (146 MB), and hardly any rows combined on the way.
Fix: Deal sparse series into ranges of time once, with a task count that follows the rows, and do all three steps there. write_snapshot and write_partitions take rebalance=False for such rows. Dense series keep their three steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1119 -> 1173 s, shuffle 5.57 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.68 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 5706 -> 5759 s, shuffle 34.06 -> 8.51 GB, spill 7.15 -> 0.00 GB, read 7.57 -> 12.41 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 1050 -> 1159 s, shuffle 5.08 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.66 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.energy.rollups import period_key
@@ -30,9 +30,14 @@ STEP = 5 * MINUTE
 
 ARRIVAL_ORDER = ("processing_date", "record_id")
 
+_VERSION = (*ARRIVAL_ORDER, "valor", "porcentaje", "fecha")
+
 # A series is dense if one of its days has over this many raw rows, which is more than one a second.
 _DENSE_ROWS = 100_000
 
+# Rows for a task that holds two sorts at once: one to resolve readings and one to store them.
+_TASK_ROWS = 200_000
+
 
 def is_kind(kind: str) -> Column:
     return F.col("tipo").startswith(f"{kind}:")
@@ -68,16 +73,23 @@ def usable_readings(rows: DataFrame) -> DataFrame:
     return with_instant(valued).where(F.col("reading_at").isNotNull())
 
 
-def split_by_density(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the sparse series, of which a task can take a whole day, and of the dense ones.
+def series_sizes(raw: DataFrame) -> DataFrame:
+    """A stored table of each series' `n_rows`, and whether it `is_dense`.
 
     Every version counts, so a much-resent reading makes its series dense. Days are counted as
     written, which needs no parsing; a UTC day overlaps three of them at most.
     """
     days = raw.groupBy("tipo", local_day()).count()
-    names = days.where(F.col("count") > _DENSE_ROWS).select("tipo").distinct()
+    sizes = days.groupBy("tipo").agg(
+        F.sum("count").alias("n_rows"), (F.max("count") > _DENSE_ROWS).alias("is_dense")
+    )
+    return materialize(sizes, "series-sizes")
+
+
+def split_by_density(raw: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the sparse series, whose days each fit in a task, and of the dense ones."""
     # One name for each dense series, however long or dense it gets.
-    dense = F.broadcast(materialize(names, "dense-series"))
+    dense = F.broadcast(sizes.where("is_dense").select("tipo"))
     return raw.join(dense, "tipo", "left_anti"), raw.join(dense, "tipo", "left_semi")
 
 
@@ -114,16 +126,41 @@ def side_by_side(
 
 
 def resolved_readings(raw: DataFrame) -> DataFrame:
-    """The latest version of each reading, how many it had, and whether their values differed."""
-    version = F.struct(*ARRIVAL_ORDER, "valor", "porcentaje", "fecha")
-    versions = usable_readings(raw).select(
-        "reading_at", "tipo", *ARRIVAL_ORDER, "valor", "porcentaje", local_day()
+    """The latest version of each reading, how many it had, and whether their values differed.
+
+    The result is dealt out by time, ready to be stored by day. Sparse series take one shuffle for
+    all of that. The versions of dense series are combined before those of a reading meet.
+    """
+    sizes = series_sizes(raw)
+    n_rows = sizes.where("NOT is_dense").agg(F.sum("n_rows")).first()[0] or 0
+    n_tasks = max(3 * raw.sparkSession.sparkContext.defaultParallelism, n_rows // _TASK_ROWS)
+
+    # Adding zero turns -0.0 into 0.0, as `distinct` does.
+    numbers = {name: F.col(name) + 0 for name in ("valor", "porcentaje")}
+    sparse, dense = (
+        usable_readings(part).select("reading_at", "tipo", *ARRIVAL_ORDER, *numbers, local_day())
+        for part in split_by_density(raw, sizes)
+    )
+    sparse = sparse.withColumns(numbers).repartitionByRange(n_tasks, "reading_at", "tipo")
+    return _resolve(_without_copies(sparse)).unionByName(
+        _resolve(dense.distinct()).hint("rebalance", "fecha")
     )
+
+
+def _without_copies(versions: DataFrame) -> DataFrame:
+    """Like `distinct`, but by the sort that `_resolve` needs anyway instead of by hash tables."""
+    version = F.struct(*_VERSION)
+    before = F.lag(version).over(Window.partitionBy("reading_at", "tipo").orderBy(*_VERSION))
+    marked = versions.withColumn("is_copy", version.eqNullSafe(before))
+    return marked.where("NOT is_copy").drop("is_copy")
+
+
+def _resolve(versions: DataFrame) -> DataFrame:
+    """One row per reading, from its distinct `versions`."""
     return (
-        versions.distinct()
-        .groupBy("reading_at", "tipo")
+        versions.groupBy("reading_at", "tipo")
         .agg(
-            F.max(version).alias("latest"),
+            F.max(F.struct(*_VERSION)).alias("latest"),
             F.count("*").alias("n_versions"),
             (F.min("valor") != F.max("valor")).alias("corrected"),
         )
@@ -150,9 +187,10 @@ def unusable_readings(raw: DataFrame) -> DataFrame:
 
 def write_clean_readings(raw: DataFrame, lake: Lake) -> DataFrame:
     """Store the resolved readings by day, and the unusable rows beside them; return the former."""
+    path = lake.processed("clean_readings")
     clean, _ = concurrently(
         raw.sparkSession,
-        lambda: write_snapshot(resolved_readings(raw), lake.processed("clean_readings"), "fecha"),
+        lambda: write_snapshot(resolved_readings(raw), path, "fecha", rebalance=False),
         lambda: write_snapshot(unusable_readings(raw), lake.processed("unusable_readings")),
     )
     return clean

@@ -16,12 +16,17 @@ from tarnflow.storage import FileSystem
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
-def write_partitions(rows: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
+def write_partitions(
+    rows: DataFrame, path: str, key: str, mode: str = "overwrite", rebalance: bool = True
+) -> None:
     """Write `rows` to one folder per value of the text column `key`; a large one is split up.
 
     With `overwrite` they become the whole table, so a value that has left the data leaves the
     table too. `update` replaces only the partitions that `rows` hold, and `append` adds to them.
     Nothing is deleted: a replaced partition is kept below `_history`, which readers skip.
+
+    Rows that are already dealt out evenly, with few values of `key` in each task, need no
+    `rebalance` and are then written without a shuffle.
     """
     value = F.col(key)
     labelled = rows.withColumns({exact_column(key): exact_value(value), key: folder_label(value)})
@@ -29,7 +34,7 @@ def write_partitions(rows: DataFrame, path: str, key: str, mode: str = "overwrit
 
     def write(target: str, how: str) -> None:
         with preferring(rows.sparkSession, WRITE_SETTINGS):
-            balanced = labelled.hint("rebalance", key)
+            balanced = labelled.hint("rebalance", key) if rebalance else labelled
             balanced.write.parquet(target, mode=how, partitionBy=key, compression="snappy")
 
     def partitions(folder: str) -> set[str]:

@@ -56,13 +56,18 @@ def stage_snapshot(spark: SparkSession, path: str, write: Callable[[str], None])
     return stage_once(spark, _version_folder(path, _next_number(spark, path), _SNAPSHOT), write)
 
 
-def write_snapshot(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make `rows` the table's content, and return them as stored."""
+def write_snapshot(
+    rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True
+) -> DataFrame:
+    """Make `rows` the table's content, and return them as stored.
+
+    `rebalance` is that of `write_partitions`.
+    """
     spark = rows.sparkSession
     if partition_by is None:
         stored = stage_snapshot(spark, path, rows.write.parquet)
         return read_folder(spark, stored, "parquet", rows.schema)
-    write = partial(write_partitions, rows, key=partition_by, mode="append")
+    write = partial(write_partitions, rows, key=partition_by, mode="append", rebalance=rebalance)
     return read_partitions(spark, stage_snapshot(spark, path, write), partition_by, rows.schema)
 
 

@@ -5,12 +5,21 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tarnflow.energy import quality, readings
 from tarnflow.expected_sql import expected_sql
 from tarnflow.sources.tables import SCHEMAS, read_table, table_path
-from tests.support import arrow_rows, assert_matches_sql, frame, rows_shuffled, tuples, utc
+from tests.support import (
+    arrow_rows,
+    assert_matches_sql,
+    data_files,
+    frame,
+    rows_shuffled,
+    tuples,
+    utc,
+)
 
 RAW = SCHEMAS["raw_readings"]
 ARRIVED = date(2026, 1, 20)
@@ -95,3 +104,49 @@ def test_spikes_among_odd_rows(spark, odd_dir, any_density):
 
 def test_no_rows_hold_no_spikes(spark):
     assert quality.spikes(frame(spark, [], RAW)).collect() == []
+
+
+def given_to_the_writer(raw, lake):
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        readings.write_clean_readings(raw, lake)
+    (by_day,) = (call for call in writes.call_args_list if "partitionBy" in call.kwargs)
+    return by_day.args[0]._df
+
+
+def test_sparse_readings_are_resolved_and_stored_with_one_shuffle(spark, lake):
+    rows = series("a", [1.0] * 2400, seconds=1800)
+    written = given_to_the_writer(frame(spark, rows * 2, RAW), lake)
+    assert shuffled_by(written) == 2 * 2400
+    assert len(data_files(lake.processed("clean_readings"))) < 50 + len(task_sizes(written))
+
+
+def test_more_readings_are_resolved_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(readings, "_TASK_ROWS", 50)
+    rows = series("a", [1.0] * 400 * spark.sparkContext.defaultParallelism)
+    assert max(task_sizes(readings.resolved_readings(frame(spark, rows, RAW)))) < 2 * 50
+
+
+def test_a_much_resent_reading_makes_its_series_dense(spark, monkeypatch):
+    monkeypatch.setattr(readings, "_DENSE_ROWS", 300)
+    rows = series("long", [1.0] * 1000) + series("resent", [1.0] * 301, seconds=0, first_id=1000)
+    raw = frame(spark, rows, RAW)
+    parts = readings.split_by_density(raw, readings.series_sizes(raw))
+    counts = [tuples(part.groupBy("tipo").count()) for part in parts]
+    assert counts == [[("long", 1000)], [("resent", 301)]]
+
+
+def test_clean_readings_among_odd_rows(spark, odd_dir, lake, any_density):
+    clean = readings.write_clean_readings(read_table(spark, odd_dir, "raw_readings"), lake)
+    assert_matches_sql(clean, odd_dir, expected_sql("energy_latest_readings"))
+
+
+def test_only_equal_rows_are_copies_and_zero_loses_its_sign(spark, any_density):
+    # Made-up damage: rows that share an id but differ.
+    rows = [(1, "a", -0.0, "2026-01-01T00:00:00Z", share, ARRIVED) for share in (None, -0.0) * 2]
+    (row,) = readings.resolved_readings(frame(spark, rows, RAW)).collect()
+    assert (row.n_versions, str(row.valor), str(row.porcentaje)) == (2, "0.0", "0.0")
+
+
+def test_no_rows_make_an_empty_clean_table(spark, lake):
+    assert readings.write_clean_readings(frame(spark, [], RAW), lake).collect() == []
