energy_rolling_hour: shuffle helper rows only between days

Symptom: energy_rolling_hour wrote and read 344 MB of shuffle for 37 MB of readings.
Evidence: The window shuffle moved 9.5 million rows (169 MB) for 4.6 million readings. Each reading was copied to the next hour and each hour fetched its preceding row, although the hours of a day share a task.
Fix: with_trailing sends such rows only across midnight and within crowded days. Inside an ordinary day, the task makes the copies and finds the previous reading itself.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1136 -> 946 s, shuffle 4.00 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.82 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 5894 -> 4084 s, shuffle 27.47 -> 10.05 GB, spill 16.42 -> 4.11 GB, read 5.70 -> 6.47 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 3657 -> 2584 MB; with hot keys, at 1 GB of input CPU 967 -> 794 s, shuffle 3.60 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.85 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -66,10 +66,11 @@ def with_trailing(
         "_lent_count": _Scan(F.sum, lent.isNotNull().cast("bigint"), backward=True),
         "_lent_sum": _Scan(F.sum, lent, backward=True),
     }
-    previous = _Scan(F.max, F.when(role != _LENT, _point(rows, keys, time)))
-    placed = _in_buckets(rows, time, span, span).unionByName(_carried_rows(rows, keys, time, span))
-    order = [position, role == _OWN]
-    scanned = _scan(placed, keys, order, scans | {"previous": previous}, role == _LENT)
+    previous = _Scan(F.max, F.when(role != _LENT, _point(rows, keys, time)), whole_day=True)
+    carried = _carried_rows(rows, keys, time, span, every=DAY)
+    placed = _in_buckets(rows, time, span, span).unionByName(carried)
+    order = [F.col("_bucket") + position, role == _OWN]
+    scanned = _scan(placed, keys, order, scans | {"previous": previous}, role == _LENT, span)
     totals = {
         "trailing_count": 1 + F.zeroifnull("_own_count") + F.zeroifnull("_lent_count"),
         "trailing_sum": F.col(value) + F.zeroifnull("_own_sum") + F.zeroifnull("_lent_sum"),
@@ -101,13 +102,20 @@ def as_of_join(
 
 @dataclass(frozen=True)
 class _Scan:
-    """The sum, minimum or maximum of `value` over the rows before a row, or else after it."""
+    """The sum, minimum or maximum of `value` over the rows before a row, or else after it.
+
+    Those are the rows of its bucket. A forward minimum or maximum may cover the `whole_day`.
+    """
 
     combine: Callable[[Column | str], Column]
     value: Column
     backward: bool = False
+    whole_day: bool = False
 
     def frame(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        if self.whole_day:
+            partition = [name for name in partition if name != "_bucket"]
+            order = ["_bucket", *order]
         direction = F.desc_nulls_first if self.backward else F.asc_nulls_first
         ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -119,30 +127,33 @@ def _scan(
     order: Sequence[Column],
     scans: Mapping[str, _Scan],
     backward_only: Column | None = None,
+    all_lent_by: int = 0,
 ) -> DataFrame:
     """Run the named `scans` within each bucket; `order` must start with a number of microseconds.
 
     Each slice of a crowded day gets one extra row that stands for all slices before or after it.
     That row's order is null, which comes first in both directions. Rows that are `backward_only`
-    are dropped before the sort for the forward scans.
+    are dropped before the sort for the forward scans. For `all_lent_by`, see `_shuffle`.
     """
 
-    def over(partition: list[str], by: Sequence[str], backward: bool) -> dict[str, Column]:
+    def over(group: list[str], by: Sequence[str], backward: bool) -> dict[str, Column]:
+        due = {name: scan for name, scan in scans.items() if scan.backward == backward}
+        # The bucket is the faster first sort key, but scans of buckets and of days share one sort.
+        by_day = any(scan.whole_day for scan in due.values())
+        partition = [*group, "_bucket"] if by_day else ["_bucket", *group]
         return {
-            name: scan.combine(name).over(scan.frame(partition, by))
-            for name, scan in scans.items()
-            if scan.backward == backward
+            name: scan.combine(name).over(scan.frame(partition, by)) for name, scan in due.items()
         }
 
     rows, n_tasks = _in_slices(placed, keys, order[0])
-    group = ["_bucket", *keys, "_stretch"]
+    group = ["_stretch", *keys]
     other_slices = (
         rows.where("_crowded")
-        .groupBy(*group, "_slice")
+        .groupBy("_bucket", *group, "_slice")
         .agg(*(scan.combine(scan.value).alias(name) for name, scan in scans.items()))
         .withColumns(over(group, ["_slice"], backward=True))
         .withColumns(over(group, ["_slice"], backward=False))
-        .select(*group, "_slice", F.struct(*scans).alias("_others"))
+        .select("_bucket", *group, "_slice", F.struct(*scans).alias("_others"))
     )
     group = [*group, "_slice"]
 
@@ -153,13 +164,9 @@ def _scan(
         name: F.when(others.isNull(), scan.value).otherwise(others[name])
         for name, scan in scans.items()
     }
-    rows = (
-        rows.drop("_crowded")
-        .unionByName(other_slices, allowMissingColumns=True)
-        .repartition(n_tasks, "_stretch", *keys, "_slice")
-        .withColumns(dict(zip(ranks, order)) | values)
-        .drop("_others")
-    )
+    rows = rows.drop("_crowded").unionByName(other_slices, allowMissingColumns=True)
+    rows = _shuffle(rows, n_tasks, group, all_lent_by)
+    rows = rows.withColumns(dict(zip(ranks, order)) | values).drop("_others")
 
     rows = rows.withColumns(over(group, ranks, backward=True))
     if backward_only is not None:
@@ -168,10 +175,35 @@ def _scan(
     return rows.where(F.col(ranks[0]).isNotNull()).drop("_stretch", "_slice", *ranks)
 
 
+def _shuffle(rows: DataFrame, n_tasks: int, group: Sequence[str], all_lent_by: int) -> DataFrame:
+    """Send each row to the task of its `group`.
+
+    If every own row is also lent to the bucket `all_lent_by` later, most of these copies would
+    only follow their original to the task of its day. They are made after the shuffle instead.
+    """
+    if not all_lent_by:
+        return rows.repartition(n_tasks, *group)
+    bucket, role, shift = F.col("_bucket"), F.col("_role"), F.col("_shift")
+
+    def shares_task(other_bucket: Column) -> Column:
+        return F.col("_slice").isNull() & (floor_micros(other_bucket, DAY) == F.col("_stretch"))
+
+    follows = (role == _LENT) & shares_task(bucket - all_lent_by)
+    is_followed = (role == _OWN) & shares_task(bucket + all_lent_by)
+    shifts = F.when(is_followed, F.lit([0, all_lent_by])).otherwise(F.lit([0]))
+    return (
+        rows.where(~follows)
+        .repartition(n_tasks, *group)
+        .withColumn("_shift", F.explode(shifts))
+        .withColumns({"_bucket": bucket + shift, "_role": F.when(shift > 0, _LENT).otherwise(role)})
+        .drop("_shift")
+    )
+
+
 def _in_slices(placed: DataFrame, keys: Sequence[str], micros: Column) -> tuple[DataFrame, int]:
     """Add the `_stretch` and `_slice` of its series that each row goes to a task with.
 
-    That is its whole day, unless the day is `_crowded`: then it is one second of its bucket.
+    That is its whole day, unless the day is `_crowded`: then it is one second of that day.
 
     Returns:
         The rows, and how many tasks they fill.
@@ -187,12 +219,9 @@ def _in_slices(placed: DataFrame, keys: Sequence[str], micros: Column) -> tuple[
     crowded = days.where(F.col("_size") > _CROWDED_ROWS).select(
         day.alias("_day"), F.lit(True).alias("_crowded")
     )
-    parts = {
-        "_stretch": F.when(F.col("_crowded"), F.col("_bucket")).otherwise(F.col("_stretch")),
-        "_slice": F.when(F.col("_crowded"), floor_micros(micros, SECOND)),
-    }
+    second = F.when(F.col("_crowded"), floor_micros(micros, SECOND))
     rows = rows.join(F.broadcast(crowded), day == F.col("_day"), "left")
-    return rows.withColumns(parts).drop("_day"), n_tasks
+    return rows.withColumn("_slice", second).drop("_day"), n_tasks
 
 
 def _point(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
@@ -212,13 +241,18 @@ def _in_buckets(rows: DataFrame, time: str, width: int, reach: int = 0) -> DataF
     return placed.withColumn("_role", F.when(F.col("_bucket") == own, _OWN).otherwise(_LENT))
 
 
-def _carried_rows(rows: DataFrame, keys: Sequence[str], time: str, width: int) -> DataFrame:
-    """For each bucket, the last row before it, however many empty buckets lie in between."""
+def _carried_rows(
+    rows: DataFrame, keys: Sequence[str], time: str, width: int, every: int | None = None
+) -> DataFrame:
+    """For each bucket, the last row before it, however many empty buckets lie in between.
+
+    With `every`, the buckets that start in one interval of that length count as one.
+    """
     others = [F.max_by(name, time).alias(name) for name in rows.drop(*keys, time).columns]
     before = F.lag("last").over(Window.partitionBy(*keys).orderBy("_bucket"))
     return (
         _in_buckets(rows, time, width)
-        .groupBy("_bucket", *keys)
+        .groupBy(floor_micros(F.col("_bucket"), every or width).alias("_bucket"), *keys)
         .agg(F.struct(F.max(time).alias(time), *others).alias("last"))
         .withColumn("before", before)
         .where(F.col("before").isNotNull())

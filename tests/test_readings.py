@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tarnflow.energy import quality, readings
+from tarnflow.energy.series import trailing_hour
 from tarnflow.expected_sql import expected_sql
 from tarnflow.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import (
@@ -150,3 +151,12 @@ def test_only_equal_rows_are_copies_and_zero_loses_its_sign(spark, any_density):
 
 def test_no_rows_make_an_empty_clean_table(spark, lake):
     assert readings.write_clean_readings(frame(spark, [], RAW), lake).collect() == []
+
+
+def test_trailing_hours_among_odd_rows(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "raw_readings")
+    assert_matches_sql(trailing_hour(raw), odd_dir, expected_sql("energy_rolling_hour"))
+
+
+def test_no_rows_have_no_trailing_hours(spark):
+    assert trailing_hour(frame(spark, [], RAW)).collect() == []

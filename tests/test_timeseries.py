@@ -77,3 +77,26 @@ def test_a_crowded_hour_is_shared_among_tasks(spark):
     _, sizes, wrong = zip(*tasks)
     assert sum(sizes) == 300_000 and not any(wrong)
     assert max(sizes) < 2 * 300_000 / spark.sparkContext.defaultParallelism
+
+
+def test_trailing_sums_shuffle_extra_rows_only_at_the_edges_of_days(spark):
+    result = SCANS["trailing"](regular_series(spark, 2000, 5 * MINUTE))
+    assert len(result.collect()) == 2000
+    assert rows_shuffled(result._jdf.queryExecution().executedPlan()) < 1.1 * 2000
+
+
+@pytest.mark.parametrize("hours", [1, 7, 30])
+def test_trailing_sums_cross_days_that_their_span_does_not_divide(spark, monkeypatch, hours):
+    monkeypatch.setattr(timeseries, "_CROWDED_ROWS", 100)
+    minutes = [*range(0, 4000, 50), *range(4000, 5000, 5), 5700, 5800, 20_000, 20_160]
+    times = [utc("1969-12-30T00:00") + timedelta(minutes=n) for n in minutes]
+    rows, expected = [], []
+    for n, at in enumerate(times):
+        inside = [float(k) for k in range(n + 1) if at - times[k] < timedelta(hours=hours)]
+        for key in ("a", None):
+            rows.append((key, at, float(n)))
+            expected.append((key, at, len(inside), sum(inside), n - 1.0 if n else None))
+    series = frame(spark, [*rows, ("a", None, 1.0)], "key string, at timestamp, value double")
+    got = timeseries.with_trailing(series, ["key"], "at", "value", hours * HOUR)
+    columns = ["key", "at", "trailing_count", "trailing_sum", "previous.value"]
+    assert_same_rows(got.select(*columns), expected)
