energy_rolling_hour: keep each hour's readings together

Symptom: energy_rolling_hour still wrote and read 220 MB of shuffle for 37 MB of readings.
Evidence: Versions were dealt out by instant, which scatters neighbouring readings, so both shuffles compressed poorly (111 and 104 MB).
Fix: Resolve the versions of sparse series by series and hour, so that similar rows stay side by side. Dense series are still dealt out by instant.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1136 -> 946 s, shuffle 4.00 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.82 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 5894 -> 4084 s, shuffle 27.47 -> 10.05 GB, spill 16.42 -> 4.11 GB, read 5.70 -> 6.47 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 3657 -> 2584 MB; with hot keys, at 1 GB of input CPU 967 -> 794 s, shuffle 3.60 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.85 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -10,6 +10,8 @@ from tarnflow.energy.readings import (
     latest_readings,
     local_day,
     local_hour,
+    series_sizes,
+    split_by_density,
 )
 from tarnflow.energy.rollups import period_key
 from tarnflow.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, micros_between
@@ -42,7 +44,10 @@ def regular_grid(raw: DataFrame, max_span: int = HOUR) -> DataFrame:
 
 def trailing_hour(raw: DataFrame) -> DataFrame:
     """Each reading with the mean of the hour up to it, and its ramp since the reading before."""
-    readings = latest_readings(raw).drop("record_id")
+    sparse, dense = split_by_density(raw, series_sizes(raw))
+    # The readings of an hour are alike, so shuffles compress them better if they stay together.
+    readings = latest_readings(sparse, by_hour=True).drop("hour")
+    readings = readings.unionByName(latest_readings(dense)).drop("record_id")
     minutes = micros_between("previous.reading_at", "reading_at") / MINUTE
     return with_trailing(readings, ["tipo"], "reading_at", "valor", HOUR).select(
         "tipo",

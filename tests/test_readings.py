@@ -1,5 +1,6 @@
 """What the jobs on clean readings shuffle, and that a series' density changes no result."""
 
+from collections import Counter
 from datetime import date, timedelta
 from unittest import mock
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tarnflow.energy import quality, readings
 from tarnflow.energy.series import trailing_hour
 from tarnflow.expected_sql import expected_sql
+from tarnflow.functions.times import HOUR, floor_time
 from tarnflow.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import (
     arrow_rows,
@@ -153,7 +155,18 @@ def test_no_rows_make_an_empty_clean_table(spark, lake):
     assert readings.write_clean_readings(frame(spark, [], RAW), lake).collect() == []
 
 
-def test_trailing_hours_among_odd_rows(spark, odd_dir):
+def test_trailing_hours_keep_the_hours_of_only_sparse_series_together(spark, monkeypatch):
+    monkeypatch.setattr(readings, "_DENSE_ROWS", 1000)
+    rows = series("sparse", [1.0] * 1200) + series("dense", [1.0] * 3000, 1, first_id=1200)
+    with mock.patch("tarnflow.energy.series.with_trailing") as with_trailing:
+        trailing_hour(frame(spark, rows, RAW))
+    hour = floor_time("reading_at", HOUR)
+    pieces = with_trailing.call_args.args[0].select("tipo", hour, F.spark_partition_id())
+    n_pieces = Counter(tipo for tipo, _, _ in set(tuples(pieces)))
+    assert n_pieces["sparse"] == 100 and n_pieces["dense"] > 1
+
+
+def test_trailing_hours_among_odd_rows(spark, odd_dir, any_density):
     raw = read_table(spark, odd_dir, "raw_readings")
     assert_matches_sql(trailing_hour(raw), odd_dir, expected_sql("energy_rolling_hour"))
 
